@@ -1,0 +1,64 @@
+"""Small file operations on any file system that Spark can reach."""
+
+import posixpath
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on shared storage. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return posixpath.join(self.path, name)
+
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._hadoop_path(self.path)).isDirectory()
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._hadoop_path(self / name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names in a subfolder, without those that Spark treats as hidden."""
+        listed = self._system.listStatus(self._hadoop_path(self / subfolder))
+        names = (status.getPath().getName() for status in listed)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is an error."""
+        draft, final = self._hadoop_path(self / f"_draft-{uuid4().hex}"), self._hadoop_path(self / name)
+        if self._system.exists(final):
+            raise FileExistsError(self / name)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._system.rename(draft, final):
+            raise FileExistsError(self / name)
+
+    def set_modified_millis(self, name: str, millis: int) -> None:
+        """Set a file's modification time. Object stores ignore the request, which is an error here."""
+        file = self._hadoop_path(self / name)
+        self._system.setTimes(file, millis, -1)
+        if self._system.getFileStatus(file).getModificationTime() != millis:
+            raise OSError(f"the file system of {self.path} does not keep modification times")
+
+    def new_temporary_folder(self, prefix: str) -> str:
+        """Make a subfolder with a name of its own, which goes away when the application ends."""
+        path = self / f"{prefix}-{uuid4().hex}"
+        self._system.mkdirs(self._hadoop_path(path))
+        self._system.deleteOnExit(self._hadoop_path(path))
+        return path

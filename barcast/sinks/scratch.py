@@ -1,0 +1,40 @@
+"""Intermediate results that survive the loss of executors."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barcast.sinks.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Only a session on a single machine may leave the setting out.
+    """
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return Folder(spark, shared).new_temporary_folder("barcast")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch space and read them back, for results that are used more than once."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a ``with`` block. Lost blocks are computed again from the lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
