@@ -48,15 +48,8 @@ def parse_time(text: str) -> Column:
 def iso_text(time: str) -> Column:
     """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'``, cut to milliseconds. The ``Z`` is a label, not a conversion."""
     text = f"CAST({time} AS string)"
-    return F.expr(
-        f"concat(replace(substring_index({text}, '.', 1), ' ', 'T'), "
-        f"'.', rpad(split_part({text}, '.', 2), 3, '0'), 'Z')"
-    )
-
-
-def parse_iso_text(text: str) -> Column:
-    """The inverse of :func:`iso_text`."""
-    return F.expr(f"try_cast(trim(TRAILING 'Z' FROM {text}) AS timestamp_ntz)")
+    millis = f"rpad(substr({text}, instr({text}, ' ') + length(' HH:mm:ss.')), 3, '0')"
+    return F.expr(f"concat(replace(substring_index({text}, '.', 1), ' ', 'T'), '.', {millis}, 'Z')")
 
 
 def shifted(time: str, minutes: int | str) -> Column:
@@ -103,6 +96,11 @@ def floor_time(time: str, minutes: int | str) -> Column:
     return slot_start(_slot(time, minutes), minutes)
 
 
+def day_number(time: str) -> Column:
+    """Days since 1970-01-01."""
+    return F.expr(f"unix_date(date({time}))")
+
+
 def month_of(time: str) -> Column:
     """The first day of a time's month."""
     return F.expr(f"trunc(date({time}), 'month')")

@@ -1,6 +1,8 @@
 """Strict JSON parsing on top of ``from_json``, which is lenient in ways that let damaged text through."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -11,8 +13,8 @@ def text_struct(*names: str) -> str:
     return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
 
 
-def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add the column ``name``: ``text`` read with ``schema``, or null unless it is one whole JSON value.
+def parse_json(text: Column, schema: str) -> Column:
+    """``text`` read with ``schema``, or null unless it is one whole JSON value.
 
     A field of the wrong type is null and leaves the others intact.
 
@@ -24,5 +26,14 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     envelope_type = f"struct<items: array<{schema}>, closed: boolean, flawed: string>"
     parsed = F.from_json(envelope, envelope_type, {**STRICT, "columnNameOfCorruptRecord": "flawed"})
     well_formed = F.from_json(envelope, "struct<closed: boolean>", STRICT)["closed"]
-    whole = F.expr("_json.closed AND size(_json.items) = 1") & (F.expr("_json.flawed IS NULL") | well_formed)
-    return rows.withColumn("_json", parsed).withColumn(name, F.when(whole, F.expr("_json.items[0]"))).drop("_json")
+
+    def opened(read: Column) -> Column:
+        whole = read["closed"] & (F.size(read["items"]) == 1) & (read["flawed"].isNull() | well_formed)
+        return F.when(whole, read["items"][0])
+
+    return bound(parsed, opened)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -28,8 +28,8 @@ def finite_or_null(value: str) -> Column:
 
 def parse_price(text: str) -> Column:
     """A finite ASCII decimal number, which spaces may surround."""
-    number = f"try_cast({text} AS double)"
-    return F.expr(f"IF({text} RLIKE r'{_DECIMAL}' AND {_finite(number)}, {number}, NULL)")
+    number = f"try_cast(IF({text} RLIKE r'{_DECIMAL}', {text}, NULL) AS double)"
+    return F.expr(f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))")
 
 
 def parse_volume(text: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.ordered import following, previous, scan
+from barcast.operators.ordered import following, previous, scan_bounded
 
 # A gap is generated in pieces of this many slots, so that a stray time never builds a huge array.
 _SLOTS_PER_PIECE = 10_000
@@ -17,8 +17,8 @@ def fill_gaps(occupied: DataFrame, keys: Sequence[str], lines: Mapping[str, str]
     Added rows are null but for their keys. ``lines`` maps new columns to value columns: the value where
     there is one, else the linear interpolation between the nearest slots that have one, else null.
 
-    Neighbours are found on the occupied rows only. Each of those then generates the gap that follows
-    it, so the added rows are never sorted or shuffled.
+    Neighbours are found on the occupied rows, of which the busiest series has no more than the calendar
+    has slots. Each then generates the gap that follows it, so the added rows are never sorted or shuffled.
     """
     lines = lines or {}
     neighbours = {"_next_slot": following("slot")}
@@ -27,7 +27,7 @@ def fill_gaps(occupied: DataFrame, keys: Sequence[str], lines: Mapping[str, str]
         neighbours[f"_after_{line}"] = following(_point(value))
 
     filled = (
-        scan(occupied, keys, ["slot"], None, **neighbours)
+        scan_bounded(occupied, keys, ["slot"], **neighbours)
         .selectExpr("*", "coalesce(_next_slot - 1, slot) AS _gap_end")
         .selectExpr("*", f"explode(sequence(slot, _gap_end, {_SLOTS_PER_PIECE})) AS _piece")
         .selectExpr("*", f"explode(sequence(_piece, least(_piece + {_SLOTS_PER_PIECE - 1}, _gap_end))) AS _slot")

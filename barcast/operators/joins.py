@@ -1,11 +1,12 @@
 """The three joins that forecasting needs: by symbol, by a fixed time shift, and as of a time."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import shifted
+from barcast.functions.clock import day_number, shifted, wall_time
 from barcast.operators.ordered import previous, scan
 from barcast.operators.sizing import fits_broadcast
 
@@ -36,10 +37,13 @@ def meet_earlier(
 ) -> DataFrame:
     """Join each row to its symbol's rows exactly ``minutes`` before it; a gap gives no partner.
 
-    The time is part of the join key, so a hot symbol spreads over all tasks. Apart from ``symbol`` and
-    ``time``, the two sides must not share column names.
+    The time is part of the join key, so a hot symbol spreads over all tasks. Times must not be null.
+    Apart from ``symbol`` and ``time``, the two sides must not share column names.
     """
-    return later.join(earlier.withColumn(time, shifted(time, minutes)), ["symbol", time], how)
+    # A key that may be null would add a filter to this side only, and the two sides of a self-join would
+    # no longer share the shuffle behind them.
+    due = F.coalesce(shifted(time, minutes), wall_time(datetime.max))
+    return later.join(earlier.withColumn(time, due), ["symbol", time], how)
 
 
 def as_of(probes: DataFrame, at: Column, states: DataFrame, since: str, name: str) -> DataFrame:
@@ -51,5 +55,5 @@ def as_of(probes: DataFrame, at: Column, states: DataFrame, since: str, name: st
     state = F.struct(*(column for column in states.columns if column != "symbol"))
     marks = states.select("symbol", F.col(since).alias("_at"), F.lit(False).alias("_probe"), state.alias("_state"))
     merged = marks.unionByName(probes.withColumns({"_at": at, "_probe": F.lit(True)}), allowMissingColumns=True)
-    scanned = scan(merged, ["symbol"], ["_at", "_probe"], F.to_date("_at"), **{name: previous("_state")})
+    scanned = scan(merged, ["symbol"], ["_at", "_probe"], day_number("_at"), **{name: previous("_state")})
     return scanned.where("_probe").select(*probes.columns, name)

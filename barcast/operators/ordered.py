@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.sizing import estimated_bytes
+from barcast.operators.sizing import source_bytes
 from barcast.sinks.scratch import materialize
 
 MAX_BLOCK_ROWS_SETTING = "spark.barcast.maxBlockRows"
@@ -89,50 +89,79 @@ def final(value: str) -> Measure:
     return Measure(value, window, "max_by({value}, {place})", _SERIES_FIRST)
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, **measures: Measure
-) -> DataFrame:
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **measures: Measure) -> DataFrame:
     """Add a column for each measure, along ``order`` within the series that ``keys`` name.
 
-    ``keys`` and ``order`` must not be null. ``block`` proposes the cut and must not decrease along the
-    order (the date, for a time series); pass ``None`` where series are expected to be short. If a block
-    turns out to hold more rows than ``spark.barcast.maxBlockRows``, the series are cut into ranges of
-    equal size instead, which balances even millions of copies of one bar.
+    ``keys`` and ``order`` must not be null. ``block`` proposes the cut: an integer that never decreases
+    along the order, such as the day. Should a block hold more rows than ``spark.barcast.maxBlockRows``, the
+    series are cut into ranges of equal size instead, which balances even millions of copies of one bar.
     """
-    blocked = rows.withColumn("_block", F.lit(0) if block is None else block)
-    if ranges := _ranges_needed(blocked, keys):
-        # Range bounds come from a sample, so the cut is stored to be the same for both uses below.
-        ranged = rows.repartitionByRange(ranges, *keys, *order)
-        blocked = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-    elif block is None:
-        plain = {
-            name: F.expr(measure.combine.format(in_block=measure.over(keys, order), over_blocks="NULL"))
-            for name, measure in measures.items()
-        }
-        return rows.withColumns(plain)
-    return _scan_blocks(blocked, keys, order, measures).select(*rows.columns, *measures)
+    # Declared as never null, the block adds no filters to the two readers of ``rows``. They then stay
+    # equal, and share any shuffle that ``rows`` has behind it.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
+    summaries = _summarise(blocked, keys, order, measures)
+    if _may_be_crowded(rows):
+        summaries = materialize(summaries)
+        if ranges := _ranges_needed(summaries):
+            return _scan_ranges(rows, keys, order, measures, ranges)
+    return _scan_blocks(blocked, summaries, keys, order, measures)
+
+
+def scan_short(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """:func:`scan` for series that are normally a few rows long, and are only cut if one of them is not."""
+    if _may_be_crowded(rows) and (ranges := _ranges_needed(rows.groupBy(*keys).count())):
+        return _scan_ranges(rows, keys, order, measures, ranges)
+    return scan_bounded(rows, keys, order, **measures)
+
+
+def scan_bounded(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """:func:`scan` as a plain window, for series whose length does not grow with the data."""
+    columns = (
+        measure.combine.format(in_block=measure.over(keys, order), over_blocks="NULL") + f" AS {name}"
+        for name, measure in measures.items()
+    )
+    return rows.selectExpr("*", *columns)
+
+
+def _scan_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure], ranges: int
+) -> DataFrame:
+    # Range bounds come from a sample, so the cut is stored to be the same for both of its readers.
+    blocked = materialize(rows.repartitionByRange(ranges, *keys, *order).withColumn("_block", F.spark_partition_id()))
+    return _scan_blocks(blocked, _summarise(blocked, keys, order, measures), keys, order, measures)
 
 
-def _scan_blocks(
+def _summarise(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    summaries = (F.expr(f"{measure.of_block(order)} AS _summary_{name}") for name, measure in measures.items())
+    return blocked.groupBy(*keys, "_block").agg(F.expr("count(*) AS count"), *summaries)
+
+
+def _scan_blocks(
+    blocked: DataFrame, summaries: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     block_keys = [*keys, "_block"]
-    summaries, over_blocks, in_block, combined = [], [], [], []
+    over_blocks, in_block, combined = [], [], []
     for name, measure in measures.items():
-        summaries.append(F.expr(f"{measure.of_block(order)} AS _summary_{name}"))
         over_blocks.append(f"{measure.over(keys, ['_block'], f'_summary_{name}')} AS _over_{name}")
         in_block.append(f"{measure.over(block_keys, order)} AS _in_{name}")
-        result = measure.combine.format(in_block=f"_in_{name}", over_blocks=f"_over_{name}")
-        combined.append(f"{result} AS {name}")
-    carried = blocked.groupBy(*block_keys).agg(*summaries).selectExpr(*block_keys, *over_blocks)
-    return blocked.selectExpr("*", *in_block).join(carried, block_keys).selectExpr("*", *combined)
-
-
-def _ranges_needed(blocked: DataFrame, keys: Sequence[str]) -> int:
-    """0 if every block is within the limit, else a number of equal ranges that would be."""
-    limit = int(blocked.sparkSession.conf.get(MAX_BLOCK_ROWS_SETTING, str(_DEFAULT_MAX_BLOCK_ROWS)))
-    if estimated_bytes(blocked) <= limit * _LEAST_BYTES_PER_ROW:
-        return 0
-    sizes = blocked.groupBy(*keys, "_block").count()
-    largest, row_count = sizes.agg(F.max("count"), F.sum("count")).first()
+        combined.append(measure.combine.format(in_block=f"_in_{name}", over_blocks=f"_over_{name}") + f" AS {name}")
+    joined = blocked.selectExpr("*", *in_block).join(summaries.selectExpr(*block_keys, *over_blocks), block_keys)
+    return joined.selectExpr(*(name for name in blocked.columns if name != "_block"), *combined)
+
+
+def _max_block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_BLOCK_ROWS_SETTING, str(_DEFAULT_MAX_BLOCK_ROWS)))
+
+
+def _may_be_crowded(rows: DataFrame) -> bool:
+    """False for input so small that one task could take all of it."""
+    return source_bytes(rows) > _max_block_rows(rows) * _LEAST_BYTES_PER_ROW
+
+
+def _ranges_needed(block_sizes: DataFrame) -> int:
+    """0 if the ``count`` of every block is within the limit, else a number of equal ranges that would be."""
+    limit = _max_block_rows(block_sizes)
+    largest, row_count = block_sizes.agg(F.max("count"), F.sum("count")).first()
     return 2 * row_count // limit + 1 if largest and largest > limit else 0

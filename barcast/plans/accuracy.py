@@ -11,7 +11,7 @@ from barcast.functions.values import quantiles, rms
 from barcast.market import BAR_MINUTES
 from barcast.operators.joins import lookup, meet_earlier
 from barcast.operators.latest import keep_first
-from barcast.operators.ordered import position, scan, sum_after, sum_before, total
+from barcast.operators.ordered import position, scan, scan_short, sum_after, sum_before, total
 from barcast.sources.documents import document_bars, scored_bars
 
 
@@ -90,11 +90,10 @@ def error_drift(documents: DataFrame, minutes: int = 60) -> DataFrame:
     )
     order = ["at", "enters"]
     entering, expiring = "IF(enters = 1, square, 0D)", "IF(enters = 0, square, 0D)"
-    in_period = scan(
+    in_period = scan_short(
         events,
         ["symbol", "period"],
         order,
-        None,
         n_entered=sum_before("enters"),
         entered=sum_before(entering),
         n_remaining=sum_after("1 - enters"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.clock import day_number
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
 from barcast.operators.joins import meet_earlier
 from barcast.operators.ordered import Measure, final, following, previous, scan, sum_before, total
@@ -15,7 +16,7 @@ NEIGHBOUR_LABELS = {"previous_close": previous("close_price"), "following_close"
 
 def along_series(bars: DataFrame, **measures: Measure) -> DataFrame:
     """Add measures along each symbol's history bars in time order, working on a day at a time."""
-    return scan(bars, ["symbol"], SERIES_ORDER, F.to_date("bar_time"), **measures)
+    return scan(bars, ["symbol"], SERIES_ORDER, day_number("bar_time"), **measures)
 
 
 def neighbour_examples(bars: DataFrame, label: str = "previous_close") -> DataFrame:

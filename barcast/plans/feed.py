@@ -6,11 +6,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import epoch_seconds, floor_time, hhmm, slot_of
+from barcast.functions.clock import day_number, epoch_seconds, floor_time, hhmm, slot_of
 from barcast.market import BAR_KEY, BAR_VALUES, PRICES, VALUE_TEXTS
 from barcast.operators.buckets import fill_gaps
 from barcast.operators.latest import keep_latest
-from barcast.operators.ordered import position, previous, scan
+from barcast.operators.ordered import position, previous, scan, scan_short
 from barcast.sources.payloads import FETCH_ORDER, payload_bars
 from barcast.sources.wire import settled_wire_bars
 
@@ -73,7 +73,7 @@ def minute_lists(entries: DataFrame) -> DataFrame:
         .groupBy(floor_time("bar_time", 1).alias("minute_start"))
         .agg(F.expr("sort_array(collect_list(struct(symbol, bar_time, close_price))) AS bars"))
     )
-    return scan(minutes, [], ["minute_start"], F.to_date("minute_start"), tick_no=position()).select(
+    return scan(minutes, [], ["minute_start"], day_number("minute_start"), tick_no=position()).select(
         "minute_start",
         "tick_no",
         hhmm("minute_start").alias("hhmm"),
@@ -136,7 +136,7 @@ def bar_changes(bars: DataFrame, known: DataFrame) -> DataFrame:
     versions = bars.withColumn("fresh", F.lit(True)).unionByName(last_known)
     valued = versions.withColumn("now", F.struct(*BAR_VALUES))
     return (
-        scan(valued, BAR_KEY, FETCH_ORDER, None, before=previous("now"))
+        scan_short(valued, BAR_KEY, FETCH_ORDER, before=previous("now"))
         .where("fresh AND NOT before <=> now")
         .selectExpr(*bars.columns, "IF(before IS NULL, 'new', 'revised') AS change_kind")
     )

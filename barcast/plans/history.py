@@ -118,22 +118,25 @@ def to_utc(history: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     For a time that occurs twice or never, the offset from before the change applies.
     """
 
+    def on_utc_clock(wall: Column) -> Column:
+        return F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
+
     def on_wall_clock(utc: Column) -> Column:
         return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
-    wall, utc = F.col("bar_time"), F.col("utc_time")
-    next_day = shifted("utc_time", 24 * 60)
+    wall, utc, day = F.col("bar_time"), F.col("utc_time"), F.expr("INTERVAL '1' DAY")
     # The instant that the same reading would name under the offset in force a day later.
-    rival = wall - (on_wall_clock(next_day) - next_day)
+    rival = on_utc_clock(wall + day) - day
     clock_case = (
-        F.when(on_wall_clock(utc) != wall, "skipped")
-        .when((rival != utc) & (on_wall_clock(rival) == wall), "ambiguous")
+        F.when(rival == utc, "plain")
+        .when(on_wall_clock(utc) != wall, "skipped")
+        .when(on_wall_clock(rival) == wall, "ambiguous")
         .otherwise("plain")
     )
     return (
         with_bar_time(history)
         .where(wall.isNotNull())
-        .withColumn("utc_time", F.convert_timezone(F.lit(zone), F.lit("UTC"), wall))
+        .withColumn("utc_time", on_utc_clock(wall))
         .select(
             "bar_id",
             "symbol",

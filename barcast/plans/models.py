@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from barcast.functions.moments import model_rmse, moments_of
 from barcast.functions.values import rms
 from barcast.market import BAR_KEY, PRICES
-from barcast.operators.joins import lookup, meet_earlier
+from barcast.operators.joins import meet_earlier
 from barcast.operators.latest import keep_first
-from barcast.operators.ordered import final, following, position, scan
+from barcast.operators.ordered import final, following, position, scan_short
 from barcast.plans.examples import NEIGHBOUR_LABELS, along_series, horizon_examples
 from barcast.plans.forecasts import score
+from barcast.sinks.scratch import materialize
 from barcast.sources.history import SERIES_ORDER
 from barcast.sources.models import SAVE_ORDER, is_usable
 
@@ -20,7 +21,7 @@ from barcast.sources.models import SAVE_ORDER, is_usable
 def model_versions(models: DataFrame) -> DataFrame:
     """Every saved model with its ``status``, its ``version_no`` and the time it was ``replaced_at``."""
     flagged = models.withColumn("usable", is_usable())
-    ordered = scan(flagged, ["symbol", "usable"], SAVE_ORDER, None, place=position(), next=following("saved_at"))
+    ordered = scan_short(flagged, ["symbol", "usable"], SAVE_ORDER, place=position(), next=following("saved_at"))
     return ordered.selectExpr(
         *models.columns,
         "CASE WHEN NOT usable THEN 'unusable' WHEN next IS NULL THEN 'current' ELSE 'superseded' END AS status",
@@ -36,11 +37,11 @@ def compare_versions(models: DataFrame, bars: DataFrame) -> DataFrame:
     no further pass, and equal models get exactly equal errors. Ties go to the newer model.
     """
     evidence = horizon_examples(bars).groupBy("symbol").agg(moments_of([*PRICES, "label"]).alias("moments"))
-    measured = lookup(models.where(is_usable()), evidence).select(
+    measured = models.where(is_usable()).join(evidence, "symbol").select(
         *models.columns, F.expr("moments.n AS n_pairs"), (-model_rmse("moments")).alias("merit")
     )
-    dated = scan(measured, ["symbol"], SAVE_ORDER, None, newest=final("model_id"))
-    ranked = scan(dated, ["symbol"], ["merit", *SAVE_ORDER], None, best=final("model_id"))
+    dated = scan_short(materialize(measured), ["symbol"], SAVE_ORDER, newest=final("model_id"))
+    ranked = scan_short(dated, ["symbol"], ["merit", *SAVE_ORDER], best=final("model_id"))
     return ranked.selectExpr(
         *models.columns, "n_pairs", "-merit AS rmse", "model_id = newest AS is_current", "model_id = best AS promoted"
     )

@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
+    def is_mounted(self) -> bool:
+        """Whether this is a folder of the operating system, as opposed to HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._hadoop_path(self.path)).isDirectory()
 

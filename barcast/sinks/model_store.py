@@ -41,11 +41,12 @@ def save_models(fitted: DataFrame, path: str, label: str) -> DataFrame:
     saved = as_saved_models(fitted, label, saved_at)
     columns = column_types(STORED_MODELS)
     absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in saved.columns}
-
-    def replace_symbols(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return fresh.unionByName(stored.join(fresh, "symbol", "anti"))
-
-    store = Table(fitted.sparkSession, path).merge(saved.withColumns(absent).select(*columns), replace_symbols)
+    rows = saved.withColumns(absent).select(*columns)
+    store = Table(fitted.sparkSession, path)
+    if store.exists():
+        store.merge(rows, lambda stored, fresh: fresh.unionByName(stored.join(fresh, "symbol", "anti")))
+    else:
+        store.publish(rows)
     return store.read().where(F.col("saved_at") == saved_at)
 
 

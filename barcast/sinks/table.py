@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.operators.sizing import core_count
+from barcast.session import configured
 from barcast.sinks.files import Folder
 from barcast.sinks.scratch import cached
 
@@ -33,6 +35,7 @@ FORMAT_OPTIONS = {
 
 # Spark's folder name for a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SHARDS = 8
 
 
@@ -96,22 +99,22 @@ class Table:
 
     def read(self, partitions: Callable[[str], bool] = lambda value: True) -> DataFrame:
         """The current rows of the partitions whose value, as text, is accepted. Later writes don't show."""
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        version = self._existing_version()
         paths = [self.folder / name for name in version.folders if partitions(_partition_value(name))]
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in version.columns.items())
             return self._spark.range(1).selectExpr(*nulls).where("false")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
         options = {**FORMAT_OPTIONS[version.file_format], "basePath": self.folder.path}
-        files = self._spark.read.load(paths, version.file_format, schema, **options)
+        # Left alone, Spark starts a task for every single folder that it has to list.
+        with configured(self._spark, {_LISTING_TASKS_SETTING: str(4 * core_count(self._spark))}):
+            files = self._spark.read.load(paths, version.file_format, schema, **options)
         return files.selectExpr(*(f"`{name}`" for name in version.columns))
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``changes`` has rows for."""
-        version = self.version()
-        if version is None or version.partition_by is None or not version.folders:
+        version = self._existing_version()
+        if version.partition_by is None or not version.folders:
             return self.read()
         values = changes.selectExpr(f"coalesce(string({version.partition_by}), '')").distinct()
         touched = {value for (value,) in values.collect()}
@@ -166,14 +169,17 @@ class Table:
         batch_id: int | None = None,
     ) -> "Table":
         """Upsert: rewrite the partitions that ``changes`` touches as ``combine(stored, changes)``."""
-        version = self.version()
-        if version is None:
-            return self.publish(combine(changes.where("false"), changes), batch_id)
+        version = self._existing_version()
         if not _is_new(batch_id, version):
             return self
         with cached(changes) if version.folders else nullcontext():
             return self.replace_partitions(combine(self.read_touched(changes), changes), batch_id)
 
+    def _existing_version(self) -> Version:
+        if (version := self.version()) is None:
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        return version
+
     def _version_for(self, schema: StructType | str) -> Version:
         columns = column_types(schema)
         version = self.version() or Version(columns, self._file_format, self._partition_by)

@@ -13,37 +13,44 @@ FETCH_ORDER = ("fetched_at", "payload_id")
 
 _META_TYPE = text_struct("2. Symbol", "3. Last Refreshed")
 _ENTRY_TYPE = text_struct(*VENDOR_FIELDS)
-_TEXTS_TYPE = text_struct(*VALUE_TEXTS)
 
+# Spark's parser keeps every member of a map that repeats a key.
+_ONCE_PER_KEY = """IF(size(array_distinct(members.key)) = size(members), members,
+                      transform(array_distinct(members.key), key -> members[array_position(members.key, key) - 1]))"""
 
-def decode_payloads(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
-    """Add what each payload says: ``stated_symbol``, ``last_refreshed`` and its ``entries``.
 
-    ``entries`` lists the members of the series that are objects, once per key, as ``time_text`` and
-    ``texts``. Without a series it is null, and ``defect`` is "malformed" or "no_series".
+def payload_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
+    """One row per entry (a member of the series that is an object): its texts, typed values and ``is_bar``.
+
+    Each row also has its payload's ``symbol_agrees`` and ``last_refreshed``. Rows whose ``time_text`` is
+    null are no entries; they keep payloads without any in the result. Where there is no series at all,
+    ``defect`` says "malformed" or "no_series" and ``unread_body`` has the body.
     """
     series = f"Time Series ({bar_minutes}min)"
     schema = f"struct<`Meta Data`: {_META_TYPE}, `{series}`: map<string, {_ENTRY_TYPE}>>"
     members = F.coalesce(
-        F.expr(f"map_entries(_payload.`{series}`)"),
-        F.when(F.isnotnull("_payload"), _members_one_by_one(series)),
+        F.expr(f"map_entries(payload.`{series}`)"), F.when(F.isnotnull("payload"), _members_one_by_one(series))
     )
-    parsed = compute_once(
-        with_json(payloads, "_payload", F.col("body"), schema),
-        payloads.columns,
-        {
-            "_is_object": F.isnotnull("_payload"),
-            "_members": members.cast(f"array<struct<time_text: string, texts: {_TEXTS_TYPE}>>"),
-            "stated_symbol": F.expr("_payload.`Meta Data`.`2. Symbol`"),
-            "last_refreshed": parse_time("_payload.`Meta Data`.`3. Last Refreshed`"),
-        },
+    described = (
+        with_json(payloads, "payload", F.col("body"), schema)
+        .withColumn("members", members)
+        .select(
+            *FETCH_ORDER,
+            "symbol",
+            F.expr("payload.`Meta Data`.`2. Symbol` = symbol AS symbol_agrees"),
+            parse_time("payload.`Meta Data`.`3. Last Refreshed`").alias("last_refreshed"),
+            F.expr("CASE WHEN payload IS NULL THEN 'malformed' WHEN members IS NULL THEN 'no_series' END AS defect"),
+            F.expr("IF(members IS NULL, body, NULL) AS unread_body"),
+            "members",
+        )
     )
-    return parsed.selectExpr("*", "sort_array(_members) AS _sorted").selectExpr(
-        "* EXCEPT (_is_object, _members, _sorted)",
-        "CASE WHEN NOT _is_object THEN 'malformed' WHEN _members IS NULL THEN 'no_series' END AS defect",
-        """filter(_sorted, (member, i) -> member.texts IS NOT NULL
-                                          AND NOT member.time_text <=> get(_sorted, i + 1).time_text) AS entries""",
+    flat = described.selectExpr("* EXCEPT (members)", f"inline_outer({_ONCE_PER_KEY})").selectExpr(
+        "* EXCEPT (key, value)",
+        "IF(value IS NULL, NULL, key) AS time_text",
+        *(f"value.`{field}` AS {text}" for field, text in zip(VENDOR_FIELDS, VALUE_TEXTS)),
     )
+    typed = {"bar_time": parse_time("time_text"), **parse_bar_values(VALUE_TEXTS)}
+    return compute_once(flat, flat.columns, typed).withColumn("is_bar", all_present("bar_time", *PRICES))
 
 
 def _members_one_by_one(series: str) -> Column:
@@ -64,26 +71,6 @@ def _members_one_by_one(series: str) -> Column:
     return F.zip_with(members(F.col("body")), members(blanked_body), parse)
 
 
-def payload_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
-    """One row per entry, with its texts, their typed values and ``is_bar``, beside its payload's facts.
-
-    A payload without entries gives one row whose ``time_text`` is null. If it has a ``defect``, that row
-    keeps the body in ``unread_body``.
-    """
-    entries = decode_payloads(payloads, bar_minutes).selectExpr(
-        *FETCH_ORDER,
-        "symbol",
-        "stated_symbol = symbol AS symbol_agrees",
-        "last_refreshed",
-        "defect",
-        "IF(defect IS NULL, NULL, body) AS unread_body",
-        "entries",
-    )
-    flat = entries.selectExpr("* EXCEPT (entries)", "inline_outer(entries)").selectExpr("* EXCEPT (texts)", "texts.*")
-    typed = {"bar_time": parse_time("time_text"), **parse_bar_values(VALUE_TEXTS)}
-    return compute_once(flat, flat.columns, typed).withColumn("is_bar", all_present("bar_time", *PRICES))
-
-
 def payload_bars(entries: DataFrame) -> DataFrame:
     """The entries that have a valid time and four valid prices; overlapping payloads repeat them."""
     return entries.where("is_bar AND symbol IS NOT NULL").select(*BAR_KEY, *FETCH_ORDER, *BAR_VALUES)

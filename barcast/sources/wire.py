@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import from_epoch_seconds, shifted
+from barcast.functions.json_text import bound, parse_json
 from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES, PLAIN_FIELDS, PRICES, VALUE_TEXTS
 from barcast.operators.latest import keep_latest
 from barcast.operators.projection import compute_once
-from barcast.sources.json_text import with_json
 
 WIRE_SCHEMA = (
     "struct<`@timestamp`: double, open: string, high: string, low: string, close: string, "
@@ -20,10 +20,17 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 PLAUSIBLE_SECONDS = (0, 10**10)
 ANY_CALENDAR_SECONDS = (-(10**12), 10**12)
 
+_VALUE_TYPES = (*((price, "double") for price in PRICES), ("volume", "int"))
+_USUAL_PRICES = "".join(rf'"{field}":"\d{{1,15}}+\.\d{{1,15}}+",' for field in PLAIN_FIELDS[:-1])
+_USUAL_BODY = (
+    rf'^\{{"@timestamp":[1-9]\d{{9}}\.\d{{1,6}}+,{_USUAL_PRICES}'
+    r'"volume":"\d{1,9}+","symbol":"[^"\\\x00-\x1f]*+"\}\z'
+)
+
 
 def wire_fields(messages: DataFrame) -> DataFrame:
     """Add the fields of each ``body`` unchecked: ``symbol``, ``epoch_seconds`` and the five texts."""
-    return with_json(messages, "_fields", F.col("body"), WIRE_SCHEMA).selectExpr(
+    return messages.withColumn("_fields", parse_json(F.col("body"), WIRE_SCHEMA)).selectExpr(
         "* EXCEPT (_fields)",
         "_fields IS NOT NULL AS is_object",
         "_fields.symbol",
@@ -34,15 +41,26 @@ def wire_fields(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame, seconds: tuple[int, int] = PLAUSIBLE_SECONDS) -> DataFrame:
     """Add typed bar columns to every message. Bad fields are null; ``is_bar`` marks complete bars."""
-    valid_time = F.expr(f"epoch_seconds >= {seconds[0]} AND epoch_seconds < {seconds[1]}")
+    read = _with_usual_bar(messages).withColumn("_bar", F.coalesce("_usual", _parsed_bar()))
+    in_range = F.expr(f"_bar.seconds >= {seconds[0]} AND _bar.seconds < {seconds[1]}")
     decoded = {
-        "is_object": F.col("is_object"),
-        "symbol": F.col("symbol"),
-        "bar_time": F.when(valid_time, from_epoch_seconds("epoch_seconds")),
-        **parse_bar_values(VALUE_TEXTS),
+        "is_object": F.expr("_bar IS NOT NULL"),
+        "symbol": F.expr("_bar.symbol"),
+        "bar_time": F.when(in_range, from_epoch_seconds("_bar.seconds")),
+        **{name: F.expr(f"_bar.{name}") for name in BAR_VALUES},
     }
-    typed = compute_once(wire_fields(messages), messages.columns, decoded)
-    return typed.withColumn("is_bar", all_present(*BAR_KEY, *PRICES))
+    return compute_once(read, messages.columns, decoded).withColumn("is_bar", all_present(*BAR_KEY, *PRICES))
+
+
+def _parsed_bar() -> Column:
+    """The typed fields of any JSON object."""
+
+    def typed(fields: Column) -> Column:
+        values = parse_bar_values([fields[name] for name in PLAIN_FIELDS])
+        named = (value.alias(name) for name, value in values.items())
+        return F.when(fields.isNotNull(), F.struct(fields["@timestamp"].alias("seconds"), *named, fields["symbol"]))
+
+    return bound(parse_json(F.col("body"), WIRE_SCHEMA), typed)
 
 
 def wire_bars(messages: DataFrame) -> DataFrame:

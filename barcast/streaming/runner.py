@@ -7,22 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barcast.session import configured
+from barcast.sinks.files import Folder
 from barcast.sinks.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 
 REFRESH_INTERVAL = "5 seconds"
 
-_STATE = "org.apache.spark.sql.execution.streaming.state"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# These apply unless the application's own configuration names them.
+# All settings here apply unless the application's own configuration names them.
 STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are keyed by symbol alone, so each task must merge its share of a hot one before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# For checkpoints in a mounted folder. There the default manager starts a shell for every rename, and
+# Hadoop keeps a checksum of each file already.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _POLL_SECONDS = 1
 
 
@@ -34,7 +42,8 @@ def run(spark: SparkSession, target: str, live: bool, **writers: DataStreamWrite
     """
     trigger = {"processingTime": REFRESH_INTERVAL} if live else {"availableNow": True}
     application = spark.sparkContext.getConf()
-    settings = {key: value for key, value in STREAM_SETTINGS.items() if not application.contains(key)}
+    wanted = STREAM_SETTINGS | (MOUNTED_FOLDER_SETTINGS if Folder(spark, target).is_mounted() else {})
+    settings = {key: value for key, value in wanted.items() if not application.contains(key)}
     running: list[StreamingQuery] = []
     try:
         with configured(spark, settings):
