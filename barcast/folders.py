@@ -27,6 +27,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self / name))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether anything in the folder matches a glob pattern."""
+        return bool(self._system.globStatus(self._hadoop_path(self / pattern)))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder, without those that Spark treats as hidden."""
         listed = self._system.listStatus(self._hadoop_path(self / subfolder))

@@ -1 +1 @@
-"""Column expressions. Each takes column names (or SQL expressions) and runs inside the JVM."""
+"""Column expressions. Like Spark's own functions, they take columns or column names."""

@@ -2,7 +2,7 @@
 
 Bar times are readings of the exchange's clock and carry no zone (``timestamp_ntz``). Spark's
 ``date_trunc``, ``date_format`` and ``unix_timestamp`` pass such values through the session's zone,
-which moves those that fall into a daylight-saving gap. The functions here never consult a zone.
+which moves those that fall into a daylight-saving gap. The arithmetic here never consults that zone.
 """
 
 from datetime import datetime, timedelta
@@ -10,29 +10,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_SECONDS_BEFORE_EPOCH = (datetime(1970, 1, 1) - datetime(1, 1, 1)) // timedelta(seconds=1)
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-
-def _whole_seconds(time: str) -> str:
-    """The cast cuts towards zero, so counting from year one makes it a floor before 1970 too."""
-    return f"(CAST({time} - {_YEAR_ONE} AS bigint) - {_SECONDS_BEFORE_EPOCH})"
-
+from barcast.functions.columns import ColumnOrName, as_column
+from barcast.market import EXCHANGE_ZONE
 
-def _exact_seconds(time: str, since: str) -> str:
-    return f"CAST({time} - {since} AS decimal(18, 6))"
+EPOCH = datetime(1970, 1, 1)
+MINUTES_PER_DAY = 24 * 60
 
-
-def _slot(time: str, minutes: int | str) -> str:
-    return f"floor({_whole_seconds(time)} / (60L * {minutes}))"
+_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_MICROS_PER_SECOND = 1_000_000
 
 
 def wall_time(value: datetime) -> Column:
     """A literal clock reading. ``lit`` would interpret it in the machine's zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
 def processing_time() -> Column:
@@ -40,82 +30,102 @@ def processing_time() -> Column:
     return F.current_timestamp().cast("timestamp_ntz")
 
 
-def parse_time(text: str) -> Column:
+def parse_time(text: ColumnOrName) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` naming a real date and time of day, else null."""
-    return F.expr(f"IF({text} RLIKE r'{_TIME_TEXT}', try_cast({text} AS timestamp_ntz), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def iso_text(time: str) -> Column:
+def iso_text(time: ColumnOrName) -> Column:
     """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'``, cut to milliseconds. The ``Z`` is a label, not a conversion."""
-    text = f"CAST({time} AS string)"
-    millis = f"rpad(substr({text}, instr({text}, ' ') + length(' HH:mm:ss.')), 3, '0')"
-    return F.expr(f"concat(replace(substring_index({text}, '.', 1), ' ', 'T'), '.', {millis}, 'Z')")
+    text = as_column(time).cast("string")
+    to_seconds = F.replace(F.substring_index(text, ".", 1), F.lit(" "), F.lit("T"))
+    millis = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 3, "0")
+    return F.concat(to_seconds, F.lit("."), millis, F.lit("Z"))
 
 
-def shifted(time: str, minutes: int | str) -> Column:
-    return F.expr(f"{time} + ({minutes}) * INTERVAL '1' MINUTE")
+def shifted(time: ColumnOrName, minutes: ColumnOrName | int) -> Column:
+    return as_column(time) + F.expr("INTERVAL '1' MINUTE") * as_column(minutes)
 
 
-def within(time: str, start: datetime | None, end: datetime | None) -> Column:
+def within(time: ColumnOrName, start: datetime | None, end: datetime | None) -> Column:
     """Both ends are included and a missing end is open. Null times are never within."""
-    inside = F.col(time).isNotNull()
+    time = as_column(time)
+    inside = time.isNotNull()
     if start is not None:
-        inside &= F.col(time) >= wall_time(start)
+        inside &= time >= wall_time(start)
     if end is not None:
-        inside &= F.col(time) <= wall_time(end)
+        inside &= time <= wall_time(end)
     return inside
 
 
-def epoch_seconds(time: str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 on the same clock."""
-    return F.expr(_whole_seconds(time))
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 on the same clock, rounded down."""
+    # The cast cuts towards zero, so counting from year one makes it a floor before 1970 too.
+    since_year_one = (as_column(time) - wall_time(datetime.min)).cast("bigint")
+    return since_year_one - (EPOCH - datetime.min) // timedelta(seconds=1)
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Seconds with their fraction, negative if ``end`` comes first."""
-    return F.expr(f"CAST({_exact_seconds(end, start)} AS double)")
+def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+    """The clock reading for fractional epoch seconds, to the nearest microsecond."""
+    whole = F.floor(seconds)
+    fraction = F.rint((as_column(seconds) - whole) * _MICROS_PER_SECOND).cast("bigint")
+    return _from_epoch_micros(whole * _MICROS_PER_SECOND + fraction)
 
 
-def from_epoch_seconds(seconds: str) -> Column:
-    """The clock reading for fractional epoch seconds, to the nearest microsecond."""
-    micros = f"floor({seconds}) * 1000000 + CAST(rint(({seconds} - floor({seconds})) * 1e6) AS bigint)"
-    return F.expr(f"{_EPOCH} + ({micros}) * {_MICROSECOND}")
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds with their fraction, negative if ``end`` comes first."""
+    return _exact_seconds(start, end).cast("double")
 
 
-def slot_of(time: str, minutes: int | str) -> Column:
+def slot_of(time: ColumnOrName, minutes: ColumnOrName | int) -> Column:
     """The number of the bucket that holds a time, with buckets of ``minutes`` counted from 1970."""
-    return F.expr(_slot(time, minutes))
+    return F.floor(epoch_seconds(time) / (as_column(minutes) * 60.0))
 
 
-def slot_start(slot: str, minutes: int | str) -> Column:
-    return shifted(_EPOCH, f"{slot} * {minutes}")
+def slot_start(slot: ColumnOrName, minutes: ColumnOrName | int) -> Column:
+    return shifted(wall_time(EPOCH), as_column(slot) * as_column(minutes))
 
 
-def floor_time(time: str, minutes: int | str) -> Column:
+def floor_time(time: ColumnOrName, minutes: ColumnOrName | int) -> Column:
     """The start of the bucket that holds a time."""
-    return slot_start(_slot(time, minutes), minutes)
+    return slot_start(slot_of(time, minutes), minutes)
 
 
-def day_number(time: str) -> Column:
+def day_number(time: ColumnOrName) -> Column:
     """Days since 1970-01-01."""
-    return F.expr(f"unix_date(date({time}))")
+    return F.unix_date(F.to_date(time))
 
 
-def month_of(time: str) -> Column:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of a time's month."""
-    return F.expr(f"trunc(date({time}), 'month')")
+    return F.trunc(F.to_date(time), "month")
 
 
-def hhmm(time: str, step_minutes: int = 1) -> Column:
+def hhmm(time: ColumnOrName, step_minutes: int = 1) -> Column:
     """The time of day as an integer (400 for 04:00), with the minute cut to a multiple of the step."""
-    return F.expr(f"100 * hour({time}) + minute({time}) - minute({time}) % {step_minutes}")
+    minute = F.minute(time)
+    return 100 * F.hour(time) + (minute if step_minutes == 1 else minute - minute % step_minutes)
 
 
-def to_instant(time: str) -> Column:
+def to_instant(time: ColumnOrName) -> Column:
     """The instant at which a UTC clock shows this reading. Watermarks only work on instants."""
-    return F.expr(f"timestamp_seconds({_exact_seconds(time, _EPOCH)})")
+    return F.timestamp_seconds(_exact_seconds(wall_time(EPOCH), time))
 
 
-def from_instant(instant: str) -> Column:
+def from_instant(instant: ColumnOrName) -> Column:
     """The inverse of :func:`to_instant`."""
-    return F.expr(f"{_EPOCH} + unix_micros({instant}) * {_MICROSECOND}")
+    return _from_epoch_micros(F.unix_micros(instant))
+
+
+def on_exchange_clock(instant: ColumnOrName) -> Column:
+    """What the exchange's clock shows at a true instant, such as that of a broker's log."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), from_instant(instant))
+
+
+def _from_epoch_micros(micros: Column) -> Column:
+    return wall_time(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)")

@@ -3,49 +3,65 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import ColumnOrName, as_column
+
+# The 32 characters of a geohash, in the order of their values.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 _BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 _MAX_LENGTH = 12
-_BITS_PER_AXIS = 5 * _MAX_LENGTH // 2
+_BITS_PER_CHARACTER = 5
+_STEPS_PER_AXIS = 1 << (_BITS_PER_CHARACTER * _MAX_LENGTH // 2)
+
+# The usual masks for undoing a Morton code: each step closes the gaps between groups of twice as many bits.
+_EVEN_BITS = 0x5555555555555555
+_GATHER_MASKS = (0x3333333333333333, 0x0F0F0F0F0F0F0F0F, 0x00FF00FF00FF00FF, 0x0000FFFF0000FFFF, 0x00000000FFFFFFFF)
 
 
-def is_geohash(text: str) -> Column:
+def is_geohash(text: ColumnOrName) -> Column:
     """True for 1 to 12 characters of the geohash alphabet; never null."""
-    return F.expr(rf"{text} IS NOT NULL AND {text} RLIKE r'^[{GEOHASH_ALPHABET}]{{1,{_MAX_LENGTH}}}\z'")
+    text = as_column(text)
+    return text.isNotNull() & text.rlike(rf"^[{GEOHASH_ALPHABET}]{{1,{_MAX_LENGTH}}}\z")
 
 
-def geohash_bits(geohash: str) -> Column:
+def geohash_bits(geohash: ColumnOrName) -> Column:
     """A valid geohash as a 60-bit integer, padded with zeros on the right."""
-    digits = f"rpad(translate({geohash}, '{GEOHASH_ALPHABET}', '{_BASE32_DIGITS}'), {_MAX_LENGTH}, '0')"
-    return F.expr(f"CAST(conv({digits}, 32, 10) AS bigint)")
+    digits = F.rpad(F.translate(geohash, GEOHASH_ALPHABET, _BASE32_DIGITS), _MAX_LENGTH, "0")
+    return F.conv(digits, 32, 10).cast("bigint")
 
 
-def cell_frame(geohash: str, bits: str) -> dict[str, Column]:
+def cell_frame(geohash: ColumnOrName, bits: ColumnOrName) -> dict[str, Column]:
     """The south-west corner and extent of a cell by column name, given its :func:`geohash_bits`.
 
     The bits halve longitude and latitude in turn, so every second one belongs to the same axis.
     """
-    frame = {}
-    for axis, degrees, lead in (("lat", 180, 0), ("lon", 360, 1)):
-        steps = " | ".join(f"(shiftright({bits}, {i + lead}) & {1 << i})" for i in range(_BITS_PER_AXIS))
-        low = f"({steps}) * {degrees}D / {1 << _BITS_PER_AXIS} - {degrees // 2}"
-        extent = f"{degrees}D / shiftleft(1L, int((5 * length({geohash}) + {lead}) div 2))"
-        frame[f"min_{axis}"] = F.expr(low)
-        frame[f"{axis}_extent"] = F.expr(extent)
-    return frame
+    halvings = _BITS_PER_CHARACTER * F.length(geohash) / 2
+    return {
+        "min_lat": _every_second_bit(as_column(bits)) * (180 / _STEPS_PER_AXIS) - 90,
+        "lat_extent": 180 / F.pow(2.0, F.floor(halvings)),
+        "min_lon": _every_second_bit(F.shiftright(bits, 1)) * (360 / _STEPS_PER_AXIS) - 180,
+        "lon_extent": 360 / F.pow(2.0, F.ceil(halvings)),
+    }
+
+
+def _every_second_bit(bits: Column) -> Column:
+    bits = bits.bitwiseAND(_EVEN_BITS)
+    for step, mask in enumerate(_GATHER_MASKS):
+        bits = bits.bitwiseOR(F.shiftright(bits, 1 << step)).bitwiseAND(mask)
+    return bits
 
 
-def tile_x(lon: str, zoom: str) -> Column:
+def tile_x(lon: ColumnOrName, zoom: ColumnOrName) -> Column:
     """The column of the Web Mercator tile that holds a longitude."""
-    return _tile(f"({lon} + 180) / 360", zoom)
+    return _tile((as_column(lon) + 180) / 360, zoom)
 
 
-def tile_y(lat: str, zoom: str) -> Column:
+def tile_y(lat: ColumnOrName, zoom: ColumnOrName) -> Column:
     """The row of the Web Mercator tile that holds a latitude; the poles fall into the outer rows."""
-    return _tile(f"(1 - ln(tan(radians(45 + {lat} / 2))) / pi()) / 2", zoom)
+    northing = F.asinh(F.tan(F.radians(lat)))
+    return _tile((1 - northing / F.pi()) / 2, zoom)
 
 
-def _tile(share: str, zoom: str) -> Column:
-    tiles = f"shiftleft(1L, {zoom})"
-    return F.expr(f"int(greatest(0, least({tiles} - 1, floor({tiles} * ({share})))))")
+def _tile(share: Column, zoom: ColumnOrName) -> Column:
+    tiles = F.pow(2.0, as_column(zoom))
+    return F.greatest(F.lit(0), F.least(tiles - 1, F.floor(tiles * share))).cast("int")

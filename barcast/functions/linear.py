@@ -1,15 +1,24 @@
-"""Linear models as column arithmetic, on rows that carry ``coefficients`` and ``intercept``."""
+"""Linear models as column arithmetic.
+
+A model is the two columns ``coefficients`` and ``intercept``, either of the row or of a struct in it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import ColumnOrName, as_column, sum_of
 from barcast.market import PRICES
 
 
-def model_value(features: Sequence[str] = PRICES, model: str | None = None) -> Column:
-    """The intercept plus each coefficient times its feature. ``model`` names a struct that holds both."""
+def model_parts(model: str | None = None) -> tuple[Column, Column]:
+    """The coefficients and intercept of the struct column ``model``, or else of the row."""
     prefix = f"{model}." if model else ""
-    terms = " + ".join(f"{prefix}coefficients[{i}] * ({feature})" for i, feature in enumerate(features))
-    return F.expr(f"{prefix}intercept + ({terms})")
+    return F.col(f"{prefix}coefficients"), F.col(f"{prefix}intercept")
+
+
+def model_value(features: Sequence[ColumnOrName] = PRICES, model: str | None = None) -> Column:
+    """The intercept plus each coefficient times its feature."""
+    coefficients, intercept = model_parts(model)
+    return intercept + sum_of(coefficients[i] * as_column(feature) for i, feature in enumerate(features))

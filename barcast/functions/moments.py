@@ -8,59 +8,109 @@ own rows, and a symbol with a third of the data shuffles no more than any other.
 The statistics are centred. Prices are large next to their spread, and raw sums of squares would cancel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import ColumnOrName, as_column
+from barcast.functions.linear import model_parts
+from barcast.functions.values import squared
+
 MOMENTS_TYPE = (
     "struct<n: bigint, mean: array<double>, low: array<double>, high: array<double>, "
     "covariance: array<array<double>>>"
 )
 
 
-def moments_of(variables: Sequence[str], copies: str = "1") -> Column:
-    """Aggregate: the moments of non-null variables. ``copies``, constant in a group, weighs its rows."""
+def moments_of(variables: Sequence[ColumnOrName]) -> Column:
+    """Aggregate: the moments of variables that are either all present in a row or all null."""
+    values = [as_column(variable).cast("double") for variable in variables]
+    return _moments(
+        n=F.count(values[0]),
+        mean=F.array(*map(F.avg, values)),
+        low=F.array(*map(F.min, values)),
+        high=F.array(*map(F.max, values)),
+        covariance=_symmetric(len(values), lambda i, j: F.covar_pop(values[i], values[j])),
+    )
+
+
+def pooled(parts: ColumnOrName) -> Column:
+    """The moments of all the examples behind a short array of moments; null for an empty array."""
+    return F.reduce(F.slice(parts, 2, F.size(parts)), F.get(parts, 0), merged)
 
-    def each(aggregate: str) -> str:
-        return "array(" + ", ".join(f"{aggregate}(double({variable}))" for variable in variables) + ")"
 
-    def covariances(i: int) -> str:
-        pairs = (sorted((i, j)) for j in range(len(variables)))
-        return "array(" + ", ".join(f"covar_pop({variables[a]}, {variables[b]})" for a, b in pairs) + ")"
+def merged(a: Column, b: Column) -> Column:
+    """The moments of two sets of examples together, by the update of Chan, Golub and LeVeque (1979)."""
+    n = a["n"] + b["n"]
+    share_a, share_b = a["n"] / n, b["n"] / n
 
-    matrix = ", ".join(covariances(i) for i in range(len(variables)))
-    fields = f"count(*) * {copies}, {each('avg')}, {each('min')}, {each('max')}, array({matrix})"
-    return F.expr(f"CAST(struct({fields}) AS {MOMENTS_TYPE})")
+    def gap(i: Column) -> Column:
+        return b["mean"][i] - a["mean"][i]
 
+    def covariance(i: Column, j: Column) -> Column:
+        inside = share_a * a["covariance"][i][j] + share_b * b["covariance"][i][j]
+        return inside + share_a * share_b * (gap(i) * gap(j))
+
+    return _moments(
+        n=n,
+        mean=F.transform(a["mean"], lambda mean, i: mean + gap(i) * share_b),
+        low=F.zip_with(a["low"], b["low"], lambda x, y: F.least(x, y)),
+        high=F.zip_with(a["high"], b["high"], lambda x, y: F.greatest(x, y)),
+        covariance=F.transform(a["mean"], lambda _, i: F.transform(a["mean"], lambda _, j: covariance(i, j))),
+    )
 
-def pooled(parts: str) -> Column:
-    """The moments of all the examples behind an array of moments; null for an empty array.
 
-    This is the pairwise update of Chan, Golub and LeVeque (1979).
+def moments_of_pairings(features: ColumnOrName, labels: ColumnOrName, width: int) -> Column:
+    """Aggregate: the moments of the examples that pair, in each row, every feature vector with every label.
+
+    ``features`` holds the moments of ``width`` variables and ``labels`` those of one. All rows of a group
+    must make the same number of pairs. Within a row, features and labels are independent; across rows, the
+    covariance is that of the rows' means plus the mean of the rows' covariances.
     """
-    share = "(b.n / (a.n + b.n))"
-    return F.expr(
-        f"""reduce(slice({parts}, 2, size({parts})), get({parts}, 0), (a, b) -> named_struct(
-            'n', a.n + b.n,
-            'mean', zip_with(a.mean, b.mean, (x, y) -> x + (y - x) * {share}),
-            'low', zip_with(a.low, b.low, (x, y) -> least(x, y)),
-            'high', zip_with(a.high, b.high, (x, y) -> greatest(x, y)),
-            'covariance', transform(a.covariance, (line, i) -> transform(line, (x, j) -> (
-                a.n * x + b.n * b.covariance[i][j]
-                + a.n * {share} * ((b.mean[i] - a.mean[i]) * (b.mean[j] - a.mean[j]))
-            ) / (a.n + b.n)))))"""
+    features, labels = as_column(features), as_column(labels)
+
+    def joined(field: str) -> list[Column]:
+        return [*(features[field][i] for i in range(width)), labels[field][0]]
+
+    means = joined("mean")
+
+    def covariance(i: int, j: int) -> Column:
+        across = F.covar_pop(means[i], means[j])
+        if j < width:
+            return across + F.avg(features["covariance"][i][j])
+        return across + F.avg(labels["covariance"][0][0]) if i == j else across
+
+    return _moments(
+        n=F.sum(features["n"] * labels["n"]),
+        mean=F.array(*map(F.avg, means)),
+        low=F.array(*map(F.min, joined("low"))),
+        high=F.array(*map(F.max, joined("high"))),
+        covariance=_symmetric(width + 1, covariance),
     )
 
 
-def model_rmse(moments: str, model: str | None = None) -> Column:
+def model_rmse(moments: ColumnOrName, model: str | None = None) -> Column:
     """The RMSE of a linear model on the examples behind ``moments``, without another pass over them."""
-    prefix = f"{model}." if model else ""
-    weights = f"array_append({prefix}coefficients, -1D)"
+    moments = as_column(moments)
+    coefficients, intercept = model_parts(model)
+    # The error is the intercept plus this combination of the features and the label.
+    weights = F.array_append(coefficients, -1.0)
+
+    def weighted_sum(values: Column) -> Column:
+        return F.reduce(F.zip_with(weights, values, lambda w, v: w * v), F.lit(0.0), lambda total, term: total + term)
+
+    bias = intercept + weighted_sum(moments["mean"])
+    variance = weighted_sum(F.transform(moments["covariance"], weighted_sum))
+    return F.sqrt(squared(bias) + F.greatest(variance, F.lit(0.0)))
+
+
+def _moments(n: Column, mean: Column, low: Column, high: Column, covariance: Column) -> Column:
+    return F.struct(n, mean, low, high, covariance).cast(MOMENTS_TYPE)
 
-    def weighted_sum(values: str) -> str:
-        return f"reduce(zip_with({weights}, {values}, (w, v) -> w * v), 0D, (total, term) -> total + term)"
 
-    bias = f"{prefix}intercept + {weighted_sum(f'{moments}.mean')}"
-    variance = weighted_sum(f"transform({moments}.covariance, line -> {weighted_sum('line')})")
-    return F.expr(f"sqrt(pow({bias}, 2) + greatest({variance}, 0D))")
+def _symmetric(size: int, entry: Callable[[int, int], Column]) -> Column:
+    """A matrix as an array of arrays, from its entries with ``i <= j``."""
+    upper = {(i, j): entry(i, j) for i, j in combinations_with_replacement(range(size), 2)}
+    return F.array(*(F.array(*(upper[min(i, j), max(i, j)] for j in range(size))) for i in range(size)))

@@ -7,4 +7,5 @@ from pyspark.sql import functions as F
 def from_file_path(pattern: str) -> Column:
     """The first group of a regular expression in the path of the file that a row was read from."""
     # The path is a URI, where a plus sign stands for itself and not for a space.
-    return F.regexp_extract(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"), pattern, 1)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, pattern, 1)

@@ -1,59 +1,71 @@
-"""Strict reading of numbers. Anything doubtful becomes null; nothing raises."""
+"""Strict reading of numbers, and aggregates of errors. Anything doubtful becomes null; nothing raises."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import ColumnOrName, all_of, as_column
 from barcast.market import PRICES
 
 # A plain cast would also take "NaN", "1d", "0x1p3" and surrounding control characters.
 _DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"^ *+[+-]?+\d++ *+\z"
 
+# The rank error of a quantile sketch is at most one over this.
+_QUANTILE_ACCURACY = 2000
 
-def _finite(value: str) -> str:
-    """NaN sorts above infinity in Spark, so one comparison rules out both."""
-    return f"abs({value}) < double('Infinity')"
 
+def is_nan_or_infinite(value: ColumnOrName) -> Column:
+    """Null for null. NaN sorts above infinity in Spark, so one comparison finds both."""
+    return F.abs(value) >= math.inf
 
-def is_finite(*values: str) -> Column:
+
+def is_finite(*values: ColumnOrName) -> Column:
     """True if no value is null, NaN or infinite; never null itself."""
-    return F.expr(" AND ".join(f"{value} IS NOT NULL AND {_finite(value)}" for value in values))
+    return all_of(F.isnotnull(value) & ~is_nan_or_infinite(value) for value in values)
+
+
+def finite_or_null(value: ColumnOrName) -> Column:
+    return F.when(~is_nan_or_infinite(value), as_column(value))
 
 
-def finite_or_null(value: str) -> Column:
-    return F.expr(f"IF({_finite(value)}, {value}, NULL)")
+def all_present(*values: ColumnOrName) -> Column:
+    return all_of(F.isnotnull(value) for value in values)
 
 
-def parse_price(text: str) -> Column:
+def parse_price(text: ColumnOrName) -> Column:
     """A finite ASCII decimal number, which spaces may surround."""
-    number = f"try_cast(IF({text} RLIKE r'{_DECIMAL}', {text}, NULL) AS double)"
-    return F.expr(f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))")
+    text = as_column(text)
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
-def parse_volume(text: str) -> Column:
+def parse_volume(text: ColumnOrName) -> Column:
     """An integer that fits 32 bits, which spaces may surround."""
-    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS int), NULL)")
+    text = as_column(text)
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def parse_bar_values(texts: Sequence[str]) -> dict[str, Column]:
+def parse_bar_values(texts: Sequence[ColumnOrName]) -> dict[str, Column]:
     """The four prices and the volume by column name, from their five texts in that order."""
     *price_texts, volume_text = texts
     prices = {name: parse_price(text) for name, text in zip(PRICES, price_texts, strict=True)}
     return {**prices, "volume": parse_volume(volume_text)}
 
 
-def all_present(*values: str) -> Column:
-    return F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values))
+def squared(value: ColumnOrName) -> Column:
+    value = as_column(value)
+    return value * value
 
 
-def rms(value: str) -> Column:
+def rms(value: ColumnOrName) -> Column:
     """Aggregate: the root mean square of the non-null values."""
-    return F.expr(f"sqrt(avg(({value}) * ({value})))")
+    return F.sqrt(F.avg(squared(value)))
 
 
-def quantiles(value: str, **levels: float) -> list[Column]:
-    """Aggregates: named quantiles from one mergeable sketch, with a rank error of about 0.05%."""
-    sketch = f"percentile_approx({value}, array({', '.join(f'{level}D' for level in levels.values())}), 2000)"
-    return [F.expr(f"{sketch}[{i}] AS {name}") for i, name in enumerate(levels)]
+def quantiles(value: ColumnOrName, **levels: float) -> list[Column]:
+    """Aggregates: named quantiles from one mergeable sketch, with a rank error of at most 0.05%."""
+    sketch = F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY)
+    return [sketch[i].alias(name) for i, name in enumerate(levels)]

@@ -2,18 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import epoch_seconds, floor_time, month_of
+from barcast.functions.clock import epoch_seconds, month_of
 from barcast.market import BAR_VALUES, VALUE_TEXTS
-from barcast.operators.latest import keep_latest
+from barcast.plans.charts import latest_bar_values
 from barcast.plans.feed import latest_revisions
 from barcast.plans.forecasts import forecast_documents
 from barcast.schemas import DOCUMENTS
-from barcast.sinks.scratch import cached
+from barcast.scratch import cached
 from barcast.sinks.table import Table
-from barcast.sources.documents import DOCUMENT_VALUES
 from barcast.sources.history import settled_history_bars
 from barcast.sources.locations import valid_locations
 from barcast.sources.payloads import payload_entries, payload_rejects
@@ -42,7 +41,7 @@ def backfill(
     needed = history.where(F.col("time_text").between(f"{day_before} 00:00:00", f"{last_day} 23:59:59"))
     documents = forecast_documents(settled_history_bars(needed), models, valid_locations(locations).distinct())
 
-    in_range = F.expr(f"date(original_timestamp) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    in_range = F.to_date("original_timestamp").between(_date(first_day), _date(last_day))
     first_month, last_month = (day.replace(day=1).isoformat() for day in (first_day, last_day))
     rest_of_outer_months = table.read(lambda month: month in (first_month, last_month)).where(~in_range)
     fresh = documents.where(in_range).withColumn("month", month_of("original_timestamp"))
@@ -52,6 +51,10 @@ def backfill(
     return table.read().drop("month")
 
 
+def _date(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
+
+
 def payloads_to_chart(payloads: DataFrame, models: DataFrame, locations: DataFrame, target: str) -> DataFrame:
     """Run every stage once: payloads to ``messages``, those to ``documents``, and those to chart values.
 
@@ -69,8 +72,4 @@ def payloads_to_chart(payloads: DataFrame, models: DataFrame, locations: DataFra
     documents = Table(spark, f"{target}/documents").create(DOCUMENTS)
     with cached(decode_messages(messages, ANY_CALENDAR_SECONDS).where("is_bar").drop(*messages.columns)) as bars:
         documents.publish(forecast_documents(bars, models, valid_locations(locations)))
-
-    minute = ["symbol", "minute_start"]
-    timed = documents.read().withColumn("minute_start", floor_time("original_timestamp", 1)).drop("geohash")
-    latest = keep_latest(timed, minute, ["original_timestamp"], n_docs=F.count("*"))
-    return latest.select(*minute, "n_docs", *DOCUMENT_VALUES)
+    return latest_bar_values(documents.read())

@@ -1,11 +1,12 @@
 """Jobs that take in the vendor's payloads and check the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.market import VALUE_TEXTS
-from barcast.plans.feed import latest_revisions, sequence_entries
+from barcast.plans.feed import latest_revisions, minute_posts, sequence_entries
 from barcast.plans.topic import rejected_messages
-from barcast.sinks.scratch import cached
+from barcast.scratch import cached
 from barcast.sinks.table import Table
 from barcast.sources.payloads import payload_entries, payload_rejects
 from barcast.sources.wire import encode_body, wire_fields
@@ -22,18 +23,16 @@ def flatten_payloads(payloads: DataFrame, target: str) -> DataFrame:
 def publish_feed(payloads: DataFrame, target: str) -> DataFrame:
     """Turn every entry of the payloads into a wire message, and return what the written messages say.
 
-    The files of the table ``messages`` are in timeline order, and each message carries its place in it.
-    Payloads without a series and entries without a valid time go to ``quarantine``.
+    Each row of the table ``messages`` carries its place in the timeline, by which :func:`published_feed`
+    replays them. Payloads without a series and entries without a valid time go to ``quarantine``.
     """
     spark = payloads.sparkSession
     with cached(payload_entries(payloads)) as entries:
         Table(spark, f"{target}/quarantine").publish(payload_rejects(entries, need_prices=False))
         messages = sequence_entries(entries).select(
-            *TIMELINE_ORDER, "payload_id", "symbol", encode_body().alias("body")
-        )
-        published = Table(spark, f"{target}/messages").publish(
-            messages.withColumnRenamed("symbol", "message_key").orderBy(*TIMELINE_ORDER)
+            *TIMELINE_ORDER, "payload_id", F.col("symbol").alias("message_key"), encode_body().alias("body")
         )
+        published = Table(spark, f"{target}/messages").publish(messages)
     return wire_fields(published.read()).select(*TIMELINE_ORDER, "payload_id", "symbol", "epoch_seconds", *VALUE_TEXTS)
 
 
@@ -42,6 +41,12 @@ def published_feed(spark: SparkSession, target: str) -> DataFrame:
     return Table(spark, f"{target}/messages").read().orderBy(*TIMELINE_ORDER)
 
 
+def publish_posts(payloads: DataFrame, target: str, records_per_post: int = 500) -> DataFrame:
+    """Write the payloads' bars to the table ``posts``, as the requests that carry them to the log shipper."""
+    posts = minute_posts(payload_entries(payloads), records_per_post)
+    return Table(payloads.sparkSession, f"{target}/posts").publish(posts).read()
+
+
 def quarantine_messages(messages: DataFrame, models: DataFrame, locations: DataFrame, target: str) -> DataFrame:
     """Write every message that yields no live document to the table ``quarantine``, by reason."""
     quarantine = Table(messages.sparkSession, f"{target}/quarantine", partition_by="reason")

@@ -7,12 +7,17 @@ from barcast.functions.clock import month_of
 from barcast.market import BAR_KEY
 from barcast.operators.sizing import write_task_count
 from barcast.plans.history import assemble, latest_slice_bars
-from barcast.sinks.scratch import cached
+from barcast.scratch import cached
 from barcast.sinks.table import Table
-from barcast.sinks.upsert import seed, upsert
+from barcast.sinks.upsert import AUDIT_SCHEMA, upsert
 from barcast.sources.history import read_history_lines, settled_history_bars, to_csv_columns
 from barcast.sources.slices import bad_lines, slice_lines, unreadable_slices
 
+STORED_BARS = (
+    "symbol string, bar_time timestamp_ntz, open_price double, high_price double, low_price double, "
+    f"close_price double, volume int, month date, {AUDIT_SCHEMA}"
+)
+
 
 def assemble_histories(slices: DataFrame, target: str) -> DataFrame:
     """Concatenate each symbol's slices into its CSV history, and return the numbered lines.
@@ -39,7 +44,8 @@ def _check_read_back(lines: DataFrame, stored: DataFrame) -> None:
     digest = F.xxhash64(*stored.columns).cast("decimal(38, 0)")
     written = lines.select("symbol", F.lit(True).alias("written"), digest.alias("digest"))
     read = stored.select("symbol", F.lit(False).alias("written"), (-digest).alias("digest"))
-    balance = written.unionByName(read).groupBy("symbol").agg(F.expr("any(written) AND sum(digest) != 0 AS differs"))
+    differs = F.bool_or("written") & (F.sum("digest") != 0)
+    balance = written.unionByName(read).groupBy("symbol").agg(differs.alias("differs"))
     if damaged := balance.where("differs").first():
         raise OSError(f"the CSV history of {damaged.symbol!r} does not read back as it was written")
 
@@ -52,8 +58,8 @@ def upsert_history(history: DataFrame, slices: DataFrame, target: str) -> DataFr
     """
     spark = slices.sparkSession
     month = {"month": month_of("bar_time")}
-    stored = Table(spark, f"{target}/bars", partition_by="month")
-    seed(stored, settled_history_bars(history).withColumns(month))
+    stored = Table(spark, f"{target}/bars", partition_by="month").create(STORED_BARS)
+    initial = settled_history_bars(history).withColumns(month)
     with cached(slice_lines(slices)) as lines:
         Table(spark, f"{target}/quarantine").publish(unreadable_slices(slices).unionByName(bad_lines(lines)))
-        return upsert(stored, latest_slice_bars(lines).withColumns(month), BAR_KEY).drop(*month)
+        return upsert(stored, latest_slice_bars(lines).withColumns(month), BAR_KEY, initial).drop(*month)

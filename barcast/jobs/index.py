@@ -11,7 +11,7 @@ from barcast.plans.forecasts import forecast_documents
 from barcast.plans.index import check_for_export, compact, from_index_fields, index_mapping, to_index_fields
 from barcast.schemas import DOCUMENTS
 from barcast.sinks.table import Table
-from barcast.sinks.upsert import AUDIT_SCHEMA, seed, upsert
+from barcast.sinks.upsert import AUDIT_SCHEMA, upsert
 from barcast.sources.documents import DOCUMENT_KEY, INDEX_ORDER
 from barcast.sources.locations import valid_locations
 from barcast.sources.wire import settled_wire_bars
@@ -34,10 +34,9 @@ def replay_into_index(
 
     has_key = F.isnotnull("original_timestamp") & is_geohash("geohash")
     Table(spark, f"{target}/set_aside").publish(documents.where(~has_key))
-    seed(store, keep_latest(documents.where(has_key), DOCUMENT_KEY, INDEX_ORDER).drop(*INDEX_ORDER).withColumns(day))
-
+    initial = keep_latest(documents.where(has_key), DOCUMENT_KEY, INDEX_ORDER)
     incoming = forecast_documents(settled_wire_bars(messages), models, valid_locations(locations).distinct())
-    merged = upsert(store, incoming.withColumns(day), DOCUMENT_KEY).drop(*day)
+    merged = upsert(store, incoming.withColumns(day), DOCUMENT_KEY, initial.withColumns(day)).drop(*day)
     return merged.replace(["updated", "unchanged"], "replaced", "outcome")
 
 

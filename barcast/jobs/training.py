@@ -1,10 +1,13 @@
 """Jobs that fit models on the history and save them in the table ``models`` under their target."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.elastic_net import Penalty
 from barcast.functions.linear import model_value
+from barcast.jobs.history import assemble_histories
 from barcast.market import BAR_KEY
 from barcast.operators.joins import lookup
 from barcast.plans.examples import chronological_examples, is_held_out, neighbour_examples, with_all_labels
@@ -13,7 +16,7 @@ from barcast.plans.history import rows_left_out
 from barcast.plans.training import DEFAULT_PENALTY, fit_and_test, fit_pooled, fit_symbols, search_penalties
 from barcast.sinks.model_store import load_models, report_unconverged, save_models
 from barcast.sinks.table import Table
-from barcast.sources.history import history_bars, settled_history_bars
+from barcast.sources.history import history_bars, read_history_csv, settled_history_bars
 from barcast.sources.models import is_usable
 from barcast.sources.wire import wire_bars
 
@@ -27,7 +30,13 @@ def write_examples(history: DataFrame, target: str) -> DataFrame:
     return Table(history.sparkSession, f"{target}/all_labels").publish(with_all_labels(history_bars(history))).read()
 
 
-def train_models(history: DataFrame, target: str, penalty: Penalty = DEFAULT_PENALTY, seed: int = 0) -> DataFrame:
+def train_models(
+    history: DataFrame,
+    target: str,
+    penalty: Penalty = DEFAULT_PENALTY,
+    seed: int = 0,
+    split_by: Sequence[str] = ("bar_id",),
+) -> DataFrame:
     """The regular training run: label each bar with the previous close, hold out a fifth, fit and save.
 
     ``models`` gets each symbol's model with its held-out ``test_rmse``, ``examples`` the labelled bars,
@@ -36,12 +45,23 @@ def train_models(history: DataFrame, target: str, penalty: Penalty = DEFAULT_PEN
     spark = history.sparkSession
     Table(spark, f"{target}/left_out").publish(rows_left_out(history))
     labelled = neighbour_examples(history_bars(history).drop("volume"))
-    split = labelled.withColumn("held_out", is_held_out("bar_id", seed=seed))
+    split = labelled.withColumn("held_out", is_held_out(*split_by, seed=seed))
     examples = Table(spark, f"{target}/examples").publish(split).read()
     models = save_models(fit_and_test(examples, penalty), f"{target}/models", PREVIOUS_CLOSE_LABEL)
-    return lookup(examples, models.select("symbol", "coefficients", "intercept", "test_rmse"), how="left").select(
-        "bar_id", "symbol", F.expr("label AS next_close"), "held_out", model_value().alias("prediction"), "test_rmse"
-    )
+    modelled = lookup(examples, models.select("symbol", "coefficients", "intercept", "test_rmse"), how="left")
+    label = F.col("label").alias(PREVIOUS_CLOSE_LABEL)
+    return modelled.select("bar_id", "symbol", label, "held_out", model_value().alias("prediction"), "test_rmse")
+
+
+def train_from_slices(slices: DataFrame, target: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
+    """The whole offline side: assemble the CSV histories, train on those files, and return the saved models.
+
+    Slices overlap, so the split goes by symbol and time, which keeps the copies of a bar on one side.
+    """
+    spark = slices.sparkSession
+    assemble_histories(slices, target)
+    train_models(read_history_csv(spark, f"{target}/histories"), target, penalty, split_by=BAR_KEY)
+    return load_models(spark, f"{target}/models")
 
 
 def train_on_everything(history: DataFrame, target: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:

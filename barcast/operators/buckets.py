@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.ordered import following, previous, scan_bounded
+from barcast.operators.ordered import Following, Previous, Series, scan
 
 # A gap is generated in pieces of this many slots, so that a stray time never builds a huge array.
 _SLOTS_PER_PIECE = 10_000
@@ -21,31 +21,30 @@ def fill_gaps(occupied: DataFrame, keys: Sequence[str], lines: Mapping[str, str]
     has slots. Each then generates the gap that follows it, so the added rows are never sorted or shuffled.
     """
     lines = lines or {}
-    neighbours = {"_next_slot": following("slot")}
+    slot = F.col("slot")
+    points, neighbours = {}, {"_next_slot": Following("slot")}
     for line, value in lines.items():
-        neighbours[f"_before_{line}"] = previous(_point(value))
-        neighbours[f"_after_{line}"] = following(_point(value))
+        points[f"_at_{line}"] = F.when(F.isnotnull(value), F.struct(slot.alias("x"), F.col(value).alias("y")))
+        neighbours[f"_before_{line}"] = Previous(f"_at_{line}")
+        neighbours[f"_after_{line}"] = Following(f"_at_{line}")
 
+    gap_end, piece = F.coalesce(F.col("_next_slot") - 1, slot), F.col("_piece")
     filled = (
-        scan_bounded(occupied, keys, ["slot"], **neighbours)
-        .selectExpr("*", "coalesce(_next_slot - 1, slot) AS _gap_end")
-        .selectExpr("*", f"explode(sequence(slot, _gap_end, {_SLOTS_PER_PIECE})) AS _piece")
-        .selectExpr("*", f"explode(sequence(_piece, least(_piece + {_SLOTS_PER_PIECE - 1}, _gap_end))) AS _slot")
+        scan(occupied.withColumns(points), Series(keys, ["slot"]), neighbours, bounded=True)
+        .withColumn("_piece", F.explode(F.sequence(slot, gap_end, F.lit(_SLOTS_PER_PIECE))))
+        .withColumn("_slot", F.explode(F.sequence(piece, F.least(piece + (_SLOTS_PER_PIECE - 1), gap_end))))
     )
+    x = F.col("_slot")
     values = [name for name in occupied.columns if name not in (*keys, "slot")]
     return filled.select(
         *keys,
-        F.expr("_slot AS slot"),
-        *(F.expr(f"IF(_slot = slot, {name}, NULL) AS {name}") for name in values),
-        *(_interpolated(line, value).alias(line) for line, value in lines.items()),
+        x.alias("slot"),
+        *(F.when(x == slot, F.col(name)).alias(name) for name in values),
+        *(_on_line(x, F.coalesce(f"_at_{n}", f"_before_{n}"), F.col(f"_after_{n}")).alias(n) for n in lines),
     )
 
 
-def _point(value: str) -> str:
-    return f"IF({value} IS NULL, NULL, named_struct('x', slot, 'y', {value}))"
-
-
-def _interpolated(line: str, value: str) -> Column:
-    start, end = f"coalesce({_point(value)}, _before_{line})", f"_after_{line}"
-    between = f"{start}.y + ({end}.y - {start}.y) * ((_slot - {start}.x) / ({end}.x - {start}.x))"
-    return F.expr(f"IF(_slot = {start}.x, {start}.y, {between})")
+def _on_line(x: Column, start: Column, end: Column) -> Column:
+    """The height at ``x`` of the line between two points. At the start itself, no end is needed."""
+    share = (x - start["x"]) / (end["x"] - start["x"])
+    return F.when(x == start["x"], start["y"]).otherwise(start["y"] + (end["y"] - start["y"]) * share)

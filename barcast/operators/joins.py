@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import day_number, shifted, wall_time
-from barcast.operators.ordered import previous, scan
+from barcast.functions.columns import ColumnOrName
+from barcast.operators.ordered import Previous, Series, scan
 from barcast.operators.sizing import fits_broadcast
 
 JOIN_SALTS_SETTING = "spark.barcast.joinSalts"
@@ -15,9 +16,7 @@ JOIN_SALTS_SETTING = "spark.barcast.joinSalts"
 _DEFAULT_JOIN_SALTS = 16
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str] = ("symbol",), how: str = "inner"
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str] = ("symbol",), how: str = "inner") -> DataFrame:
     """Join facts, batch or stream, to a static table that has few rows per key.
 
     The table is broadcast if its checked size allows, so the facts don't move. Otherwise each key's
@@ -27,13 +26,13 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     salts = int(facts.sparkSession.conf.get(JOIN_SALTS_SETTING, str(_DEFAULT_JOIN_SALTS)))
-    salted = facts.selectExpr("*", f"pmod(xxhash64(*), {salts}) AS _salt")
-    replicated = dimension.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def meet_earlier(
-    later: DataFrame, earlier: DataFrame, minutes: int | str, how: str = "inner", time: str = "bar_time"
+    later: DataFrame, earlier: DataFrame, minutes: ColumnOrName | int, how: str = "inner", time: str = "bar_time"
 ) -> DataFrame:
     """Join each row to its symbol's rows exactly ``minutes`` before it; a gap gives no partner.
 
@@ -46,14 +45,16 @@ def meet_earlier(
     return later.join(earlier.withColumn(time, due), ["symbol", time], how)
 
 
-def as_of(probes: DataFrame, at: Column, states: DataFrame, since: str, name: str) -> DataFrame:
+def as_of(probes: DataFrame, at: Column, states: DataFrame, since: str, name: str, bounded: bool = False) -> DataFrame:
     """Give each probe its symbol's latest state with ``since <= at``, as the struct column ``name``.
 
     ``states`` has at most one row per symbol and ``since``. Both sides are merged into one series and
-    scanned, so the work is linear however many states a symbol has.
+    scanned a day at a time, so the work is linear however many states a symbol has. ``bounded`` promises
+    that a symbol has a limited number of rows per day.
     """
     state = F.struct(*(column for column in states.columns if column != "symbol"))
     marks = states.select("symbol", F.col(since).alias("_at"), F.lit(False).alias("_probe"), state.alias("_state"))
     merged = marks.unionByName(probes.withColumns({"_at": at, "_probe": F.lit(True)}), allowMissingColumns=True)
-    scanned = scan(merged, ["symbol"], ["_at", "_probe"], day_number("_at"), **{name: previous("_state")})
+    series = Series(["symbol"], ["_at", "_probe"])
+    scanned = scan(merged, series, {name: Previous("_state")}, day_number("_at"), bounded)
     return scanned.where("_probe").select(*probes.columns, name)

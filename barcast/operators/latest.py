@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import ColumnOrName, aliased
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The last row in ``order`` for each key, plus any named aggregates over the key's rows.
@@ -12,14 +14,11 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **to
     This is an aggregation, so each task passes on one row per key however many copies it holds.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order, *totals)]
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"), *aggregates)
+    grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"), *aliased(totals))
     return grouped.select(*keys, "_latest.*", *totals)
 
 
-def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, rank: str
-) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows in ``order`` for each key, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every task before it shuffles, as long as ``count`` is within

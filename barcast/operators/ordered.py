@@ -6,156 +6,204 @@ summary row, runs the same window over the summaries, and joins back what the ot
 The result is exactly that of the plain window.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import ColumnOrName, aliased
 from barcast.operators.sizing import source_bytes
-from barcast.sinks.scratch import materialize
+from barcast.scratch import materialize
 
 MAX_BLOCK_ROWS_SETTING = "spark.barcast.maxBlockRows"
 
 _DEFAULT_MAX_BLOCK_ROWS = 4_000_000
 _LEAST_BYTES_PER_ROW = 8
+_BLOCK = "_block"
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_BLOCK_FIRST = "coalesce({in_block}, {over_blocks})"
-_SERIES_FIRST = "coalesce({over_blocks}, {in_block})"
-_ADDED = "coalesce({in_block}, 0) + coalesce({over_blocks}, 0)"
+
+class Series(NamedTuple):
+    """The columns that tell series apart, and those that order the rows of each. None may be null."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def window(self, backwards: bool = False) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*map(F.desc if backwards else F.asc, self.order))
 
 
-@dataclass(frozen=True)
 class Measure:
-    """Something that :func:`scan` computes from the SQL expression ``value``.
+    """Something that :func:`scan` computes for every row from the values of its series."""
 
-    The templates give its window function, the aggregate that sums up a block, and the way to combine
-    the result within a row's block with the result over the blocks.
-    """
+    def __init__(self, value: ColumnOrName) -> None:
+        self.value = value
+
+    def within(self, series: Series) -> Column:
+        """The measure as a plain window function."""
+        raise NotImplementedError
+
+    def summary(self, place: Column) -> Column:
+        """Aggregate: the one value that stands for a whole block, whose rows are ordered by ``place``."""
+        return F.sum(self.value)
+
+    def across(self, summary: str, blocks: Series) -> Column:
+        """What the other blocks contribute, as a window function over the summaries."""
+        return type(self)(summary).within(blocks)
+
+    def combine(self, within: Column, across: Column) -> Column:
+        return within + across
 
-    value: str
-    window: str
-    summary: str
-    combine: str
 
-    def over(self, keys: Sequence[str], order: Sequence[str], value: str | None = None) -> str:
-        partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-        forwards = f"{partition} ORDER BY {', '.join(order)}"
-        backwards = f"{partition} ORDER BY {' DESC, '.join(order)} DESC"
-        return self.window.format(value=value or self.value, forwards=forwards, backwards=backwards)
+class Previous(Measure):
+    """The nearest non-null value of a named column before the row."""
 
-    def of_block(self, order: Sequence[str]) -> str:
-        place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-        return self.summary.format(value=self.value, place=place)
+    def within(self, series: Series) -> Column:
+        return F.expr(f"lag({self.value}) IGNORE NULLS").over(series.window())
 
+    def summary(self, place: Column) -> Column:
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), place))
 
-def previous(value: str) -> Measure:
-    """The nearest non-null value before the row."""
-    summary = "max_by({value}, IF(isnull({value}), NULL, {place}))"
-    return Measure(value, "lag({value}) IGNORE NULLS OVER ({forwards})", summary, _BLOCK_FIRST)
+    def combine(self, within: Column, across: Column) -> Column:
+        return F.coalesce(within, across)
 
 
-def following(value: str) -> Measure:
-    """The nearest non-null value after the row."""
-    summary = "min_by({value}, IF(isnull({value}), NULL, {place}))"
-    return Measure(value, "lead({value}) IGNORE NULLS OVER ({forwards})", summary, _BLOCK_FIRST)
+class Following(Measure):
+    """The nearest non-null value of a named column after the row."""
 
+    def within(self, series: Series) -> Column:
+        return F.expr(f"lead({self.value}) IGNORE NULLS").over(series.window())
 
-def sum_before(value: str) -> Measure:
+    def summary(self, place: Column) -> Column:
+        return F.min_by(self.value, F.when(F.isnotnull(self.value), place))
+
+    def combine(self, within: Column, across: Column) -> Column:
+        return F.coalesce(within, across)
+
+
+class SumBefore(Measure):
     """The sum over the rows before this one, 0 without any."""
-    return Measure(value, f"sum({{value}}) OVER ({{forwards}} {_EARLIER_ROWS})", "sum({value})", _ADDED)
 
+    backwards = False
+
+    def within(self, series: Series) -> Column:
+        frame = series.window(self.backwards).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(self.value).over(frame), F.lit(0))
 
-def sum_after(value: str) -> Measure:
+
+class SumAfter(SumBefore):
     """The sum over the rows after this one, 0 without any."""
-    return Measure(value, f"sum({{value}}) OVER ({{backwards}} {_EARLIER_ROWS})", "sum({value})", _ADDED)
+
+    backwards = True
 
 
-def position() -> Measure:
+class Position(Measure):
     """The row's number in its series, from 1."""
-    return replace(sum_before("1L"), combine=f"{_ADDED} + 1")
 
+    def __init__(self) -> None:
+        super().__init__(F.lit(1))
+
+    def within(self, series: Series) -> Column:
+        return F.row_number().over(series.window()).cast("bigint")
 
-def total(value: str) -> Measure:
+    def across(self, summary: str, blocks: Series) -> Column:
+        return SumBefore(summary).within(blocks)
+
+
+class Total(Measure):
     """The sum over the whole series."""
-    return Measure(value, f"sum({{value}}) OVER ({{forwards}} {_ALL_ROWS})", "sum({value})", _SERIES_FIRST)
+
+    def within(self, series: Series) -> Column:
+        return F.sum(self.value).over(_whole(series))
+
+    def combine(self, within: Column, across: Column) -> Column:
+        return across
 
 
-def final(value: str) -> Measure:
-    """The value in the series' last row, where it must not be null."""
-    window = f"last({{value}}) OVER ({{forwards}} {_ALL_ROWS})"
-    return Measure(value, window, "max_by({value}, {place})", _SERIES_FIRST)
+class Final(Measure):
+    """The value in the series' last row."""
 
+    def within(self, series: Series) -> Column:
+        return F.last(self.value).over(_whole(series))
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **measures: Measure) -> DataFrame:
-    """Add a column for each measure, along ``order`` within the series that ``keys`` name.
+    def summary(self, place: Column) -> Column:
+        return F.max_by(self.value, place)
+
+    def combine(self, within: Column, across: Column) -> Column:
+        return across
+
+
+def scan(
+    rows: DataFrame,
+    series: Series,
+    measures: Mapping[str, Measure],
+    block: Column | None = None,
+    bounded: bool = False,
+) -> DataFrame:
+    """Add a column for each measure.
 
-    ``keys`` and ``order`` must not be null. ``block`` proposes the cut: an integer that never decreases
-    along the order, such as the day. Should a block hold more rows than ``spark.barcast.maxBlockRows``, the
-    series are cut into ranges of equal size instead, which balances even millions of copies of one bar.
+    ``block`` proposes the cut: an integer that never decreases along the order, such as the day. Without it,
+    each series is one block. Blocks are counted first, and should one hold more rows than
+    ``spark.barcast.maxBlockRows``, the series are cut into ranges of equal size instead, which balances even
+    millions of copies of one bar. ``bounded`` skips that count where the calendar limits a block's size.
     """
+    may_be_crowded = not bounded and _is_large(rows)
+    if block is None:
+        if may_be_crowded and (ranges := _ranges_needed(rows.groupBy(*series.keys).count())):
+            return _scan_ranges(rows, series, measures, ranges)
+        return rows.withColumns({name: measure.within(series) for name, measure in measures.items()})
+
     # Declared as never null, the block adds no filters to the two readers of ``rows``. They then stay
     # equal, and share any shuffle that ``rows`` has behind it.
-    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
-    summaries = _summarise(blocked, keys, order, measures)
-    if _may_be_crowded(rows):
+    blocked = rows.withColumn(_BLOCK, F.coalesce(block, F.lit(0)))
+    summaries = _summarise(blocked, series, measures)
+    if may_be_crowded:
         summaries = materialize(summaries)
         if ranges := _ranges_needed(summaries):
-            return _scan_ranges(rows, keys, order, measures, ranges)
-    return _scan_blocks(blocked, summaries, keys, order, measures)
-
+            return _scan_ranges(rows, series, measures, ranges)
+    return _scan_blocks(blocked, summaries, series, measures)
 
-def scan_short(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """:func:`scan` for series that are normally a few rows long, and are only cut if one of them is not."""
-    if _may_be_crowded(rows) and (ranges := _ranges_needed(rows.groupBy(*keys).count())):
-        return _scan_ranges(rows, keys, order, measures, ranges)
-    return scan_bounded(rows, keys, order, **measures)
 
+def stored_for_scans(rows: DataFrame) -> DataFrame:
+    """Store rows that are costly to compute, if they are so many that :func:`scan` would count them first."""
+    return materialize(rows) if _is_large(rows) else rows
 
-def scan_bounded(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """:func:`scan` as a plain window, for series whose length does not grow with the data."""
-    columns = (
-        measure.combine.format(in_block=measure.over(keys, order), over_blocks="NULL") + f" AS {name}"
-        for name, measure in measures.items()
-    )
-    return rows.selectExpr("*", *columns)
 
-
-def _scan_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure], ranges: int
-) -> DataFrame:
+def _scan_ranges(rows: DataFrame, series: Series, measures: Mapping[str, Measure], ranges: int) -> DataFrame:
     # Range bounds come from a sample, so the cut is stored to be the same for both of its readers.
-    blocked = materialize(rows.repartitionByRange(ranges, *keys, *order).withColumn("_block", F.spark_partition_id()))
-    return _scan_blocks(blocked, _summarise(blocked, keys, order, measures), keys, order, measures)
+    cut = rows.repartitionByRange(ranges, *series.keys, *series.order)
+    blocked = materialize(cut.withColumn(_BLOCK, F.spark_partition_id()))
+    return _scan_blocks(blocked, _summarise(blocked, series, measures), series, measures)
 
 
-def _summarise(
-    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
-) -> DataFrame:
-    summaries = (F.expr(f"{measure.of_block(order)} AS _summary_{name}") for name, measure in measures.items())
-    return blocked.groupBy(*keys, "_block").agg(F.expr("count(*) AS count"), *summaries)
+def _summarise(blocked: DataFrame, series: Series, measures: Mapping[str, Measure]) -> DataFrame:
+    place = F.struct(*series.order) if len(series.order) > 1 else F.col(series.order[0])
+    summaries = {f"_summary_{name}": measure.summary(place) for name, measure in measures.items()}
+    return blocked.groupBy(*series.keys, _BLOCK).agg(F.count("*").alias("count"), *aliased(summaries))
 
 
 def _scan_blocks(
-    blocked: DataFrame, summaries: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    blocked: DataFrame, summaries: DataFrame, series: Series, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    block_keys = [*keys, "_block"]
-    over_blocks, in_block, combined = [], [], []
+    block_keys = [*series.keys, _BLOCK]
+    within, across, combined = {}, {}, {}
     for name, measure in measures.items():
-        over_blocks.append(f"{measure.over(keys, ['_block'], f'_summary_{name}')} AS _over_{name}")
-        in_block.append(f"{measure.over(block_keys, order)} AS _in_{name}")
-        combined.append(measure.combine.format(in_block=f"_in_{name}", over_blocks=f"_over_{name}") + f" AS {name}")
-    joined = blocked.selectExpr("*", *in_block).join(summaries.selectExpr(*block_keys, *over_blocks), block_keys)
-    return joined.selectExpr(*(name for name in blocked.columns if name != "_block"), *combined)
+        within[f"_within_{name}"] = measure.within(Series(block_keys, series.order))
+        across[f"_across_{name}"] = measure.across(f"_summary_{name}", Series(series.keys, [_BLOCK]))
+        combined[name] = measure.combine(F.col(f"_within_{name}"), F.col(f"_across_{name}"))
+    joined = blocked.withColumns(within).join(summaries.select(*block_keys, *aliased(across)), block_keys)
+    return joined.select(*(name for name in blocked.columns if name != _BLOCK), *aliased(combined))
+
+
+def _whole(series: Series) -> WindowSpec:
+    return series.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _max_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_BLOCK_ROWS_SETTING, str(_DEFAULT_MAX_BLOCK_ROWS)))
 
 
-def _may_be_crowded(rows: DataFrame) -> bool:
+def _is_large(rows: DataFrame) -> bool:
     """False for input so small that one task could take all of it."""
     return source_bytes(rows) > _max_block_rows(rows) * _LEAST_BYTES_PER_ROW
 

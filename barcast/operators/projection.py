@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions import geo
+from barcast.functions.columns import aliased
+from barcast.functions.geo import cell_frame, geohash_bits
 
 
 def compute_once(rows: DataFrame, kept: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
@@ -15,19 +16,19 @@ def compute_once(rows: DataFrame, kept: Sequence[str], columns: Mapping[str, Col
     it mentions, so testing six decoded fields would parse the same JSON at least six more times.
     Filters on the output of a generator stay where they are.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*kept, F.inline(F.array(packed)))
+    return rows.select(*kept, F.inline(F.array(F.struct(*aliased(columns)))))
 
 
 def with_cell(rows: DataFrame, geohash: str = "geohash") -> DataFrame:
     """Add the bounds (``min_lat`` to ``max_lon``) and centre (``lat``, ``lon``) of a valid geohash."""
-    coded = rows.withColumn("_bits", geo.geohash_bits(geohash))
-    return compute_once(coded, rows.columns, geo.cell_frame(geohash, "_bits")).selectExpr(
+    coded = rows.withColumn("_bits", geohash_bits(geohash))
+    south, west, height, width = map(F.col, ("min_lat", "min_lon", "lat_extent", "lon_extent"))
+    return compute_once(coded, rows.columns, cell_frame(geohash, "_bits")).select(
         *rows.columns,
-        "min_lat",
-        "min_lat + lat_extent AS max_lat",
-        "min_lon",
-        "min_lon + lon_extent AS max_lon",
-        "min_lat + lat_extent / 2 AS lat",
-        "min_lon + lon_extent / 2 AS lon",
+        south,
+        (south + height).alias("max_lat"),
+        west,
+        (west + width).alias("max_lon"),
+        (south + height / 2).alias("lat"),
+        (west + width / 2).alias("lon"),
     )

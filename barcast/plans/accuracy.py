@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import hhmm, shifted, slot_of
-from barcast.functions.values import quantiles, rms
+from barcast.functions.values import quantiles, rms, squared
 from barcast.market import BAR_MINUTES
 from barcast.operators.joins import lookup, meet_earlier
 from barcast.operators.latest import keep_first
-from barcast.operators.ordered import position, scan, scan_short, sum_after, sum_before, total
+from barcast.operators.ordered import Position, Series, SumAfter, SumBefore, Total, scan, stored_for_scans
 from barcast.sources.documents import document_bars, scored_bars
 
 
@@ -21,54 +21,50 @@ def daily_errors(documents: DataFrame) -> DataFrame:
         document_bars(documents)
         .groupBy("symbol", "bar_date")
         .agg(
-            F.expr("count(*) AS n_bars"),
-            F.expr("count(difference) AS n_scored"),
-            F.expr("avg(difference) AS bias"),
-            F.expr("avg(abs(difference)) AS mae"),
+            F.count("*").alias("n_bars"),
+            F.count("difference").alias("n_scored"),
+            F.avg("difference").alias("bias"),
+            F.avg(F.abs("difference")).alias("mae"),
             rms("difference").alias("rmse"),
-            F.expr("max(abs(difference)) AS max_abs_error"),
+            F.max(F.abs("difference")).alias("max_abs_error"),
         )
     )
 
 
 def skill(documents: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     """Each symbol's error next to that of repeating the last close, and how often the direction was right."""
-    bars = document_bars(documents).where("close_price IS NOT NULL")
-    bases = bars.selectExpr("symbol", "original_timestamp", "close_price AS base")
-    totals = (
-        meet_earlier(bars.where("prediction IS NOT NULL"), bases, minutes, time="original_timestamp")
+    close, prediction, base = map(F.col, ("close_price", "prediction", "base"))
+    bars = document_bars(documents).where(close.isNotNull())
+    bases = bars.select("symbol", "original_timestamp", close.alias("base"))
+    model_rmse, naive_rmse = rms(prediction - close), rms(base - close)
+    n_moves, n_hits = F.count_if(close != base), F.count_if(F.sign(close - base) * F.sign(prediction - base) > 0)
+    return (
+        meet_earlier(bars.where(prediction.isNotNull()), bases, minutes, time="original_timestamp")
         .groupBy("symbol")
         .agg(
-            F.expr("count(*) AS n_cases"),
-            rms("prediction - close_price").alias("model_rmse"),
-            rms("base - close_price").alias("naive_rmse"),
-            F.expr("count_if(close_price != base) AS n_moves"),
-            F.expr("count_if(sign(close_price - base) * sign(prediction - base) > 0) AS n_hits"),
+            F.count("*").alias("n_cases"),
+            model_rmse.alias("model_rmse"),
+            naive_rmse.alias("naive_rmse"),
+            F.try_divide(model_rmse, naive_rmse).alias("rmse_ratio"),
+            n_moves.alias("n_moves"),
+            F.try_divide(n_hits, n_moves).alias("hit_rate"),
         )
     )
-    return totals.selectExpr(
-        "symbol",
-        "n_cases",
-        "model_rmse",
-        "naive_rmse",
-        "try_divide(model_rmse, naive_rmse) AS rmse_ratio",
-        "n_moves",
-        "try_divide(n_hits, n_moves) AS hit_rate",
-    )
 
 
 def errors_by_time_of_day(documents: DataFrame, step_minutes: int = BAR_MINUTES) -> DataFrame:
     """Coverage and error relative to price for each time of day, over all symbols and days."""
+    relative_error = F.col("difference") / F.col("close_price")
     return (
         document_bars(documents)
         .where("close_price > 0")
         .groupBy(hhmm("original_timestamp", step_minutes).alias("hhmm"))
         .agg(
-            F.expr("count(*) AS n_bars"),
-            F.expr("count(DISTINCT symbol) AS n_symbols"),
-            F.expr("count(difference) AS n_scored"),
-            F.expr("avg(difference / close_price) AS mean_relative_error"),
-            F.expr("avg(abs(difference) / close_price) AS mean_abs_relative_error"),
+            F.count("*").alias("n_bars"),
+            F.count_distinct("symbol").alias("n_symbols"),
+            F.count("difference").alias("n_scored"),
+            F.avg(relative_error).alias("mean_relative_error"),
+            F.avg(F.abs(relative_error)).alias("mean_abs_relative_error"),
         )
     )
 
@@ -82,54 +78,52 @@ def error_drift(documents: DataFrame, minutes: int = 60) -> DataFrame:
     linear however dense the bars are, and no sum is subtracted from another, where one old spike would
     swallow the digits of everything after it.
     """
-    bars = scored_bars(documents).selectExpr("symbol", "original_timestamp", "difference * difference AS square")
+    enters, square = F.col("enters"), F.col("square")
+    expires = 1 - enters
+    bars = scored_bars(documents).select("symbol", "original_timestamp", squared("difference").alias("square"))
     events = (
-        bars.selectExpr("*", "explode(array(0L, 1L)) AS enters")
-        .withColumn("at", shifted("original_timestamp", f"{minutes} * (1 - enters)"))
+        stored_for_scans(bars)
+        .withColumn("enters", F.explode(F.lit([0, 1])))
+        .withColumn("at", shifted("original_timestamp", minutes * expires))
         .withColumn("period", slot_of("at", minutes))
     )
+    entering, expiring = F.when(enters == 1, square), F.when(enters == 0, square)
+    recent = {
+        "n_entered": SumBefore(enters),
+        "entered": SumBefore(entering),
+        "n_remaining": SumAfter(expires),
+        "remaining": SumAfter(expiring),
+    }
+    earlier = {"n_earlier": SumBefore(expires), "earlier": SumBefore(expiring)}
     order = ["at", "enters"]
-    entering, expiring = "IF(enters = 1, square, 0D)", "IF(enters = 0, square, 0D)"
-    in_period = scan_short(
-        events,
-        ["symbol", "period"],
-        order,
-        n_entered=sum_before("enters"),
-        entered=sum_before(entering),
-        n_remaining=sum_after("1 - enters"),
-        remaining=sum_after(expiring),
-    )
-    in_series = scan(
-        in_period, ["symbol"], order, F.col("period"), n_earlier=sum_before("1 - enters"), earlier=sum_before(expiring)
-    )
-    return (
-        in_series.where("enters = 1")
-        .selectExpr(
-            "symbol",
-            "original_timestamp",
-            "n_entered + n_remaining + 1 AS n_recent",
-            "sqrt((entered + remaining + square) / n_recent) AS recent_rmse",
-            "n_earlier",
-            "sqrt(try_divide(earlier, n_earlier)) AS earlier_rmse",
-        )
-        .selectExpr("*", "try_divide(recent_rmse, earlier_rmse) AS drift_ratio")
+    in_period = scan(events, Series(["symbol", "period"], order), recent)
+    in_series = scan(in_period, Series(["symbol"], order), earlier, block=F.col("period"))
+
+    n_recent = F.col("n_entered") + F.col("n_remaining") + 1
+    recent_rmse = F.sqrt((F.col("entered") + F.col("remaining") + square) / n_recent)
+    earlier_rmse = F.sqrt(F.try_divide("earlier", "n_earlier"))
+    return in_series.where(enters == 1).select(
+        "symbol",
+        "original_timestamp",
+        n_recent.alias("n_recent"),
+        recent_rmse.alias("recent_rmse"),
+        "n_earlier",
+        earlier_rmse.alias("earlier_rmse"),
+        F.try_divide(recent_rmse, earlier_rmse).alias("drift_ratio"),
     )
 
 
 def outliers(documents: DataFrame, deviations: float = 3.0) -> DataFrame:
     """The bars whose difference lies more than so many standard deviations from their symbol's mean."""
-    bars = scored_bars(documents).select("symbol", "original_timestamp", "difference")
-    spreads = (
-        bars.groupBy("symbol")
-        .agg(
-            F.expr("avg(difference) AS mean_difference"),
-            F.expr("IF(min(difference) < max(difference), stddev_pop(difference), NULL) AS deviation"),
-        )
-        .where("deviation > 0")
+    difference = F.col("difference")
+    bars = scored_bars(documents).select("symbol", "original_timestamp", difference)
+    spreads = bars.groupBy("symbol").agg(
+        F.avg(difference).alias("mean_difference"),
+        F.when(F.min(difference) < F.max(difference), F.stddev_pop(difference)).alias("deviation"),
     )
     return (
         lookup(bars, spreads)
-        .selectExpr("*", "(difference - mean_difference) / deviation AS z_score")
+        .withColumn("z_score", F.try_divide(difference - F.col("mean_difference"), "deviation"))
         .where(F.abs("z_score") > deviations)
     )
 
@@ -137,7 +131,7 @@ def outliers(documents: DataFrame, deviations: float = 3.0) -> DataFrame:
 def worst_of_each_day(documents: DataFrame, count: int = 20) -> DataFrame:
     """Each day's worst forecasts over all symbols, by error relative to the close."""
     bars = scored_bars(documents).where("close_price > 0")
-    measured = bars.selectExpr("*", "abs(difference) / close_price AS relative_error")
+    measured = bars.withColumn("relative_error", F.abs("difference") / F.col("close_price"))
     worst_first = [F.desc("relative_error"), "symbol", "original_timestamp"]
     return keep_first(measured, ["bar_date"], worst_first, count, "rank_no").select(
         "bar_date", "rank_no", "symbol", "original_timestamp", "close_price", "difference", "relative_error"
@@ -149,20 +143,21 @@ def band_coverage(documents: DataFrame, percent: int = 90) -> DataFrame:
 
     The band is an exact quantile. It is found by ranking the errors, in blocks of similar magnitude.
     """
-    day = ["symbol", "bar_date"]
-    errors = scored_bars(documents).selectExpr(*day, "abs(difference) AS error")
-    magnitude = F.expr("floor(2 * log2(greatest(error, 1e-12)))")
-    ranked = scan(errors, day, ["error"], magnitude, place=position(), n=total("1L"))
+    day, error = ["symbol", "bar_date"], F.col("error")
+    errors = stored_for_scans(scored_bars(documents).select(*day, F.abs("difference").alias("error")))
+    magnitude = F.floor(2 * F.log2(F.greatest(error, F.lit(1e-12))))
+    ranked = scan(errors, Series(day, ["error"]), {"place": Position(), "n": Total(F.lit(1))}, block=magnitude)
+    at_quantile = ranked.where(F.col("place") == F.ceil(percent * F.col("n") / 100))
     # One row per day is left of each symbol here.
     next_day = F.lead("bar_date").over(Window.partitionBy("symbol").orderBy("bar_date"))
-    bands = ranked.where(f"place = ({percent} * n + 99) div 100").select(
-        "symbol", next_day.alias("bar_date"), F.expr("bar_date AS band_date"), F.expr("error AS half_width")
+    bands = at_quantile.select(
+        "symbol", next_day.alias("bar_date"), F.col("bar_date").alias("band_date"), error.alias("half_width")
     )
     return (
         lookup(errors, bands, day)
         .groupBy(*day, "band_date", "half_width")
-        .agg(F.expr("count(*) AS n_scored"), F.expr("count_if(error <= half_width) AS n_inside"))
-        .selectExpr("*", "n_inside / n_scored AS coverage")
+        .agg(F.count("*").alias("n_scored"), F.count_if(error <= F.col("half_width")).alias("n_inside"))
+        .withColumn("coverage", F.col("n_inside") / F.col("n_scored"))
     )
 
 
@@ -171,5 +166,5 @@ def error_quantiles(documents: DataFrame) -> DataFrame:
     return (
         scored_bars(documents)
         .groupBy("symbol")
-        .agg(F.expr("count(*) AS n_scored"), *quantiles("abs(difference)", p50=0.5, p90=0.9, p99=0.99))
+        .agg(F.count("*").alias("n_scored"), *quantiles(F.abs("difference"), p50=0.5, p90=0.9, p99=0.99))
     )

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import slot_of, slot_start, within
+from barcast.functions.clock import floor_time, slot_of, slot_start, within
 from barcast.functions.values import finite_or_null
 from barcast.operators.buckets import fill_gaps
 from barcast.operators.joins import lookup
 from barcast.operators.latest import keep_latest
-from barcast.sources.documents import INDEX_ORDER
+from barcast.sources.documents import DOCUMENT_VALUES, INDEX_ORDER
+
+_LINES = {"close_line": "last_close", "prediction_line": "last_prediction"}
 
 
 def last_values(documents: DataFrame, bucket: Sequence[str]) -> DataFrame:
@@ -26,46 +28,47 @@ def last_values(documents: DataFrame, bucket: Sequence[str]) -> DataFrame:
 
 
 def chart_series(
-    documents: DataFrame, time_from: datetime | None, time_to: datetime | None, bucket_minutes: int = 1
+    documents: DataFrame, time_from: datetime | None = None, time_to: datetime | None = None, bucket_minutes: int = 1
 ) -> DataFrame:
     """Every symbol's chart from the documents indexed in a time range, with empty buckets drawn through."""
     shown = documents.where(within("indexed_at", time_from, time_to) & F.isnotnull("original_timestamp"))
-    occupied = last_values(shown.withColumn("slot", slot_of("original_timestamp", bucket_minutes)), ["symbol", "slot"])
-    lines = {"close_line": "last_close", "prediction_line": "last_prediction"}
-    return fill_gaps(occupied.drop(*INDEX_ORDER), ["symbol"], lines).select(
-        "symbol",
-        slot_start("slot", bucket_minutes).alias("minute_start"),
-        F.expr("coalesce(n_docs, 0) AS n_docs"),
-        *lines.values(),
-        *lines,
-    )
+    slotted = shown.withColumn("slot", slot_of("original_timestamp", bucket_minutes))
+    return _drawn(slotted, ["symbol"], slot_start("slot", bucket_minutes).alias("minute_start"))
+
+
+def latest_bar_values(documents: DataFrame) -> DataFrame:
+    """Per symbol and minute of freshly made documents: how many there are, and the values of the latest bar."""
+    minute = ["symbol", "minute_start"]
+    timed = documents.withColumn("minute_start", floor_time("original_timestamp", 1)).drop("geohash")
+    latest = keep_latest(timed, minute, ["original_timestamp"], n_docs=F.count("*"))
+    return latest.select(*minute, "n_docs", *DOCUMENT_VALUES)
 
 
-def in_panel_range(time: str) -> str:
-    """The condition that a time lies in a panel's range, whose null ends are open."""
-    return f"(time_from IS NULL OR {time} >= time_from) AND (time_to IS NULL OR {time} <= time_to)"
+def in_panel_range(time: str) -> Column:
+    """Whether a time lies in a panel's range, whose null ends are open."""
+    return F.col(time).between(F.coalesce("time_from", time), F.coalesce("time_to", time))
 
 
 def saved_chart_series(panels: DataFrame, documents: DataFrame) -> DataFrame:
-    """The series of all saved charts, each with its own search word, time range and bucket width.
+    """The series and lines of all saved charts, each with its own search word, time range and bucket width.
 
     As in a full-text search, a word matches any of a symbol's runs of letters and digits in any case, so
     "b" finds "BRK-B". Splitting the symbols makes the search an equi-join.
     """
-    charts = panels.where("kind = 'chart' AND symbol_query != '' AND bucket_minutes > 0").selectExpr(
-        "lower(symbol_query) AS word", "panel_id", "time_from", "time_to", "bucket_minutes"
-    )
-    words = r"array_distinct(split(lower(regexp_replace(symbol, r'[^\p{L}\p{Nd}]', ' ')), ' '))"
-    searchable = documents.where("original_timestamp IS NOT NULL").selectExpr(
-        *INDEX_ORDER, "original_timestamp", "close_price", "prediction", f"explode({words}) AS word"
+    charts = panels.where("kind = 'chart' AND symbol_query != '' AND bucket_minutes > 0").select(
+        F.lower("symbol_query").alias("word"), "panel_id", "time_from", "time_to", "bucket_minutes"
     )
+    words = F.array_distinct(F.split(F.lower(F.regexp_replace("symbol", r"[^\p{L}\p{Nd}]", " ")), " "))
+    searchable = documents.where("original_timestamp IS NOT NULL").withColumn("word", F.explode(words))
     found = lookup(searchable, charts, ["word"]).where(in_panel_range("indexed_at"))
     slotted = found.withColumn("slot", slot_of("original_timestamp", "bucket_minutes"))
-    occupied = last_values(slotted, ["panel_id", "bucket_minutes", "slot"]).drop(*INDEX_ORDER)
-    return fill_gaps(occupied, ["panel_id", "bucket_minutes"]).select(
-        "panel_id",
-        slot_start("slot", "bucket_minutes").alias("bucket_start"),
-        F.expr("coalesce(n_docs, 0) AS n_docs"),
-        "last_close",
-        "last_prediction",
+    bucket_start = slot_start("slot", "bucket_minutes").alias("bucket_start")
+    return _drawn(slotted, ["panel_id", "bucket_minutes"], bucket_start).drop("bucket_minutes")
+
+
+def _drawn(slotted: DataFrame, series: Sequence[str], bucket_start: Column) -> DataFrame:
+    """Every bucket of each series with its count, its last values and the lines through them."""
+    occupied = last_values(slotted, [*series, "slot"]).drop(*INDEX_ORDER)
+    return fill_gaps(occupied, series, _LINES).select(
+        *series, bucket_start, F.coalesce("n_docs", F.lit(0)).alias("n_docs"), *_LINES.values(), *_LINES
     )

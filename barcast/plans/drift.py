@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.elastic_net import Penalty
 from barcast.functions.moments import model_rmse, moments_of, pooled
+from barcast.functions.values import squared
 from barcast.market import PRICES
 from barcast.operators.joins import lookup
 from barcast.plans.training import fit_moments
@@ -35,41 +36,49 @@ def challenge_models(recent: DataFrame, models: DataFrame, known: DataFrame, pol
     columns are those of a fitted model, learns from these and from the first half of the recent time span.
     The second half, which neither model has seen, decides whether it is ``swapped`` in.
     """
-    spans = recent.groupBy("symbol").agg(F.expr("min(bar_time) + (max(bar_time) - min(bar_time)) / 2 AS middle"))
-    halves = (
-        lookup(recent, spans)
-        .groupBy("symbol", F.expr("bar_time > middle AS held_out"))
-        .agg(
-            moments_of([*PRICES, "label"]).alias("half"),
-            F.expr("sum(pow(close_price - label, 2)) AS naive_squares"),
-            F.expr("max(bar_time) AS last_bar"),
-        )
-        .groupBy("symbol")
-        .agg(
-            F.expr("first(half) FILTER (WHERE NOT held_out) AS train"),
-            F.expr("first(half) FILTER (WHERE held_out) AS test"),
-            F.expr("sqrt(sum(naive_squares) / sum(half.n)) AS naive_rmse"),
-            F.expr("max(last_bar) AS last_bar"),
-        )
+    serving = current_models(models).select(
+        "symbol", F.struct("model_id", "saved_at", "coefficients", "intercept").alias("serving")
     )
-    serving = current_models(models).selectExpr("symbol", "struct(* EXCEPT (symbol)) AS serving")
-    evidence = halves.join(serving, "symbol").join(known, "symbol", "left").withColumns(
-        {
-            "recent": pooled("array_compact(array(train, test))"),
-            "moments": pooled("array_compact(array(moments, train))"),
-        }
+    evidence = (
+        _halves(recent)
+        .join(serving, "symbol")
+        .join(known, "symbol", "left")
+        .withColumn("recent", pooled(F.array_compact(F.array("train", "test"))))
+        .withColumn("moments", pooled(F.array_compact(F.array("moments", "train"))))
     )
     errors = {
         "live_rmse": model_rmse("recent", "serving"),
         "serving_test_rmse": model_rmse("test", "serving"),
         "challenger_test_rmse": model_rmse("test"),
     }
+    enough = F.col("recent.n") >= policy.least_examples
+    gains = F.col("challenger_test_rmse") < (1 - policy.least_gain) * F.col("serving_test_rmse")
     return (
         fit_moments(evidence, policy.penalty)
         .withColumns(errors)
-        .selectExpr(
-            "* EXCEPT (train, test, moments)",
-            f"recent.n >= {policy.least_examples} AND live_rmse > {policy.drift_ratio} * naive_rmse AS drifting",
-            f"drifting AND (challenger_test_rmse < {1 - policy.least_gain} * serving_test_rmse) IS TRUE AS swapped",
+        .withColumn("drifting", enough & (F.col("live_rmse") > policy.drift_ratio * F.col("naive_rmse")))
+        .withColumn("swapped", F.col("drifting") & gains.eqNullSafe(True))
+        .drop("train", "test", "moments")
+    )
+
+
+def _halves(recent: DataFrame) -> DataFrame:
+    """Per symbol, the moments of the earlier (``train``) and later (``test``) half of its examples' time span."""
+    first_bar, last_bar, held_out = F.min("bar_time"), F.max("bar_time"), F.col("held_out")
+    spans = recent.groupBy("symbol").agg((first_bar + (last_bar - first_bar) / 2).alias("middle"))
+    return (
+        lookup(recent, spans)
+        .groupBy("symbol", (F.col("bar_time") > F.col("middle")).alias("held_out"))
+        .agg(
+            moments_of([*PRICES, "label"]).alias("half"),
+            F.sum(squared(F.col("close_price") - F.col("label"))).alias("naive_squares"),
+            last_bar.alias("last_bar"),
+        )
+        .groupBy("symbol")
+        .agg(
+            F.any_value(F.when(~held_out, F.col("half")), True).alias("train"),
+            F.any_value(F.when(held_out, F.col("half")), True).alias("test"),
+            F.sqrt(F.sum("naive_squares") / F.sum("half.n")).alias("naive_rmse"),
+            F.max("last_bar").alias("last_bar"),
         )
     )

@@ -1,22 +1,24 @@
 """Labelled examples from bars, and ways to hold some of them out."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import day_number
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
 from barcast.operators.joins import meet_earlier
-from barcast.operators.ordered import Measure, final, following, previous, scan, sum_before, total
-from barcast.sources.history import SERIES_ORDER
+from barcast.operators.ordered import Final, Following, Measure, Previous, SumBefore, Total, scan
+from barcast.sources.history import HISTORY_SERIES
 
 HELD_OUT_SHARE = 0.2
 
-NEIGHBOUR_LABELS = {"previous_close": previous("close_price"), "following_close": following("close_price")}
+NEIGHBOUR_LABELS = {"previous_close": Previous("close_price"), "following_close": Following("close_price")}
 
 
-def along_series(bars: DataFrame, **measures: Measure) -> DataFrame:
+def along_series(bars: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """Add measures along each symbol's history bars in time order, working on a day at a time."""
-    return scan(bars, ["symbol"], SERIES_ORDER, day_number("bar_time"), **measures)
+    return scan(bars, HISTORY_SERIES, measures, block=day_number("bar_time"))
 
 
 def neighbour_examples(bars: DataFrame, label: str = "previous_close") -> DataFrame:
@@ -25,7 +27,7 @@ def neighbour_examples(bars: DataFrame, label: str = "previous_close") -> DataFr
     The serving models are traditionally trained on "previous_close", which they call ``next_close``.
     "following_close" is the label of a true forecast.
     """
-    return along_series(bars, label=NEIGHBOUR_LABELS[label]).where("label IS NOT NULL")
+    return along_series(bars, {"label": NEIGHBOUR_LABELS[label]}).where("label IS NOT NULL")
 
 
 def horizon_examples(bars: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
@@ -33,21 +35,22 @@ def horizon_examples(bars: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
 
     ``bars`` has one row per symbol and time. An example's ``bar_time`` is that of its label.
     """
-    later = bars.selectExpr(*BAR_KEY, "close_price AS label")
+    later = bars.select(*BAR_KEY, F.col("close_price").alias("label"))
     return meet_earlier(later, bars.select(*BAR_KEY, *PRICES), minutes)
 
 
 def with_all_labels(bars: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     """Every history bar's feature array beside its three possible labels."""
-    closes = bars.groupBy(*BAR_KEY).agg(F.expr("max_by(close_price, bar_id) AS horizon_close"))
-    labelled = meet_earlier(along_series(bars, **NEIGHBOUR_LABELS), closes, -minutes, "left")
+    closes = bars.groupBy(*BAR_KEY).agg(F.max_by("close_price", "bar_id").alias("horizon_close"))
+    labelled = meet_earlier(along_series(bars, NEIGHBOUR_LABELS), closes, -minutes, "left")
     features = F.array(*PRICES).alias("features")
     return labelled.select("bar_id", *BAR_KEY, features, *NEIGHBOUR_LABELS, "horizon_close")
 
 
 def is_held_out(*identity: str, share: float = HELD_OUT_SHARE, seed: int = 0) -> Column:
     """A draw that looks random but depends only on a row's identity, so reruns and retries agree."""
-    return F.expr(f"shiftrightunsigned(xxhash64({', '.join(identity)}, {seed}L), 11) < {round(share * 2**53)}")
+    draw = F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed).cast("bigint")), 11) / 2**53
+    return draw < share
 
 
 def random_split(bars: DataFrame, share: float = HELD_OUT_SHARE, seed: int = 0) -> DataFrame:
@@ -55,17 +58,22 @@ def random_split(bars: DataFrame, share: float = HELD_OUT_SHARE, seed: int = 0)
     return bars.select("bar_id", *BAR_KEY, is_held_out(*BAR_KEY, share=share, seed=seed).alias("held_out"))
 
 
-def chronological_examples(bars: DataFrame, eligible: str = "true") -> DataFrame:
+def chronological_examples(bars: DataFrame, required: str = "close_price") -> DataFrame:
     """Bars labelled with the following close; the latest fifth of each symbol's is ``held_out``.
 
-    Bars that fail the condition ``eligible`` still serve as labels, but are no examples themselves.
+    Bars whose column ``required`` is null still serve as labels, but are no examples themselves.
     """
-    counted = along_series(
-        bars.withColumn("_counts", F.expr(f"bigint({eligible})")),
-        label=following("close_price"),
-        _earlier=sum_before("_counts"),
-        _all=total("_counts"),
-        _unlabelled=final("_counts"),
+    eligible = F.isnotnull(required)
+    counts = eligible.cast("bigint")
+    measures = {
+        "label": Following("close_price"),
+        "_earlier": SumBefore(counts),
+        "_all": Total(counts),
+        "_unlabelled": Final(counts),
+    }
+    n_train = F.floor(4 * (F.col("_all") - F.col("_unlabelled")) / 5)
+    return (
+        along_series(bars, measures)
+        .where(eligible & F.isnotnull("label"))
+        .select(*bars.columns, "label", (F.col("_earlier") >= n_train).alias("held_out"))
     )
-    held_out = "_earlier >= 4 * (_all - _unlabelled) div 5 AS held_out"
-    return counted.where("_counts = 1 AND label IS NOT NULL").selectExpr(*bars.columns, "label", held_out)

@@ -3,15 +3,16 @@
 ``entries`` arguments are the result of :func:`barcast.sources.payloads.payload_entries`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import day_number, epoch_seconds, floor_time, hhmm, slot_of
+from barcast.functions.clock import day_number, epoch_seconds, floor_time, hhmm, shifted, slot_of
 from barcast.market import BAR_KEY, BAR_VALUES, PRICES, VALUE_TEXTS
 from barcast.operators.buckets import fill_gaps
 from barcast.operators.latest import keep_latest
-from barcast.operators.ordered import position, previous, scan, scan_short
+from barcast.operators.ordered import Position, Previous, Series, SumBefore, scan, stored_for_scans
 from barcast.sources.payloads import FETCH_ORDER, payload_bars
+from barcast.sources.posts import encode_record
 from barcast.sources.wire import settled_wire_bars
 
 
@@ -31,17 +32,18 @@ def latest_revisions(entries: DataFrame) -> DataFrame:
 def audit_payloads(entries: DataFrame) -> DataFrame:
     """For each payload: its status, how many entries are bars, and whether its metadata fits the request."""
     metadata = ("symbol_agrees", "last_refreshed")
+    bar_time = F.when(F.col("is_bar"), F.col("bar_time"))
     counted = entries.groupBy("payload_id", "symbol", "defect", *metadata).agg(
-        F.expr("count(time_text) AS n_entries"),
-        F.expr("count_if(is_bar) AS n_bars"),
-        F.expr("min(bar_time) FILTER (WHERE is_bar) AS first_bar"),
-        F.expr("max(bar_time) FILTER (WHERE is_bar) AS last_bar"),
+        F.count("time_text").alias("n_entries"),
+        F.count(bar_time).alias("n_bars"),
+        F.min(bar_time).alias("first_bar"),
+        F.max(bar_time).alias("last_bar"),
+    )
+    n_entries, n_bars = F.col("n_entries"), F.col("n_bars")
+    status = F.coalesce("defect", F.when(n_entries == 0, "empty").when(n_bars < n_entries, "partial").otherwise("ok"))
+    return counted.select(
+        "payload_id", "symbol", status.alias("status"), n_entries, n_bars, "first_bar", "last_bar", *metadata
     )
-    status = """CASE WHEN defect IS NOT NULL THEN defect
-                     WHEN n_entries = 0 THEN 'empty'
-                     WHEN n_bars < n_entries THEN 'partial'
-                     ELSE 'ok' END AS status"""
-    return counted.selectExpr("payload_id", "symbol", status, "n_entries", "n_bars", "first_bar", "last_bar", *metadata)
 
 
 def sequence_entries(entries: DataFrame) -> DataFrame:
@@ -56,11 +58,10 @@ def sequence_entries(entries: DataFrame) -> DataFrame:
         "symbol",
         *VALUE_TEXTS,
     )
-    order = [*FETCH_ORDER, "newest_first"]
-    numbered = scan(timed, ["hhmm"], order, slot_of("fetched_at", 60), seq_no=position())
-    return numbered.selectExpr(
-        "hhmm", "seq_no", "payload_id", "symbol", "double(-newest_first) AS epoch_seconds", *VALUE_TEXTS
-    )
+    ticks = Series(["hhmm"], [*FETCH_ORDER, "newest_first"])
+    numbered = scan(timed, ticks, {"seq_no": Position()}, block=slot_of("fetched_at", 60))
+    seconds = (-F.col("newest_first")).cast("double").alias("epoch_seconds")
+    return numbered.select("hhmm", "seq_no", "payload_id", "symbol", seconds, *VALUE_TEXTS)
 
 
 def minute_lists(entries: DataFrame) -> DataFrame:
@@ -71,41 +72,65 @@ def minute_lists(entries: DataFrame) -> DataFrame:
     minutes = (
         latest_revisions(entries)
         .groupBy(floor_time("bar_time", 1).alias("minute_start"))
-        .agg(F.expr("sort_array(collect_list(struct(symbol, bar_time, close_price))) AS bars"))
+        .agg(F.sort_array(F.collect_list(F.struct("symbol", "bar_time", "close_price"))).alias("bars"))
     )
-    return scan(minutes, [], ["minute_start"], day_number("minute_start"), tick_no=position()).select(
+    timeline = Series([], ["minute_start"])
+    numbered = scan(
+        stored_for_scans(minutes), timeline, {"tick_no": Position()}, day_number("minute_start"), bounded=True
+    )
+    return numbered.select(
         "minute_start",
         "tick_no",
         hhmm("minute_start").alias("hhmm"),
-        F.expr("bigint(size(bars)) AS n_bars"),
-        F.expr("bars.symbol AS symbols"),
-        F.expr("bars.close_price AS closes"),
+        F.size("bars").cast("bigint").alias("n_bars"),
+        F.col("bars.symbol").alias("symbols"),
+        F.col("bars.close_price").alias("closes"),
+    )
+
+
+def minute_posts(entries: DataFrame, records_per_post: int = 500) -> DataFrame:
+    """The timeline as requests to the log shipper: JSON arrays of one minute's records, due when it has ended.
+
+    Each bar is sent once, in its latest revision and as the vendor spelled it. A minute's records go by
+    symbol and time, and a busy minute is split over as many posts as it takes.
+    """
+    texts = entries.where("is_bar").select(*BAR_KEY, *FETCH_ORDER, "time_text", *VALUE_TEXTS)
+    latest = keep_latest(texts, BAR_KEY, FETCH_ORDER).withColumn("minute_start", floor_time("bar_time", 1))
+    numbered = scan(stored_for_scans(latest), Series(["minute_start"], BAR_KEY), {"place": Position()})
+    post_no = F.ceil(F.col("place") / records_per_post).cast("int")
+    return (
+        numbered.groupBy("minute_start", post_no.alias("post_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", encode_record().alias("record")))).alias("records"))
+        .select(
+            F.xxhash64("minute_start", "post_no").alias("post_id"),
+            shifted("minute_start", 1).alias("received_at"),
+            "post_no",
+            F.size("records").alias("n_records"),
+            F.to_json("records.record").alias("body"),
+        )
     )
 
 
 def tick_loads(entries: DataFrame) -> DataFrame:
     """The entries due in each clock minute from the first occupied one to the last, silent ones included."""
+    slot = F.col("slot")
     ticks = (
         entries.where("bar_time IS NOT NULL")
-        .groupBy(F.expr("60L * hour(bar_time) + minute(bar_time) AS slot"))
+        .groupBy((60 * F.hour("bar_time") + F.minute("bar_time")).alias("slot"))
         .agg(
-            F.expr("count(*) AS n_entries"),
-            F.expr("count(DISTINCT symbol) AS n_symbols"),
-            F.expr("count(DISTINCT date(bar_time)) AS n_dates"),
+            F.count("*").alias("n_entries"),
+            F.count_distinct("symbol").alias("n_symbols"),
+            F.count_distinct(F.to_date("bar_time")).alias("n_dates"),
         )
     )
-    # A day has 1440 minutes, so this window never sees more rows than that.
-    so_far = F.sum("n_entries").over(Window.orderBy("slot"))
-    return (
-        fill_gaps(ticks, [])
-        .fillna(0)
-        .select(
-            F.expr("int(slot div 60 * 100 + slot % 60) AS hhmm"),
-            "n_entries",
-            "n_symbols",
-            "n_dates",
-            so_far.alias("entries_so_far"),
-        )
+    # A day has 1440 minutes, so this series never has more rows than that.
+    clock = scan(fill_gaps(ticks, []).fillna(0), Series([], ["slot"]), {"before": SumBefore("n_entries")}, bounded=True)
+    return clock.select(
+        (100 * F.floor(slot / 60) + slot % 60).cast("int").alias("hhmm"),
+        "n_entries",
+        "n_symbols",
+        "n_dates",
+        (F.col("before") + F.col("n_entries")).alias("entries_so_far"),
     )
 
 
@@ -118,11 +143,11 @@ def reconcile(entries: DataFrame, messages: DataFrame) -> DataFrame:
         offered.join(delivered, list(BAR_KEY), "left")
         .groupBy("symbol", F.to_date("bar_time").alias("bar_date"))
         .agg(
-            F.expr("count(*) AS n_offered"),
-            F.expr("count(n_messages) AS n_delivered"),
-            F.expr("count_if(n_messages IS NULL) AS n_missing"),
-            F.expr("count_if(n_messages > 1) AS n_repeated"),
-            F.expr("count_if(offered != delivered) AS n_changed"),
+            F.count("*").alias("n_offered"),
+            F.count("n_messages").alias("n_delivered"),
+            F.count_if(F.isnull("n_messages")).alias("n_missing"),
+            F.count_if(F.col("n_messages") > 1).alias("n_repeated"),
+            F.count_if(F.col("offered") != F.col("delivered")).alias("n_changed"),
         )
     )
 
@@ -132,11 +157,11 @@ def bar_changes(bars: DataFrame, known: DataFrame) -> DataFrame:
 
     ``known`` holds versions from earlier fetches, with the same columns as ``bars``.
     """
+    now, before = F.col("now"), F.col("before")
     last_known = keep_latest(known.select(bars.columns), BAR_KEY, FETCH_ORDER).withColumn("fresh", F.lit(False))
-    versions = bars.withColumn("fresh", F.lit(True)).unionByName(last_known)
-    valued = versions.withColumn("now", F.struct(*BAR_VALUES))
+    versions = bars.withColumn("fresh", F.lit(True)).unionByName(last_known).withColumn("now", F.struct(*BAR_VALUES))
     return (
-        scan_short(valued, BAR_KEY, FETCH_ORDER, before=previous("now"))
-        .where("fresh AND NOT before <=> now")
-        .selectExpr(*bars.columns, "IF(before IS NULL, 'new', 'revised') AS change_kind")
+        scan(versions, Series(BAR_KEY, FETCH_ORDER), {"before": Previous("now")})
+        .where(F.col("fresh") & ~before.eqNullSafe(now))
+        .select(*bars.columns, F.when(before.isNull(), "new").otherwise("revised").alias("change_kind"))
     )

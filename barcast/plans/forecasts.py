@@ -4,7 +4,7 @@ Models are rows of a table, so scoring is one join and some arithmetic for any n
 ``models`` arguments hold saved models; each symbol's current one is used.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import seconds_between, shifted
@@ -12,15 +12,19 @@ from barcast.functions.linear import model_value
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
 from barcast.operators.joins import as_of, lookup, meet_earlier
 from barcast.operators.latest import keep_latest
-from barcast.plans.training import POSITIVE_PRICES, pooled_forecast
-from barcast.sinks.scratch import materialize
+from barcast.plans.training import has_positive_prices, pooled_forecast
+from barcast.scratch import materialize
 from barcast.sources.models import current_models
 from barcast.sources.wire import ARRIVAL_ORDER, is_early
 
-DIFFERENCE = "prediction - close_price AS difference"
 RECENCY = ("bar_time", *ARRIVAL_ORDER)
 
 
+def difference() -> Column:
+    """By how much a prediction overshot the close; null without a prediction."""
+    return (F.col("prediction") - F.col("close_price")).alias("difference")
+
+
 def score(bars: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``model_id`` and ``forecast`` to bars. Symbols without a model drop out unless ``how`` is left."""
     modelled = lookup(bars, current_models(models), how=how)
@@ -31,15 +35,15 @@ def forecasts_against_actuals(bars: DataFrame, models: DataFrame, minutes: int =
     """Each wire bar beside every forecast made exactly ``minutes`` before it, or beside null after a gap."""
     # Both sides of the join read these rows, and storing them is cheaper than decoding the topic twice.
     scored = materialize(score(bars, models).select("message_id", *BAR_KEY, "close_price", "forecast"))
-    earlier = scored.selectExpr(*BAR_KEY, "message_id AS earlier_message_id", "forecast AS prediction")
-    return meet_earlier(scored, earlier, minutes, "left").selectExpr(
-        "message_id", "earlier_message_id", *BAR_KEY, "close_price", "prediction", DIFFERENCE
+    earlier = scored.select(
+        *BAR_KEY, F.col("message_id").alias("earlier_message_id"), F.col("forecast").alias("prediction")
+    )
+    return meet_earlier(scored, earlier, minutes, "left").select(
+        "message_id", "earlier_message_id", *BAR_KEY, "close_price", "prediction", difference()
     )
 
 
-def forecast_documents(
-    bars: DataFrame, models: DataFrame, sites: DataFrame, minutes: int = BAR_MINUTES
-) -> DataFrame:
+def forecast_documents(bars: DataFrame, models: DataFrame, sites: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     """One document per bar and row of ``sites``: its close against the forecast from ``minutes`` before."""
     closes = bars.select(*BAR_KEY, "close_price")
     earlier = bars.select(*BAR_KEY, F.struct(*PRICES).alias("earlier"))
@@ -53,26 +57,29 @@ def documents_from_pairs(pairs: DataFrame, models: DataFrame, sites: DataFrame)
     """
     prediction = model_value([f"earlier.{price}" for price in PRICES]).alias("prediction")
     predicted = lookup(pairs, current_models(models)).select(*BAR_KEY, "close_price", prediction)
-    return lookup(predicted, sites).selectExpr(
-        "symbol", "bar_time AS original_timestamp", "geohash", "close_price", "prediction", DIFFERENCE
+    return lookup(predicted, sites).select(
+        "symbol", F.col("bar_time").alias("original_timestamp"), "geohash", "close_price", "prediction", difference()
     )
 
 
 def forecasts_across_gaps(bars: DataFrame, models: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     """Each bar beside the latest forecast that is at least ``minutes`` old, and that forecast's age.
 
-    ``bars`` has one row per symbol and time.
+    ``bars`` has one row per symbol and whole second at most, as the settled history does.
     """
-    scored = score(bars, models)
+    # The scan reads these rows four times, as probes and as states, and storing them is cheaper.
+    scored = materialize(score(bars, models).select(*BAR_KEY, "close_price", "forecast"))
+    made = scored.select("symbol", F.col("bar_time").alias("forecast_time"), F.col("forecast").alias("prediction"))
     met = as_of(
-        probes=scored.select(*BAR_KEY, "close_price"),
+        probes=scored.drop("forecast"),
         at=shifted("bar_time", -minutes),
-        states=scored.selectExpr("symbol", "bar_time AS forecast_time", "forecast AS prediction"),
+        states=made,
         since="forecast_time",
         name="made",
+        bounded=True,
     ).select(*BAR_KEY, "close_price", "made.*")
     age = seconds_between("forecast_time", "bar_time").cast("bigint").alias("age_seconds")
-    return met.select(*BAR_KEY, "close_price", "forecast_time", age, "prediction", F.expr(DIFFERENCE))
+    return met.select(*BAR_KEY, "close_price", "forecast_time", age, "prediction", difference())
 
 
 def newest_bars(bars: DataFrame) -> DataFrame:
@@ -82,24 +89,22 @@ def newest_bars(bars: DataFrame) -> DataFrame:
 
 def project_ahead(bars: DataFrame, models: DataFrame, steps: int = 12, minutes: int = BAR_MINUTES) -> DataFrame:
     """Forecast ``steps`` bars ahead of each symbol's newest, taking every forecast as the next flat bar."""
-    flat_bar = ["element_at(path, -1)"] * len(PRICES)
-    next_value = " + ".join(f"coefficients[{i}] * {price}" for i, price in enumerate(flat_bar))
-    path = (
-        f"reduce(array_repeat(0, {steps - 1}), array(first_forecast), "
-        f"(path, step) -> array_append(path, intercept + ({next_value})))"
-    )
+
+    def extended(path: Column, _: Column) -> Column:
+        return F.array_append(path, model_value([F.element_at(path, -1)] * len(PRICES)))
+
+    path = F.reduce(F.array_repeat(F.lit(0), steps - 1), F.array(model_value()), extended)
     return (
         lookup(newest_bars(bars), current_models(models))
-        .withColumn("first_forecast", model_value())
-        .selectExpr(*BAR_KEY, f"posexplode({path}) AS (steps_before, forecast)")
-        .selectExpr("*", "steps_before + 1 AS step_no")
-        .select("symbol", "step_no", shifted("bar_time", f"{minutes} * step_no").alias("target_time"), "forecast")
+        .select(*BAR_KEY, F.posexplode(path).alias("steps_before", "forecast"))
+        .withColumn("step_no", F.col("steps_before") + 1)
+        .select("symbol", "step_no", shifted("bar_time", minutes * F.col("step_no")).alias("target_time"), "forecast")
     )
 
 
 def fallback_forecasts(bars: DataFrame, models: DataFrame, pooled_model: DataFrame) -> DataFrame:
     """Forecasts from the single pooled model, for the wire bars whose symbol has no model of its own."""
-    unmodelled = lookup(bars.where(POSITIVE_PRICES), current_models(models).select("symbol"), how="anti")
+    unmodelled = lookup(bars.where(has_positive_prices()), current_models(models).select("symbol"), how="anti")
     model = pooled_model.select(F.struct("coefficients", "intercept", "n_examples")).scalar()
     return (
         unmodelled.withColumn("model", model)

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import epoch_seconds, floor_time, parse_time, seconds_between, shifted
+from barcast.functions.clock import MINUTES_PER_DAY, epoch_seconds, floor_time, parse_time, seconds_between
+from barcast.functions.columns import any_of
 from barcast.functions.values import is_finite
 from barcast.market import BAR_KEY, BAR_MINUTES, BAR_VALUES, EXCHANGE_ZONE, PRICES
 from barcast.operators.latest import keep_latest
+from barcast.operators.ordered import Following, Series, SumBefore, scan
+from barcast.plans.examples import NEIGHBOUR_LABELS, along_series
 from barcast.sources.history import history_bars, settled_history_bars, with_bar_time
 from barcast.sources.slices import DOWNLOAD_ORDER, SLICE_NAMES, is_readable, line_count, slice_lines
 
-_SLICE_NAMES = "array(" + ", ".join(f"'{name}'" for name in SLICE_NAMES) + ")"
-
 
 def _chosen_downloads(slices: DataFrame) -> DataFrame:
     """Per symbol and slice name: the downloads, and the id and length of the latest readable one."""
@@ -21,31 +22,34 @@ def _chosen_downloads(slices: DataFrame) -> DataFrame:
     return (
         slices.select("symbol", "slice_name", candidate.alias("candidate"))
         .groupBy("symbol", "slice_name")
-        .agg(F.expr("count(*) AS n_downloads"), F.expr("max(candidate) AS chosen"))
+        .agg(F.count("*").alias("n_downloads"), F.max("candidate").alias("chosen"))
         .select("symbol", "slice_name", "n_downloads", "chosen.slice_id", "chosen.n_lines")
     )
 
 
 def slice_coverage(slices: DataFrame) -> DataFrame:
     """The state of each symbol's 24 slices: missing, unreadable, empty or ok."""
-    download = "struct(slice_name, struct(n_downloads, slice_id, n_lines))"
-    known = f"collect_list({download}) FILTER (WHERE array_contains({_SLICE_NAMES}, slice_name))"
+    name, found = F.col("slice_name"), F.col("found")
+    download = F.when(name.isin(*SLICE_NAMES), F.struct(name, F.struct("n_downloads", "slice_id", "n_lines")))
+    status = (
+        F.when(found.isNull(), "missing")
+        .when(found["slice_id"].isNull(), "unreadable")
+        .when(found["n_lines"] == 0, "empty")
+        .otherwise("ok")
+    )
     return (
         _chosen_downloads(slices)
         .groupBy("symbol")
-        .agg(F.expr(f"map_from_entries({known}) AS downloads"))
-        .selectExpr("*", f"explode({_SLICE_NAMES}) AS slice_name")
-        .selectExpr("symbol", "slice_name", "downloads[slice_name] AS found")
-        .selectExpr(
+        .agg(F.map_from_entries(F.collect_list(download)).alias("downloads"))
+        .withColumn("slice_name", F.explode(F.lit(list(SLICE_NAMES))))
+        .withColumn("found", F.col("downloads")[name])
+        .select(
             "symbol",
-            "slice_name",
-            "coalesce(found.n_downloads, 0) AS n_downloads",
+            name,
+            F.coalesce(found["n_downloads"], F.lit(0)).alias("n_downloads"),
             "found.slice_id",
             "found.n_lines",
-            """CASE WHEN found IS NULL THEN 'missing'
-                    WHEN found.slice_id IS NULL THEN 'unreadable'
-                    WHEN found.n_lines = 0 THEN 'empty'
-                    ELSE 'ok' END AS status""",
+            status.alias("status"),
         )
     )
 
@@ -56,17 +60,12 @@ def assemble(slices: DataFrame) -> DataFrame:
     Only the lengths of a symbol's (at most 24) slices meet in one task. They give every slice the
     number of its first line, so the lines themselves are numbered wherever they lie.
     """
-    newer_slices = (
-        Window.partitionBy("symbol")
-        .orderBy(F.expr(f"array_position({_SLICE_NAMES}, slice_name)"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = _chosen_downloads(slices.where(f"array_contains({_SLICE_NAMES}, slice_name)")).select(
-        "slice_id", F.coalesce(F.sum("n_lines").over(newer_slices), F.lit(0)).alias("lines_before")
-    )
-    return slice_lines(slices.join(offsets, "slice_id")).selectExpr(
-        "symbol", "lines_before + place AS line_no", "slice_name", "time_text", *BAR_VALUES
-    )
+    chosen = _chosen_downloads(slices.where(F.col("slice_name").isin(*SLICE_NAMES)))
+    ranked = chosen.withColumn("slice_no", F.array_position(F.lit(list(SLICE_NAMES)), F.col("slice_name")))
+    offsets = scan(ranked, Series(["symbol"], ["slice_no"]), {"lines_before": SumBefore("n_lines")}, bounded=True)
+    lines = slice_lines(slices.join(offsets.select("slice_id", "lines_before"), "slice_id"))
+    line_no = (F.col("lines_before") + F.col("place")).alias("line_no")
+    return lines.select("symbol", line_no, "slice_name", "time_text", *BAR_VALUES)
 
 
 def latest_slice_bars(lines: DataFrame) -> DataFrame:
@@ -78,37 +77,63 @@ def latest_slice_bars(lines: DataFrame) -> DataFrame:
 
 def rows_left_out(history: DataFrame) -> DataFrame:
     """Per symbol, the rows that are no bars: for their time or, where that is valid, for their prices."""
-    flagged = history.select("symbol", parse_time("time_text").alias("bar_time"), is_finite(*PRICES).alias("priced"))
+    timed, priced = F.col("timed"), F.col("priced")
+    flagged = history.withColumns({"timed": parse_time("time_text").isNotNull(), "priced": is_finite(*PRICES)})
     return flagged.groupBy("symbol").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(bar_time IS NULL) AS n_bad_time"),
-        F.expr("count_if(bar_time IS NOT NULL AND NOT priced) AS n_bad_price"),
+        F.count("*").alias("n_rows"),
+        F.count_if(~timed).alias("n_bad_time"),
+        F.count_if(timed & ~priced).alias("n_bad_price"),
     )
 
 
 def quality_report(history: DataFrame) -> DataFrame:
     """Per symbol: rows with bad times, prices or volumes, impossible bars, repeats and conflicts."""
-    prices = ", ".join(PRICES)
-    impossible = f"least({prices}) <= 0 OR high_price < greatest({prices}) OR low_price > least({prices})"
-    conflict = " OR ".join(f"min({price}) < max({price})" for price in PRICES)
-    flagged = with_bar_time(history).withColumn("priced", is_finite(*PRICES))
+    lowest, highest, priced = F.least(*PRICES), F.greatest(*PRICES), is_finite(*PRICES)
+    impossible = (lowest <= 0) | (F.col("high_price") < highest) | (F.col("low_price") > lowest)
     # Rows that are no bars share the null time of their symbol.
-    times = flagged.groupBy("symbol", F.expr("IF(priced, bar_time, NULL) AS time")).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(bar_time IS NULL) AS n_bad_time"),
-        F.expr("count_if(NOT priced) AS n_bad_price"),
-        F.expr("count_if(volume IS NULL OR volume < 0) AS n_bad_volume"),
-        F.expr(f"count_if({impossible}) AS n_impossible"),
-        F.expr(f"({conflict}) AS conflict"),
+    times = (
+        with_bar_time(history)
+        .groupBy("symbol", F.when(priced, F.col("bar_time")).alias("time"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull("bar_time")).alias("n_bad_time"),
+            F.count_if(~priced).alias("n_bad_price"),
+            F.count_if(F.isnull("volume") | (F.col("volume") < 0)).alias("n_bad_volume"),
+            F.count_if(impossible).alias("n_impossible"),
+            any_of(F.min(price) < F.max(price) for price in PRICES).alias("conflict"),
+        )
     )
+
+    def over_bars(count: Column) -> Column:
+        return F.sum(F.when(F.isnotnull("time"), count).otherwise(0))
+
     return times.groupBy("symbol").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_rows", "n_bad_time", "n_bad_price", "n_bad_volume")),
-        F.expr("sum(IF(time IS NULL, 0, n_rows)) AS n_bars"),
-        F.expr("sum(IF(time IS NULL, 0, n_impossible)) AS n_impossible"),
-        F.expr("sum(IF(time IS NULL, 0, n_rows - 1)) AS n_repeats"),
-        F.expr("count_if(time IS NOT NULL AND conflict) AS n_conflicts"),
-        F.expr("min(time) AS first_bar"),
-        F.expr("max(time) AS last_bar"),
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_bad_time", "n_bad_price", "n_bad_volume")),
+        over_bars(F.col("n_rows")).alias("n_bars"),
+        over_bars(F.col("n_impossible")).alias("n_impossible"),
+        over_bars(F.col("n_rows") - 1).alias("n_repeats"),
+        over_bars(F.col("conflict").cast("int")).alias("n_conflicts"),
+        F.min("time").alias("first_bar"),
+        F.max("time").alias("last_bar"),
+    )
+
+
+def price_spikes(history: DataFrame, least_jump: float = 0.1, agreement: float = 0.25) -> DataFrame:
+    """The bars whose close leaps away from both neighbours' and straight back, which a bad tick does.
+
+    ``jump`` is the close's distance from the middle of its neighbours' closes, as a share of that middle. It
+    must exceed ``least_jump``, and the neighbours may differ by at most ``agreement`` times that distance.
+    A true move or a share split leaves them far apart. Least squares gives a single spike great weight, so
+    these are worth a look before training.
+    """
+    before, after = map(F.col, NEIGHBOUR_LABELS)
+    middle = (before + after) / 2
+    distance = F.col("close_price") - middle
+    return (
+        along_series(history_bars(history), NEIGHBOUR_LABELS)
+        .withColumn("jump", F.when(middle > 0, distance / middle))
+        .where((F.abs("jump") > least_jump) & (F.abs(after - before) <= agreement * F.abs(distance)))
+        .select("bar_id", *BAR_KEY, before, "close_price", after, "jump")
     )
 
 
@@ -141,8 +166,8 @@ def to_utc(history: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
             "bar_id",
             "symbol",
             wall.alias("wall_time"),
-            epoch_seconds("bar_time").alias("wall_epoch"),
-            "utc_time",
+            epoch_seconds(wall).alias("wall_epoch"),
+            utc,
             clock_case.alias("clock_case"),
         )
     )
@@ -151,16 +176,16 @@ def to_utc(history: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
 def rolled_up(time: str) -> list[Column]:
     """Aggregates that make one wider bar from bars with distinct times."""
     return [
-        F.expr(f"min_by(open_price, {time}) AS open_price"),
-        F.expr("max(high_price) AS high_price"),
-        F.expr("min(low_price) AS low_price"),
-        F.expr(f"max_by(close_price, {time}) AS close_price"),
-        F.expr("sum(volume) AS volume"),
-        F.expr("count(*) AS n_bars"),
+        F.min_by("open_price", time).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", time).alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("n_bars"),
     ]
 
 
-def resample(history: DataFrame, widths: Sequence[int] = (15, 60, 1440)) -> DataFrame:
+def resample(history: DataFrame, widths: Sequence[int] = (15, 60, MINUTES_PER_DAY)) -> DataFrame:
     """The history as bars of each of the given widths in minutes."""
     return (
         settled_history_bars(history)
@@ -172,12 +197,9 @@ def resample(history: DataFrame, widths: Sequence[int] = (15, 60, 1440)) -> Data
 
 def intraday_gaps(history: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """Consecutive bars of one day that lie more than one interval apart, and how many are missing."""
-    times = history_bars(history).selectExpr("symbol", "date(bar_time) AS day", "bar_time AS gap_from").distinct()
-    # History times are whole seconds, so a window holds at most 86,400 rows.
-    same_day = Window.partitionBy("symbol", "day").orderBy("gap_from")
+    times = history_bars(history).select("symbol", F.col("bar_time").alias("gap_from")).distinct()
+    # History times are whole seconds, so a symbol's day holds at most 86,400 of them.
+    days = Series(["symbol", "day"], ["gap_from"])
+    steps = scan(times.withColumn("day", F.to_date("gap_from")), days, {"gap_to": Following("gap_from")}, bounded=True)
     n_missing = F.ceil(seconds_between("gap_from", "gap_to") / (60 * bar_minutes)) - 1
-    return (
-        times.select("symbol", "gap_from", F.lead("gap_from").over(same_day).alias("gap_to"))
-        .withColumn("n_missing", n_missing.cast("int"))
-        .where("n_missing > 0")
-    )
+    return steps.select("symbol", "gap_from", "gap_to", n_missing.cast("int").alias("n_missing")).where("n_missing > 0")

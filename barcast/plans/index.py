@@ -1,10 +1,13 @@
-"""Upkeep of the document index: removing replayed copies, and converting to and from its format."""
+"""Upkeep of the document index: its lag, its replayed copies, and converting to and from its format."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import iso_text
+from barcast.functions.clock import iso_text, seconds_between
+from barcast.functions.columns import any_of
 from barcast.functions.geo import is_geohash
+from barcast.functions.values import is_nan_or_infinite
+from barcast.market import LATENESS_MINUTES
 from barcast.operators.latest import keep_latest
 from barcast.sources.documents import DOCUMENT_KEY, DOCUMENT_VALUES, INDEX_ORDER
 
@@ -44,18 +47,39 @@ def compact(documents: DataFrame) -> DataFrame:
 
     Documents without a bar time cannot be recognised as copies, so each of them stays.
     """
-    keyed = documents.withColumn("_alone", F.expr("IF(original_timestamp IS NULL, doc_id, NULL)"))
+    keyed = documents.withColumn("_alone", F.when(F.isnull("original_timestamp"), F.col("doc_id")))
     newest = keep_latest(keyed, [*DOCUMENT_KEY, "_alone"], INDEX_ORDER, n_copies=F.count("*"))
     return newest.select(*documents.columns, "n_copies")
 
 
 def check_for_export(documents: DataFrame) -> DataFrame:
     """Documents with their times as the index prints them, and the ``rejection`` it would answer with."""
-    not_finite = " OR ".join(f"abs({name}) >= double('Infinity')" for name in DOCUMENT_VALUES)
     rejection = (
-        F.when(F.expr(not_finite), "bad_number")
+        F.when(any_of(map(is_nan_or_infinite, DOCUMENT_VALUES)), "bad_number")
         .when(F.isnotnull("geohash") & ~is_geohash("geohash"), "bad_location")
         .when(F.isnull("original_timestamp"), "no_time")
     )
     times = (iso_text(name).alias(name) for name in ("original_timestamp", "indexed_at"))
     return documents.select("doc_id", "symbol", *times, *DOCUMENT_VALUES, "geohash", rejection.alias("rejection"))
+
+
+def indexing_lag(documents: DataFrame, slow_minutes: int = LATENESS_MINUTES) -> DataFrame:
+    """Per symbol and day, how long after their own time bars first reached the index.
+
+    The charts pick documents by processing time but plot them by bar time, so a bar that was indexed on
+    another day is missing from its own day's chart. ``n_slow`` counts lags of ``slow_minutes`` or more.
+    """
+    lag, bar_date = seconds_between("original_timestamp", "first_indexed"), F.to_date("original_timestamp")
+    return (
+        documents.where("original_timestamp IS NOT NULL")
+        .groupBy("symbol", "original_timestamp")
+        .agg(F.min("indexed_at").alias("first_indexed"))
+        .groupBy("symbol", bar_date.alias("bar_date"))
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(lag >= 60 * slow_minutes).alias("n_slow"),
+            F.count_if(F.to_date("first_indexed") != bar_date).alias("n_other_day"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import within
+from barcast.functions.columns import all_of
 from barcast.functions.geo import GEOHASH_ALPHABET, is_geohash, tile_x, tile_y
 from barcast.operators.joins import lookup
 from barcast.operators.latest import keep_first
@@ -16,27 +17,28 @@ from barcast.sources.documents import located_documents
 COLOUR_DEVIATIONS = 3
 
 
-def colour_range(low: str, high: str, mean: str, deviation: str) -> Column:
+def colour_range(low: Column, high: Column, mean: Column, deviation: Column) -> Column:
     """The struct of ``range_low`` and ``range_high``: the data's extremes, unless those are outliers."""
-    reach = f"IF({low} < {high}, {COLOUR_DEVIATIONS} * {deviation}, NULL)"
-    return F.expr(
-        f"struct(greatest({low}, {mean} - {reach}) AS range_low, least({high}, {mean} + {reach}) AS range_high)"
-    )
+    reach = F.when(low < high, COLOUR_DEVIATIONS * deviation)
+    return F.struct(F.greatest(low, mean - reach).alias("range_low"), F.least(high, mean + reach).alias("range_high"))
 
 
-def shaded_points(documents: DataFrame, time_from: datetime | None, time_to: datetime | None) -> DataFrame:
+def shaded_points(
+    documents: DataFrame, time_from: datetime | None = None, time_to: datetime | None = None
+) -> DataFrame:
     """A point for each document of the bars in a time range, shaded from 0 (green) to 1 (red).
 
     The ramp is inverted: the further a forecast fell short of the close, the redder its point.
     """
+    difference, low, high = map(F.col, ("difference", "range_low", "range_high"))
     shown = located_documents(documents.where(within("original_timestamp", time_from, time_to)))
-    statistics = (f"{name}(difference)" for name in ("min", "max", "avg", "stddev_pop"))
-    shade = "least(greatest((range_high - difference) / (range_high - range_low), 0D), 1D)"
+    colours = colour_range(F.min(difference), F.max(difference), F.avg(difference), F.stddev_pop(difference))
+    shade = F.least(F.greatest((high - difference) / (high - low), F.lit(0.0)), F.lit(1.0))
     return (
         with_cell(shown)
-        .withColumn("colours", shown.agg(colour_range(*statistics)).scalar())
-        .select("doc_id", "symbol", "lat", "lon", "difference", "colours.*")
-        .selectExpr("*", f"IF(difference IS NOT NULL AND range_low < range_high, {shade}, NULL) AS shade")
+        .withColumn("colours", shown.agg(colours).scalar())
+        .select("doc_id", "symbol", "lat", "lon", difference, "colours.*")
+        .withColumn("shade", F.when(difference.isNotNull() & (low < high), shade))
     )
 
 
@@ -47,54 +49,59 @@ def saved_map_sites(panels: DataFrame, documents: DataFrame) -> DataFrame:
     candidate maps by an equi-join on their first character, and are then tested exactly.
     """
     maps = panels.where("kind = 'map'").select("panel_id", "time_from", "time_to", "viewport")
-    regions = with_cell(maps.selectExpr("*", f"explode(split('{GEOHASH_ALPHABET}', '')) AS region"), "region")
+    regions = with_cell(maps.withColumn("region", F.explode(F.lit(list(GEOHASH_ALPHABET)))), "region")
     listed = regions.where(_in_viewport("min_lat", "max_lat", "min_lon", "max_lon")).select("region", *maps.columns)
-    points = with_cell(located_documents(documents).where("original_timestamp IS NOT NULL")).selectExpr(
-        "left(geohash, 1) AS region", "geohash", "lat", "lon", "symbol", "original_timestamp", "difference"
-    )
+    points = with_cell(located_documents(documents).where("original_timestamp IS NOT NULL"))
     return (
-        lookup(points, listed, ["region"])
-        .where(in_panel_range("original_timestamp"))
-        .where(_in_viewport("lat", "lat", "lon", "lon"))
+        lookup(points.withColumn("region", F.substring("geohash", 1, 1)), listed, ["region"])
+        .where(in_panel_range("original_timestamp") & _in_viewport("lat", "lat", "lon", "lon"))
         .groupBy("panel_id", "geohash", "lat", "lon")
         .agg(
-            F.expr("count(*) AS n_docs"),
-            F.expr("count(DISTINCT symbol) AS n_symbols"),
-            F.expr("avg(difference) AS mean_difference"),
+            F.count("*").alias("n_docs"),
+            F.count_distinct("symbol").alias("n_symbols"),
+            F.avg("difference").alias("mean_difference"),
         )
     )
 
 
-def _in_viewport(south: str, north: str, west: str, east: str) -> str:
-    """The condition that a box touches a ``viewport``, which may wrap the globe or have open sides."""
-    turns = f"ceil((viewport.min_lon - {east}) / 360)"
-    limits = (f"{north} >= viewport.min_lat", f"{south} <= viewport.max_lat", f"{west} + 360D * {turns} <= viewport.max_lon")
-    return " AND ".join(f"coalesce({limit}, true)" for limit in limits)
+def _in_viewport(south: str, north: str, west: str, east: str) -> Column:
+    """Whether a box touches the ``viewport``, which may wrap the globe or have open sides."""
+    view = F.col("viewport")
+    turns = F.ceil((view["min_lon"] - F.col(east)) / 360)
+    limits = (
+        F.col(north) >= view["min_lat"],
+        F.col(south) <= view["max_lat"],
+        F.col(west) + 360.0 * turns <= view["max_lon"],
+    )
+    return all_of(F.coalesce(limit, F.lit(True)) for limit in limits)
+
+
+def _difference_totals() -> list[Column]:
+    """Aggregates over a site's documents that add up to those of any larger area."""
+    return [F.count("*").alias("n_docs"), F.count("difference").alias("n_scored"), F.sum("difference").alias("total")]
+
+
+def _mean_difference() -> Column:
+    return F.try_divide(F.sum("total"), F.sum("n_scored")).alias("mean_difference")
 
 
 def cell_summaries(documents: DataFrame, longest: int = 5) -> DataFrame:
     """Counts and differences per geohash cell, at every length of geohash up to ``longest``."""
     sites = (
         located_documents(documents)
-        .groupBy(F.expr(f"left(geohash, {longest}) AS site"), "symbol")
-        .agg(
-            F.expr("count(*) AS n_docs"),
-            F.expr("count(difference) AS n_scored"),
-            F.expr("sum(difference) AS total"),
-            F.expr("min(difference) AS lowest"),
-            F.expr("max(difference) AS highest"),
-        )
+        .groupBy(F.substring("geohash", 1, longest).alias("site"), "symbol")
+        .agg(*_difference_totals(), F.min("difference").alias("lowest"), F.max("difference").alias("highest"))
     )
     cells = (
-        sites.selectExpr("*", "explode(sequence(1, length(site))) AS cell_length")
-        .groupBy(F.expr("left(site, cell_length) AS cell"), "cell_length")
+        sites.withColumn("cell_length", F.explode(F.sequence(F.lit(1), F.length("site"))))
+        .groupBy(F.left("site", "cell_length").alias("cell"), "cell_length")
         .agg(
-            F.expr("sum(n_docs) AS n_docs"),
-            F.expr("count(DISTINCT symbol) AS n_symbols"),
-            F.expr("sum(n_scored) AS n_scored"),
-            F.expr("try_divide(sum(total), sum(n_scored)) AS mean_difference"),
-            F.expr("min(lowest) AS min_difference"),
-            F.expr("max(highest) AS max_difference"),
+            F.sum("n_docs").alias("n_docs"),
+            F.count_distinct("symbol").alias("n_symbols"),
+            F.sum("n_scored").alias("n_scored"),
+            _mean_difference(),
+            F.min("lowest").alias("min_difference"),
+            F.max("highest").alias("max_difference"),
         )
     )
     return with_cell(cells, "cell").select(*cells.columns[:2], "lat", "lon", *cells.columns[2:])
@@ -102,20 +109,12 @@ def cell_summaries(documents: DataFrame, longest: int = 5) -> DataFrame:
 
 def tile_summaries(documents: DataFrame, max_zoom: int = 10) -> DataFrame:
     """The load and mean difference of every occupied web-map tile, from zoom 0 to ``max_zoom``."""
-    sites = (
-        located_documents(documents)
-        .groupBy("geohash")
-        .agg(F.expr("count(*) AS n_docs"), F.expr("count(difference) AS n_scored"), F.expr("sum(difference) AS total"))
-    )
+    sites = located_documents(documents).groupBy("geohash").agg(*_difference_totals())
     return (
         with_cell(sites)
-        .selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
+        .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .groupBy("zoom", tile_x("lon", "zoom").alias("tile_x"), tile_y("lat", "zoom").alias("tile_y"))
-        .agg(
-            F.expr("sum(n_docs) AS n_docs"),
-            F.expr("count(*) AS n_sites"),
-            F.expr("try_divide(sum(total), sum(n_scored)) AS mean_difference"),
-        )
+        .agg(F.sum("n_docs").alias("n_docs"), F.count("*").alias("n_sites"), _mean_difference())
     )
 
 
@@ -124,10 +123,11 @@ def sample_points(documents: DataFrame, per_cell: int = 100, seed: int = 0) -> D
 
     The documents with the smallest hash are taken, which is a uniform sample and the same on every run.
     """
-    points = documents.where(is_geohash("geohash")).selectExpr(
-        "doc_id", "left(geohash, 2) AS cell", "symbol", "geohash", "difference"
+    points = documents.where(is_geohash("geohash")).select(
+        "doc_id", F.substring("geohash", 1, 2).alias("cell"), "symbol", "geohash", "difference"
     )
-    weights = points.groupBy("cell").agg(F.expr(f"count(*) / least(count(*), {per_cell}) AS weight"))
-    drawn = keep_first(points, ["cell"], [F.expr(f"xxhash64(doc_id, {seed}L)"), "doc_id"], per_cell, "draw_no")
+    weights = points.groupBy("cell").agg((F.count("*") / F.least(F.count("*"), F.lit(per_cell))).alias("weight"))
+    lottery = [F.xxhash64("doc_id", F.lit(seed).cast("bigint")), "doc_id"]
+    drawn = keep_first(points, ["cell"], lottery, per_cell, "draw_no")
     # There are at most 32 * 32 + 32 such cells.
     return drawn.join(F.broadcast(weights), "cell").select(*points.columns, "weight")

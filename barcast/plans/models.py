@@ -2,31 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.moments import model_rmse, moments_of
 from barcast.functions.values import rms
 from barcast.market import BAR_KEY, PRICES
-from barcast.operators.joins import meet_earlier
+from barcast.operators.joins import lookup, meet_earlier
 from barcast.operators.latest import keep_first
-from barcast.operators.ordered import final, following, position, scan_short
+from barcast.operators.ordered import Final, Following, Position, Previous, Series, scan, stored_for_scans
 from barcast.plans.examples import NEIGHBOUR_LABELS, along_series, horizon_examples
 from barcast.plans.forecasts import score
-from barcast.sinks.scratch import materialize
-from barcast.sources.history import SERIES_ORDER
+from barcast.sources.history import HISTORY_SERIES
 from barcast.sources.models import SAVE_ORDER, is_usable
 
 
 def model_versions(models: DataFrame) -> DataFrame:
     """Every saved model with its ``status``, its ``version_no`` and the time it was ``replaced_at``."""
-    flagged = models.withColumn("usable", is_usable())
-    ordered = scan_short(flagged, ["symbol", "usable"], SAVE_ORDER, place=position(), next=following("saved_at"))
-    return ordered.selectExpr(
+    usable, successor = F.col("usable"), F.col("successor")
+    ordered = scan(
+        models.withColumn("usable", is_usable()),
+        Series(["symbol", "usable"], SAVE_ORDER),
+        {"place": Position(), "successor": Following("saved_at")},
+    )
+    return ordered.select(
         *models.columns,
-        "CASE WHEN NOT usable THEN 'unusable' WHEN next IS NULL THEN 'current' ELSE 'superseded' END AS status",
-        "IF(usable, int(place), NULL) AS version_no",
-        "IF(usable, next, NULL) AS replaced_at",
+        F.when(~usable, "unusable").when(successor.isNull(), "current").otherwise("superseded").alias("status"),
+        F.when(usable, F.col("place").cast("int")).alias("version_no"),
+        F.when(usable, successor).alias("replaced_at"),
     )
 
 
@@ -36,41 +39,48 @@ def compare_versions(models: DataFrame, bars: DataFrame) -> DataFrame:
     ``bars`` has one row per symbol and time. They are reduced to moments first, so more versions cost
     no further pass, and equal models get exactly equal errors. Ties go to the newer model.
     """
+    model_id = F.col("model_id")
     evidence = horizon_examples(bars).groupBy("symbol").agg(moments_of([*PRICES, "label"]).alias("moments"))
-    measured = models.where(is_usable()).join(evidence, "symbol").select(
-        *models.columns, F.expr("moments.n AS n_pairs"), (-model_rmse("moments")).alias("merit")
+    measured = (
+        models.where(is_usable())
+        .join(evidence, "symbol")
+        .select(*models.columns, F.col("moments.n").alias("n_pairs"), (-model_rmse("moments")).alias("merit"))
     )
-    dated = scan_short(materialize(measured), ["symbol"], SAVE_ORDER, newest=final("model_id"))
-    ranked = scan_short(dated, ["symbol"], ["merit", *SAVE_ORDER], best=final("model_id"))
-    return ranked.selectExpr(
-        *models.columns, "n_pairs", "-merit AS rmse", "model_id = newest AS is_current", "model_id = best AS promoted"
+    dated = scan(stored_for_scans(measured), Series(["symbol"], SAVE_ORDER), {"newest": Final(model_id)})
+    ranked = scan(dated, Series(["symbol"], ["merit", *SAVE_ORDER]), {"best": Final(model_id)})
+    return ranked.select(
+        *models.columns,
+        "n_pairs",
+        (-F.col("merit")).alias("rmse"),
+        (model_id == F.col("newest")).alias("is_current"),
+        (model_id == F.col("best")).alias("promoted"),
     )
 
 
 def preview(bars: DataFrame, models: DataFrame, count: int = 5) -> DataFrame:
     """Each symbol's first few training examples beside what its current model makes of them."""
-    first_bars = keep_first(bars, ["symbol"], SERIES_ORDER, count + 1, "place")
-    label = F.lag("close_price").over(Window.partitionBy("symbol").orderBy("place"))
-    examples = first_bars.withColumn("next_close", label).where("next_close IS NOT NULL")
-    return score(examples, models).selectExpr(
+    first_bars = keep_first(bars, *HISTORY_SERIES, count + 1, "place")
+    labelled = scan(first_bars, HISTORY_SERIES, {"next_close": Previous("close_price")}, bounded=True)
+    return score(labelled.where("next_close IS NOT NULL"), models).select(
         "symbol",
-        "place - 1 AS preview_no",
+        (F.col("place") - 1).alias("preview_no"),
         "bar_id",
-        f"array({', '.join(PRICES)}) AS features",
+        F.array(*PRICES).alias("features"),
         "next_close",
-        "forecast AS prediction",
+        F.col("forecast").alias("prediction"),
     )
 
 
 def history_rmse(bars: DataFrame, models: DataFrame) -> DataFrame:
     """Each current model's RMSE on history, against the previous close and against the following one."""
+    forecast = F.col("forecast")
     return (
-        score(along_series(bars.drop("volume"), **NEIGHBOUR_LABELS), models)
+        score(along_series(bars.drop("volume"), NEIGHBOUR_LABELS), models)
         .groupBy("symbol", "model_id")
         .agg(
-            F.expr("count(previous_close) AS n_examples"),
-            rms("forecast - previous_close").alias("rmse_previous"),
-            rms("forecast - following_close").alias("rmse_following"),
+            F.count("previous_close").alias("n_examples"),
+            rms(forecast - F.col("previous_close")).alias("rmse_previous"),
+            rms(forecast - F.col("following_close")).alias("rmse_following"),
         )
         .where("n_examples > 0")
     )
@@ -81,17 +91,43 @@ def horizon_errors(bars: DataFrame, models: DataFrame, horizons: Sequence[int] =
 
     ``bars`` has one row per symbol and time.
     """
+    error = F.col("forecast") - F.col("close_price")
     forecasts = score(bars, models).select(
         *BAR_KEY, "forecast", F.explode(F.lit(list(horizons))).alias("horizon_minutes")
     )
     return (
         meet_earlier(bars.select(*BAR_KEY, "close_price"), forecasts, "horizon_minutes")
-        .withColumn("error", F.expr("forecast - close_price"))
         .groupBy("symbol", "horizon_minutes")
         .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("avg(error) AS bias"),
-            F.expr("avg(abs(error)) AS mae"),
-            rms("error").alias("rmse"),
+            F.count("*").alias("n_pairs"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            rms(error).alias("rmse"),
+        )
+    )
+
+
+def extrapolation(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Per symbol, how many ``live`` bars close outside the range of the ``history`` bars that training saw.
+
+    A penalised model pulls its forecasts towards the mean of its training closes, so it errs the more the
+    further prices have moved since. ``shift`` is that distance, in standard deviations of the history.
+    """
+    close, low, high = map(F.col, ("close_price", "trained_low", "trained_high"))
+    trained = history.groupBy("symbol").agg(
+        F.min(close).alias("trained_low"),
+        F.max(close).alias("trained_high"),
+        F.avg(close).alias("trained_mean"),
+        F.when(F.min(close) < F.max(close), F.stddev_pop(close)).alias("trained_deviation"),
+    )
+    return (
+        lookup(live.select("symbol", close), trained)
+        .groupBy(*trained.columns)
+        .agg(
+            F.count("*").alias("n_live"),
+            F.count_if(close < low).alias("n_below"),
+            F.count_if(close > high).alias("n_above"),
+            F.try_divide(F.avg(close) - F.col("trained_mean"), "trained_deviation").alias("shift"),
         )
+        .drop("trained_mean", "trained_deviation")
     )

@@ -1,18 +1,20 @@
 """The health of the live topic: what is rejected, how late bars are, and who fills it."""
 
+from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import floor_time, seconds_between
+from barcast.functions.clock import MINUTES_PER_DAY, floor_time, seconds_between
 from barcast.functions.values import quantiles
-from barcast.market import LATENESS_MINUTES
-from barcast.operators.joins import lookup
+from barcast.market import BAR_KEY, BAR_MINUTES, LATENESS_MINUTES
+from barcast.operators.joins import lookup, meet_earlier
 from barcast.sources.history import history_bars
 from barcast.sources.locations import valid_locations
 from barcast.sources.models import usable_models
-from barcast.sources.wire import decode_messages, rejection_reason, wire_bars
+from barcast.sources.wire import decode_messages, is_early, rejection_reason, wire_bars
 
 # Theta sketches of 2 ** 14 hashes are exact up to that many values and within about 0.8% beyond.
 _SKETCH_SIZE_LOG2 = 14
@@ -24,12 +26,10 @@ def rejected_messages(messages: DataFrame, models: DataFrame, locations: DataFra
     judged = decode_messages(messages).select(
         "message_id", "arrived_at", "body", "symbol", rejection_reason().alias("unusable")
     )
-    reason = """CASE WHEN unusable IS NOT NULL THEN unusable
-                     WHEN coalesce(n_models, 0) = 0 THEN 'no_model'
-                     WHEN n_locations = 0 THEN 'no_location' END AS reason"""
+    lacks = F.when(F.coalesce("n_models", F.lit(0)) == 0, "no_model").when(F.col("n_locations") == 0, "no_location")
     return (
         lookup(judged, equipped, how="left")
-        .selectExpr("message_id", reason, "arrived_at", "body")
+        .select("message_id", F.coalesce("unusable", lacks).alias("reason"), "arrived_at", "body")
         .where("reason IS NOT NULL")
     )
 
@@ -42,20 +42,21 @@ def symbol_readiness(messages: DataFrame, history: DataFrame, models: DataFrame,
         n_models=usable_models(models),
         n_locations=valid_locations(locations),
     )
-    return counts.selectExpr(
-        "*",
-        """CASE WHEN n_wire_bars = 0 THEN 'silent'
-                WHEN n_models = 0 AND n_history_bars < 2 THEN 'needs_history'
-                WHEN n_models = 0 THEN 'needs_model'
-                WHEN n_locations = 0 THEN 'needs_location'
-                ELSE 'served' END AS status""",
+    no_model = F.col("n_models") == 0
+    status = (
+        F.when(F.col("n_wire_bars") == 0, "silent")
+        .when(no_model & (F.col("n_history_bars") < 2), "needs_history")
+        .when(no_model, "needs_model")
+        .when(F.col("n_locations") == 0, "needs_location")
+        .otherwise("served")
     )
+    return counts.withColumn("status", status)
 
 
 def _count_by_symbol(**tables: DataFrame) -> DataFrame:
     """Each symbol's row count in several tables, from one aggregation instead of a chain of outer joins."""
-    tagged = (rows.selectExpr("symbol", f"{i} AS origin") for i, rows in enumerate(tables.values()))
-    counts = (F.expr(f"count_if(origin = {i}) AS {name}") for i, name in enumerate(tables))
+    tagged = (rows.select("symbol", F.lit(i).alias("origin")) for i, rows in enumerate(tables.values()))
+    counts = (F.count_if(F.col("origin") == i).alias(name) for i, name in enumerate(tables))
     return reduce(DataFrame.unionByName, tagged).groupBy("symbol").agg(*counts)
 
 
@@ -66,37 +67,67 @@ def arrival_delays(messages: DataFrame, lateness_minutes: int = LATENESS_MINUTES
         .withColumn("delay", seconds_between("bar_time", "arrived_at"))
         .groupBy(floor_time("arrived_at", 60).alias("arrival_hour"), "topic_partition")
         .agg(
-            F.expr("count(*) AS n_bars"),
-            F.expr(f"count_if(delay >= {60 * lateness_minutes}) AS n_late"),
+            F.count("*").alias("n_bars"),
+            F.count_if(F.col("delay") >= 60 * lateness_minutes).alias("n_late"),
             *quantiles("delay", p50=0.5, p95=0.95, p99=0.99),
         )
     )
 
 
+def lateness_tradeoff(messages: DataFrame, limits: Sequence[int] = (1, 2, 5, 10, 30, 60, 240)) -> DataFrame:
+    """Per day and possible lateness limit in minutes: the bars that the live job would keep, and predict.
+
+    A bar is kept if its first copy comes in time. It is predicted if the bar before it is kept too, so every
+    lost bar costs two documents their difference. A longer limit buys both back with a larger state.
+    """
+    delay, earlier_delay = F.col("delay"), F.col("earlier_delay")
+    first_copies = (
+        wire_bars(messages)
+        .where(~is_early())
+        .groupBy(*BAR_KEY)
+        .agg(F.min(seconds_between("bar_time", "arrived_at")).alias("delay"))
+    )
+    pairs = meet_earlier(first_copies, first_copies.withColumnRenamed("delay", "earlier_delay"), BAR_MINUTES, "left")
+    allowed = 60 * F.col("limit_minutes")
+    return (
+        pairs.withColumn("limit_minutes", F.explode(F.lit(list(limits))))
+        .groupBy(F.to_date("bar_time").alias("bar_date"), "limit_minutes")
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(delay < allowed).alias("n_kept"),
+            F.count(earlier_delay).alias("n_predictable"),
+            F.count_if((delay < allowed) & (earlier_delay < allowed)).alias("n_predicted"),
+        )
+    )
+
+
 def distinct_bar_estimates(messages: DataFrame) -> DataFrame:
     """Estimated distinct symbols and bars per hour and per day. Days merge the sketches of their hours."""
+
+    def sketch(*identity: str) -> Column:
+        return F.theta_sketch_agg(F.xxhash64(*identity), _SKETCH_SIZE_LOG2)
+
+    def estimate(sketches: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_SIZE_LOG2))
+
     hours = (
         wire_bars(messages)
-        .groupBy(floor_time("bar_time", 60).alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr(f"theta_sketch_agg(xxhash64(symbol), {_SKETCH_SIZE_LOG2}) AS symbols"),
-            F.expr(f"theta_sketch_agg(xxhash64(symbol, bar_time), {_SKETCH_SIZE_LOG2}) AS bars"),
-        )
+        .groupBy(floor_time("bar_time", 60).alias("hour"))
+        .agg(F.count("*").alias("n_messages"), sketch("symbol").alias("symbols"), sketch(*BAR_KEY).alias("bars"))
     )
     return (
-        hours.withColumn("day_start", floor_time("hour_start", 24 * 60))
-        .selectExpr("*", "stack(2, 'hour', hour_start, 'day', day_start) AS (grain, period_start)")
+        hours.withColumn("day", floor_time("hour", MINUTES_PER_DAY))
+        .unpivot(["n_messages", "symbols", "bars"], ["hour", "day"], "grain", "period_start")
         .groupBy("grain", "period_start")
         .agg(
-            F.expr("sum(n_messages) AS n_messages"),
-            F.expr(f"theta_sketch_estimate(theta_union_agg(symbols, {_SKETCH_SIZE_LOG2})) AS n_symbols"),
-            F.expr(f"theta_sketch_estimate(theta_union_agg(bars, {_SKETCH_SIZE_LOG2})) AS n_distinct_bars"),
+            F.sum("n_messages").alias("n_messages"),
+            estimate("symbols").alias("n_symbols"),
+            estimate("bars").alias("n_distinct_bars"),
         )
     )
 
 
-def heavy_symbols(messages: DataFrame, least_share: float = 0.01) -> DataFrame:
+def heavy_symbols(messages: DataFrame, least_share: Decimal = Decimal("0.01")) -> DataFrame:
     """The symbols with at least ``least_share`` of the bars that arrived on a day.
 
     Tasks shuffle one counter per symbol and day, which costs no more than a sketch of useful width
@@ -105,11 +136,11 @@ def heavy_symbols(messages: DataFrame, least_share: float = 0.01) -> DataFrame:
     counts = (
         wire_bars(messages)
         .groupBy(F.to_date("arrived_at").alias("arrival_date"), "symbol")
-        .agg(F.expr("count(*) AS n_estimated"))
+        .agg(F.count("*").alias("n_estimated"))
     )
-    totals = counts.groupBy("arrival_date").agg(F.expr("sum(n_estimated) AS n_total"))
+    totals = counts.groupBy("arrival_date").agg(F.sum("n_estimated").alias("n_total"))
     return (
         lookup(counts, totals, ["arrival_date"])
-        .where(f"n_estimated >= {least_share}BD * n_total")
+        .where(F.col("n_estimated") >= F.col("n_total") * F.lit(least_share))
         .select("arrival_date", "symbol", "n_total", "n_estimated")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import month_of
+from barcast.functions.columns import aliased
 from barcast.functions.elastic_net import Penalty, fit
 from barcast.functions.linear import model_value
 from barcast.functions.moments import model_rmse, moments_of, pooled
@@ -24,24 +25,28 @@ from barcast.plans.examples import chronological_examples, horizon_examples
 DEFAULT_PENALTY = Penalty()
 PENALTY_GRID = tuple(Penalty(*setting) for setting in product((0.03, 0.3, 3.0), (0.2, 0.8)))
 
-# The shape of a bar relative to its close, which is comparable between cheap and dear symbols.
-RELATIVE_FEATURES = tuple(f"{price} / close_price - 1" for price in PRICES[:3])
-POSITIVE_PRICES = f"least({', '.join(PRICES)}) > 0"
-
 
 def fit_moments(rows: DataFrame, *penalties: Penalty, moments: str = "moments") -> DataFrame:
     """Add a fitted model to each row of moments. Several penalties give a row each."""
-    settings = ", ".join(f"struct({strength}D, {mix}D)" for strength, mix in penalties)
+    settings = F.array(*(F.struct(*aliased(_literals(penalty))) for penalty in penalties))
     return (
-        rows.selectExpr("*", f"inline(array({settings})) AS (reg_param, elastic_net_param)")
+        rows.select("*", F.inline(settings))
         .withColumn("_fit", fit(moments))
-        .selectExpr("* EXCEPT (_fit)", "_fit.*", f"{moments}.n AS n_examples")
+        .select("*", "_fit.*", F.col(moments)["n"].alias("n_examples"))
+        .drop("_fit")
     )
 
 
-def fit_symbols(
-    examples: DataFrame, features: Sequence[str] = PRICES, penalty: Penalty = DEFAULT_PENALTY
-) -> DataFrame:
+def _literals(penalty: Penalty) -> dict[str, Column]:
+    return {name: F.lit(float(value)) for name, value in penalty._asdict().items()}
+
+
+def _naive_rmse() -> Column:
+    """Aggregate: the error of just repeating the close."""
+    return rms(F.col("close_price") - F.col("label"))
+
+
+def fit_symbols(examples: DataFrame, features: Sequence[str] = PRICES, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
     """Fit each symbol's model of ``label`` on all its examples, and add its ``train_rmse``."""
     summed = examples.groupBy("symbol").agg(moments_of([*features, "label"]).alias("moments"))
     return fit_moments(summed, penalty).withColumn("train_rmse", model_rmse("moments")).drop("moments")
@@ -53,12 +58,12 @@ def fit_and_test(examples: DataFrame, *penalties: Penalty) -> DataFrame:
     Adds ``n_test``, ``test_rmse`` and ``naive_rmse``, the error of just repeating the close. Symbols
     without training examples are left out.
     """
-    sides = _by_side(examples, moments=moments_of([*PRICES, "label"]), naive_rmse=rms("close_price - label"))
+    sides = _by_side(examples, moments=moments_of([*PRICES, "label"]), naive_rmse=_naive_rmse())
     return (
         fit_moments(sides, *penalties, moments="train.moments")
         .select(
             "*",
-            F.expr("coalesce(test.moments.n, 0) AS n_test"),
+            F.coalesce("test.moments.n", F.lit(0)).alias("n_test"),
             model_rmse("test.moments").alias("test_rmse"),
             "test.naive_rmse",
         )
@@ -68,14 +73,14 @@ def fit_and_test(examples: DataFrame, *penalties: Penalty) -> DataFrame:
 
 def _by_side(examples: DataFrame, **statistics: Column) -> DataFrame:
     """Per symbol, the structs ``train`` and ``test`` with aggregates over each side of the split."""
-    packed = F.struct(*(statistic.alias(name) for name, statistic in statistics.items()))
+    held_out, side = F.col("held_out"), F.col("side")
     return (
-        examples.groupBy("symbol", "held_out")
-        .agg(packed.alias("side"))
+        examples.groupBy("symbol", held_out)
+        .agg(F.struct(*aliased(statistics)).alias("side"))
         .groupBy("symbol")
         .agg(
-            F.expr("first(side) FILTER (WHERE NOT held_out) AS train"),
-            F.expr("first(side) FILTER (WHERE held_out) AS test"),
+            F.any_value(F.when(~held_out, side), True).alias("train"),
+            F.any_value(F.when(held_out, side), True).alias("test"),
         )
         .where("train IS NOT NULL")
     )
@@ -94,13 +99,13 @@ def search_penalties(bars: DataFrame, grid: Sequence[Penalty] = PENALTY_GRID) ->
 def compare_with_volume(bars: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
     """Each symbol's held-out RMSE from the prices alone, and with volume as a fifth feature."""
     variants = {"prices": [*PRICES, "label"], "with_volume": [*PRICES, "volume", "label"]}
-    examples = chronological_examples(bars, eligible="volume IS NOT NULL")
+    examples = chronological_examples(bars, required="volume")
     sides = _by_side(examples, **{name: moments_of(variables) for name, variables in variants.items()})
-    fitted = sides.withColumns({name: F.lit(float(value)) for name, value in penalty._asdict().items()})
-    return fitted.withColumns({name: fit(f"train.{name}") for name in variants}).select(
+    fitted = sides.withColumns(_literals(penalty)).withColumns({name: fit(f"train.{name}") for name in variants})
+    return fitted.select(
         "symbol",
-        F.expr("train.prices.n AS n_train"),
-        F.expr("test.prices.n AS n_test"),
+        F.col("train.prices.n").alias("n_train"),
+        F.col("test.prices.n").alias("n_test"),
         *(model_rmse(f"test.{name}", name).alias(f"rmse_{name}") for name in variants),
     )
 
@@ -114,36 +119,43 @@ def walk_forward(bars: DataFrame, penalty: Penalty = DEFAULT_PENALTY) -> DataFra
     months = (
         horizon_examples(bars)
         .groupBy("symbol", month_of("bar_time").alias("test_month"))
-        .agg(moments_of([*PRICES, "label"]).alias("test"), rms("close_price - label").alias("naive_rmse"))
+        .agg(moments_of([*PRICES, "label"]).alias("test"), _naive_rmse().alias("naive_rmse"))
     )
     earlier = Window.partitionBy("symbol").orderBy("test_month").rowsBetween(Window.unboundedPreceding, -1)
     trainable = (
         months.withColumn("earlier", F.collect_list("test").over(earlier))
-        .where("size(earlier) > 0")
+        .where(F.size("earlier") > 0)
         .withColumn("moments", pooled("earlier"))
     )
     return fit_moments(trainable, penalty).select(
         "symbol",
         "test_month",
-        F.expr("n_examples AS n_train"),
-        F.expr("test.n AS n_test"),
+        F.col("n_examples").alias("n_train"),
+        F.col("test.n").alias("n_test"),
         model_rmse("test").alias("test_rmse"),
         "naive_rmse",
     )
 
 
+def has_positive_prices() -> Column:
+    return F.least(*PRICES) > 0
+
+
+def _relative_to_close(*prices: str) -> list[Column]:
+    """Prices as returns on the close, which are comparable between cheap and dear symbols."""
+    return [F.col(price) / F.col("close_price") - 1 for price in prices]
+
+
 def fit_pooled(bars: DataFrame) -> DataFrame:
     """One unpenalised model of the next return for all symbols together; no row without examples.
 
-    ``bars`` has one row per symbol and time. The features are ``RELATIVE_FEATURES``.
+    ``bars`` has one row per symbol and time. The features are open, high and low relative to the close.
     """
-    relative = [*RELATIVE_FEATURES, "label / close_price - 1"]
-    names = [f"variable_{i}" for i in range(len(relative))]
-    examples = horizon_examples(bars.where(POSITIVE_PRICES)).selectExpr(*relative).toDF(*names)
-    summed = examples.agg(moments_of(names).alias("moments")).where("moments.n > 0")
-    return fit_moments(summed, Penalty(reg_param=0.0, elastic_net_param=0.0)).drop("moments")
+    examples = horizon_examples(bars.where(has_positive_prices()))
+    summed = examples.agg(moments_of(_relative_to_close(*PRICES[:3], "label")).alias("moments"))
+    return fit_moments(summed.where("moments.n > 0"), Penalty(reg_param=0.0, elastic_net_param=0.0)).drop("moments")
 
 
 def pooled_forecast(model: str) -> Column:
     """The close that a pooled model, held in the struct column ``model``, expects after a bar."""
-    return F.col("close_price") * (1 + model_value(RELATIVE_FEATURES, model))
+    return F.col("close_price") * (1 + model_value(_relative_to_close(*PRICES[:3]), model))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.jobs.locations import load_locations
 from barcast.plans import charts, maps
 from barcast.queries.definitions import statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.tables import load, load_all, table_path
 from barcast.streaming.dashboard import refresh_charts, refresh_map
 from barcast.streaming.source import watch
@@ -37,11 +37,11 @@ def dashboard_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.chart_series(_documents(spark, data_dir), SAVED_FROM, SAVED_TO)
 
 
-def _line_sql(value: str) -> str:
-    known = f"CASE WHEN {value} IS NOT NULL THEN [epoch(minute_start), {value}] END IGNORE NULLS"
+def _line_sql(value: str, time: str = "minute_start") -> str:
+    known = f"CASE WHEN {value} IS NOT NULL THEN [epoch({time}), {value}] END IGNORE NULLS"
     before, after = f"(lag({known}) OVER series)", f"(lead({known}) OVER series)"
     slope = f"({after}[2] - {before}[2]) / ({after}[1] - {before}[1])"
-    return f"coalesce({value}, {before}[2] + {slope} * (epoch(minute_start) - {before}[1]))"
+    return f"coalesce({value}, {before}[2] + {slope} * (epoch({time}) - {before}[1]))"
 
 
 DASHBOARD_CHART_JOB_SQL = statement(f"""
@@ -59,11 +59,11 @@ DASHBOARD_CHART_JOB_SQL = statement(f"""
 
 
 def panel_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series of all saved charts."""
-    return charts.saved_chart_series(*load_all(spark, data_dir, "dashboard_panels", "forecast_docs"))
+    """The bucket values of all saved charts."""
+    return panel_lines(spark, data_dir).drop("close_line", "prediction_line")
 
 
-PANEL_SERIES_SQL = statement(rf"""
+_PANEL_BUCKETS = rf"""
     WITH words AS (
         SELECT *, unnest(list_distinct(regexp_split_to_array(lower(symbol), '[^\pL\p{{Nd}}]'))) AS word
         FROM finite_documents WHERE original_timestamp IS NOT NULL),
@@ -79,6 +79,19 @@ PANEL_SERIES_SQL = statement(rf"""
         FROM occupied GROUP BY panel_id, width)
     SELECT panel_id, bucket_start, coalesce(n, 0) AS n_docs, last_close, last_prediction
     FROM spine LEFT JOIN occupied USING (panel_id, bucket_start)
+"""
+PANEL_SERIES_SQL = statement(_PANEL_BUCKETS)
+
+
+def panel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved charts as they are drawn, with straight lines across their empty buckets."""
+    return charts.saved_chart_series(*load_all(spark, data_dir, "dashboard_panels", "forecast_docs"))
+
+
+PANEL_LINES_SQL = statement(f"""
+    SELECT *, {_line_sql("last_close", "bucket_start")} AS close_line,
+           {_line_sql("last_prediction", "bucket_start")} AS prediction_line
+    FROM ({_PANEL_BUCKETS}) WINDOW series AS (PARTITION BY panel_id ORDER BY bucket_start)
 """)
 
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.jobs.feed import flatten_payloads, publish_feed
+from barcast.jobs.feed import flatten_payloads, publish_feed, publish_posts
 from barcast.plans import feed
 from barcast.queries.definitions import sql_time, statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.payloads import payload_entries
-from barcast.sources.tables import load, table_path
+from barcast.sources.tables import load, read_table, table_path
 from barcast.streaming.feed import publish_changes, relay_posts
-from barcast.streaming.source import replay_payloads, watch
+from barcast.streaming.source import replay, watch
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,11 @@ MINUTE_TIMELINE_SQL = statement("""
 """)
 
 
+def feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline as the JSON arrays that carry each minute's bars to the log shipper."""
+    return publish_posts(load(spark, data_dir, "vendor_payloads"), scratch_folder(spark))
+
+
 def tick_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load of every minute on the feed's clock, silent ones included."""
     return feed.tick_loads(_entries(spark, data_dir))
@@ -140,7 +145,8 @@ SHIPPER_RELAY_JOB_SQL = statement(f"""
 def stream_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the new and revised bars of the vendor's overlapping polls, streamed in fetch order."""
     target = scratch_folder(spark)
-    return publish_changes(replay_payloads(spark, table_path(data_dir, "vendor_payloads"), target), target)
+    payloads = read_table(spark, table_path(data_dir, "vendor_payloads"), "vendor_payloads")
+    return publish_changes(replay(payloads, "vendor_payloads", target), target)
 
 
 STREAM_PAYLOAD_CHANGES_SQL = statement("""

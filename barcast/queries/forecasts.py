@@ -6,7 +6,7 @@ from barcast.jobs.documents import backfill, payloads_to_chart
 from barcast.market import BAR_KEY
 from barcast.plans import forecasts
 from barcast.queries.definitions import sql_forecast, statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.history import settled_history_bars
 from barcast.sources.tables import load_all
 from barcast.sources.wire import wire_bars

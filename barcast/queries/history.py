@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.jobs.history import assemble_histories, upsert_history
 from barcast.plans import history
 from barcast.queries.definitions import statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.tables import load, load_all
 
 
@@ -82,6 +82,19 @@ HISTORY_QUALITY_REPORT_SQL = statement("""
 """)
 
 
+def history_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history bars whose close leaps more than 10% away from its neighbours' and straight back."""
+    return history.price_spikes(load(spark, data_dir, "history_bars"))
+
+
+HISTORY_PRICE_SPIKES_SQL = statement("""
+    SELECT bar_id, symbol, bar_time, previous_close, close_price, following_close,
+           (close_price - middle) / middle AS jump
+    FROM (SELECT *, (previous_close + following_close) / 2 AS middle FROM labelled_bars)
+    WHERE middle > 0 AND abs(jump) > 0.1 AND 4 * abs(following_close - previous_close) <= abs(close_price - middle)
+""")
+
+
 def history_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's wall-clock times as true UTC."""
     return history.to_utc(load(spark, data_dir, "history_bars"))

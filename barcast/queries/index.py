@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.jobs.index import compact_index, export_index, replay_into_index
+from barcast.plans.index import indexing_lag
 from barcast.queries.definitions import sql_forecast, sql_is_geohash, sql_iso_text, statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.tables import load, load_all
 
 
@@ -48,6 +49,23 @@ INDEX_COMPACTION_SQL = statement("""
 """)
 
 
+def index_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each symbol's bars took to reach the index, and how many missed their own day's chart."""
+    return indexing_lag(load(spark, data_dir, "forecast_docs"))
+
+
+INDEX_LAG_REPORT_SQL = statement("""
+    WITH bars AS (
+        SELECT symbol, original_timestamp::DATE AS bar_date, min(indexed_at)::DATE AS index_date,
+               (epoch_us(min(indexed_at)) - epoch_us(original_timestamp)) / 1e6 AS lag
+        FROM forecast_docs WHERE original_timestamp IS NOT NULL GROUP BY symbol, original_timestamp)
+    SELECT symbol, bar_date, count(*) AS n_bars, count(*) FILTER (lag >= 600) AS n_slow,
+           count(*) FILTER (index_date <> bar_date) AS n_other_day,
+           avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
+    FROM bars GROUP BY ALL
+""")
+
+
 def index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in the index's formats, exported or with the reason why it is not."""
     return export_index(load(spark, data_dir, "forecast_docs"), scratch_folder(spark))

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.queries.definitions import sql_forecast, sql_iso_text, statement
-from barcast.sinks.scratch import scratch_folder
-from barcast.sources.tables import load, load_all, table_path
+from barcast.scratch import scratch_folder
+from barcast.sources.tables import load, load_all, read_table, table_path
 from barcast.streaming import bars, forecasts
 from barcast.streaming.refit import refit_models
 from barcast.streaming.retraining import forecast_and_retrain
-from barcast.streaming.source import replay_topic, watch
+from barcast.streaming.source import replay, watch
 
 
 def _in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_topic(spark, table_path(data_dir, "wire_messages"), scratch_folder(spark))
+    messages = read_table(spark, table_path(data_dir, "wire_messages"), "wire_messages")
+    return replay(messages, "wire_messages", scratch_folder(spark))
 
 
 def _in_any_order(spark: SparkSession, data_dir: str) -> DataFrame:

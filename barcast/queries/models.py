@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.jobs.models import promote_models, publish_registry
 from barcast.plans import models
 from barcast.queries.definitions import sql_forecast, statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.history import history_bars, settled_history_bars
 from barcast.sources.tables import load, load_all
+from barcast.sources.wire import wire_bars
 
 
 def model_registry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,22 @@ FORECAST_HORIZON_ERRORS_SQL = statement(f"""
            sqrt(avg(error * error)) AS rmse
     FROM errors GROUP BY ALL
 """)
+
+
+def live_extrapolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each symbol's live closes have left the price range of the history that training saw."""
+    history, messages = load_all(spark, data_dir, "history_bars", "wire_messages")
+    return models.extrapolation(history_bars(history), wire_bars(messages))
+
+
+LIVE_EXTRAPOLATION_SQL = statement("""
+    WITH trained AS (
+        SELECT symbol, min(close_price) AS trained_low, max(close_price) AS trained_high,
+               avg(close_price) AS mean, stddev_pop(close_price) AS deviation
+        FROM stored_bars GROUP BY symbol)
+    SELECT symbol, trained_low, trained_high, count(*) AS n_live,
+           count(*) FILTER (close_price < trained_low) AS n_below,
+           count(*) FILTER (close_price > trained_high) AS n_above,
+           CASE WHEN trained_low < trained_high THEN avg((close_price - mean) / deviation) END AS shift
+    FROM wire_bars JOIN trained USING (symbol) GROUP BY symbol, trained_low, trained_high
+""")

@@ -6,7 +6,7 @@ from barcast.jobs.feed import quarantine_messages
 from barcast.market import BAR_KEY, BAR_VALUES
 from barcast.plans import topic
 from barcast.queries.definitions import statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.tables import load, load_all
 from barcast.sources.wire import decode_messages
 
@@ -68,6 +68,24 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.arrival_delays(load(spark, data_dir, "wire_messages"))
 
 
+def lateness_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's bars the live job would keep, and predict, under seven lateness limits."""
+    return topic.lateness_tradeoff(load(spark, data_dir, "wire_messages"))
+
+
+LATENESS_LIMIT_TRADEOFF_SQL = statement("""
+    WITH judged AS (
+        SELECT symbol, bar_time, limit_minutes, bool_or(arrived_at < bar_time + to_minutes(limit_minutes)) AS kept
+        FROM (SELECT *, unnest([1, 2, 5, 10, 30, 60, 240]) AS limit_minutes FROM wire_bars)
+        WHERE arrived_at >= bar_time GROUP BY ALL)
+    SELECT b.bar_time::DATE AS bar_date, b.limit_minutes, count(*) AS n_bars, count(*) FILTER (b.kept) AS n_kept,
+           count(a.kept) AS n_predictable, count(*) FILTER (a.kept AND b.kept) AS n_predicted
+    FROM judged b LEFT JOIN judged a
+        ON a.symbol = b.symbol AND a.limit_minutes = b.limit_minutes AND a.bar_time = b.bar_time - INTERVAL 5 MINUTES
+    GROUP BY ALL
+""")
+
+
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active symbols and distinct bars per hour and per day."""
     return topic.distinct_bar_estimates(load(spark, data_dir, "wire_messages"))

@@ -1,11 +1,12 @@
 """Examples from the history, and the models fitted on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.jobs import training as jobs
 from barcast.plans import examples, training
 from barcast.queries.definitions import statement
-from barcast.sinks.scratch import scratch_folder
+from barcast.scratch import scratch_folder
 from barcast.sources.history import history_bars, settled_history_bars
 from barcast.sources.tables import load, load_all
 
@@ -37,6 +38,14 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_models(_history(spark, data_dir), scratch_folder(spark))
 
 
+def slices_to_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offline side in one run: downloaded slices become CSV histories, and those saved models."""
+    models = jobs.train_from_slices(load(spark, data_dir, "history_slices"), scratch_folder(spark))
+    return models.select(
+        "symbol", F.col("n_examples").alias("n_train"), "n_test", "coefficients", "intercept", "test_rmse"
+    )
+
+
 def train_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's model with the least possible loss on its whole history."""
     models = jobs.train_on_everything(_history(spark, data_dir), scratch_folder(spark))
@@ -46,7 +55,7 @@ def train_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_close_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's baseline model from the close alone."""
     models = jobs.train_close_baseline(_history(spark, data_dir), scratch_folder(spark))
-    return models.selectExpr("symbol", "n_examples", "coefficients[0] AS slope", "intercept", "train_rmse")
+    return models.select("symbol", "n_examples", F.col("coefficients")[0].alias("slope"), "intercept", "train_rmse")
 
 
 TRAIN_CLOSE_ONLY_SQL = statement("""
@@ -65,8 +74,8 @@ TRAIN_CLOSE_ONLY_SQL = statement("""
 def train_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's model of the true following close, tested on the latest fifth of its history."""
     models = jobs.train_forecasters(_history(spark, data_dir), scratch_folder(spark))
-    return models.selectExpr(
-        "symbol", "n_examples AS n_train", "n_test", "coefficients", "intercept", "test_rmse", "naive_rmse"
+    return models.select(
+        "symbol", F.col("n_examples").alias("n_train"), "n_test", "coefficients", "intercept", "test_rmse", "naive_rmse"
     )
 
 
@@ -78,7 +87,8 @@ def train_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of six penalties per symbol, and the one chosen."""
     trials = jobs.tune_penalties(_history(spark, data_dir), scratch_folder(spark))
-    return trials.selectExpr("symbol", "reg_param", "elastic_net_param", "test_rmse AS validation_rmse", "chosen")
+    validation_rmse = F.col("test_rmse").alias("validation_rmse")
+    return trials.select("symbol", "reg_param", "elastic_net_param", validation_rmse, "chosen")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

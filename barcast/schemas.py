@@ -1,8 +1,6 @@
 """Schemas of the input tables and of the stored forecast documents."""
 
-WIRE_MESSAGES = (
-    "message_id bigint, message_key string, topic_partition int, arrived_at timestamp_ntz, body string"
-)
+WIRE_MESSAGES = "message_id bigint, message_key string, topic_partition int, arrived_at timestamp_ntz, body string"
 
 VENDOR_PAYLOADS = "payload_id bigint, symbol string, fetched_at timestamp_ntz, body string"
 

@@ -1 +1 @@
-"""Where results go: typed tables that change in one step, and scratch space on shared storage."""
+"""Where results go: typed tables on shared storage that readers never see half written."""

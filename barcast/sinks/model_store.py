@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.clock import wall_time
 from barcast.market import EXCHANGE_ZONE
-from barcast.schemas import SAVED_MODELS
+from barcast.schemas import MODEL_PARAMS, SAVED_MODELS
 from barcast.sinks.table import Table, column_types
 
 STORED_MODELS = (
@@ -24,15 +24,8 @@ log = logging.getLogger(__name__)
 
 def as_saved_models(fitted: DataFrame, label: str, saved_at: Column) -> DataFrame:
     """Give fitted models the columns of saved ones. The solver is direct, so ``max_iter`` is null."""
-    return fitted.withColumns(
-        {
-            "model_id": F.xxhash64("symbol", saved_at),
-            "saved_at": saved_at,
-            "params": F.struct(
-                F.lit(label).alias("label_col"), "reg_param", "elastic_net_param", F.expr("int(NULL) AS max_iter")
-            ),
-        }
-    )
+    params = F.struct(F.lit(label), "reg_param", "elastic_net_param", F.lit(None)).cast(MODEL_PARAMS)
+    return fitted.withColumns({"model_id": F.xxhash64("symbol", saved_at), "saved_at": saved_at, "params": params})
 
 
 def save_models(fitted: DataFrame, path: str, label: str) -> DataFrame:
@@ -41,7 +34,7 @@ def save_models(fitted: DataFrame, path: str, label: str) -> DataFrame:
     saved = as_saved_models(fitted, label, saved_at)
     columns = column_types(STORED_MODELS)
     absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in saved.columns}
-    rows = saved.withColumns(absent).select(*columns)
+    rows = saved.select(*(absent.get(name, F.col(name)).alias(name) for name in columns))
     store = Table(fitted.sparkSession, path)
     if store.exists():
         store.merge(rows, lambda stored, fresh: fresh.unionByName(stored.join(fresh, "symbol", "anti")))

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from barcast.sinks.files import Folder
+from barcast.folders import Folder
 from barcast.sinks.table import SchemaMismatch, column_types
 
 _COLUMNS_FILE = "_columns.json"
 
 
+def stream_table_columns(folder: Folder) -> dict[str, str] | None:
+    """The columns of the stream table in a folder; None if the folder holds none."""
+    return json.loads(folder.read_text(_COLUMNS_FILE)) if folder.has(_COLUMNS_FILE) else None
+
+
 class StreamTable:
     """Creates the table if it is absent. It is plain Parquet, which other streams can follow in turn."""
 
@@ -21,7 +26,7 @@ class StreamTable:
         self._schema = schema
         if not self.folder.has(_COLUMNS_FILE):
             self.folder.create_text(_COLUMNS_FILE, json.dumps(column_types(schema)))
-        self._columns = json.loads(self.folder.read_text(_COLUMNS_FILE))
+        self._columns = stream_table_columns(self.folder)
         self._check(schema)
 
     def writer(self, rows: DataFrame, *partition_by: str) -> DataStreamWriter:

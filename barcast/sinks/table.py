@@ -12,7 +12,7 @@ go. A table has one writer at a time and any number of readers.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.folders import Folder
 from barcast.operators.sizing import core_count
+from barcast.scratch import cached
 from barcast.session import configured
-from barcast.sinks.files import Folder
-from barcast.sinks.scratch import cached
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -61,9 +61,14 @@ def column_types(schema: StructType | str) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in fields}
 
 
+def schema_text(columns: Mapping[str, str]) -> str:
+    """The inverse of :func:`column_types`."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
 def shard_of(key: str) -> Column:
     """The partition ``shard`` of a table with one row per key, so that an upsert rewrites only a part of it."""
-    return F.expr(f"int(pmod(xxhash64({key}), {_SHARDS})) AS shard")
+    return F.pmod(F.xxhash64(key), F.lit(_SHARDS)).cast("int").alias("shard")
 
 
 class Table:
@@ -102,21 +107,20 @@ class Table:
         version = self._existing_version()
         paths = [self.folder / name for name in version.folders if partitions(_partition_value(name))]
         if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in version.columns.items())
-            return self._spark.range(1).selectExpr(*nulls).where("false")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in version.columns.items())
+            return self._spark.range(1).select(*nulls).limit(0)
         options = {**FORMAT_OPTIONS[version.file_format], "basePath": self.folder.path}
         # Left alone, Spark starts a task for every single folder that it has to list.
         with configured(self._spark, {_LISTING_TASKS_SETTING: str(4 * core_count(self._spark))}):
-            files = self._spark.read.load(paths, version.file_format, schema, **options)
-        return files.selectExpr(*(f"`{name}`" for name in version.columns))
+            files = self._spark.read.load(paths, version.file_format, schema_text(version.columns), **options)
+        return files.select(*version.columns)
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``changes`` has rows for."""
+        """The current rows of the partitions that ``changes`` has rows for. Only their names are collected."""
         version = self._existing_version()
         if version.partition_by is None or not version.folders:
             return self.read()
-        values = changes.selectExpr(f"coalesce(string({version.partition_by}), '')").distinct()
+        values = changes.select(F.coalesce(F.col(version.partition_by).cast("string"), F.lit(""))).distinct()
         touched = {value for (value,) in values.collect()}
         return self.read(lambda value: value in touched)
 
@@ -175,6 +179,10 @@ class Table:
         with cached(changes) if version.folders else nullcontext():
             return self.replace_partitions(combine(self.read_touched(changes), changes), batch_id)
 
+    def compact(self) -> "Table":
+        """Rewrite the rows of many small appends as a few large files. A stream can resume afterwards."""
+        return self.publish(self.read())
+
     def _existing_version(self) -> Version:
         if (version := self.version()) is None:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")

@@ -5,32 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.latest import keep_latest
 from barcast.sinks.table import Table
 
 AUDIT_SCHEMA = "changed_in int, outcome string"
 
 
-def seed(table: Table, rows: DataFrame) -> None:
-    """Fill a table that has no content yet. A table with content is left as it is."""
-    if not table.paths():
-        table.publish(rows.selectExpr("*", "0 AS changed_in", "'inserted' AS outcome"))
-
-
-def upsert(table: Table, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(table: Table, incoming: DataFrame, keys: Sequence[str], initial: DataFrame) -> DataFrame:
     """Insert or overwrite rows by key, rewriting only the partitions concerned. Keys are unique on each side.
 
-    Returns the whole table, where ``outcome`` tells what this call did to a row: "inserted", "updated",
-    "unchanged" (it came again with equal values) or "kept" (it did not come).
+    The table has the columns of ``incoming`` and those of ``AUDIT_SCHEMA``. While it is empty, ``initial``
+    stands for its content. Returns the whole table, where ``outcome`` tells what this call did to a row:
+    "inserted", "updated", "unchanged" (it came again with equal values) or "kept" (it did not come).
     """
     number = table.version().number + 1
     values = F.struct(*(name for name in incoming.columns if name not in keys))
+    held, fresh, changed_in, outcome = map(F.col, ("_held", "_fresh", "changed_in", "outcome"))
+    effect = F.when(held.isNull(), "inserted").when(held == fresh, "unchanged").otherwise("updated")
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.unionByName(changes)
-        latest = keep_latest(both, keys, ["changed_in"], _sides=F.count("*"), _equal=F.min(values) == F.max(values))
-        outcome = F.expr("CASE WHEN _sides = 1 THEN outcome WHEN _equal THEN 'unchanged' ELSE 'updated' END")
-        return latest.withColumn("outcome", outcome).select(changes.columns)
-
-    table.merge(incoming.selectExpr("*", f"{number} AS changed_in", "'inserted' AS outcome"), combine)
-    return table.read().selectExpr(*incoming.columns, f"IF(changed_in = {number}, outcome, 'kept') AS outcome")
+        both = stored.select(*keys, values.alias("_held"), changed_in, outcome).join(
+            changes.select(*keys, values.alias("_fresh")), list(keys), "full"
+        )
+        return both.withColumn("_values", F.coalesce(fresh, held)).select(
+            *keys,
+            "_values.*",
+            F.when(fresh.isNull(), changed_in).otherwise(number).alias("changed_in"),
+            F.when(fresh.isNull(), outcome).otherwise(effect).alias("outcome"),
+        )
+
+    if table.paths():
+        table.merge(incoming, combine)
+    else:
+        table.publish(combine(initial.withColumns({"changed_in": F.lit(0), "outcome": F.lit("inserted")}), incoming))
+    this_time = F.when(changed_in == number, outcome).otherwise("kept")
+    return table.read().select(*incoming.columns, this_time.alias("outcome"))

@@ -12,6 +12,21 @@ DOCUMENT_KEY = ("symbol", "original_timestamp", "geohash")
 DOCUMENT_VALUES = ("close_price", "prediction", "difference")
 
 
+def as_indexed_documents(documents: DataFrame) -> DataFrame:
+    """The documents that a forecast job wrote, with typed times and an id from their content.
+
+    Those made in batch have no processing time and count as indexed at their bar time.
+    """
+    stamp = "indexed_at" if "indexed_at" in documents.columns else "original_timestamp"
+    return documents.withColumns(
+        {
+            "doc_id": F.xxhash64(*DOCUMENT_KEY, *DOCUMENT_VALUES, stamp),
+            "original_timestamp": F.col("original_timestamp").cast("timestamp_ntz"),
+            "indexed_at": F.col(stamp).cast("timestamp_ntz"),
+        }
+    )
+
+
 def document_bars(documents: DataFrame) -> DataFrame:
     """One row per symbol and bar time, from its newest document. Values that aren't finite are null."""
     key = ["symbol", "original_timestamp"]

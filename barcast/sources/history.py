@@ -8,12 +8,15 @@ from barcast.functions.paths import from_file_path
 from barcast.functions.values import is_finite
 from barcast.market import BAR_KEY, BAR_VALUES, PLAIN_FIELDS, PRICES
 from barcast.operators.latest import keep_latest
+from barcast.operators.ordered import Series
 from barcast.operators.projection import compute_once
-from barcast.sinks.scratch import materialize
+from barcast.scratch import materialize
 from barcast.sinks.table import Table
 
 HISTORY_CSV_SCHEMA = "time string, open double, high double, low double, close double, volume int"
-SERIES_ORDER = ("bar_time", "bar_id")
+HISTORY_SERIES = Series(keys=["symbol"], order=["bar_time", "bar_id"])
+
+_CSV_NAMES = {"time_text": "time", **dict(zip(BAR_VALUES, PLAIN_FIELDS))}
 
 
 def with_bar_time(history: DataFrame) -> DataFrame:
@@ -32,10 +35,16 @@ def settled_history_bars(history: DataFrame) -> DataFrame:
     return keep_latest(history_bars(history), BAR_KEY, ["bar_id"]).drop("bar_id")
 
 
+def as_history_rows(bars: DataFrame) -> DataFrame:
+    """Typed bars, such as those archived from the topic, as history rows. Times are cut to whole seconds."""
+    time_text = F.substring_index(F.col("bar_time").cast("string"), ".", 1)
+    bar_id = F.xxhash64(*BAR_KEY, *BAR_VALUES)
+    return bars.select(bar_id.alias("bar_id"), "symbol", time_text.alias("time_text"), *BAR_VALUES)
+
+
 def to_csv_columns(history: DataFrame) -> DataFrame:
     """History rows under the header names of the CSV files, plus ``symbol``."""
-    renamed = (f"{value} AS {field}" for value, field in zip(BAR_VALUES, PLAIN_FIELDS))
-    return history.selectExpr("time_text AS time", *renamed, "symbol")
+    return history.select(*_CSV_NAMES, "symbol").withColumnsRenamed(_CSV_NAMES)
 
 
 def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,11 +59,10 @@ def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     else:
         files = spark.read.csv(path, HISTORY_CSV_SCHEMA, header=True, pathGlobFilter="*_history.csv")
         lines = files.withColumn("symbol", from_file_path(r"([^/]*)_history\.csv$"))
-    renamed = (f"{field} AS {value}" for value, field in zip(BAR_VALUES, PLAIN_FIELDS))
-    return lines.selectExpr("symbol", "time AS time_text", *renamed)
+    return lines.select("symbol", *(F.col(field).alias(name) for name, field in _CSV_NAMES.items()))
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """The :func:`read_history_lines` as rows of the history table, each with a ``bar_id``."""
     # The ids depend on how this scan is split, so they are stored before anything relies on them.
-    return materialize(read_history_lines(spark, path).selectExpr("monotonically_increasing_id() AS bar_id", "*"))
+    return materialize(read_history_lines(spark, path).select(F.monotonically_increasing_id().alias("bar_id"), "*"))

@@ -24,5 +24,5 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     envelope_type = f"struct<items: array<{schema}>, closed: boolean, flawed: string>"
     parsed = F.from_json(envelope, envelope_type, {**STRICT, "columnNameOfCorruptRecord": "flawed"})
     well_formed = F.from_json(envelope, "struct<closed: boolean>", STRICT)["closed"]
-    whole = F.expr("_json.closed AND size(_json.items) = 1") & (F.expr("_json.flawed IS NULL") | well_formed)
-    return rows.withColumn("_json", parsed).withColumn(name, F.when(whole, F.expr("_json.items[0]"))).drop("_json")
+    whole = F.col("_json.closed") & (F.size("_json.items") == 1) & (F.isnull("_json.flawed") | well_formed)
+    return rows.withColumn("_json", parsed).withColumn(name, F.when(whole, F.col("_json.items")[0])).drop("_json")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barcast.functions.clock import from_instant
-from barcast.market import EXCHANGE_ZONE
+from barcast.functions.clock import on_exchange_clock
 
 _OFFSET_BITS = 48
 
@@ -19,17 +18,17 @@ def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) ->
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as wire messages. The topic should stamp records with their log append time."""
     return records.select(
-        F.expr(f"shiftleft(bigint(partition), {_OFFSET_BITS}) + offset AS message_id"),
-        F.expr("string(key) AS message_key"),
-        F.expr("partition AS topic_partition"),
-        F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), from_instant("timestamp")).alias("arrived_at"),
-        F.expr("string(value) AS body"),
+        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("partition").alias("topic_partition"),
+        on_exchange_clock("timestamp").alias("arrived_at"),
+        F.col("value").cast("string").alias("body"),
     )
 
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Wire messages as the key and value that Spark's Kafka sink takes."""
-    return messages.selectExpr("message_key AS key", "body AS value")
+    return messages.select(F.col("message_key").alias("key"), F.col("body").alias("value"))
 
 
 def topic_writer(messages: DataFrame, servers: str, topic: str) -> DataStreamWriter:

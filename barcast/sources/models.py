@@ -3,25 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import from_instant
+from barcast.functions.clock import on_exchange_clock
 from barcast.functions.paths import from_file_path
 from barcast.functions.values import is_finite
-from barcast.market import EXCHANGE_ZONE, PRICES
+from barcast.market import PRICES
 from barcast.operators.latest import keep_latest
 from barcast.schemas import MODEL_PARAMS
 
 SAVE_ORDER = ("saved_at", "model_id")
 
 # What Spark ML writes for a LinearRegressionModel.
-_ML_PARAMS = "struct<labelCol: string, regParam: double, elasticNetParam: double, maxIter: int>"
+_ML_PARAM_TYPES = {"labelCol": "string", "regParam": "double", "elasticNetParam": "double", "maxIter": "int"}
+_ML_PARAMS = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _ML_PARAM_TYPES.items()) + ">"
 _ML_METADATA = f"timestamp bigint, paramMap {_ML_PARAMS}, defaultParamMap {_ML_PARAMS}"
 _ML_DATA = "intercept double, coefficients struct<size: int, indices: array<int>, values: array<double>>"
 
 
 def is_usable() -> Column:
     """A model with one finite coefficient per price and a finite intercept; never null."""
-    coefficients = (f"get(coefficients, {i})" for i in range(len(PRICES)))
-    return F.expr(f"size(coefficients) <=> {len(PRICES)}") & is_finite("intercept", *coefficients)
+    coefficients = (F.get("coefficients", i) for i in range(len(PRICES)))
+    return F.size("coefficients").eqNullSafe(len(PRICES)) & is_finite("intercept", *coefficients)
 
 
 def usable_models(models: DataFrame) -> DataFrame:
@@ -41,18 +42,19 @@ def read_ml_models(spark: SparkSession, path: str) -> DataFrame:
     symbol = from_file_path(r"([^/]*)model/[a-z]+/[^/]*$").alias("symbol")
     metadata = spark.read.json(f"{path}/*model/metadata", _ML_METADATA).select("*", symbol)
     fitted = spark.read.schema(_ML_DATA).parquet(path, pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    sparse = "map_from_arrays(coefficients.indices, coefficients.values)"
-    dense = f"transform(sequence(0, coefficients.size - 1), i -> coalesce({sparse}[i], 0D))"
-    params = ", ".join(
-        f"coalesce(paramMap.{name}, defaultParamMap.{name})"
-        for name in ("labelCol", "regParam", "elasticNetParam", "maxIter")
-    )
-    saved_at = F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), from_instant("timestamp_millis(timestamp)"))
+    params = (F.coalesce(f"paramMap.{name}", f"defaultParamMap.{name}") for name in _ML_PARAM_TYPES)
     return metadata.join(fitted.select("*", symbol), "symbol", "left").select(
         F.xxhash64("symbol", "timestamp").alias("model_id"),
         "symbol",
-        saved_at.alias("saved_at"),
-        F.expr(f"IF(coefficients.indices IS NULL, coefficients.values, {dense}) AS coefficients"),
+        on_exchange_clock(F.timestamp_millis("timestamp")).alias("saved_at"),
+        _dense(F.col("coefficients")).alias("coefficients"),
         "intercept",
-        F.expr(f"CAST(struct({params}) AS {MODEL_PARAMS}) AS params"),
+        F.struct(*params).cast(MODEL_PARAMS).alias("params"),
     )
+
+
+def _dense(vector: Column) -> Column:
+    """The values of a stored ML vector, which lists only those that are not zero if it has ``indices``."""
+    listed = F.map_from_arrays(vector["indices"], vector["values"])
+    filled = F.transform(F.sequence(F.lit(0), vector["size"] - 1), lambda i: F.coalesce(listed[i], F.lit(0.0)))
+    return F.when(vector["indices"].isNull(), vector["values"]).otherwise(filled)

@@ -14,10 +14,6 @@ FETCH_ORDER = ("fetched_at", "payload_id")
 _META_TYPE = text_struct("2. Symbol", "3. Last Refreshed")
 _ENTRY_TYPE = text_struct(*VENDOR_FIELDS)
 
-# Spark's parser keeps every member of a map that repeats a key.
-_ONCE_PER_KEY = """IF(size(array_distinct(members.key)) = size(members), members,
-                      transform(array_distinct(members.key), key -> members[array_position(members.key, key) - 1]))"""
-
 
 def payload_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """One row per entry (a member of the series that is an object): its texts, typed values and ``is_bar``.
@@ -28,31 +24,43 @@ def payload_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> Data
     """
     series = f"Time Series ({bar_minutes}min)"
     schema = f"struct<`Meta Data`: {_META_TYPE}, `{series}`: map<string, {_ENTRY_TYPE}>>"
-    members = F.coalesce(
-        F.expr(f"map_entries(payload.`{series}`)"), F.when(F.isnotnull("payload"), _members_one_by_one(series))
-    )
+    payload, members = F.col("payload"), F.col("members")
+    metadata = payload["Meta Data"]
     described = (
         with_json(payloads, "payload", F.col("body"), schema)
-        .withColumn("members", members)
+        .withColumn(
+            "members",
+            F.coalesce(F.map_entries(payload[series]), F.when(payload.isNotNull(), _members_one_by_one(series))),
+        )
         .select(
             *FETCH_ORDER,
             "symbol",
-            F.expr("payload.`Meta Data`.`2. Symbol` = symbol AS symbol_agrees"),
-            parse_time("payload.`Meta Data`.`3. Last Refreshed`").alias("last_refreshed"),
-            F.expr("CASE WHEN payload IS NULL THEN 'malformed' WHEN members IS NULL THEN 'no_series' END AS defect"),
-            F.expr("IF(members IS NULL, body, NULL) AS unread_body"),
-            "members",
+            (metadata["2. Symbol"] == F.col("symbol")).alias("symbol_agrees"),
+            parse_time(metadata["3. Last Refreshed"]).alias("last_refreshed"),
+            F.when(payload.isNull(), "malformed").when(members.isNull(), "no_series").alias("defect"),
+            F.when(members.isNull(), F.col("body")).alias("unread_body"),
+            members,
         )
     )
-    flat = described.selectExpr("* EXCEPT (members)", f"inline_outer({_ONCE_PER_KEY})").selectExpr(
-        "* EXCEPT (key, value)",
-        "IF(value IS NULL, NULL, key) AS time_text",
-        *(f"value.`{field}` AS {text}" for field, text in zip(VENDOR_FIELDS, VALUE_TEXTS)),
+    about_payload = described.columns[:-1]
+    entry = F.col("value")
+    flat = described.select(*about_payload, F.inline_outer(_once_per_key(members))).select(
+        *about_payload,
+        F.when(entry.isNotNull(), F.col("key")).alias("time_text"),
+        *(entry[field].alias(text) for field, text in zip(VENDOR_FIELDS, VALUE_TEXTS)),
     )
     typed = {"bar_time": parse_time("time_text"), **parse_bar_values(VALUE_TEXTS)}
     return compute_once(flat, flat.columns, typed).withColumn("is_bar", all_present("bar_time", *PRICES))
 
 
+def _once_per_key(members: Column) -> Column:
+    """Spark's parser keeps every member of a map that repeats a key. This keeps the first."""
+    keys = members["key"]
+    distinct_keys = F.array_distinct(keys)
+    firsts = F.transform(distinct_keys, lambda key: members[F.array_position(keys, key) - 1])
+    return F.when(F.size(distinct_keys) == F.size(members), members).otherwise(firsts)
+
+
 def _members_one_by_one(series: str) -> Column:
     """The series' members when some are not objects, which makes Spark give up on the typed map.
 
@@ -78,9 +86,10 @@ def payload_bars(entries: DataFrame) -> DataFrame:
 
 def payload_rejects(entries: DataFrame, need_prices: bool = True) -> DataFrame:
     """Payloads without a series and entries that cannot be used, each with its reason and content."""
-    reason = f"""CASE WHEN time_text IS NULL THEN defect
-                      WHEN bar_time IS NULL THEN 'bad_time'
-                      WHEN {need_prices} AND NOT is_bar THEN 'bad_price' END"""
-    content = f"IF(time_text IS NULL, unread_body, to_json(struct(time_text, {', '.join(VALUE_TEXTS)})))"
-    rejects = entries.selectExpr("payload_id", "symbol", f"{reason} AS reason", f"{content} AS content")
+    no_entry = F.isnull("time_text")
+    reason = F.when(no_entry, F.col("defect")).when(F.isnull("bar_time"), "bad_time")
+    if need_prices:
+        reason = reason.when(~F.col("is_bar"), "bad_price")
+    content = F.when(no_entry, F.col("unread_body")).otherwise(F.to_json(F.struct("time_text", *VALUE_TEXTS)))
+    rejects = entries.select("payload_id", "symbol", reason.alias("reason"), content.alias("content"))
     return rejects.where("reason IS NOT NULL")

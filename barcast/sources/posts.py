@@ -1,6 +1,6 @@
 """Requests at the log shipper: arrays of records that still use the vendor's field names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import epoch_seconds, parse_time
@@ -19,34 +19,46 @@ def post_records(posts: DataFrame) -> DataFrame:
     that is neither an object nor an array of objects gives one row with ``record_no`` null, which
     carries it in ``unread_body``.
     """
-    as_array = F.expr(r"IF(body RLIKE r'^[ \t\r\n]*\{', concat('[', body, ']'), body)")
-    parsed = with_json(posts, "_records", as_array, f"array<{text_struct(*_KNOWN_FIELDS)}>")
-    readable = F.expr("forall(_records, record -> record IS NOT NULL)") & (
-        (as_array == F.col("body")) | (F.size("_records") == 1)
-    )
-    # Variants keep the type of any value but refuse nested objects that repeat a key; text takes those.
-    all_fields = F.coalesce(
-        F.from_json(as_array, "array<map<string, variant>>", STRICT),
-        F.from_json(as_array, "array<map<string, string>>", STRICT).cast("array<map<string, variant>>"),
-    )
-    records = F.when(readable, F.arrays_zip(F.col("_records").alias("known"), all_fields.alias("fields")))
+    records, known = F.col("records"), F.col("record.known")
     exploded = (
-        compute_once(parsed, posts.columns, {"records": records})
-        .where("records IS NULL OR size(records) > 0")
-        .selectExpr("post_id", "received_at", "IF(records IS NULL, body, NULL) AS unread_body", "records")
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
+        _with_records(posts)
+        .where(records.isNull() | (F.size(records) > 0))
+        .withColumn("unread_body", F.when(records.isNull(), F.col("body")))
+        .select("post_id", "received_at", "unread_body", F.posexplode_outer(records).alias("place", "record"))
     )
     return exploded.select(
         "post_id",
         "received_at",
         "unread_body",
-        F.expr("place + 1 AS record_no"),
-        "record.known.symbol",
-        "record.known.event_time",
+        (F.col("place") + 1).alias("record_no"),
+        known["symbol"].alias("symbol"),
+        known["event_time"].alias("event_time"),
         *(
-            F.expr(f"coalesce(record.known.{plain}, record.known.`{vendor}`) AS {text}")
+            F.coalesce(known[plain], known[vendor]).alias(text)
             for plain, vendor, text in zip(PLAIN_FIELDS, VENDOR_FIELDS, VALUE_TEXTS)
         ),
         F.map_filter("record.fields", lambda name, _: ~name.isin(*_KNOWN_FIELDS)).alias("other_fields"),
-        parse_time("record.known.event_time").alias("bar_time"),
-    ).withColumn("epoch_seconds", epoch_seconds("bar_time").cast("double"))
+        epoch_seconds(parse_time(known["event_time"])).cast("double").alias("epoch_seconds"),
+    )
+
+
+def _with_records(posts: DataFrame) -> DataFrame:
+    """Add ``records``: each one's ``known`` fields as text beside all its ``fields``. Null for other bodies."""
+    body, known = F.col("body"), F.col("known")
+    is_lone = body.rlike(r"^[ \t\r\n]*\{")
+    as_array = F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
+    parsed = with_json(posts, "known", as_array, f"array<{text_struct(*_KNOWN_FIELDS)}>")
+    readable = F.forall(known, lambda record: record.isNotNull()) & (~is_lone | (F.size(known) == 1))
+    # Variants keep the type of any value but refuse nested objects that repeat a key; text takes those.
+    fields = F.coalesce(
+        F.from_json(as_array, "array<map<string, variant>>", STRICT),
+        F.from_json(as_array, "array<map<string, string>>", STRICT).cast("array<map<string, variant>>"),
+    )
+    records = F.when(readable, F.arrays_zip(known, fields.alias("fields")))
+    return compute_once(parsed, posts.columns, {"records": records})
+
+
+def encode_record() -> Column:
+    """A record as the feed posts it, from the five texts, ``symbol`` and ``time_text``."""
+    values = (F.col(text).alias(field) for text, field in zip(VALUE_TEXTS, VENDOR_FIELDS))
+    return F.struct(*values, "symbol", F.col("time_text").alias("event_time"))

@@ -12,18 +12,23 @@ from barcast.operators.projection import compute_once
 SLICE_NAMES = tuple(f"year{year}month{month}" for year in (1, 2) for month in range(1, 13))
 DOWNLOAD_ORDER = ("fetched_at", "slice_id")
 
-_HEADER = r"split(split(body, r'\r?\n', 2)[0], ',')"
-_LINES = r"array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')"
+
+def _header() -> Column:
+    return F.split(F.split("body", r"\r?\n", 2)[0], ",")
+
+
+def _lines() -> Column:
+    return F.array_remove(F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def is_readable() -> Column:
     """Whether a slice's first line has a field ``time``, which refusal notices lack; never null."""
-    return F.expr(f"coalesce(array_contains({_HEADER}, 'time'), false)")
+    return F.coalesce(F.array_contains(_header(), "time"), F.lit(False))
 
 
 def line_count() -> Column:
     """The number of non-empty lines after the header of a readable slice."""
-    return F.expr(f"size({_LINES}) - 1L")
+    return F.size(_lines()).cast("bigint") - 1
 
 
 def slice_lines(slices: DataFrame) -> DataFrame:
@@ -33,19 +38,23 @@ def slice_lines(slices: DataFrame) -> DataFrame:
     not valid are null, and ``is_bar`` marks lines with a time and four prices.
     """
     kept = [name for name in slices.columns if name != "body"]
-    places = ", ".join(f"int(array_position(_header, '{name}')) - 1 AS {name}" for name in ("time", *PLAIN_FIELDS))
+    indexes = ((F.array_position("_header", name).cast("int") - 1).alias(name) for name in ("time", *PLAIN_FIELDS))
     lines = (
         slices.where(is_readable())
-        .selectExpr("*", f"{_HEADER} AS _header")
-        .selectExpr("*", f"struct({places}) AS _at")
-        .selectExpr(*kept, "_at", f"posexplode({_LINES}) AS (place, line)")
+        .withColumn("_header", _header())
+        .withColumn("_index", F.struct(*indexes))
+        .select(*kept, "_index", F.posexplode(_lines()).alias("place", "line"))
         .where("place > 0")
-        .selectExpr("*", "split(line, ',') AS _fields")
+        .withColumn("_fields", F.split("line", ","))
     )
+
+    def field(name: str) -> Column:
+        return F.get("_fields", F.col("_index")[name])
+
     values = {
-        "time_text": F.expr("nullif(get(_fields, _at.time), '')"),
-        "bar_time": parse_time("get(_fields, _at.time)"),
-        **parse_bar_values([f"get(_fields, _at.{name})" for name in PLAIN_FIELDS]),
+        "time_text": F.nullif(field("time"), F.lit("")),
+        "bar_time": parse_time(field("time")),
+        **parse_bar_values([field(name) for name in PLAIN_FIELDS]),
     }
     typed = compute_once(lines, [*kept, "place", "line"], values)
     return typed.withColumn("is_bar", all_present("bar_time", *PRICES))
@@ -53,12 +62,16 @@ def slice_lines(slices: DataFrame) -> DataFrame:
 
 def unreadable_slices(slices: DataFrame) -> DataFrame:
     """Quarantine rows for slices without a usable header."""
-    return slices.where(~is_readable()).selectExpr(
-        "slice_id", "symbol", "slice_name", "int(NULL) AS place", "'unreadable' AS reason", "body AS content"
-    )
+    whole = slices.where(~is_readable()).withColumn("place", F.lit(None).cast("int"))
+    return _quarantined(whole, F.lit("unreadable"), "body")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows for the :func:`slice_lines` that are no bars."""
-    reason = "IF(bar_time IS NULL, 'bad_time', 'bad_price') AS reason"
-    return lines.where("NOT is_bar").selectExpr("slice_id", "symbol", "slice_name", "place", reason, "line AS content")
+    reason = F.when(F.isnull("bar_time"), "bad_time").otherwise("bad_price")
+    return _quarantined(lines.where("NOT is_bar"), reason, "line")
+
+
+def _quarantined(rows: DataFrame, reason: Column, content: str) -> DataFrame:
+    origin = ("slice_id", "symbol", "slice_name", "place")
+    return rows.select(*origin, reason.alias("reason"), F.col(content).alias("content"))

@@ -8,10 +8,10 @@ from barcast.schemas import INPUT_TABLES
 # Tables of raw text, with the size per core up to which their files leave cores idle. Files are only
 # split between row groups, and a single row group can hold a great many long bodies.
 _SPREAD_BELOW = {
-    "wire_messages": 4 * MEBIBYTE,
-    "vendor_payloads": 128 * MEBIBYTE,
-    "shipper_posts": 128 * MEBIBYTE,
-    "history_slices": 128 * MEBIBYTE,
+    "wire_messages": 2 * MEBIBYTE,
+    "vendor_payloads": 4 * MEBIBYTE,
+    "shipper_posts": 4 * MEBIBYTE,
+    "history_slices": 4 * MEBIBYTE,
 }
 
 
@@ -21,13 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of the input table ``name``."""
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    return spread(rows) if needs_spreading(rows, name) else rows
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from a folder of input tables."""
-    return read_table(spark, table_path(data_dir, name), name)
+    """Read ``<name>.parquet`` from a folder of input tables, ready to be parsed on all cores."""
+    rows = read_table(spark, table_path(data_dir, name), name)
+    return spread(rows) if needs_spreading(rows, name) else rows
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

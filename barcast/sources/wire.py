@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import from_epoch_seconds, shifted
+from barcast.functions.columns import aliased
 from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES, PLAIN_FIELDS, PRICES, VALUE_TEXTS
 from barcast.operators.latest import keep_latest
@@ -20,27 +21,46 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 PLAUSIBLE_SECONDS = (0, 10**10)
 ANY_CALENDAR_SECONDS = (-(10**12), 10**12)
 
+# Nearly all messages have the shipper's own layout and sound values. Cutting those at their quotes takes
+# half the time of parsing them and checking each field.
+_USUAL_PRICES = "".join(rf'"{field}":"\d{{1,15}}+\.\d{{1,15}}+",' for field in PLAIN_FIELDS[:-1])
+_USUAL_BODY = (
+    rf'^\{{"@timestamp":[1-9]\d{{9}}\.\d{{1,6}}+,{_USUAL_PRICES}'
+    r'"volume":"\d{1,9}+","symbol":"[^"\\\x00-\x1f]*+"\}\z'
+)
+
 
 def wire_fields(messages: DataFrame) -> DataFrame:
-    """Add the fields of each ``body`` unchecked: ``symbol``, ``epoch_seconds`` and the five texts."""
-    return with_json(messages, "_fields", F.col("body"), WIRE_SCHEMA).selectExpr(
-        "* EXCEPT (_fields)",
-        "_fields IS NOT NULL AS is_object",
-        "_fields.symbol",
-        "_fields.`@timestamp` AS epoch_seconds",
-        *(f"_fields.{field} AS {text}" for field, text in zip(PLAIN_FIELDS, VALUE_TEXTS)),
+    """Add the fields of each ``body`` unchecked: ``is_object``, ``symbol``, ``epoch_seconds`` and the five texts."""
+    body, usual, parsed, pieces = map(F.col, ("body", "_usual", "_parsed", "_pieces"))
+    flagged = messages.withColumn("_usual", body.rlike(_USUAL_BODY))
+    read = with_json(flagged, "_parsed", F.when(~usual, body), WIRE_SCHEMA)
+
+    # Of the pieces between quotes, the third holds the time and every fourth from the sixth on a value.
+    texts = {
+        name: F.coalesce(pieces[5 + 4 * i], parsed[field])
+        for i, (name, field) in enumerate(zip((*VALUE_TEXTS, "symbol"), (*PLAIN_FIELDS, "symbol")))
+    }
+    return read.withColumn("_pieces", F.when(usual, F.split(body, '"'))).select(
+        *messages.columns,
+        F.isnotnull(pieces).alias("is_usual"),
+        (F.isnotnull(pieces) | F.isnotnull(parsed)).alias("is_object"),
+        F.coalesce(F.btrim(pieces[2], F.lit(":,")).cast("double"), parsed["@timestamp"]).alias("epoch_seconds"),
+        *aliased(texts),
     )
 
 
 def decode_messages(messages: DataFrame, seconds: tuple[int, int] = PLAUSIBLE_SECONDS) -> DataFrame:
     """Add typed bar columns to every message. Bad fields are null; ``is_bar`` marks complete bars."""
-    valid_time = F.expr(f"epoch_seconds >= {seconds[0]} AND epoch_seconds < {seconds[1]}")
+    stamp, (earliest, limit) = F.col("epoch_seconds"), seconds
     decoded = {
         "is_object": F.col("is_object"),
         "symbol": F.col("symbol"),
-        "bar_time": F.when(valid_time, from_epoch_seconds("epoch_seconds")),
-        **parse_bar_values(VALUE_TEXTS),
+        "bar_time": F.when((stamp >= earliest) & (stamp < limit), from_epoch_seconds(stamp)),
     }
+    for text, (name, checked) in zip(VALUE_TEXTS, parse_bar_values(VALUE_TEXTS).items()):
+        trusted = F.col(text).cast("double" if name in PRICES else "int")
+        decoded[name] = F.when(F.col("is_usual"), trusted).otherwise(checked)
     typed = compute_once(wire_fields(messages), messages.columns, decoded)
     return typed.withColumn("is_bar", all_present(*BAR_KEY, *PRICES))
 
@@ -59,7 +79,7 @@ def settled_wire_bars(messages: DataFrame) -> DataFrame:
 
 def is_early() -> Column:
     """A bar from the future, which would drag a watermark past bars that are still to come."""
-    return F.expr("arrived_at < bar_time")
+    return F.col("arrived_at") < F.col("bar_time")
 
 
 def rejection_reason(lateness_minutes: int = LATENESS_MINUTES) -> Column:
@@ -79,9 +99,15 @@ def encode_body(other_fields: str | None = None) -> Column:
 
     ``other_fields`` names a map column whose entries are added to the object.
     """
-    fields = ", ".join(f"{text} AS {field}" for field, text in zip(PLAIN_FIELDS, VALUE_TEXTS))
-    body = f"to_json(struct(CAST(epoch_seconds AS decimal(18, 6)) AS `@timestamp`, {fields}, symbol))"
+    stamp = F.col("epoch_seconds").cast("decimal(18, 6)").alias("@timestamp")
+    values = (F.col(text).alias(field) for text, field in zip(VALUE_TEXTS, PLAIN_FIELDS))
+    body = F.to_json(F.struct(stamp, *values, "symbol"))
     if other_fields is None:
-        return F.expr(body)
-    members = (f"nullif(substr({part}, 2, length({part}) - 2), '')" for part in (body, f"to_json({other_fields})"))
-    return F.expr(f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')")
+        return body
+    members = F.concat_ws(",", _members(body), _members(F.to_json(other_fields)))
+    return F.when(F.size(other_fields) > 0, F.concat(F.lit("{"), members, F.lit("}"))).otherwise(body)
+
+
+def _members(json_object: Column) -> Column:
+    """The text between an object's braces; null if there is none."""
+    return F.nullif(json_object.substr(F.lit(2), F.length(json_object) - 2), F.lit(""))

@@ -7,7 +7,7 @@ from barcast.functions.clock import floor_time, from_instant, shifted
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES
 from barcast.operators.latest import keep_latest
 from barcast.plans.history import rolled_up
-from barcast.sinks.scratch import cached
+from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table
 from barcast.sources.wire import ARRIVAL_ORDER, is_early, wire_bars
@@ -49,9 +49,9 @@ def track_sessions(messages: DataFrame, target: str, gap_minutes: int = 10, live
         timely_bars(messages)
         .groupBy("symbol", F.session_window("event_time", f"{gap_minutes} minutes"))
         .agg(
-            from_instant("min(event_time)").alias("first_bar"),
-            from_instant("max(event_time)").alias("last_bar"),
-            F.expr("count(*) AS n_bars"),
+            from_instant(F.min("event_time")).alias("first_bar"),
+            from_instant(F.max("event_time")).alias("last_bar"),
+            F.count("*").alias("n_bars"),
         )
     )
     return run_appending(sessions.drop("session_window"), target, "sessions", live)
@@ -67,27 +67,19 @@ def catch_late_bars(messages: DataFrame, target: str, period_minutes: int = 720,
     spark = messages.sparkSession
     late_bars = Table(spark, f"{target}/late_bars").create(LATE_BARS)
     report = Table(spark, f"{target}/batches").create(BATCH_REPORT)
-    # This window has one row for each period.
-    earlier_periods = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
 
     def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        totals = ("max(newest_bar) AS newest_bar", "sum(n_bars) AS n_bars", "sum(n_late) AS n_late")
-        return stored.unionByName(fresh).groupBy("batch_start").agg(*map(F.expr, totals))
+        totals = (F.sum(name).alias(name) for name in ("n_bars", "n_late"))
+        return stored.unionByName(fresh).groupBy("batch_start").agg(F.max("newest_bar").alias("newest_bar"), *totals)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        is_late = F.col("bar_time") <= F.col("watermark_time")
         with cached(batch):
-            seen = batch.selectExpr("batch_start", "bar_time AS newest_bar", "1L AS n_bars", "0L AS n_late")
-            watermarks = (
-                add_up(report.read(), seen)
-                .withColumn("reached", F.max("newest_bar").over(earlier_periods))
-                .select("batch_start", shifted("reached", -LATENESS_MINUTES).alias("watermark_time"))
-            )
-            judged = batch.join(F.broadcast(watermarks), "batch_start")
-            late_bars.append(judged.where("bar_time <= watermark_time"), batch_id)
+            # There is one watermark for each period of the calendar, however many bars there are.
+            judged = batch.join(F.broadcast(_watermarks(report.read(), batch)), "batch_start")
+            late_bars.append(judged.where(is_late), batch_id)
             counted = judged.groupBy("batch_start").agg(
-                F.expr("max(bar_time) AS newest_bar"),
-                F.expr("count(*) AS n_bars"),
-                F.expr("count_if(bar_time <= watermark_time) AS n_late"),
+                F.max("bar_time").alias("newest_bar"), F.count("*").alias("n_bars"), F.count_if(is_late).alias("n_late")
             )
             report.merge(counted, add_up, batch_id)
 
@@ -95,3 +87,16 @@ def catch_late_bars(messages: DataFrame, target: str, period_minutes: int = 720,
     bars = wire_bars(messages).where(~is_early()).select("message_id", *BAR_KEY, period)
     run(spark, target, live, late_bars=bars.writeStream.foreachBatch(process))
     return late_bars.read()
+
+
+def _watermarks(report: DataFrame, bars: DataFrame) -> DataFrame:
+    """The watermark of each period, from the newest bars of the reported periods and of those now arriving."""
+    newest = (
+        report.select("batch_start", "newest_bar")
+        .unionByName(bars.select("batch_start", F.col("bar_time").alias("newest_bar")))
+        .groupBy("batch_start")
+        .agg(F.max("newest_bar").alias("newest_bar"))
+    )
+    earlier_periods = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("newest_bar").over(earlier_periods)
+    return newest.select("batch_start", shifted(reached, -LATENESS_MINUTES).alias("watermark_time"))

@@ -4,11 +4,12 @@ Documents count however late they are, so a watermark could never release any st
 are the state instead: each micro-batch is reduced on its own and merged into the partitions it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import floor_time
 from barcast.functions.moments import MOMENTS_TYPE, moments_of, pooled
+from barcast.functions.values import squared
 from barcast.operators.latest import keep_latest
 from barcast.operators.projection import with_cell
 from barcast.plans.charts import last_values
@@ -43,7 +44,8 @@ def refresh_charts(documents: DataFrame, target: str, live: bool = False) -> Dat
         "symbol", floor_time("original_timestamp", 1).alias("minute_start"), *INDEX_ORDER, "close_price", "prediction"
     )
     run(spark, target, live, series=timed.writeStream.foreachBatch(process))
-    return series.read().selectExpr(*minute, "n_docs", "last_close", "last_prediction", "indexed_at AS last_indexed_at")
+    last_indexed_at = F.col("indexed_at").alias("last_indexed_at")
+    return series.read().select(*minute, "n_docs", "last_close", "last_prediction", last_indexed_at)
 
 
 def refresh_map(documents: DataFrame, target: str, live: bool = False) -> DataFrame:
@@ -53,32 +55,40 @@ def refresh_map(documents: DataFrame, target: str, live: bool = False) -> DataFr
 
     def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         both = stored.unionByName(fresh)
-        return keep_latest(both, ["geohash"], INDEX_ORDER, differences=pooled("collect_list(differences)"))
+        return keep_latest(both, ["geohash"], INDEX_ORDER, differences=pooled(F.collect_list("differences")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = keep_latest(batch, ["geohash"], INDEX_ORDER, differences=moments_of(["last_difference"]))
         sites.merge(touched.select("*", shard_of("geohash")), combine, batch_id)
 
     scored = located_documents(documents).where("difference IS NOT NULL")
-    points = scored.selectExpr("geohash", *INDEX_ORDER, "symbol AS last_symbol", "difference AS last_difference")
+    points = scored.select(
+        "geohash", *INDEX_ORDER, F.col("symbol").alias("last_symbol"), F.col("difference").alias("last_difference")
+    )
     run(spark, target, live, sites=points.writeStream.foreachBatch(process))
     return current_map(spark, target)
 
 
 def current_map(spark: SparkSession, target: str) -> DataFrame:
     """The sites that :func:`refresh_map` has stored so far, with the colour range that their moments give."""
-    sites = Table(spark, f"{target}/sites").read().selectExpr("*", "differences.*")
-    overall_mean = sites.agg(F.expr("try_divide(sum(n * mean[0]), sum(n))")).scalar()
-    colours = sites.withColumn("centre", overall_mean).agg(
+    sites = Table(spark, f"{target}/sites").read()
+    moments = F.col("differences")
+    n, mean, variance = moments["n"], moments["mean"][0], moments["covariance"][0][0]
+
+    def over_documents(value: Column) -> Column:
+        return F.try_divide(F.sum(n * value), F.sum(n))
+
+    # Two passes, so that the deviations are taken from the overall mean and no large sums cancel.
+    colours = sites.withColumn("centre", sites.agg(over_documents(mean)).scalar()).agg(
         colour_range(
-            low="min(low[0])",
-            high="max(high[0])",
-            mean="first(centre)",
-            deviation="sqrt(try_divide(sum(n * (covariance[0][0] + pow(mean[0] - centre, 2))), sum(n)))",
+            low=F.min(moments["low"][0]),
+            high=F.max(moments["high"][0]),
+            mean=F.any_value("centre"),
+            deviation=F.sqrt(over_documents(variance + squared(mean - F.col("centre")))),
         )
     )
     return (
         with_cell(sites)
         .withColumn("colours", colours.scalar())
-        .selectExpr("geohash", "lat", "lon", "n AS n_docs", "last_symbol", "last_difference", "colours.*")
+        .select("geohash", "lat", "lon", n.alias("n_docs"), "last_symbol", "last_difference", "colours.*")
     )

@@ -7,16 +7,18 @@ length can then never drop one, so results don't depend on where micro-batches h
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barcast.functions.clock import from_instant, to_instant
+from barcast.functions.clock import from_instant, shifted, to_instant
 from barcast.market import BAR_MINUTES, BAR_VALUES, LATENESS_MINUTES, PRICES
 from barcast.sinks.stream_table import StreamTable
 from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
 
-_IS_HEARTBEAT = "message_id IS NULL"
+
+def _is_heartbeat() -> Column:
+    return F.isnull("message_id")
 
 
 def timely_bars(messages: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
@@ -27,20 +29,20 @@ def timely_bars(messages: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
     """
     ticks = (
         decode_messages(messages)
-        .where(F.expr(_IS_HEARTBEAT) | rejection_reason().isNull())
+        .where(_is_heartbeat() | rejection_reason().isNull())
+        .withColumn("lead", F.explode(F.lit(list(leads))))
         .select(
             *ARRIVAL_ORDER,
             *BAR_VALUES,
-            F.expr("coalesce(symbol, '') AS symbol"),
-            to_instant("coalesce(bar_time, arrived_at)").alias("event_time"),
+            "lead",
+            F.coalesce("symbol", F.lit("")).alias("symbol"),
+            to_instant(shifted(F.coalesce("bar_time", "arrived_at"), "lead")).alias("event_time"),
         )
-        .withColumn("lead", F.explode(F.lit(list(leads))))
-        .withColumn("event_time", F.expr("timestamp_micros(unix_micros(event_time) + 60000000L * lead)"))
         .withWatermark("event_time", f"{LATENESS_MINUTES + max(leads)} minutes")
     )
     # No event time is negative. Naming the column keeps the optimizer from moving this filter
     # ahead of the watermark, where heartbeats would be dropped before they count.
-    return ticks.where(f"NOT {_IS_HEARTBEAT} OR event_time < timestamp_seconds(0)")
+    return ticks.where(~_is_heartbeat() | (F.unix_micros("event_time") < 0))
 
 
 def paired_bars(messages: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def paired_bars(messages: DataFrame) -> DataFrame:
 def quarantine_writer(messages: DataFrame, target: str) -> DataStreamWriter:
     """Appends the messages that hold no timely bar to the table ``quarantine``, with the reason."""
     rejected = (
-        decode_messages(messages.where(f"NOT {_IS_HEARTBEAT}"))
+        decode_messages(messages.where(~_is_heartbeat()))
         .select("message_id", rejection_reason().alias("reason"), "arrived_at", "body")
         .where("reason IS NOT NULL")
     )

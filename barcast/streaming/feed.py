@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from barcast.market import BAR_VALUES, VALUE_TEXTS
 from barcast.plans.feed import bar_changes
-from barcast.sinks.scratch import cached
+from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table
+from barcast.sources.kafka import topic_writer
 from barcast.sources.payloads import payload_bars, payload_entries, payload_rejects
 from barcast.sources.posts import post_records
 from barcast.sources.wire import encode_body, wire_fields
@@ -28,20 +29,21 @@ def relay_posts(posts: DataFrame, target: str, topic_partitions: int = 2, live:
     spark = posts.sparkSession
     origin = ["post_id", "record_no"]
     records = post_records(posts).withColumn("body", encode_body("other_fields"))
-    published = records.where("epoch_seconds IS NOT NULL").selectExpr(
-        "xxhash64(post_id, record_no) AS message_id",
-        "symbol AS message_key",
-        f"int(pmod(xxhash64(symbol), {topic_partitions})) AS topic_partition",
-        "received_at AS arrived_at",
+    published = records.where("epoch_seconds IS NOT NULL").select(
+        F.xxhash64(*origin).alias("message_id"),
+        F.col("symbol").alias("message_key"),
+        F.pmod(F.hash("symbol"), F.lit(topic_partitions)).alias("topic_partition"),
+        F.col("received_at").alias("arrived_at"),
         "body",
         *origin,
     )
-    rejected = records.where("epoch_seconds IS NULL").selectExpr(
+    unreadable = F.isnull("record_no")
+    rejected = records.where("epoch_seconds IS NULL").select(
         *origin,
-        "IF(record_no IS NULL, 'unreadable', 'bad_time') AS reason",
+        F.when(unreadable, "unreadable").otherwise("bad_time").alias("reason"),
         "received_at",
         "event_time",
-        "IF(record_no IS NULL, unread_body, body) AS body",
+        F.when(unreadable, F.col("unread_body")).otherwise(F.col("body")).alias("body"),
     )
     messages = StreamTable(spark, f"{target}/messages", published.schema)
     quarantine = StreamTable(spark, f"{target}/quarantine", rejected.schema)
@@ -52,6 +54,11 @@ def relay_posts(posts: DataFrame, target: str, topic_partitions: int = 2, live:
     return wire_fields(relayed).select(*origin, "symbol", "epoch_seconds", *VALUE_TEXTS)
 
 
+def forward_to_kafka(messages: DataFrame, target: str, servers: str, topic: str, live: bool = False) -> None:
+    """Send a stream of wire messages to a Kafka topic, each at least once. ``target`` holds the checkpoint."""
+    run(messages.sparkSession, target, live, topic=topic_writer(messages.where("body IS NOT NULL"), servers, topic))
+
+
 def publish_changes(payloads: DataFrame, target: str, live: bool = False) -> DataFrame:
     """Append the new and revised bars of payloads that come in fetch order to the table ``changes``.
 

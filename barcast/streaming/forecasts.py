@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from barcast.functions.clock import from_instant, iso_text, processing_time, shifted
 from barcast.functions.linear import model_value
+from barcast.functions.values import squared
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
 from barcast.operators.joins import as_of
 from barcast.operators.latest import keep_latest
 from barcast.plans.forecasts import RECENCY, documents_from_pairs, newest_bars, score
 from barcast.schemas import LIVE_DOCUMENTS
-from barcast.sinks.scratch import cached
+from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, shard_of
 from barcast.sources.locations import valid_locations
@@ -62,21 +63,25 @@ def monitor_errors(
     Every forecast for a time counts against every close of that time. The count, mean and variance of
     each of the two groups give the totals over all those pairs, so no join has to produce them.
     """
-    sides = score(timely_bars(messages, [0, BAR_MINUTES]), models).selectExpr(
-        "symbol", "event_time", "IF(lead > 0, forecast, NULL) AS forecast", "IF(lead = 0, close_price, NULL) AS close"
-    )
-    times = sides.groupBy("symbol", "event_time").agg(
-        F.expr("count(forecast) * count(close) AS n"),
-        F.expr("avg(forecast) - avg(close) AS bias"),
-        F.expr("var_pop(forecast) + var_pop(close) AS scatter"),
+    forecast = F.when(F.col("lead") > 0, F.col("forecast"))
+    close = F.when(F.col("lead") == 0, F.col("close_price"))
+    times = (
+        score(timely_bars(messages, [0, BAR_MINUTES]), models)
+        .groupBy("symbol", "event_time")
+        .agg(
+            (F.count(forecast) * F.count(close)).alias("n"),
+            (F.avg(forecast) - F.avg(close)).alias("bias"),
+            (F.var_pop(forecast) + F.var_pop(close)).alias("scatter"),
+        )
     )
+    n, bias = F.col("n"), F.col("bias")
     windows = (
-        times.where("n > 0")
+        times.where(n > 0)
         .groupBy("symbol", F.window("event_time", f"{window_minutes} minutes", f"{slide_minutes} minutes"))
         .agg(
-            F.expr("sum(n) AS n_pairs"),
-            F.expr("sum(n * bias) / sum(n) AS bias"),
-            F.expr("sqrt(sum(n * (bias * bias + scatter)) / sum(n)) AS rmse"),
+            F.sum(n).alias("n_pairs"),
+            (F.sum(n * bias) / F.sum(n)).alias("bias"),
+            F.sqrt(F.sum(n * (squared(bias) + F.col("scatter"))) / F.sum(n)).alias("rmse"),
         )
     )
     rows = windows.select("symbol", from_instant("window.start").alias("window_start"), "n_pairs", "bias", "rmse")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.elastic_net import Penalty
-from barcast.functions.moments import MOMENTS_TYPE, moments_of, pooled
+from barcast.functions.moments import MOMENTS_TYPE, moments_of, moments_of_pairings, pooled
 from barcast.market import BAR_MINUTES, PRICES
 from barcast.plans.training import DEFAULT_PENALTY, fit_moments
 from barcast.sinks.table import Table, shard_of
@@ -21,33 +21,44 @@ def refit_models(messages: DataFrame, target: str, penalty: Penalty = DEFAULT_PE
     """Keep each symbol's model of the next close, fitted on all its timely bars so far, in the table ``models``.
 
     The table also holds the moments behind each model. New examples are pooled into them and the touched
-    symbols are solved again, which gives the same model as a fit from scratch.
+    shards are solved again, which gives the same model as a fit from scratch.
     """
     spark = messages.sparkSession
     models = Table(spark, f"{target}/models", partition_by="shard").create(LIVE_MODELS)
 
     def refit(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        parts = stored.select(fresh.columns).unionByName(fresh)
-        return fit_moments(parts.groupBy("symbol", "shard").agg(pooled("collect_list(moments)").alias("moments")), penalty)
+        parts = stored.select(fresh.columns).unionByName(fresh).groupBy("symbol", "shard")
+        return fit_moments(parts.agg(pooled(F.collect_list("moments")).alias("moments")), penalty)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with drained(batch) as row_count:
-            if row_count:
-                models.merge(_example_moments(batch).select("symbol", "moments", shard_of("symbol")), refit, batch_id)
+    def process(finished: DataFrame, batch_id: int) -> None:
+        with drained(_example_moments(finished)) as fresh:
+            if fresh is not None:
+                models.merge(fresh, refit, batch_id)
 
-    # A time's features (bars one interval older) and labels leave the state together, with copies folded.
-    counted = timely_bars(messages, [0, BAR_MINUTES]).groupBy("symbol", "event_time", "lead", *PRICES).count()
-    run(spark, target, live, models=counted.writeStream.foreachBatch(process))
+    run(spark, target, live, models=_finished_times(messages).writeStream.foreachBatch(process))
     return models.read().drop("moments", "shard")
 
 
-def _example_moments(counted: DataFrame) -> DataFrame:
-    """Moments per symbol and number of copies, so that repeated bars weigh more without being multiplied out."""
-    features = counted.where("lead > 0")
-    labels = counted.where("lead = 0").selectExpr("symbol", "event_time", "close_price AS label", "count AS n_labels")
+def _finished_times(messages: DataFrame) -> DataFrame:
+    """Per symbol and bar time that the watermark has passed: the moments of its closes and of the bars before.
+
+    Each of those bars is an example with each of those closes. Keeping moments instead of joining the two
+    makes the state and the work the same however often a bar is repeated or corrected.
+    """
+    lead = F.col("lead")
     return (
-        features.join(labels, ["symbol", "event_time"])
-        .withColumn("copies", F.expr("count * n_labels"))
-        .groupBy("symbol", "copies")
-        .agg(moments_of([*PRICES, "label"], "copies").alias("moments"))
+        timely_bars(messages, [0, BAR_MINUTES])
+        .groupBy("symbol", "event_time")
+        .agg(
+            moments_of([F.when(lead > 0, F.col(price)) for price in PRICES]).alias("features"),
+            moments_of([F.when(lead == 0, F.col("close_price"))]).alias("labels"),
+        )
+        .withColumn("n_examples", F.col("features.n") * F.col("labels.n"))
+        .where("n_examples > 0")
     )
+
+
+def _example_moments(finished: DataFrame) -> DataFrame:
+    """A few rows of moments per symbol: one for each number of examples that any of its times has."""
+    moments = moments_of_pairings("features", "labels", len(PRICES)).alias("moments")
+    return finished.groupBy("symbol", "n_examples").agg(moments).select("symbol", "moments", shard_of("symbol"))

@@ -75,7 +75,7 @@ class Retrainer:
         saved_at = F.greatest("last_bar", shifted("serving.saved_at", 1))
         winners = as_saved_models(verdicts.where("swapped"), "horizon_close", saved_at)
         self.replacements.merge(winners.select(self._saved_models.columns), _newest_models, cycle)
-        self.known.merge(verdicts.selectExpr("symbol", "recent AS moments"), _pooled_moments, cycle)
+        self.known.merge(verdicts.select("symbol", F.col("recent").alias("moments")), _pooled_moments, cycle)
 
 
 def _newest_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def _newest_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def _pooled_moments(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return stored.unionByName(fresh).groupBy("symbol").agg(pooled("collect_list(moments)").alias("moments"))
+    return stored.unionByName(fresh).groupBy("symbol").agg(pooled(F.collect_list("moments")).alias("moments"))
 
 
 def forecast_and_retrain(
@@ -106,12 +106,12 @@ def forecast_and_retrain(
     with ThreadPoolExecutor(max_workers=1, thread_name_prefix="retraining") as background:
         cycle: Future = background.submit(retrainer.run_cycle)
 
-        def serve(pairs: DataFrame, batch_id: int) -> None:
+        def serve(batch: DataFrame, batch_id: int) -> None:
             nonlocal cycle
-            with drained(pairs) as row_count:
+            with drained(batch) as pairs:
                 if not live:
                     cycle.result()
-                if row_count:
+                if pairs is not None:
                     documents.append(live_documents(pairs, retrainer.serving_models(), locations), batch_id)
                     retrainer.examples.append(_examples(pairs, batch_id), batch_id)
             if cycle.done():
@@ -122,12 +122,12 @@ def forecast_and_retrain(
         run(spark, target, live, serving=serving, quarantine=quarantine_writer(messages, target))
         cycle.result()
 
-    return retrainer.cycles.read().selectExpr(
+    return retrainer.cycles.read().select(
         "cycle",
         "symbol",
         "last_bar",
         "serving.model_id",
-        "recent.n AS n_live_examples",
+        F.col("recent.n").alias("n_live_examples"),
         "live_rmse",
         "naive_rmse",
         "drifting",
@@ -138,5 +138,6 @@ def forecast_and_retrain(
 
 
 def _examples(pairs: DataFrame, batch_id: int) -> DataFrame:
-    labelled = pairs.where("earlier IS NOT NULL")
-    return labelled.selectExpr(*BAR_KEY, "earlier.*", "close_price AS label", f"{batch_id}L AS batch_no")
+    return pairs.where("earlier IS NOT NULL").select(
+        *BAR_KEY, "earlier.*", F.col("close_price").alias("label"), F.lit(batch_id).cast("bigint").alias("batch_no")
+    )

@@ -6,16 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barcast.session import configured
-from barcast.sinks.files import Folder
-from barcast.sinks.scratch import cached
+from barcast.folders import Folder
+from barcast.operators.sizing import core_count
+from barcast.scratch import cached
+from barcast.session import configured, is_local
 from barcast.sinks.stream_table import StreamTable
 
 REFRESH_INTERVAL = "5 seconds"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PLAIN_CHECKPOINT_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
-# All settings here apply unless the application's own configuration names them.
+# All settings here apply unless the session has its own value for them.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -27,7 +29,7 @@ STREAM_SETTINGS = {
 # For checkpoints in a mounted folder. There the default manager starts a shell for every rename, and
 # Hadoop keeps a checksum of each file already.
 MOUNTED_FOLDER_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_MANAGER,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -41,12 +43,9 @@ def run(spark: SparkSession, target: str, live: bool, **writers: DataStreamWrite
     others are stopped and its error is raised.
     """
     trigger = {"processingTime": REFRESH_INTERVAL} if live else {"availableNow": True}
-    application = spark.sparkContext.getConf()
-    wanted = STREAM_SETTINGS | (MOUNTED_FOLDER_SETTINGS if Folder(spark, target).is_mounted() else {})
-    settings = {key: value for key, value in wanted.items() if not application.contains(key)}
     running: list[StreamingQuery] = []
     try:
-        with configured(spark, settings):
+        with configured(spark, _missing_settings(spark, target)):
             for name, writer in writers.items():
                 running.append(writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoints/{name}"))
         while running:
@@ -56,6 +55,16 @@ def run(spark: SparkSession, target: str, live: bool, **writers: DataStreamWrite
             query.stop()
 
 
+def _missing_settings(spark: SparkSession, target: str) -> dict[str, str]:
+    wanted = dict(STREAM_SETTINGS)
+    if Folder(spark, target).is_mounted():
+        wanted |= MOUNTED_FOLDER_SETTINGS
+    if is_local(spark):
+        # Every shuffle partition has its own state stores, and one machine gains nothing from 200 of each.
+        wanted["spark.sql.shuffle.partitions"] = str(core_count(spark))
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+
+
 def run_appending(rows: DataFrame, target: str, name: str, live: bool) -> DataFrame:
     """Run a job whose only query appends ``rows`` to the table ``name``, and return that table."""
     table = StreamTable(rows.sparkSession, f"{target}/{name}", rows.schema)
@@ -64,10 +73,10 @@ def run_appending(rows: DataFrame, target: str, name: str, live: bool) -> DataFr
 
 
 @contextmanager
-def drained(batch: DataFrame) -> Iterator[int]:
-    """Compute and cache a stateful query's micro-batch, and give its row count.
+def drained(batch: DataFrame) -> Iterator[DataFrame | None]:
+    """Compute and cache a stateful query's micro-batch, or an aggregate of it. None stands for no rows.
 
     State only advances if the batch is computed in full, even when a restart finds its output stored.
     """
     with cached(batch):
-        yield batch.count()
+        yield batch if batch.count() else None

@@ -1,20 +1,28 @@
 """Streams from stored tables: watching a folder, or replaying an archive in order."""
 
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.folders import Folder
 from barcast.functions.clock import shifted
-from barcast.operators.sizing import MEBIBYTE, core_count, estimated_bytes
-from barcast.schemas import INPUT_TABLES, VENDOR_PAYLOADS, WIRE_MESSAGES
-from barcast.sinks.files import Folder
+from barcast.operators.sizing import MEBIBYTE, core_count, source_bytes
 from barcast.sinks.table import Table
+from barcast.sources.documents import INDEX_ORDER
+from barcast.sources.inputs import conformed, parquet_schema
 from barcast.sources.payloads import FETCH_ORDER
 from barcast.sources.tables import needs_spreading, spread
 from barcast.sources.wire import ARRIVAL_ORDER
 
+# The order in which the rows of each table came about.
+REPLAY_ORDER = {
+    "wire_messages": ARRIVAL_ORDER,
+    "vendor_payloads": FETCH_ORDER,
+    "shipper_posts": ("received_at", "post_id"),
+    "forecast_docs": INDEX_ORDER,
+}
+
 # How much stored input each core takes on in one micro-batch. It bounds the state that a backlog builds up.
 BATCH_BYTES_PER_CORE = 32 * MEBIBYTE
 
@@ -24,55 +32,49 @@ CLOSING_SILENCE_MINUTES = 4 * 60
 
 def watch(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Stream the input table ``name`` from a Parquet file or folder, including files that appear later."""
-    stored = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    if Table(spark, path).exists():
+        raise ValueError(f"{path} is rewritten rather than appended to, so it can be replayed but not watched")
+    folder = Folder(spark, path)
+    schema = parquet_schema(folder, name)
     parent, _, last = path.rstrip("/").rpartition("/")
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    source = path if Folder(spark, path).is_folder() else f"{parent or '.'}/{{{last}}}"
-    batch_bytes = BATCH_BYTES_PER_CORE * core_count(spark)
-    stream = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
-    return spread(stream) if needs_spreading(stored, name) else stream
+    source = path if folder.is_folder() else f"{parent or '.'}/{{{last}}}"
+    files = spark.readStream.schema(schema).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(source)
+    stream = conformed(files, name)
+    return spread(stream) if needs_spreading(spark.read.schema(schema).parquet(path), name) else stream
 
 
-def replay(rows: DataFrame, order: Sequence[str], target: str, batches: int) -> DataFrame:
-    """Stream ``rows`` in ``order``, as about so many micro-batches that each use all cores.
+def replay(rows: DataFrame, name: str, target: str, batches: int | None = None) -> DataFrame:
+    """Stream the ``rows`` of the input table ``name`` in their order, as micro-batches that each use all cores.
 
     The rows are cut into ranges and stored under the job's ``target``, where a restart finds them again.
-    The file source goes by modification time, so the file system must allow that to be set.
+    The file source goes by modification time, so the file system must allow that to be set. The topic's
+    messages are followed by a heartbeat that closes the feed.
     """
     spark = rows.sparkSession
     files_per_batch = core_count(spark)
     staged = Table(spark, f"{target}/replay")
     if not staged.exists():
-        staged.publish(rows.repartitionByRange(batches * files_per_batch, *order))
+        # One batch is to spare, since the ranges come out uneven.
+        batches = batches or source_bytes(rows) // _batch_bytes(spark) + 2
+        closed = with_closing_heartbeat(rows) if name == "wire_messages" else rows
+        staged.publish(closed.repartitionByRange(batches * files_per_batch, *REPLAY_ORDER[name]))
     files = Folder(spark, *staged.paths())
     names = files.names()
-    for millis, name in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
-        files.set_modified_millis(name, millis)
+    for millis, file in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
+        files.set_modified_millis(file, millis)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(files.path)
 
 
-def replay_topic(spark: SparkSession, path: str, target: str, batches: int | None = None) -> DataFrame:
-    """Stream archived wire messages in arrival order, followed by a heartbeat that closes the feed."""
-    messages = spark.read.schema(WIRE_MESSAGES).parquet(path)
-    return replay(with_closing_heartbeat(messages), ARRIVAL_ORDER, target, batches or _batch_count(messages))
-
-
-def replay_payloads(spark: SparkSession, path: str, target: str, batches: int | None = None) -> DataFrame:
-    """Stream archived vendor payloads in fetch order."""
-    payloads = spark.read.schema(VENDOR_PAYLOADS).parquet(path)
-    return replay(payloads, FETCH_ORDER, target, batches or _batch_count(payloads))
-
-
-def _batch_count(stored: DataFrame) -> int:
-    """Enough micro-batches to keep each within its size, with one to spare for uneven ranges."""
-    return estimated_bytes(stored) // (BATCH_BYTES_PER_CORE * core_count(stored.sparkSession)) + 2
-
-
 def with_closing_heartbeat(messages: DataFrame) -> DataFrame:
     """Add a heartbeat: a message with nothing but an arrival time, which tells the jobs that time has passed.
 
     Event time otherwise stops with the last bar, and the last windows and unmatched bars would stay in
     state until the feed resumes.
     """
-    heartbeat = messages.agg(shifted("max(arrived_at)", CLOSING_SILENCE_MINUTES).alias("arrived_at"))
+    heartbeat = messages.agg(shifted(F.max("arrived_at"), CLOSING_SILENCE_MINUTES).alias("arrived_at"))
     return messages.unionByName(heartbeat.where(F.isnotnull("arrived_at")), allowMissingColumns=True)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * core_count(spark)
