@@ -7,11 +7,17 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from barcast.functions.clock import EPOCH
+from barcast.market import PLAIN_FIELDS
+from barcast.queries.definitions import statement
 from barcast.schemas import INPUT_TABLES
 
-EPOCH = datetime(1970, 1, 1)
 NOON = datetime(2023, 6, 13, 12)
 
 _DUCKDB_TYPES = {
@@ -31,6 +37,30 @@ def at(minutes: float) -> datetime:
     return NOON + timedelta(minutes=minutes)
 
 
+def _arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_table(path: Path, schema: str, rows: Iterable[Sequence]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(schema, rows), path)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def select_with_duckdb(data_dir: str, select: str) -> list[tuple]:
+    """Rows from a DuckDB query that may use the shared terms, such as ``wire_bars``."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(statement(select)).fetchall()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
@@ -41,19 +71,21 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_statement(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(statement)
+        expected = connection.sql(sql)
         columns = [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
         assert columns == [(name, str(kind)) for name, kind in zip(expected.columns, expected.types)]
         assert_same_rows(result, expected.fetchall())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
-    """The same rows as often, in any order, with floats equal to about nine digits."""
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
+    """The same rows as often, in any order, with floats equal within a relative tolerance."""
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
-        assert _same(found, wanted), f"{found} is not {wanted}"
+        assert _same(found, wanted, tolerance), f"{found} is not {wanted}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
 
 
@@ -75,16 +107,18 @@ def _float_key(value: object) -> str:
     return f"{value + 0.0:.6e}" if isinstance(value, float) else ""
 
 
-def _same(found: object, wanted: object) -> bool:
+def _same(found: object, wanted: object, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-8) or math.isnan(found) and math.isnan(wanted)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=10 * tolerance)
     if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
-        return len(found) == len(wanted) and all(map(_same, found, wanted))
+        return len(found) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(found, wanted))
     return found == wanted
 
 
-def wire_body(symbol: str, time: datetime, close: float, **fields: object) -> str:
-    """A message for a flat bar, whose four prices all equal ``close``."""
-    prices = dict.fromkeys(("open", "high", "low", "close"), str(close))
-    bar = {"@timestamp": (time - EPOCH).total_seconds(), **prices, "volume": "10", "symbol": symbol}
-    return json.dumps(bar | fields)
+def wire_body(symbol: str, time: datetime, close: float, spread: float = 0.0, /, **fields: object) -> str:
+    """A message in the shipper's layout, for a bar whose other prices lie within ``spread`` of its close."""
+    prices = (close - spread / 3, close + spread, close - spread / 2, close)
+    texts = dict(zip(PLAIN_FIELDS, (*(f"{price:.4f}" for price in prices), "10")))
+    bar = {"@timestamp": (time - EPOCH).total_seconds(), **texts, "symbol": symbol}
+    return json.dumps(bar | fields, separators=(",", ":"), ensure_ascii=False)
