@@ -46,15 +46,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft, final = self._hadoop_path(self / f"_draft-{uuid4().hex}"), self._hadoop_path(self / name)
-        if self._system.exists(final):
-            raise FileExistsError(self / name)
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._system.create(self._hadoop_path(self / draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, final):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished draft its name. It is an error if that name is taken."""
+        if self.has(name) or not self._system.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
     def set_modified_millis(self, name: str, millis: int) -> None:

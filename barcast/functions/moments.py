@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barcast.functions.columns import ColumnOrName, as_column
+from barcast.functions.columns import ColumnOrName, aliased, as_column
 from barcast.functions.linear import model_parts
 from barcast.functions.values import squared
 
@@ -106,8 +106,8 @@ def model_rmse(moments: ColumnOrName, model: str | None = None) -> Column:
     return F.sqrt(squared(bias) + F.greatest(variance, F.lit(0.0)))
 
 
-def _moments(n: Column, mean: Column, low: Column, high: Column, covariance: Column) -> Column:
-    return F.struct(n, mean, low, high, covariance).cast(MOMENTS_TYPE)
+def _moments(**fields: Column) -> Column:
+    return F.struct(*aliased(fields))
 
 
 def _symmetric(size: int, entry: Callable[[int, int], Column]) -> Column:

@@ -38,8 +38,7 @@ def all_present(*values: ColumnOrName) -> Column:
 def parse_price(text: ColumnOrName) -> Column:
     """A finite ASCII decimal number, which spaces may surround."""
     text = as_column(text)
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
 
 
 def parse_volume(text: ColumnOrName) -> Column:

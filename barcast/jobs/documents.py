@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.clock import epoch_seconds, month_of
 from barcast.market import BAR_VALUES, VALUE_TEXTS
+from barcast.operators.projection import compute_once
 from barcast.plans.charts import latest_bar_values
 from barcast.plans.feed import latest_revisions
 from barcast.plans.forecasts import forecast_documents
@@ -15,7 +16,7 @@ from barcast.scratch import cached
 from barcast.sinks.table import Table
 from barcast.sources.history import settled_history_bars
 from barcast.sources.locations import valid_locations
-from barcast.sources.payloads import payload_entries, payload_rejects
+from barcast.sources.payloads import payload_rejects, screen_bars
 from barcast.sources.wire import ANY_CALENDAR_SECONDS, decode_messages, encode_body
 
 
@@ -44,7 +45,9 @@ def backfill(
     in_range = F.to_date("original_timestamp").between(_date(first_day), _date(last_day))
     first_month, last_month = (day.replace(day=1).isoformat() for day in (first_day, last_day))
     rest_of_outer_months = table.read(lambda month: month in (first_month, last_month)).where(~in_range)
-    fresh = documents.where(in_range).withColumn("month", month_of("original_timestamp"))
+    # Pushed further down, the range would differ between the two sides of the self-join, and each would scan.
+    dated = compute_once(documents, documents.columns, {"month": month_of("original_timestamp"), "wanted": in_range})
+    fresh = dated.where("wanted").drop("wanted")
     table.replace_partitions(
         fresh.unionByName(rest_of_outer_months), also=lambda month: first_month <= month <= last_month
     )
@@ -62,7 +65,7 @@ def payloads_to_chart(payloads: DataFrame, models: DataFrame, locations: DataFra
     Unreadable payloads and entries go to ``quarantine``.
     """
     spark = payloads.sparkSession
-    with cached(payload_entries(payloads)) as entries:
+    with cached(screen_bars(payloads)) as entries:
         Table(spark, f"{target}/quarantine").publish(payload_rejects(entries))
         texts = {text: F.col(value).cast("string") for text, value in zip(VALUE_TEXTS, BAR_VALUES)}
         spelled = latest_revisions(entries).withColumns({**texts, "epoch_seconds": epoch_seconds("bar_time")})

@@ -8,7 +8,7 @@ from barcast.plans.feed import latest_revisions, minute_posts, sequence_entries
 from barcast.plans.topic import rejected_messages
 from barcast.scratch import cached
 from barcast.sinks.table import Table
-from barcast.sources.payloads import payload_entries, payload_rejects
+from barcast.sources.payloads import payload_entries, payload_rejects, screen_texts
 from barcast.sources.wire import encode_body, wire_fields
 
 TIMELINE_ORDER = ("hhmm", "seq_no")
@@ -27,8 +27,8 @@ def publish_feed(payloads: DataFrame, target: str) -> DataFrame:
     replays them. Payloads without a series and entries without a valid time go to ``quarantine``.
     """
     spark = payloads.sparkSession
-    with cached(payload_entries(payloads)) as entries:
-        Table(spark, f"{target}/quarantine").publish(payload_rejects(entries, need_prices=False))
+    with cached(screen_texts(payloads)) as entries:
+        Table(spark, f"{target}/quarantine").publish(payload_rejects(entries))
         messages = sequence_entries(entries).select(
             *TIMELINE_ORDER, "payload_id", F.col("symbol").alias("message_key"), encode_body().alias("body")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barcast.functions.clock import month_of
 from barcast.market import BAR_KEY
 from barcast.operators.sizing import write_task_count
-from barcast.plans.history import assemble, latest_slice_bars
+from barcast.plans.history import assemble, latest_slice_bars, symbols_without_lines
 from barcast.scratch import cached
 from barcast.sinks.table import Table
 from barcast.sinks.upsert import AUDIT_SCHEMA, upsert
@@ -23,18 +23,19 @@ def assemble_histories(slices: DataFrame, target: str) -> DataFrame:
     """Concatenate each symbol's slices into its CSV history, and return the numbered lines.
 
     The table ``histories`` has a folder per symbol whose files, in name order, are the history. A long
-    history is split over many files and tasks. A rerun replaces the symbols that it has lines for and
-    leaves the others. Unreadable slices go to ``quarantine``, and ``lines`` records where each line of the
-    last run came from.
+    history is split over many files and tasks. A rerun replaces the symbols that it has readable slices
+    for and leaves the others. Unreadable slices go to ``quarantine``, and ``lines`` records where each
+    line of the last run came from.
     """
     spark = slices.sparkSession
-    Table(spark, f"{target}/quarantine").publish(unreadable_slices(slices))
-    lines = Table(spark, f"{target}/lines").publish(assemble(slices)).read()
+    with Table(spark, f"{target}/quarantine").publishing(unreadable_slices(slices)):
+        lines = Table(spark, f"{target}/lines").publish(assemble(slices)).read()
 
     order = ["symbol", "line_no"]
     in_order = lines.repartitionByRange(write_task_count(lines), *order).sortWithinPartitions(*order)
     histories = Table(spark, f"{target}/histories", partition_by="symbol", file_format="csv")
-    histories.replace_partitions(to_csv_columns(in_order), keep_order=True)
+    emptied = histories.partitions_of(symbols_without_lines(slices)) if histories.exists() else set()
+    histories.replace_partitions(to_csv_columns(in_order), also=lambda symbol: symbol in emptied, keep_order=True)
     _check_read_back(lines, read_history_lines(spark, histories.folder.path))
     return lines
 

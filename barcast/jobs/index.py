@@ -33,10 +33,10 @@ def replay_into_index(
     store.create(f"{DOCUMENTS}, bar_date date, {AUDIT_SCHEMA}")
 
     has_key = F.isnotnull("original_timestamp") & is_geohash("geohash")
-    Table(spark, f"{target}/set_aside").publish(documents.where(~has_key))
     initial = keep_latest(documents.where(has_key), DOCUMENT_KEY, INDEX_ORDER)
     incoming = forecast_documents(settled_wire_bars(messages), models, valid_locations(locations).distinct())
-    merged = upsert(store, incoming.withColumns(day), DOCUMENT_KEY, initial.withColumns(day)).drop(*day)
+    with Table(spark, f"{target}/set_aside").publishing(documents.where(~has_key)):
+        merged = upsert(store, incoming.withColumns(day), DOCUMENT_KEY, initial.withColumns(day)).drop(*day)
     return merged.replace(["updated", "unchanged"], "replaced", "outcome")
 
 
@@ -57,6 +57,7 @@ def export_index(documents: DataFrame, target: str) -> DataFrame:
     export = Table(spark, f"{target}/documents", file_format="json").create(accepted.schema)
     if not export.folder.has(MAPPING_FILE):
         export.folder.create_text(MAPPING_FILE, json.dumps(index_mapping(), indent=2))
-    export.publish(accepted)
-    quarantine = Table(spark, f"{target}/quarantine").publish(checked.where("rejection IS NOT NULL"))
+    quarantine = Table(spark, f"{target}/quarantine")
+    with quarantine.publishing(checked.where("rejection IS NOT NULL")):
+        export.publish(accepted)
     return from_index_fields(export.read()).unionByName(quarantine.read(), allowMissingColumns=True)

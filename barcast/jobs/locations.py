@@ -11,6 +11,6 @@ from barcast.sources.locations import location_rejects, valid_locations
 def load_locations(locations: DataFrame, target: str) -> DataFrame:
     """Write each symbol's distinct sites with their cells to ``locations``, and bad rows to ``quarantine``."""
     spark = locations.sparkSession
-    Table(spark, f"{target}/quarantine").publish(location_rejects(locations))
     sites = valid_locations(locations).groupBy("symbol", "geohash").agg(F.count("*").alias("n_rows"))
-    return Table(spark, f"{target}/locations").publish(with_cell(sites)).read()
+    with Table(spark, f"{target}/quarantine").publishing(location_rejects(locations)):
+        return Table(spark, f"{target}/locations").publish(with_cell(sites)).read()

@@ -43,10 +43,10 @@ def train_models(
     and ``left_out`` the counts of unusable rows. Returns every example with what the saved model predicts.
     """
     spark = history.sparkSession
-    Table(spark, f"{target}/left_out").publish(rows_left_out(history))
-    labelled = neighbour_examples(history_bars(history).drop("volume"))
-    split = labelled.withColumn("held_out", is_held_out(*split_by, seed=seed))
-    examples = Table(spark, f"{target}/examples").publish(split).read()
+    with Table(spark, f"{target}/left_out").publishing(rows_left_out(history)):
+        labelled = neighbour_examples(history_bars(history).drop("volume"))
+        split = labelled.withColumn("held_out", is_held_out(*split_by, seed=seed))
+        examples = Table(spark, f"{target}/examples").publish(split).read()
     models = save_models(fit_and_test(examples, penalty), f"{target}/models", PREVIOUS_CLOSE_LABEL)
     modelled = lookup(examples, models.select("symbol", "coefficients", "intercept", "test_rmse"), how="left")
     label = F.col("label").alias(PREVIOUS_CLOSE_LABEL)

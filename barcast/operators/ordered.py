@@ -13,13 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import ColumnOrName, aliased
-from barcast.operators.sizing import source_bytes
+from barcast.operators.sizing import is_large, max_block_rows
 from barcast.scratch import materialize
 
-MAX_BLOCK_ROWS_SETTING = "spark.barcast.maxBlockRows"
-
-_DEFAULT_MAX_BLOCK_ROWS = 4_000_000
-_LEAST_BYTES_PER_ROW = 8
 _BLOCK = "_block"
 
 
@@ -147,7 +143,7 @@ def scan(
     ``spark.barcast.maxBlockRows``, the series are cut into ranges of equal size instead, which balances even
     millions of copies of one bar. ``bounded`` skips that count where the calendar limits a block's size.
     """
-    may_be_crowded = not bounded and _is_large(rows)
+    may_be_crowded = not bounded and is_large(rows)
     if block is None:
         if may_be_crowded and (ranges := _ranges_needed(rows.groupBy(*series.keys).count())):
             return _scan_ranges(rows, series, measures, ranges)
@@ -166,7 +162,7 @@ def scan(
 
 def stored_for_scans(rows: DataFrame) -> DataFrame:
     """Store rows that are costly to compute, if they are so many that :func:`scan` would count them first."""
-    return materialize(rows) if _is_large(rows) else rows
+    return materialize(rows) if is_large(rows) else rows
 
 
 def _scan_ranges(rows: DataFrame, series: Series, measures: Mapping[str, Measure], ranges: int) -> DataFrame:
@@ -199,17 +195,8 @@ def _whole(series: Series) -> WindowSpec:
     return series.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _max_block_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_BLOCK_ROWS_SETTING, str(_DEFAULT_MAX_BLOCK_ROWS)))
-
-
-def _is_large(rows: DataFrame) -> bool:
-    """False for input so small that one task could take all of it."""
-    return source_bytes(rows) > _max_block_rows(rows) * _LEAST_BYTES_PER_ROW
-
-
 def _ranges_needed(block_sizes: DataFrame) -> int:
     """0 if the ``count`` of every block is within the limit, else a number of equal ranges that would be."""
-    limit = _max_block_rows(block_sizes)
+    limit = max_block_rows(block_sizes.sparkSession)
     largest, row_count = block_sizes.agg(F.max("count"), F.sum("count")).first()
     return 2 * row_count // limit + 1 if largest and largest > limit else 0

@@ -14,9 +14,9 @@ def compute_once(rows: DataFrame, kept: Sequence[str], columns: Mapping[str, Col
 
     The optimizer moves a filter below a projection by pasting in the definition of every column that
     it mentions, so testing six decoded fields would parse the same JSON at least six more times.
-    Filters on the output of a generator stay where they are.
+    Filters on the output of a generator stay where they are, so the columns pass through one.
     """
-    return rows.select(*kept, F.inline(F.array(F.struct(*aliased(columns)))))
+    return rows.select(*kept, *aliased(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def with_cell(rows: DataFrame, geohash: str = "geohash") -> DataFrame:

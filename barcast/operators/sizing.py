@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 MEBIBYTE = 1 << 20
+MAX_BLOCK_ROWS_SETTING = "spark.barcast.maxBlockRows"
+
+_DEFAULT_MAX_BLOCK_ROWS = 4_000_000
+_LEAST_BYTES_PER_ROW = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -11,9 +15,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The size of all that a DataFrame reads. Unlike the estimate of its result, joins don't inflate this."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    """The size of the files and caches that a DataFrame reads. Joins don't inflate it, as they do an estimate."""
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -22,10 +26,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def max_block_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should take: ``spark.barcast.maxBlockRows``."""
+    return int(spark.conf.get(MAX_BLOCK_ROWS_SETTING, str(_DEFAULT_MAX_BLOCK_ROWS)))
+
+
+def is_large(rows: DataFrame) -> bool:
+    """False for input so small that one task could take all of it, which makes a search for hot groups needless."""
+    return source_bytes(rows) > max_block_rows(rows.sparkSession) * _LEAST_BYTES_PER_ROW
+
+
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
 def write_task_count(rows: DataFrame, task_bytes: int = 64 * MEBIBYTE) -> int:
-    """Enough tasks to use every core and to give none much more than ``task_bytes`` of stored rows."""
-    return max(core_count(rows.sparkSession), estimated_bytes(rows) // task_bytes + 1)
+    """Enough tasks to use every core and to give none much more than ``task_bytes`` of what ``rows`` reads."""
+    return max(core_count(rows.sparkSession), source_bytes(rows) // task_bytes + 1)

@@ -1,6 +1,7 @@
 """From the vendor's payloads to a timeline of bars, and checks on what the vendor and the topic delivered.
 
-``entries`` arguments are the result of :func:`barcast.sources.payloads.payload_entries`.
+``entries`` arguments are the result of :func:`barcast.sources.payloads.payload_entries`. Functions that
+don't look at prices also take ``timed_entries``.
 """
 
 from pyspark.sql import DataFrame

@@ -12,8 +12,10 @@ from barcast.functions.linear import model_value
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
 from barcast.operators.joins import as_of, lookup, meet_earlier
 from barcast.operators.latest import keep_latest
+from barcast.operators.repeats import join_repeats
 from barcast.plans.training import has_positive_prices, pooled_forecast
 from barcast.scratch import materialize
+from barcast.sources.documents import DOCUMENT_KEY
 from barcast.sources.models import current_models
 from barcast.sources.wire import ARRIVAL_ORDER, is_early
 
@@ -36,9 +38,12 @@ def forecasts_against_actuals(bars: DataFrame, models: DataFrame, minutes: int =
     # Both sides of the join read these rows, and storing them is cheaper than decoding the topic twice.
     scored = materialize(score(bars, models).select("message_id", *BAR_KEY, "close_price", "forecast"))
     earlier = scored.select(
-        *BAR_KEY, F.col("message_id").alias("earlier_message_id"), F.col("forecast").alias("prediction")
+        "symbol",
+        shifted("bar_time", minutes).alias("bar_time"),
+        F.col("message_id").alias("earlier_message_id"),
+        F.col("forecast").alias("prediction"),
     )
-    return meet_earlier(scored, earlier, minutes, "left").select(
+    return join_repeats(scored.drop("forecast"), earlier, BAR_KEY).select(
         "message_id", "earlier_message_id", *BAR_KEY, "close_price", "prediction", difference()
     )
 
@@ -47,21 +52,29 @@ def forecast_documents(bars: DataFrame, models: DataFrame, sites: DataFrame, min
     """One document per bar and row of ``sites``: its close against the forecast from ``minutes`` before."""
     closes = bars.select(*BAR_KEY, "close_price")
     earlier = bars.select(*BAR_KEY, F.struct(*PRICES).alias("earlier"))
-    return documents_from_pairs(meet_earlier(closes, earlier, minutes, "left"), models, sites)
+    return at_sites(predict(meet_earlier(closes, earlier, minutes, "left"), models), sites)
 
 
-def documents_from_pairs(pairs: DataFrame, models: DataFrame, sites: DataFrame) -> DataFrame:
-    """Documents from bars that carry the prices of the bar before them in the struct ``earlier``.
+def predict(pairs: DataFrame, models: DataFrame) -> DataFrame:
+    """Turn the struct ``earlier``, the prices of the bar before, into a ``prediction`` and its ``difference``.
 
     Scoring after the pairing looks the model up once instead of once for each side.
     """
-    prediction = model_value([f"earlier.{price}" for price in PRICES]).alias("prediction")
-    predicted = lookup(pairs, current_models(models)).select(*BAR_KEY, "close_price", prediction)
-    return lookup(predicted, sites).select(
-        "symbol", F.col("bar_time").alias("original_timestamp"), "geohash", "close_price", "prediction", difference()
+    prediction = model_value([f"earlier.{price}" for price in PRICES])
+    return (
+        lookup(pairs, current_models(models))
+        .withColumn("prediction", prediction)
+        .select(*(name for name in pairs.columns if name != "earlier"), "prediction", difference())
+        .withColumnRenamed("bar_time", "original_timestamp")
     )
 
 
+def at_sites(predicted: DataFrame, sites: DataFrame) -> DataFrame:
+    """A document for each predicted bar and each row of its symbol in ``sites``."""
+    values = (name for name in predicted.columns if name not in DOCUMENT_KEY)
+    return lookup(predicted, sites).select(*DOCUMENT_KEY, *values)
+
+
 def forecasts_across_gaps(bars: DataFrame, models: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     """Each bar beside the latest forecast that is at least ``minutes`` old, and that forecast's age.
 

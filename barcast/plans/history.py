@@ -68,6 +68,12 @@ def assemble(slices: DataFrame) -> DataFrame:
     return lines.select("symbol", line_no, "slice_name", "time_text", *BAR_VALUES)
 
 
+def symbols_without_lines(slices: DataFrame) -> DataFrame:
+    """The symbols whose chosen slices are readable and all empty, so that :func:`assemble` has no row for them."""
+    chosen = _chosen_downloads(slices.where(F.col("slice_name").isin(*SLICE_NAMES)))
+    return chosen.groupBy("symbol").agg(F.sum("n_lines").alias("n_lines")).where("n_lines = 0").select("symbol")
+
+
 def latest_slice_bars(lines: DataFrame) -> DataFrame:
     """One bar per symbol and time from slice lines: the last line of the latest download that has it."""
     order = [*DOWNLOAD_ORDER, "place"]

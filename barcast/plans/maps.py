@@ -45,23 +45,30 @@ def shaded_points(
 def saved_map_sites(panels: DataFrame, documents: DataFrame) -> DataFrame:
     """For all saved maps, the sites within each one's bounds and time range, with their mean difference.
 
-    A map is listed under each of the 32 top-level geohash cells that it overlaps. Documents find their
-    candidate maps by an equi-join on their first character, and are then tested exactly.
+    A map is listed under each of the 32 top-level geohash cells that it overlaps, so documents find the time
+    ranges asked of them by an equi-join on their first character. They are counted once per range, however
+    many maps share it, and only the resulting sites are tested against the exact bounds.
     """
-    maps = panels.where("kind = 'map'").select("panel_id", "time_from", "time_to", "viewport")
+    period = F.struct("time_from", "time_to").alias("period")
+    maps = panels.where("kind = 'map'").select("panel_id", period, "viewport")
     regions = with_cell(maps.withColumn("region", F.explode(F.lit(list(GEOHASH_ALPHABET)))), "region")
     listed = regions.where(_in_viewport("min_lat", "max_lat", "min_lon", "max_lon")).select("region", *maps.columns)
-    points = with_cell(located_documents(documents).where("original_timestamp IS NOT NULL"))
-    return (
-        lookup(points.withColumn("region", F.substring("geohash", 1, 1)), listed, ["region"])
-        .where(in_panel_range("original_timestamp") & _in_viewport("lat", "lat", "lon", "lon"))
-        .groupBy("panel_id", "geohash", "lat", "lon")
+    points = located_documents(documents).withColumn("region", F.substring("geohash", 1, 1))
+    sites = (
+        lookup(points, listed.select("region", "period.*").distinct(), ["region"])
+        .where(in_panel_range("original_timestamp"))
+        .groupBy("region", "geohash", "time_from", "time_to")
         .agg(
             F.count("*").alias("n_docs"),
             F.count_distinct("symbol").alias("n_symbols"),
             F.avg("difference").alias("mean_difference"),
         )
     )
+    return (
+        lookup(with_cell(sites).select("*", period), listed, ["region", "period"])
+        .where(_in_viewport("lat", "lat", "lon", "lon"))
+        .select("panel_id", "geohash", "lat", "lon", "n_docs", "n_symbols", "mean_difference")
+    )
 
 
 def _in_viewport(south: str, north: str, west: str, east: str) -> Column:

@@ -6,7 +6,7 @@ from barcast.jobs.feed import flatten_payloads, publish_feed, publish_posts
 from barcast.plans import feed
 from barcast.queries.definitions import sql_time, statement
 from barcast.scratch import scratch_folder
-from barcast.sources.payloads import payload_entries
+from barcast.sources.payloads import payload_entries, timed_entries
 from barcast.sources.tables import load, read_table, table_path
 from barcast.streaming.feed import publish_changes, relay_posts
 from barcast.streaming.source import replay, watch
@@ -87,7 +87,7 @@ def feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load of every minute on the feed's clock, silent ones included."""
-    return feed.tick_loads(_entries(spark, data_dir))
+    return feed.tick_loads(timed_entries(load(spark, data_dir, "vendor_payloads")))
 
 
 TICK_GRID_SQL = statement("""

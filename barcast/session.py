@@ -1,13 +1,20 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from barcast.market import EXCHANGE_ZONE
 
+# Isolated from each other, streams would all compile the same code again and start their own Python workers.
+SHARED_CODE_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SESSION_SETTINGS = {
+    **SHARED_CODE_SETTINGS,
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     # Only processing times depend on the zone; this puts them on the same clock as the bars.
     "spark.sql.session.timeZone": EXCHANGE_ZONE,
@@ -42,3 +49,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action beside those in a ``with`` block, which ends when both are done. Its error is raised."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()

@@ -1,6 +1,7 @@
-"""A typed folder that one stream appends to through Spark's exactly-once file sink."""
+"""A typed folder that one stream appends to, each micro-batch exactly once."""
 
 import json
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +19,10 @@ def stream_table_columns(folder: Folder) -> dict[str, str] | None:
 
 
 class StreamTable:
-    """Creates the table if it is absent. It is plain Parquet, which other streams can follow in turn."""
+    """Creates the table if it is absent. It is plain Parquet, which other streams can follow in turn.
+
+    A table is filled either through :meth:`writer` or through :meth:`append`, never both.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.folder = Folder(spark, path)
@@ -30,9 +34,18 @@ class StreamTable:
         self._check(schema)
 
     def writer(self, rows: DataFrame, *partition_by: str) -> DataStreamWriter:
+        """Spark's file sink for a stream of rows."""
         self._check(rows.schema)
         return rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.folder.path)
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the output of a ``foreachBatch`` call in one step, unless a run before a restart did."""
+        self._check(rows.schema)
+        draft, final = f"_draft-{uuid4().hex}", f"batch={batch_id}"
+        if not self.folder.has(final):
+            rows.write.parquet(self.folder / draft)
+            self.folder.rename(draft, final)
+
     def read(self) -> DataFrame:
         """The rows of all committed micro-batches."""
         return self._spark.read.schema(self._schema).parquet(self.folder.path).select(*self._columns)

@@ -13,7 +13,7 @@ go. A table has one writer at a time and any number of readers.
 
 import json
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from barcast.folders import Folder
 from barcast.operators.sizing import core_count
 from barcast.scratch import cached
-from barcast.session import configured
+from barcast.session import configured, meanwhile
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -36,6 +36,7 @@ FORMAT_OPTIONS = {
 # Spark's folder name for a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FOLDERS_LISTED_WITHOUT_TASKS = 32
 _SHARDS = 8
 
 
@@ -111,19 +112,24 @@ class Table:
             return self._spark.range(1).select(*nulls).limit(0)
         options = {**FORMAT_OPTIONS[version.file_format], "basePath": self.folder.path}
         # Left alone, Spark starts a task for every single folder that it has to list.
-        with configured(self._spark, {_LISTING_TASKS_SETTING: str(4 * core_count(self._spark))}):
+        few_tasks = configured(self._spark, {_LISTING_TASKS_SETTING: str(4 * core_count(self._spark))})
+        with few_tasks if len(paths) > _FOLDERS_LISTED_WITHOUT_TASKS else nullcontext():
             files = self._spark.read.load(paths, version.file_format, schema_text(version.columns), **options)
         return files.select(*version.columns)
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``changes`` has rows for. Only their names are collected."""
+        """The current rows of the partitions that ``changes`` has rows for."""
         version = self._existing_version()
         if version.partition_by is None or not version.folders:
             return self.read()
-        values = changes.select(F.coalesce(F.col(version.partition_by).cast("string"), F.lit(""))).distinct()
-        touched = {value for (value,) in values.collect()}
+        touched = self.partitions_of(changes)
         return self.read(lambda value: value in touched)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong to: one value, as text, for each folder that they would fill."""
+        value = F.coalesce(F.col(self._existing_version().partition_by).cast("string"), F.lit(""))
+        return {text for (text,) in rows.select(value).distinct().collect()}
+
     def paths(self) -> list[str]:
         """The folders that hold the current files, for readers other than this library."""
         version = self.version()
@@ -139,6 +145,10 @@ class Table:
         """Replace the whole content."""
         return self.replace_partitions(rows, batch_id, also=lambda value: True)
 
+    def publishing(self, rows: DataFrame) -> AbstractContextManager[None]:
+        """:meth:`publish` a side output while the ``with`` block does the job's main work."""
+        return meanwhile(self._spark, lambda: self.publish(rows))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add rows. As in all writes, a ``batch_id`` that is already included changes nothing."""
         version = self._version_for(rows.schema)

@@ -22,6 +22,18 @@ def payload_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> Data
     null are no entries; they keep payloads without any in the result. Where there is no series at all,
     ``defect`` says "malformed" or "no_series" and ``unread_body`` has the body.
     """
+    texts = _entry_texts(payloads, bar_minutes)
+    typed = {"bar_time": parse_time("time_text"), **parse_bar_values(VALUE_TEXTS)}
+    return compute_once(texts, texts.columns, typed).withColumn("is_bar", all_present("bar_time", *PRICES))
+
+
+def timed_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
+    """The :func:`payload_entries` for work that takes any values: only ``bar_time`` is typed."""
+    texts = _entry_texts(payloads, bar_minutes)
+    return compute_once(texts, texts.columns, {"bar_time": parse_time("time_text")})
+
+
+def _entry_texts(payloads: DataFrame, bar_minutes: int) -> DataFrame:
     series = f"Time Series ({bar_minutes}min)"
     schema = f"struct<`Meta Data`: {_META_TYPE}, `{series}`: map<string, {_ENTRY_TYPE}>>"
     payload, members = F.col("payload"), F.col("members")
@@ -44,13 +56,11 @@ def payload_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> Data
     )
     about_payload = described.columns[:-1]
     entry = F.col("value")
-    flat = described.select(*about_payload, F.inline_outer(_once_per_key(members))).select(
+    return described.select(*about_payload, F.inline_outer(_once_per_key(members))).select(
         *about_payload,
         F.when(entry.isNotNull(), F.col("key")).alias("time_text"),
         *(entry[field].alias(text) for field, text in zip(VENDOR_FIELDS, VALUE_TEXTS)),
     )
-    typed = {"bar_time": parse_time("time_text"), **parse_bar_values(VALUE_TEXTS)}
-    return compute_once(flat, flat.columns, typed).withColumn("is_bar", all_present("bar_time", *PRICES))
 
 
 def _once_per_key(members: Column) -> Column:
@@ -84,12 +94,28 @@ def payload_bars(entries: DataFrame) -> DataFrame:
     return entries.where("is_bar AND symbol IS NOT NULL").select(*BAR_KEY, *FETCH_ORDER, *BAR_VALUES)
 
 
-def payload_rejects(entries: DataFrame, need_prices: bool = True) -> DataFrame:
+def screen_bars(payloads: DataFrame) -> DataFrame:
+    """Just what :func:`payload_bars` and :func:`payload_rejects` read, for jobs that cache it to write both."""
+    reason = _reason_if_timeless().when(~F.col("is_bar"), "bad_price")
+    return _screened(payload_entries(payloads), reason, *BAR_VALUES, "is_bar")
+
+
+def screen_texts(payloads: DataFrame) -> DataFrame:
+    """Like :func:`screen_bars`, with the values as unchecked text. Only bad times are rejected."""
+    return _screened(timed_entries(payloads), _reason_if_timeless(), *VALUE_TEXTS)
+
+
+def payload_rejects(screened: DataFrame) -> DataFrame:
     """Payloads without a series and entries that cannot be used, each with its reason and content."""
-    no_entry = F.isnull("time_text")
-    reason = F.when(no_entry, F.col("defect")).when(F.isnull("bar_time"), "bad_time")
-    if need_prices:
-        reason = reason.when(~F.col("is_bar"), "bad_price")
-    content = F.when(no_entry, F.col("unread_body")).otherwise(F.to_json(F.struct("time_text", *VALUE_TEXTS)))
-    rejects = entries.select("payload_id", "symbol", reason.alias("reason"), content.alias("content"))
-    return rejects.where("reason IS NOT NULL")
+    return screened.where("reason IS NOT NULL").select("payload_id", "symbol", "reason", "content")
+
+
+def _reason_if_timeless() -> Column:
+    return F.when(F.isnull("time_text"), F.col("defect")).when(F.isnull("bar_time"), "bad_time")
+
+
+def _screened(entries: DataFrame, reason: Column, *values: str) -> DataFrame:
+    content = F.when(F.isnull("time_text"), F.col("unread_body"))
+    content = content.when(F.isnotnull("reason"), F.to_json(F.struct("time_text", *VALUE_TEXTS)))
+    judged = entries.withColumn("reason", reason).withColumn("content", content)
+    return judged.select(*BAR_KEY, *FETCH_ORDER, *values, "reason", "content")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import from_epoch_seconds, shifted
+from barcast.functions.clock import epoch_seconds, from_epoch_seconds, shifted
 from barcast.functions.columns import aliased
 from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES, PLAIN_FIELDS, PRICES, VALUE_TEXTS
@@ -21,31 +21,33 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 PLAUSIBLE_SECONDS = (0, 10**10)
 ANY_CALENDAR_SECONDS = (-(10**12), 10**12)
 
-# Nearly all messages have the shipper's own layout and sound values. Cutting those at their quotes takes
+# Nearly all messages have the shipper's own layout and sound values. Cutting those at their commas takes
 # half the time of parsing them and checking each field.
+_STAMP_OPENING = '{"@timestamp":'
 _USUAL_PRICES = "".join(rf'"{field}":"\d{{1,15}}+\.\d{{1,15}}+",' for field in PLAIN_FIELDS[:-1])
 _USUAL_BODY = (
     rf'^\{{"@timestamp":[1-9]\d{{9}}\.\d{{1,6}}+,{_USUAL_PRICES}'
-    r'"volume":"\d{1,9}+","symbol":"[^"\\\x00-\x1f]*+"\}\z'
+    r'"volume":"\d{1,9}+","symbol":"[^",\\\x00-\x1f]*+"\}\z'
 )
 
 
 def wire_fields(messages: DataFrame) -> DataFrame:
     """Add the fields of each ``body`` unchecked: ``is_object``, ``symbol``, ``epoch_seconds`` and the five texts."""
-    body, usual, parsed, pieces = map(F.col, ("body", "_usual", "_parsed", "_pieces"))
-    flagged = messages.withColumn("_usual", body.rlike(_USUAL_BODY))
+    body, usual, parsed, members = map(F.col, ("body", "is_usual", "_parsed", "_members"))
+    flagged = messages.withColumn("is_usual", body.rlike(_USUAL_BODY))
     read = with_json(flagged, "_parsed", F.when(~usual, body), WIRE_SCHEMA)
 
-    # Of the pieces between quotes, the third holds the time and every fourth from the sixth on a value.
+    def after(opening: str, place: int) -> Column:
+        return F.substr(members[place], F.lit(len(opening) + 1))
+
     texts = {
-        name: F.coalesce(pieces[5 + 4 * i], parsed[field])
-        for i, (name, field) in enumerate(zip((*VALUE_TEXTS, "symbol"), (*PLAIN_FIELDS, "symbol")))
+        name: F.coalesce(F.substring_index(after(f'"{field}":"', place), '"', 1), parsed[field])
+        for place, (name, field) in enumerate(zip((*VALUE_TEXTS, "symbol"), (*PLAIN_FIELDS, "symbol")), start=1)
     }
-    return read.withColumn("_pieces", F.when(usual, F.split(body, '"'))).select(
-        *messages.columns,
-        F.isnotnull(pieces).alias("is_usual"),
-        (F.isnotnull(pieces) | F.isnotnull(parsed)).alias("is_object"),
-        F.coalesce(F.btrim(pieces[2], F.lit(":,")).cast("double"), parsed["@timestamp"]).alias("epoch_seconds"),
+    return read.withColumn("_members", F.when(usual, F.split(body, ","))).select(
+        *flagged.columns,
+        (members.isNotNull() | parsed.isNotNull()).alias("is_object"),
+        F.coalesce(after(_STAMP_OPENING, 0).cast("double"), parsed["@timestamp"]).alias("epoch_seconds"),
         *aliased(texts),
     )
 
@@ -94,6 +96,13 @@ def rejection_reason(lateness_minutes: int = LATENESS_MINUTES) -> Column:
     )
 
 
+def is_plainly_timely(lateness_minutes: int = LATENESS_MINUTES) -> Column:
+    """True only for messages without a :func:`rejection_reason`, and for nearly all of those, without decoding."""
+    whole_seconds = F.substring("body", len(_STAMP_OPENING) + 1, 10).try_cast("bigint")
+    in_time = (epoch_seconds("arrived_at") - whole_seconds).between(1, 60 * lateness_minutes - 1)
+    return (F.col("body").rlike(_USUAL_BODY) & in_time).eqNullSafe(True)
+
+
 def encode_body(other_fields: str | None = None) -> Column:
     """A message body from ``epoch_seconds``, the five texts and ``symbol``; nulls are left out.
 

@@ -7,12 +7,11 @@ from barcast.functions.clock import floor_time, from_instant, shifted
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES
 from barcast.operators.latest import keep_latest
 from barcast.plans.history import rolled_up
-from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table
 from barcast.sources.wire import ARRIVAL_ORDER, is_early, wire_bars
 from barcast.streaming.event_time import quarantine_writer, timely_bars
-from barcast.streaming.runner import run, run_appending
+from barcast.streaming.runner import for_each_batch, run, run_appending
 
 LATE_BARS = (
     "message_id bigint, symbol string, bar_time timestamp_ntz, batch_start timestamp_ntz, watermark_time timestamp_ntz"
@@ -65,7 +64,7 @@ def catch_late_bars(messages: DataFrame, target: str, period_minutes: int = 720,
     must come in arrival order, but micro-batches need not line up with the periods.
     """
     spark = messages.sparkSession
-    late_bars = Table(spark, f"{target}/late_bars").create(LATE_BARS)
+    late_bars = StreamTable(spark, f"{target}/late_bars", LATE_BARS)
     report = Table(spark, f"{target}/batches").create(BATCH_REPORT)
 
     def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -74,18 +73,17 @@ def catch_late_bars(messages: DataFrame, target: str, period_minutes: int = 720,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("bar_time") <= F.col("watermark_time")
-        with cached(batch):
-            # There is one watermark for each period of the calendar, however many bars there are.
-            judged = batch.join(F.broadcast(_watermarks(report.read(), batch)), "batch_start")
-            late_bars.append(judged.where(is_late), batch_id)
-            counted = judged.groupBy("batch_start").agg(
-                F.max("bar_time").alias("newest_bar"), F.count("*").alias("n_bars"), F.count_if(is_late).alias("n_late")
-            )
-            report.merge(counted, add_up, batch_id)
+        # There is one watermark for each period of the calendar, however many bars there are.
+        judged = batch.join(F.broadcast(_watermarks(report.read(), batch)), "batch_start")
+        late_bars.append(judged.where(is_late), batch_id)
+        counted = judged.groupBy("batch_start").agg(
+            F.max("bar_time").alias("newest_bar"), F.count("*").alias("n_bars"), F.count_if(is_late).alias("n_late")
+        )
+        report.merge(counted, add_up, batch_id)
 
     period = floor_time("arrived_at", period_minutes).alias("batch_start")
     bars = wire_bars(messages).where(~is_early()).select("message_id", *BAR_KEY, period)
-    run(spark, target, live, late_bars=bars.writeStream.foreachBatch(process))
+    run(spark, target, live, late_bars=for_each_batch(bars, process))
     return late_bars.read()
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.functions.clock import from_instant, shifted, to_instant
-from barcast.market import BAR_MINUTES, BAR_VALUES, LATENESS_MINUTES, PRICES
+from barcast.market import BAR_KEY, BAR_MINUTES, BAR_VALUES, LATENESS_MINUTES, PRICES
+from barcast.operators.repeats import join_repeats
 from barcast.sinks.stream_table import StreamTable
-from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
+from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, is_plainly_timely, rejection_reason
 
 
 def _is_heartbeat() -> Column:
@@ -45,11 +46,39 @@ def timely_bars(messages: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
     return ticks.where(~_is_heartbeat() | (F.unix_micros("event_time") < 0))
 
 
-def paired_bars(messages: DataFrame) -> DataFrame:
-    """Each timely bar's close beside the prices of every bar one interval before it, in the struct ``earlier``.
+def finished_versions(messages: DataFrame) -> DataFrame:
+    """For each ``bar_time`` that the watermark passes: the distinct prices of its bars and of the bars before.
+
+    The former have ``lead`` 0. Each version is counted in ``n_copies`` before the shuffle and is a key of its
+    own in the state, so no task is crowded however often a bar is resent or corrected.
+    """
+    return (
+        timely_bars(messages, [0, BAR_MINUTES])
+        .groupBy("symbol", "event_time", "lead", *PRICES)
+        .agg(F.count("*").alias("n_copies"))
+        .select("symbol", from_instant("event_time").alias("bar_time"), "lead", *PRICES, "n_copies")
+    )
+
+
+def pair_versions(finished: DataFrame) -> DataFrame:
+    """Each close in a micro-batch of :func:`finished_versions` beside the prices of every bar one interval before.
+
+    Those are in the struct ``earlier``, which is null after a gap. ``n_copies`` tells how many pairs of
+    messages a row stands for.
+    """
+    closes = finished.where("lead = 0").select(*BAR_KEY, "close_price", "n_copies")
+    earlier = finished.where("lead > 0").select(
+        *BAR_KEY, F.struct(*PRICES).alias("earlier"), F.col("n_copies").alias("n_earlier")
+    )
+    n_pairs = F.col("n_copies") * F.coalesce("n_earlier", F.lit(1))
+    return join_repeats(closes, earlier, BAR_KEY).select(*BAR_KEY, "close_price", "earlier", n_pairs.alias("n_copies"))
+
+
+def pair_at_once(messages: DataFrame) -> DataFrame:
+    """The pairs of :func:`pair_versions`, one row for each, from a join of the stream with itself.
 
     A bar comes out as soon as it meets a partner. Without one it comes out with null once the watermark
-    has passed its time, which is also when both sides are forgotten.
+    has passed its time, which is also when both sides are forgotten. All copies of a bar meet in one task.
     """
     key = ["symbol", "event_time"]
     closes = timely_bars(messages).select(*key, "close_price")
@@ -62,7 +91,7 @@ def paired_bars(messages: DataFrame) -> DataFrame:
 def quarantine_writer(messages: DataFrame, target: str) -> DataStreamWriter:
     """Appends the messages that hold no timely bar to the table ``quarantine``, with the reason."""
     rejected = (
-        decode_messages(messages.where(~_is_heartbeat()))
+        decode_messages(messages.where(~_is_heartbeat() & ~is_plainly_timely()))
         .select("message_id", rejection_reason().alias("reason"), "arrived_at", "body")
         .where("reason IS NOT NULL")
     )

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from barcast.market import BAR_VALUES, VALUE_TEXTS
 from barcast.plans.feed import bar_changes
-from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table
 from barcast.sources.kafka import topic_writer
-from barcast.sources.payloads import payload_bars, payload_entries, payload_rejects
+from barcast.sources.payloads import payload_bars, payload_rejects, screen_bars
 from barcast.sources.posts import post_records
 from barcast.sources.wire import encode_body, wire_fields
-from barcast.streaming.runner import run
+from barcast.streaming.runner import for_each_batch, run
 
 BAR_CHANGES = (
     "payload_id bigint, bar_time timestamp_ntz, symbol string, change_kind string, open_price double, "
@@ -67,13 +66,13 @@ def publish_changes(payloads: DataFrame, target: str, live: bool = False) -> Dat
     """
     spark = payloads.sparkSession
     changes = Table(spark, f"{target}/changes", partition_by="bar_date").create(BAR_CHANGES)
-    quarantine = Table(spark, f"{target}/quarantine")
+    screened = screen_bars(payloads)
+    quarantine = StreamTable(spark, f"{target}/quarantine", payload_rejects(screened).schema)
 
     def process(entries: DataFrame, batch_id: int) -> None:
-        with cached(entries):
-            quarantine.append(payload_rejects(entries), batch_id)
-            bars = payload_bars(entries).withColumn("bar_date", F.to_date("bar_time"))
-            changes.append(bar_changes(bars, known=changes.read_touched(bars)), batch_id)
+        quarantine.append(payload_rejects(entries), batch_id)
+        bars = payload_bars(entries).withColumn("bar_date", F.to_date("bar_time"))
+        changes.append(bar_changes(bars, known=changes.read_touched(bars)), batch_id)
 
-    run(spark, target, live, changes=payload_entries(payloads).writeStream.foreachBatch(process))
+    run(spark, target, live, changes=for_each_batch(screened, process))
     return changes.read().select("payload_id", "bar_time", "symbol", "change_kind", *BAR_VALUES)

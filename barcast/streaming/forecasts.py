@@ -11,16 +11,16 @@ from barcast.functions.values import squared
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
 from barcast.operators.joins import as_of
 from barcast.operators.latest import keep_latest
-from barcast.plans.forecasts import RECENCY, documents_from_pairs, newest_bars, score
+from barcast.operators.repeats import repeated
+from barcast.plans.forecasts import RECENCY, at_sites, newest_bars, predict, score
 from barcast.schemas import LIVE_DOCUMENTS
-from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, shard_of
 from barcast.sources.locations import valid_locations
 from barcast.sources.models import usable_models
 from barcast.sources.wire import ARRIVAL_ORDER, wire_bars
-from barcast.streaming.event_time import paired_bars, quarantine_writer, timely_bars
-from barcast.streaming.runner import run, run_appending
+from barcast.streaming.event_time import finished_versions, pair_at_once, pair_versions, quarantine_writer, timely_bars
+from barcast.streaming.runner import for_each_batch, run, run_appending
 
 FORECAST_BOARD = (
     "symbol string, message_id bigint, bar_time timestamp_ntz, close_price double, target_time timestamp_ntz, "
@@ -30,23 +30,32 @@ VERSIONED_FORECASTS = "message_id bigint, symbol string, bar_time timestamp_ntz,
 
 
 def live_documents(pairs: DataFrame, models: DataFrame, locations: DataFrame) -> DataFrame:
-    """Documents for :func:`paired_bars`, stamped with the processing time and with times as the index prints them."""
-    documents = documents_from_pairs(pairs, models, valid_locations(locations))
-    stamped = documents.withColumn("indexed_at", processing_time())
-    return stamped.withColumns({name: iso_text(name) for name in ("original_timestamp", "indexed_at")})
+    """Documents for paired bars, stamped with the processing time and with times as the index prints them."""
+    times = {"original_timestamp": iso_text("original_timestamp"), "indexed_at": iso_text(processing_time())}
+    return at_sites(predict(pairs, models).withColumns(times), valid_locations(locations))
 
 
 def forecast_live(
-    messages: DataFrame, models: DataFrame, locations: DataFrame, target: str, live: bool = False
+    messages: DataFrame, models: DataFrame, locations: DataFrame, target: str, at_once: bool = False, live: bool = False
 ) -> DataFrame:
     """Meet each timely bar's close with the forecast made one interval earlier, at each of its locations.
 
     The results are appended to the table ``documents``; malformed and untimely messages go to ``quarantine``.
+    A bar's documents are written when its lateness limit has passed. With ``at_once`` they are written as soon
+    as both bars are there, at a higher cost per bar and without protection from floods of one bar's copies.
+    The documents are the same either way, but a target must stay with the way it was started.
     """
     spark = messages.sparkSession
     table = StreamTable(spark, f"{target}/documents", LIVE_DOCUMENTS)
-    documents = live_documents(paired_bars(messages), models, locations)
-    run(spark, target, live, documents=table.writer(documents), quarantine=quarantine_writer(messages, target))
+
+    def process(finished: DataFrame, batch_id: int) -> None:
+        table.append(repeated(live_documents(pair_versions(finished), models, locations), "n_copies"), batch_id)
+
+    if at_once:
+        documents = table.writer(live_documents(pair_at_once(messages), models, locations))
+    else:
+        documents = for_each_batch(finished_versions(messages), process)
+    run(spark, target, live, documents=documents, quarantine=quarantine_writer(messages, target))
     return table.read()
 
 
@@ -116,15 +125,14 @@ def forecast_with_model_in_force(
     ``read_models`` is called for each micro-batch, so models that are saved meanwhile take effect at once.
     """
     spark = messages.sparkSession
-    forecasts = Table(spark, f"{target}/forecasts").create(VERSIONED_FORECASTS)
+    forecasts = StreamTable(spark, f"{target}/forecasts", VERSIONED_FORECASTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         versions = keep_latest(usable_models(read_models()), ["symbol", "saved_at"], ["model_id"])
-        with cached(batch):
-            met = as_of(batch, F.col("arrived_at"), versions, since="saved_at", name="model")
-            forecast = model_value(model="model").alias("forecast")
-            forecasts.append(met.select("message_id", *BAR_KEY, "model.model_id", forecast), batch_id)
+        met = as_of(batch, F.col("arrived_at"), versions, since="saved_at", name="model")
+        forecast = model_value(model="model").alias("forecast")
+        forecasts.append(met.select("message_id", *BAR_KEY, "model.model_id", forecast), batch_id)
 
     bars = wire_bars(messages).select(*ARRIVAL_ORDER, *BAR_KEY, *PRICES)
-    run(spark, target, live, forecasts=bars.writeStream.foreachBatch(process))
+    run(spark, target, live, forecasts=for_each_batch(bars, process))
     return forecasts.read()

@@ -9,7 +9,7 @@ from barcast.market import BAR_MINUTES, PRICES
 from barcast.plans.training import DEFAULT_PENALTY, fit_moments
 from barcast.sinks.table import Table, shard_of
 from barcast.streaming.event_time import timely_bars
-from barcast.streaming.runner import drained, run
+from barcast.streaming.runner import for_each_batch, run
 
 LIVE_MODELS = (
     "symbol string, n_examples bigint, coefficients array<double>, intercept double, loss double, "
@@ -30,12 +30,10 @@ def refit_models(messages: DataFrame, target: str, penalty: Penalty = DEFAULT_PE
         parts = stored.select(fresh.columns).unionByName(fresh).groupBy("symbol", "shard")
         return fit_moments(parts.agg(pooled(F.collect_list("moments")).alias("moments")), penalty)
 
-    def process(finished: DataFrame, batch_id: int) -> None:
-        with drained(_example_moments(finished)) as fresh:
-            if fresh is not None:
-                models.merge(fresh, refit, batch_id)
+    def process(fresh: DataFrame, batch_id: int) -> None:
+        models.merge(fresh, refit, batch_id)
 
-    run(spark, target, live, models=_finished_times(messages).writeStream.foreachBatch(process))
+    run(spark, target, live, models=for_each_batch(_finished_times(messages), process, _example_moments))
     return models.read().drop("moments", "shard")
 
 

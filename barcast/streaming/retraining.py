@@ -18,16 +18,18 @@ from barcast.functions.clock import shifted
 from barcast.functions.moments import moments_of, pooled
 from barcast.market import BAR_KEY, PRICES
 from barcast.operators.latest import keep_latest
+from barcast.operators.repeats import repeated
 from barcast.plans.drift import DriftPolicy, challenge_models
 from barcast.plans.examples import horizon_examples
 from barcast.schemas import LIVE_DOCUMENTS, SAVED_MODELS
 from barcast.sinks.model_store import as_saved_models
+from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, column_types
 from barcast.sources.history import settled_history_bars
 from barcast.sources.models import SAVE_ORDER
-from barcast.streaming.event_time import paired_bars, quarantine_writer
+from barcast.streaming.event_time import finished_versions, pair_versions, quarantine_writer
 from barcast.streaming.forecasts import live_documents
-from barcast.streaming.runner import drained, run
+from barcast.streaming.runner import for_each_batch, run
 
 DEFAULT_POLICY = DriftPolicy()
 LIVE_EXAMPLES = (
@@ -100,7 +102,7 @@ def forecast_and_retrain(
     Live, serving never waits for a cycle. Otherwise it does, so that a replay gives the same result each time.
     """
     spark = messages.sparkSession
-    documents = Table(spark, f"{target}/documents").create(LIVE_DOCUMENTS)
+    documents = StreamTable(spark, f"{target}/documents", LIVE_DOCUMENTS)
     retrainer = Retrainer(history, models, target, policy)
 
     with ThreadPoolExecutor(max_workers=1, thread_name_prefix="retraining") as background:
@@ -108,17 +110,17 @@ def forecast_and_retrain(
 
         def serve(batch: DataFrame, batch_id: int) -> None:
             nonlocal cycle
-            with drained(batch) as pairs:
-                if not live:
-                    cycle.result()
-                if pairs is not None:
-                    documents.append(live_documents(pairs, retrainer.serving_models(), locations), batch_id)
-                    retrainer.examples.append(_examples(pairs, batch_id), batch_id)
+            if not live:
+                cycle.result()
+            pairs = pair_versions(batch)
+            served = live_documents(pairs, retrainer.serving_models(), locations)
+            documents.append(repeated(served, "n_copies"), batch_id)
+            retrainer.examples.append(_examples(pairs, batch_id), batch_id)
             if cycle.done():
                 cycle.result()
                 cycle = background.submit(retrainer.run_cycle)
 
-        serving = paired_bars(messages).writeStream.foreachBatch(serve)
+        serving = for_each_batch(finished_versions(messages), serve)
         run(spark, target, live, serving=serving, quarantine=quarantine_writer(messages, target))
         cycle.result()
 

@@ -1,7 +1,6 @@
 """Starting, awaiting and stopping the queries of a streaming job."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from barcast.folders import Folder
 from barcast.operators.sizing import core_count
 from barcast.scratch import cached
-from barcast.session import configured, is_local
+from barcast.session import SHARED_CODE_SETTINGS, configured, is_local
 from barcast.sinks.stream_table import StreamTable
 
 REFRESH_INTERVAL = "5 seconds"
@@ -19,6 +18,7 @@ _PLAIN_CHECKPOINT_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpoi
 
 # All settings here apply unless the session has its own value for them.
 STREAM_SETTINGS = {
+    **SHARED_CODE_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -72,11 +72,20 @@ def run_appending(rows: DataFrame, target: str, name: str, live: bool) -> DataFr
     return table.read()
 
 
-@contextmanager
-def drained(batch: DataFrame) -> Iterator[DataFrame | None]:
-    """Compute and cache a stateful query's micro-batch, or an aggregate of it. None stands for no rows.
+def for_each_batch(
+    rows: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """A writer that computes and caches each micro-batch, or a summary of it, and hands any rows to ``process``.
 
-    State only advances if the batch is computed in full, even when a restart finds its output stored.
+    State only advances if a batch is computed in full, even when a restart finds its output stored. After
+    that the batch is an ordinary DataFrame, and gets the adaptive execution that stateful streams turn off.
     """
-    with cached(batch):
-        yield batch if batch.count() else None
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(summarise(batch)) as fresh:
+            if fresh.count():
+                process(fresh, batch_id)
+
+    return rows.writeStream.foreachBatch(handle)
