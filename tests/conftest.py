@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barcast.schemas import INPUT_TABLES
 from barcast.session import build_session
+from barcast.sources.tables import load
 from tests import odd_tables
 from tests.support import write_table
 
@@ -38,6 +40,12 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd(spark: SparkSession, odd_dir: str) -> Callable[[str], DataFrame]:
+    """Opens one of the odd tables by name."""
+    return partial(load, spark, odd_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")

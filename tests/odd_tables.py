@@ -147,7 +147,7 @@ def _history_slices() -> list[tuple]:
 
 def _history_bars() -> list[tuple]:
     def bar(symbol: str, time: object, close: float, spread: float = 0.0, volume: int | None = 9) -> tuple:
-        return symbol, time and str(time), close - spread**2, close + spread, close - 0.7 * spread, close, volume
+        return symbol, time and str(time), close - spread**2, close + spread, close - spread**0.5, close, volume
 
     bars = [
         bar(symbol, at(day * DAY + 5 * step), close, spread, None if step == 4 else int(1000 * spread))

@@ -15,11 +15,16 @@ from pyspark.sql.types import StructType
 
 from barcast.functions.clock import EPOCH
 from barcast.market import PLAIN_FIELDS
+from barcast.operators.sizing import MAX_BLOCK_ROWS_SETTING
 from barcast.queries.definitions import statement
 from barcast.schemas import INPUT_TABLES
+from barcast.sinks.table import Table
 
 NOON = datetime(2023, 6, 13, 12)
 
+# With these settings the small tables take the paths that are meant for huge ones.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BLOCK_ROWS_SETTING: "25"}
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -51,6 +56,10 @@ def write_table(path: Path, schema: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(_arrow_table(schema, rows), path)
 
 
+def stored(spark: SparkSession, target: str, name: str) -> DataFrame:
+    return Table(spark, f"{target}/{name}").read()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

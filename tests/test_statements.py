@@ -2,15 +2,12 @@
 
 import pytest
 
-from barcast.operators.ordered import MAX_BLOCK_ROWS_SETTING
 from barcast.queries.catalogue import QUERIES, statement_of
 from barcast.session import configured
-from tests.support import assert_matches_statement
+from tests.support import AS_IF_HUGE, assert_matches_statement
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
-# With these settings the small tables take the paths that are meant for huge ones.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BLOCK_ROWS_SETTING: "25"}
 WITH_HOT_GROUPS = [
     "feed_publish_job",
     "stream_payload_changes",
@@ -18,12 +15,14 @@ WITH_HOT_GROUPS = [
     "training_examples",
     "model_registry_publish",
     "model_promotion",
+    "forecast_vs_actual",
     "forecast_across_gaps",
     "stream_error_monitor",
     "stream_model_swap",
     "rolling_error_drift",
     "forecast_band_coverage",
     "panel_series",
+    "panel_viewport_points",
 ]
 
 
