@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "forecast-with-fallback": training.forecast_with_fallback,
     "publish-registry": models.publish_registry,
     "promote-models": models.promote_models,
+    "export-ml-model": models.export_ml_model,
     "forecast-live": live_forecasts.forecast_live,
     "forecast-and-retrain": forecast_and_retrain,
     "forecast-with-model-in-force": live_forecasts.forecast_with_model_in_force,
@@ -67,6 +68,7 @@ JOBS: dict[str, Job] = {
     "replay-into-index": index.replay_into_index,
     "compact-index": index.compact_index,
     "export-index": index.export_index,
+    "forward-to-index": live_dashboard.forward_to_index,
     "publish-charts": dashboard.publish_charts,
     "publish-map": dashboard.publish_map,
     "refresh-charts": live_dashboard.refresh_charts,

@@ -1,9 +1,13 @@
-"""Jobs that decide which saved model serves each symbol."""
+"""Jobs that decide which saved model serves each symbol, and hand a model on to Spark ML."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barcast.operators.latest import keep_latest
 from barcast.plans.models import compare_versions, model_versions
 from barcast.sinks.table import Table
+from barcast.sources.models import ML_PARAMS, SAVE_ORDER, is_usable
 from barcast.sources.wire import settled_wire_bars
 
 
@@ -29,3 +33,22 @@ def promote_models(models: DataFrame, messages: DataFrame, target: str) -> DataF
     comparison = Table(spark, f"{target}/comparison").publish(measured).read()
     Table(spark, f"{target}/serving").publish(comparison.where("promoted").drop("promoted"))
     return comparison
+
+
+def export_ml_model(models: DataFrame, symbol: str, target: str) -> None:
+    """Write one symbol's current model as ``<SYMBOL>model``, which ``LinearRegressionModel.load`` reads."""
+    current = keep_latest(models.where((F.col("symbol") == symbol) & is_usable()), ["symbol"], SAVE_ORDER)
+    if current.isEmpty():
+        raise LookupError(f"{symbol!r} has no usable model")
+    metadata = current.select(
+        F.lit("org.apache.spark.ml.regression.LinearRegressionModel").alias("class"),
+        F.unix_millis(F.current_timestamp()).alias("timestamp"),
+        F.lit(models.sparkSession.version).alias("sparkVersion"),
+        F.concat(F.lit("LinearRegression_"), F.hex("model_id")).alias("uid"),
+        F.struct("params.*").cast(ML_PARAMS).alias("paramMap"),
+        F.struct(F.lit("features").alias("featuresCol")).alias("defaultParamMap"),
+    )
+    coefficients = array_to_vector(F.col("coefficients")).alias("coefficients")
+    fitted = current.select("intercept", coefficients, F.lit(1.0).alias("scale"))
+    metadata.repartition(1).write.json(f"{target}/{symbol}model/metadata")
+    fitted.repartition(1).write.parquet(f"{target}/{symbol}model/data")

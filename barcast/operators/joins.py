@@ -1,4 +1,4 @@
-"""The three joins that forecasting needs: by symbol, by a fixed time shift, and as of a time."""
+"""The joins that forecasting needs: by symbol, by a fixed time shift, and as of a time."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -14,6 +14,7 @@ from barcast.operators.sizing import fits_broadcast
 JOIN_SALTS_SETTING = "spark.barcast.joinSalts"
 
 _DEFAULT_JOIN_SALTS = 16
+_MOST_LISTED_VERSIONS = 32
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str] = ("symbol",), how: str = "inner") -> DataFrame:
@@ -58,3 +59,13 @@ def as_of(probes: DataFrame, at: Column, states: DataFrame, since: str, name: st
     series = Series(["symbol"], ["_at", "_probe"])
     scanned = scan(merged, series, {name: Previous("_state")}, day_number("_at"), bounded)
     return scanned.where("_probe").select(*probes.columns, name)
+
+
+def version_in_force(probes: DataFrame, at: Column, versions: DataFrame, since: str, name: str) -> DataFrame:
+    """:func:`as_of` for states that are usually few. If no symbol has many, it is a :func:`lookup` of their list."""
+    if not versions.groupBy("symbol").count().where(F.col("count") > _MOST_LISTED_VERSIONS).isEmpty():
+        return as_of(probes, at, versions, since, name)
+    version = F.struct(since, *(column for column in versions.columns if column not in ("symbol", since)))
+    listed = versions.groupBy("symbol").agg(F.sort_array(F.collect_list(version), asc=False).alias("_versions"))
+    in_force = F.get(F.filter("_versions", lambda candidate: candidate[since] <= at), 0)
+    return lookup(probes, listed, how="left").select(*probes.columns, in_force.alias(name))

@@ -18,11 +18,13 @@ from barcast.sources.models import current_models
 class DriftPolicy:
     """When to replace a model.
 
-    It drifts if, on at least ``least_examples`` recent examples, its RMSE exceeds ``drift_ratio`` times that
-    of repeating the last close. Its challenger must lower the held-out RMSE by the share ``least_gain``. The
-    penalty is lighter than in regular training, where it pulls forecasts towards the long-run mean price.
+    Models are judged whenever the new examples span ``cycle_minutes`` of bar time. One drifts if, on at least
+    ``least_examples`` of them, its RMSE exceeds ``drift_ratio`` times that of repeating the last close. Its
+    challenger must lower the held-out RMSE by the share ``least_gain``. The penalty is lighter than in regular
+    training, where it pulls forecasts towards the long-run mean price.
     """
 
+    cycle_minutes: int = 120
     least_examples: int = 20
     drift_ratio: float = 1.25
     least_gain: float = 0.05

@@ -12,6 +12,7 @@ go. A table has one writer at a time and any number of readers.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
@@ -37,6 +38,7 @@ FORMAT_OPTIONS = {
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FOLDERS_LISTED_WITHOUT_TASKS = 32
+_MOST_APPENDS_PER_PARTITION = 50
 _SHARDS = 8
 
 
@@ -103,6 +105,11 @@ class Table:
                 step //= 2
         return Version(**json.loads(self.folder.read_text(_version_file(newest)))) if newest else None
 
+    def last_batch_id(self) -> int:
+        """The last micro-batch that the table includes; -1 if there is none."""
+        version = self.version()
+        return version.batch_id if version else -1
+
     def read(self, partitions: Callable[[str], bool] = lambda value: True) -> DataFrame:
         """The current rows of the partitions whose value, as text, is accepted. Later writes don't show."""
         version = self._existing_version()
@@ -150,8 +157,14 @@ class Table:
         return meanwhile(self._spark, lambda: self.publish(rows))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Add rows. As in all writes, a ``batch_id`` that is already included changes nothing."""
+        """Add rows. As in all writes, a ``batch_id`` that is already included changes nothing.
+
+        A partition that many appends have gone to is first rewritten as a few large files.
+        """
         version = self._version_for(rows.schema)
+        appends = Counter(map(_partition_value, version.folders))
+        if scattered := {value for value, count in appends.items() if count >= _MOST_APPENDS_PER_PARTITION}:
+            version = self.replace_partitions(self.read(lambda value: value in scattered)).version()
         if _is_new(batch_id, version):
             self._commit(version, version.folders + self._write(rows, version), batch_id)
         return self
@@ -189,10 +202,6 @@ class Table:
         with cached(changes) if version.folders else nullcontext():
             return self.replace_partitions(combine(self.read_touched(changes), changes), batch_id)
 
-    def compact(self) -> "Table":
-        """Rewrite the rows of many small appends as a few large files. A stream can resume afterwards."""
-        return self.publish(self.read())
-
     def _existing_version(self) -> Version:
         if (version := self.version()) is None:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")

@@ -10,14 +10,18 @@ from barcast.sources.documents import as_indexed_documents
 from barcast.sources.history import as_history_rows, read_history_csv
 from barcast.sources.locations import read_locations_csv
 from barcast.sources.models import read_ml_models
+from barcast.sources.payloads import read_payload_files
 
 
 def open_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read the input table ``name`` from Parquet or from a table of this library.
 
-    Histories may also be CSV files, locations a CSV file, and models the folders that Spark ML saves.
+    Payloads may also be JSON files, histories CSV files, locations a CSV file, and models the folders that
+    Spark ML saves.
     """
     folder, version = Folder(spark, path), Table(spark, path).version()
+    if name == "vendor_payloads" and folder.matches("[!_]*.json"):
+        return read_payload_files(spark, path)
     if name == "history_bars" and (version.file_format == "csv" if version else folder.matches("*_history.csv")):
         return read_history_csv(spark, path)
     if name == "symbol_locations" and path.endswith(".csv"):

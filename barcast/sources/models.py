@@ -14,8 +14,8 @@ SAVE_ORDER = ("saved_at", "model_id")
 
 # What Spark ML writes for a LinearRegressionModel.
 _ML_PARAM_TYPES = {"labelCol": "string", "regParam": "double", "elasticNetParam": "double", "maxIter": "int"}
-_ML_PARAMS = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _ML_PARAM_TYPES.items()) + ">"
-_ML_METADATA = f"timestamp bigint, paramMap {_ML_PARAMS}, defaultParamMap {_ML_PARAMS}"
+ML_PARAMS = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _ML_PARAM_TYPES.items()) + ">"
+_ML_METADATA = f"timestamp bigint, paramMap {ML_PARAMS}, defaultParamMap {ML_PARAMS}"
 _ML_DATA = "intercept double, coefficients struct<size: int, indices: array<int>, values: array<double>>"
 
 

@@ -1,9 +1,10 @@
 """The quote vendor's answers: metadata and a map from time text to one bar's fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import parse_time
+from barcast.functions.clock import on_exchange_clock, parse_time
+from barcast.functions.paths import from_file_path
 from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_MINUTES, BAR_VALUES, PRICES, VALUE_TEXTS, VENDOR_FIELDS
 from barcast.operators.projection import compute_once
@@ -15,6 +16,17 @@ _META_TYPE = text_struct("2. Symbol", "3. Last Refreshed")
 _ENTRY_TYPE = text_struct(*VENDOR_FIELDS)
 
 
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read answers saved as ``<path>/<SYMBOL>.json`` as payloads. Each counts as fetched when it was written."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    return files.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("payload_id"),
+        from_file_path(r"([^/]*)\.json$").alias("symbol"),
+        on_exchange_clock("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def payload_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """One row per entry (a member of the series that is an object): its texts, typed values and ``is_bar``.
 

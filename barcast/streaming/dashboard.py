@@ -13,14 +13,16 @@ from barcast.functions.values import squared
 from barcast.operators.latest import keep_latest
 from barcast.operators.projection import with_cell
 from barcast.plans.charts import last_values
+from barcast.plans.index import check_for_export, to_index_fields
 from barcast.plans.maps import colour_range
+from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, shard_of
 from barcast.sources.documents import INDEX_ORDER, located_documents
 from barcast.streaming.runner import run
 
 CHART_MINUTES = (
     "symbol string, minute_start timestamp_ntz, indexed_at timestamp_ntz, doc_id bigint, "
-    "last_close double, last_prediction double, n_docs bigint, bar_date date"
+    "last_close double, last_prediction double, n_docs bigint, hour_start timestamp_ntz"
 )
 MAP_SITES = (
     "geohash string, indexed_at timestamp_ntz, doc_id bigint, last_symbol string, last_difference double, "
@@ -29,16 +31,17 @@ MAP_SITES = (
 
 
 def refresh_charts(documents: DataFrame, target: str, live: bool = False) -> DataFrame:
-    """Keep each symbol's document count and newest values per minute in the table ``series``."""
+    """Keep each symbol's document count and newest values per minute in the table ``series``, by hour."""
     spark = documents.sparkSession
-    series = Table(spark, f"{target}/series", partition_by="bar_date").create(CHART_MINUTES)
+    series = Table(spark, f"{target}/series", partition_by="hour_start").create(CHART_MINUTES)
     minute = ["symbol", "minute_start"]
 
     def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return keep_latest(stored.unionByName(fresh), minute, INDEX_ORDER, n_docs=F.sum("n_docs"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        series.merge(last_values(batch, minute).withColumn("bar_date", F.to_date("minute_start")), combine, batch_id)
+        touched = last_values(batch, minute).withColumn("hour_start", floor_time("minute_start", 60))
+        series.merge(touched, combine, batch_id)
 
     timed = documents.where("original_timestamp IS NOT NULL").select(
         "symbol", floor_time("original_timestamp", 1).alias("minute_start"), *INDEX_ORDER, "close_price", "prediction"
@@ -92,3 +95,17 @@ def current_map(spark: SparkSession, target: str) -> DataFrame:
         .withColumn("colours", colours.scalar())
         .select("geohash", "lat", "lon", n.alias("n_docs"), "last_symbol", "last_difference", "colours.*")
     )
+
+
+def forward_to_index(documents: DataFrame, target: str, index: str, connector: str = "es", live: bool = False) -> None:
+    """Send a stream of documents to a search index, under its field names; those it would reject go to ``quarantine``.
+
+    ``connector`` is the Spark format that reaches the index. Documents are sent under their ``doc_id``, so a
+    micro-batch that is sent again after a crash overwrites itself.
+    """
+    spark = documents.sparkSession
+    checked = check_for_export(documents)
+    accepted = to_index_fields(checked.where("rejection IS NULL").drop("rejection"))
+    sent = accepted.writeStream.format(connector).option("path", index).option("es.mapping.id", "doc_id")
+    quarantine = StreamTable(spark, f"{target}/quarantine", checked.schema)
+    run(spark, target, live, index=sent, quarantine=quarantine.writer(checked.where("rejection IS NOT NULL")))

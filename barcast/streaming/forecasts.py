@@ -9,7 +9,7 @@ from barcast.functions.clock import from_instant, iso_text, processing_time, shi
 from barcast.functions.linear import model_value
 from barcast.functions.values import squared
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
-from barcast.operators.joins import as_of
+from barcast.operators.joins import version_in_force
 from barcast.operators.latest import keep_latest
 from barcast.operators.repeats import repeated
 from barcast.plans.forecasts import RECENCY, at_sites, newest_bars, predict, score
@@ -129,10 +129,10 @@ def forecast_with_model_in_force(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         versions = keep_latest(usable_models(read_models()), ["symbol", "saved_at"], ["model_id"])
-        met = as_of(batch, F.col("arrived_at"), versions, since="saved_at", name="model")
+        met = version_in_force(batch, F.col("arrived_at"), versions, since="saved_at", name="model")
         forecast = model_value(model="model").alias("forecast")
         forecasts.append(met.select("message_id", *BAR_KEY, "model.model_id", forecast), batch_id)
 
     bars = wire_bars(messages).select(*ARRIVAL_ORDER, *BAR_KEY, *PRICES)
-    run(spark, target, live, forecasts=for_each_batch(bars, process))
+    run(spark, target, live, forecasts=bars.writeStream.foreachBatch(process))
     return forecasts.read()

@@ -43,35 +43,47 @@ class Retrainer:
 
     def __init__(self, history: DataFrame, models: DataFrame, target: str, policy: DriftPolicy) -> None:
         spark = history.sparkSession
+        self._history = history
         self._saved_models = models.select(*column_types(SAVED_MODELS))
         self._policy = policy
         self.examples = Table(spark, f"{target}/examples", partition_by="batch_no").create(LIVE_EXAMPLES)
         self.replacements = Table(spark, f"{target}/replacements").create(SAVED_MODELS)
         self.known = Table(spark, f"{target}/known")
-        if not self.known.exists():
-            examples = horizon_examples(settled_history_bars(history))
-            self.known.publish(examples.groupBy("symbol").agg(moments_of([*PRICES, "label"]).alias("moments")))
-        self.cycles = Table(spark, f"{target}/cycles", partition_by="cycle").create(self._verdicts(0, 0).schema)
+        self.cycles = Table(spark, f"{target}/cycles", partition_by="cycle")
 
     def serving_models(self) -> DataFrame:
         return self._saved_models.unionByName(self.replacements.read())
 
+    def add_examples(self, pairs: DataFrame, batch_id: int) -> None:
+        """Keep a micro-batch's distinct pairs for the next cycle, and let go of those that have been judged."""
+        examples = pairs.where("earlier IS NOT NULL").select(
+            *BAR_KEY, "earlier.*", F.col("close_price").alias("label"), F.lit(batch_id).cast("bigint").alias("batch_no")
+        )
+        judged = self.cycles.last_batch_id()
+        self.examples.replace_partitions(examples, batch_id, also=lambda batch_no: int(batch_no) <= judged)
+
     def run_cycle(self) -> None:
-        """Judge the examples that came since the last cycle, after finishing that one if a stop cut it short."""
+        """Judge the examples since the last cycle if there are enough, after finishing what a stop cut short."""
+        if not self.cycles.exists():
+            examples = horizon_examples(settled_history_bars(self._history))
+            self.known.publish(examples.groupBy("symbol").agg(moments_of([*PRICES, "label"]).alias("moments")))
+            self.cycles.create(self._verdicts(self.examples.read(), cycle=0).schema)
         self._apply_last_cycle()
-        after, through = self.cycles.version().batch_id, self.examples.version().batch_id
-        if through > after:
-            self.cycles.append(self._verdicts(after, through), through)
-            self._apply_last_cycle()
 
-    def _verdicts(self, after: int, through: int) -> DataFrame:
+        after, through = self.cycles.last_batch_id(), self.examples.last_batch_id()
         recent = self.examples.read(lambda batch_no: after < int(batch_no) <= through)
+        is_due = F.max("bar_time") >= shifted(F.min("bar_time"), self._policy.cycle_minutes)
+        if through > after and recent.agg(is_due).first()[0]:
+            self.cycles.append(self._verdicts(recent, cycle=through), through)
+            self._apply_last_cycle()
+
+    def _verdicts(self, recent: DataFrame, cycle: int) -> DataFrame:
         verdicts = challenge_models(recent, self.serving_models(), self.known.read(), self._policy)
-        return verdicts.withColumn("cycle", F.lit(through).cast("bigint"))
+        return verdicts.withColumn("cycle", F.lit(cycle).cast("bigint"))
 
     def _apply_last_cycle(self) -> None:
-        cycle = self.cycles.version().batch_id
-        if cycle == self.known.version().batch_id:
+        cycle = self.cycles.last_batch_id()
+        if cycle == self.known.last_batch_id():
             return
         verdicts = self.cycles.read(lambda value: int(value) == cycle)
         saved_at = F.greatest("last_bar", shifted("serving.saved_at", 1))
@@ -114,11 +126,11 @@ def forecast_and_retrain(
                 cycle.result()
             pairs = pair_versions(batch)
             served = live_documents(pairs, retrainer.serving_models(), locations)
-            documents.append(repeated(served, "n_copies"), batch_id)
-            retrainer.examples.append(_examples(pairs, batch_id), batch_id)
+            retrainer.add_examples(pairs, batch_id)
             if cycle.done():
                 cycle.result()
                 cycle = background.submit(retrainer.run_cycle)
+            documents.append(repeated(served, "n_copies"), batch_id)
 
         serving = for_each_batch(finished_versions(messages), serve)
         run(spark, target, live, serving=serving, quarantine=quarantine_writer(messages, target))
@@ -137,9 +149,3 @@ def forecast_and_retrain(
         "challenger_test_rmse",
         "swapped",
     )
-
-
-def _examples(pairs: DataFrame, batch_id: int) -> DataFrame:
-    return pairs.where("earlier IS NOT NULL").select(
-        *BAR_KEY, "earlier.*", F.col("close_price").alias("label"), F.lit(batch_id).cast("bigint").alias("batch_no")
-    )

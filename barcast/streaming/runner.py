@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping the queries of a streaming job."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.numRecentProgressUpdates": "20",
     # Sessions are keyed by symbol alone, so each task must merge its share of a hot one before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -33,7 +35,10 @@ MOUNTED_FOLDER_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-_POLL_SECONDS = 1
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_POLL_SECONDS = 5
+
+log = logging.getLogger(__name__)
 
 
 def run(spark: SparkSession, target: str, live: bool, **writers: DataStreamWriter) -> None:
@@ -43,26 +48,41 @@ def run(spark: SparkSession, target: str, live: bool, **writers: DataStreamWrite
     others are stopped and its error is raised.
     """
     trigger = {"processingTime": REFRESH_INTERVAL} if live else {"availableNow": True}
-    running: list[StreamingQuery] = []
+    queries: dict[str, StreamingQuery] = {}
     try:
-        with configured(spark, _missing_settings(spark, target)):
+        with configured(spark, _stream_settings(spark, target)):
             for name, writer in writers.items():
-                running.append(writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoints/{name}"))
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoints/{name}")
+        reported = dict.fromkeys(queries, -1)
+        while queries:
+            for name, query in list(queries.items()):
+                if query.awaitTermination(_POLL_SECONDS):
+                    del queries[name]
+                reported[name] = _report_drops(name, query, after=reported[name])
     finally:
-        for query in running:
+        for query in queries.values():
             query.stop()
 
 
-def _missing_settings(spark: SparkSession, target: str) -> dict[str, str]:
-    wanted = dict(STREAM_SETTINGS)
-    if Folder(spark, target).is_mounted():
-        wanted |= MOUNTED_FOLDER_SETTINGS
+def _report_drops(name: str, query: StreamingQuery, after: int) -> int:
+    """Warn of rows that a watermark dropped in the batches after one, and return the newest batch's number.
+
+    Only timely bars reach a watermark, so it drops none unless the source has left the order of arrival.
+    """
+    fresh = [batch for batch in query.recentProgress if batch.batchId > after and batch.numInputRows]
+    for batch in fresh:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            log.warning("%s dropped %d rows in batch %d that came out of arrival order", name, dropped, batch.batchId)
+    return fresh[-1].batchId if fresh else after
+
+
+def _stream_settings(spark: SparkSession, target: str) -> dict[str, str]:
+    wanted = STREAM_SETTINGS | (MOUNTED_FOLDER_SETTINGS if Folder(spark, target).is_mounted() else {})
+    settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     if is_local(spark):
         # Every shuffle partition has its own state stores, and one machine gains nothing from 200 of each.
-        wanted["spark.sql.shuffle.partitions"] = str(core_count(spark))
-    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        settings[_PARTITIONS_SETTING] = str(min(int(spark.conf.get(_PARTITIONS_SETTING)), core_count(spark)))
+    return settings
 
 
 def run_appending(rows: DataFrame, target: str, name: str, live: bool) -> DataFrame:

@@ -6,6 +6,8 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from barcast.jobs.dashboard import publish_charts, publish_map
@@ -14,7 +16,7 @@ from barcast.jobs.feed import publish_feed, publish_posts, published_feed
 from barcast.jobs.history import assemble_histories, upsert_history
 from barcast.jobs.index import MAPPING_FILE, compact_index, export_index, replay_into_index
 from barcast.jobs.locations import load_locations
-from barcast.jobs.models import promote_models, publish_registry
+from barcast.jobs.models import export_ml_model, promote_models, publish_registry
 from barcast.market import VALUE_TEXTS, VENDOR_FIELDS
 from barcast.queries.forecasts import FORECAST_BACKFILL_SQL, PAYLOAD_TO_CHART_JOB_SQL
 from barcast.schemas import FORECAST_DOCS, HISTORY_SLICES
@@ -141,6 +143,14 @@ def test_promotion_serves_the_most_accurate_models(spark, odd, target):
     assert_same_rows(serving.select("symbol", "rmse"), comparison.groupBy("symbol").min("rmse"))
 
 
+def test_spark_ml_loads_an_exported_model(odd, target):
+    export_ml_model(odd("saved_models"), "BRK-B", target)
+    model = LinearRegressionModel.load(f"{target}/BRK-Bmodel")
+    assert (model.predict(Vectors.dense(1, 2, 3, 6)), model.getLabelCol()) == (12.0, "next_close")
+    with pytest.raises(LookupError):
+        export_ml_model(odd("saved_models"), "LOST", target)
+
+
 def test_every_location_row_is_loaded_or_quarantined(spark, odd, target):
     loaded = load_locations(odd("symbol_locations"), target)
     assert reasons(spark, target) == {"no_symbol": 2, "bad_geohash": 9}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.operators.buckets import fill_gaps
-from barcast.operators.joins import as_of, lookup
+from barcast.operators.joins import as_of, lookup, version_in_force
 from barcast.operators.ordered import Final, Following, Position, Previous, Series, SumAfter, SumBefore, Total, scan
 from barcast.operators.repeats import join_repeats, repeated
 from barcast.operators.sizing import MAX_BLOCK_ROWS_SETTING
@@ -100,12 +100,13 @@ def test_many_repeats_of_one_row_are_made_by_several_tasks(spark):
         assert tasks.agg(F.max("count")).first()[0] <= counts["flood"] / 2
 
 
-def test_as_of_takes_the_latest_state_however_many_days_back(spark):
+@pytest.mark.parametrize("join", [as_of, version_in_force])
+def test_the_latest_state_is_found_however_many_days_back(spark, join):
     week = 7 * 24 * 60
     states = frame(spark, "symbol string, since timestamp_ntz, n int", [("A", at(0), 1), ("A", at(week), 2)])
     asked = [("A", at(-1), None), ("A", at(0), 1), ("A", at(week - 1), 1), ("A", at(9 * week), 2), ("B", at(5), None)]
     probes = frame(spark, "symbol string, time timestamp_ntz", [row[:2] for row in asked])
-    assert_same_rows(as_of(probes, F.col("time"), states, "since", "state").select("symbol", "time", "state.n"), asked)
+    assert_same_rows(join(probes, F.col("time"), states, "since", "state").select("symbol", "time", "state.n"), asked)
 
 
 def test_lines_cross_gaps_of_any_length_and_stop_at_the_outer_values(spark):

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.market import BAR_KEY, BAR_VALUES
+from barcast.market import BAR_KEY, BAR_VALUES, VENDOR_FIELDS
 from barcast.schemas import VENDOR_PAYLOADS, WIRE_MESSAGES
 from barcast.sources.inputs import open_input
 from barcast.sources.kafka import from_records, to_records
@@ -37,6 +37,14 @@ def test_a_payload_of_another_interval_that_repeats_a_time_gives_one_bar(spark):
     assert_same_rows(found, [("A", NOON, 1.0, 3.0, 1.0, 2.0, None)])
 
 
+def test_payload_files_take_their_symbol_from_the_file_name(spark, tmp_path):
+    payload = {"Time Series (5min)": {str(NOON): dict(zip(VENDOR_FIELDS, "13127"))}}
+    for symbol in ("A", "BRK.B"):
+        (tmp_path / f"{symbol}.json").write_text(json.dumps(payload, indent=4))
+    found = payload_bars(payload_entries(open_input(spark, "vendor_payloads", str(tmp_path))))
+    assert_same_rows(found.select("symbol", "close_price", "volume"), [("A", 2.0, 7), ("BRK.B", 2.0, 7)])
+
+
 def test_csv_histories_take_their_symbol_from_the_file_name(spark, tmp_path):
     for symbol in ("BRK-B", "A+ 1"):
         (tmp_path / f"{symbol}_history.csv").write_text(f"time,open,high,low,close,volume\n{NOON},1,3,oops,2,7\n")

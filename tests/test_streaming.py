@@ -11,6 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.market import PRICES
+from barcast.plans.drift import DriftPolicy
+from barcast.plans.index import INDEX_FIELD_TYPES
 from barcast.queries import dashboard as dashboard_queries
 from barcast.queries import feed as feed_queries
 from barcast.queries import live
@@ -19,7 +22,7 @@ from barcast.session import configured
 from barcast.sinks.table import column_types
 from barcast.streaming import bars, dashboard, feed, forecasts
 from barcast.streaming.refit import refit_models
-from barcast.streaming.retraining import forecast_and_retrain
+from barcast.streaming.retraining import Retrainer, forecast_and_retrain
 from barcast.streaming.runner import run
 from barcast.streaming.source import REPLAY_ORDER, replay, watch
 from tests import odd_tables
@@ -189,6 +192,21 @@ def test_relayed_messages_keep_other_fields(spark, odd_dir, target):
     assert_same_rows(rejected, [("unreadable", 9), ("bad_time", 4)])
 
 
+def test_documents_reach_the_index_under_its_field_names(spark, odd, odd_dir, target):
+    documents = watch(spark, f"{odd_dir}/forecast_docs.parquet", "forecast_docs")
+    dashboard.forward_to_index(documents, target, f"{target}/index", connector="json")
+    sent, rejected = spark.read.json(f"{target}/index"), spark.read.parquet(f"{target}/quarantine")
+    assert set(sent.columns) == {"doc_id", *INDEX_FIELD_TYPES}
+    assert_same_rows(sent.select("doc_id").union(rejected.select("doc_id")), odd("forecast_docs").select("doc_id"))
+
+
+def test_bars_lost_to_a_source_out_of_order_are_reported(spark, tmp_path, target, caplog):
+    inbox = Inbox(spark, tmp_path)
+    for minute in (100, 0):
+        bars.archive_bars(inbox.deliver([message("A", minute, 1.0)]), target)
+    assert "bars dropped 1 rows" in caplog.text
+
+
 def test_a_failing_query_stops_the_others_of_a_live_job(spark, tmp_path, target):
     def fail(batch, batch_id):
         raise OSError("the disk is full")
@@ -228,6 +246,18 @@ def test_the_retraining_loop_replaces_only_the_model_that_drifted(spark, target)
     assert_same_rows(forecast_and_retrain(*inputs, target), verdicts)
 
 
+def test_small_micro_batches_add_up_to_one_retraining_cycle(spark, target):
+    earlier = f"struct<{', '.join(f'{price}: double' for price in PRICES)}>"
+    schema = f"symbol string, bar_time timestamp_ntz, close_price double, earlier {earlier}"
+    retrainer = Retrainer(frame(spark, HISTORY_BARS, []), models_adding(spark, A=5.0), target, DriftPolicy())
+    for batch_id, minutes in enumerate((range(0, 60, 5), range(60, 125, 5), range(125, 130, 5))):
+        pairs = [("A", at(minute), minute + 0.1, (float(minute),) * 4) for minute in minutes]
+        retrainer.add_examples(frame(spark, schema, pairs), batch_id)
+        retrainer.run_cycle()
+    assert_same_rows(retrainer.cycles.read().select("cycle", "recent.n", "swapped"), [(1, 25, True)])
+    assert retrainer.examples.read().count() == 1
+
+
 def test_the_retraining_loop_judges_every_served_symbol_of_the_odd_tables(spark, odd_dir):
     served = """
         SELECT DISTINCT b.symbol FROM timely_bars b JOIN current_models USING (symbol)

@@ -50,12 +50,12 @@ def test_a_write_that_fails_midway_changes_nothing(table, rows):
     assert_same_rows(table.read(), [("a", 1)])
 
 
-def test_a_micro_batch_is_taken_once_even_after_compaction(table, rows):
-    for batch_id in (0, 0, 1):
+def test_a_micro_batch_is_taken_once_even_after_compaction(table, rows, monkeypatch):
+    monkeypatch.setattr("barcast.sinks.table._MOST_APPENDS_PER_PARTITION", 3)
+    for batch_id in (0, 0, 1, 2, 2, 3):
         table.append(rows(("a", batch_id)), batch_id)
-    table.compact().append(rows(("a", 1)), 1)
-    assert_same_rows(table.read(), [("a", 0), ("a", 1)])
-    assert len(table.paths()) == 1
+    assert_same_rows(table.read(), [("a", n) for n in range(4)])
+    assert len(table.paths()) == 2
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, rows):
