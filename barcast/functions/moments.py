@@ -62,32 +62,24 @@ def merged(a: Column, b: Column) -> Column:
     )
 
 
-def moments_of_pairings(features: ColumnOrName, labels: ColumnOrName, width: int) -> Column:
-    """Aggregate: the moments of the examples that pair, in each row, every feature vector with every label.
+def moments_of_pairings(features: Sequence[str], labels: str, weight: str) -> Column:
+    """Aggregate: the moments of the examples that pair each row's features with every one of its labels.
 
-    ``features`` holds the moments of ``width`` variables and ``labels`` those of one. All rows of a group
-    must make the same number of pairs. Within a row, features and labels are independent; across rows, the
-    covariance is that of the rows' means plus the mean of the rows' covariances.
+    ``labels`` holds the moments of those labels. ``weight`` is the number of examples that a row stands for,
+    and must be the same throughout a group. Only the label's variance depends on more than the labels' mean.
     """
-    features, labels = as_column(features), as_column(labels)
-
-    def joined(field: str) -> list[Column]:
-        return [*(features[field][i] for i in range(width)), labels[field][0]]
-
-    means = joined("mean")
+    means = [*features, F.col(labels)["mean"][0]]
 
     def covariance(i: int, j: int) -> Column:
         across = F.covar_pop(means[i], means[j])
-        if j < width:
-            return across + F.avg(features["covariance"][i][j])
-        return across + F.avg(labels["covariance"][0][0]) if i == j else across
+        return across + F.avg(F.col(labels)["covariance"][0][0]) if i == len(features) else across
 
     return _moments(
-        n=F.sum(features["n"] * labels["n"]),
+        n=F.sum(weight),
         mean=F.array(*map(F.avg, means)),
-        low=F.array(*map(F.min, joined("low"))),
-        high=F.array(*map(F.max, joined("high"))),
-        covariance=_symmetric(width + 1, covariance),
+        low=F.array(*map(F.min, [*features, F.col(labels)["low"][0]])),
+        high=F.array(*map(F.max, [*features, F.col(labels)["high"][0]])),
+        covariance=_symmetric(len(means), covariance),
     )
 
 

@@ -10,8 +10,14 @@ from barcast.plans.history import assemble, latest_slice_bars, symbols_without_l
 from barcast.scratch import cached
 from barcast.sinks.table import Table
 from barcast.sinks.upsert import AUDIT_SCHEMA, upsert
-from barcast.sources.history import read_history_lines, settled_history_bars, to_csv_columns
-from barcast.sources.slices import bad_lines, slice_lines, unreadable_slices
+from barcast.sources.history import (
+    fits_folder_name,
+    folder_name,
+    read_history_lines,
+    settled_history_bars,
+    to_csv_columns,
+)
+from barcast.sources.slices import bad_lines, is_readable, slice_lines, unreadable_slices, whole_slices
 
 STORED_BARS = (
     "symbol string, bar_time timestamp_ntz, open_price double, high_price double, low_price double, "
@@ -24,20 +30,25 @@ def assemble_histories(slices: DataFrame, target: str) -> DataFrame:
 
     The table ``histories`` has a folder per symbol whose files, in name order, are the history. A long
     history is split over many files and tasks. A rerun replaces the symbols that it has readable slices
-    for and leaves the others. Unreadable slices go to ``quarantine``, and ``lines`` records where each
-    line of the last run came from.
+    for and leaves the others. Unreadable slices go to ``quarantine``, as do those of a symbol that is too long
+    for a folder name. ``lines`` records where each line of the last run came from.
     """
     spark = slices.sparkSession
-    with Table(spark, f"{target}/quarantine").publishing(unreadable_slices(slices)):
+    reason = F.when(~is_readable(), "unreadable").when(~fits_folder_name(), "long_symbol")
+    with Table(spark, f"{target}/quarantine").publishing(whole_slices(slices.where(reason.isNotNull()), reason)):
         lines = Table(spark, f"{target}/lines").publish(assemble(slices)).read()
+    filed = lines.where(fits_folder_name())
+    _write_histories(filed, symbols_without_lines(slices), f"{target}/histories")
+    _check_read_back(filed, read_history_lines(spark, f"{target}/histories"))
+    return lines
 
-    order = ["symbol", "line_no"]
-    in_order = lines.repartitionByRange(write_task_count(lines), *order).sortWithinPartitions(*order)
-    histories = Table(spark, f"{target}/histories", partition_by="symbol", file_format="csv")
-    emptied = histories.partitions_of(symbols_without_lines(slices)) if histories.exists() else set()
+
+def _write_histories(lines: DataFrame, empty_symbols: DataFrame, path: str) -> None:
+    histories = Table(lines.sparkSession, path, partition_by="symbol", file_format="csv")
+    named, order = {"symbol": folder_name()}, ["symbol", "line_no"]
+    emptied = histories.partitions_of(empty_symbols.withColumns(named)) if histories.exists() else set()
+    in_order = lines.withColumns(named).repartitionByRange(write_task_count(lines), *order).sortWithinPartitions(*order)
     histories.replace_partitions(to_csv_columns(in_order), also=lambda symbol: symbol in emptied, keep_order=True)
-    _check_read_back(lines, read_history_lines(spark, histories.folder.path))
-    return lines
 
 
 def _check_read_back(lines: DataFrame, stored: DataFrame) -> None:

@@ -11,9 +11,9 @@ from barcast.streaming.retraining import forecast_and_retrain
 from barcast.streaming.source import replay, watch
 
 
-def _in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def _in_arrival_order(spark: SparkSession, data_dir: str, least_batches: int = 1) -> DataFrame:
     messages = read_table(spark, table_path(data_dir, "wire_messages"), "wire_messages")
-    return replay(messages, "wire_messages", scratch_folder(spark))
+    return replay(messages, "wire_messages", scratch_folder(spark), least_batches)
 
 
 def _in_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,4 +147,5 @@ def stream_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_retraining_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each retraining cycle and symbol: its live error, whether it drifted, and whether its model was swapped."""
     inputs = load_all(spark, data_dir, "history_bars", "saved_models", "symbol_locations")
-    return forecast_and_retrain(_in_arrival_order(spark, data_dir), *inputs, scratch_folder(spark))
+    # A swapped model can only serve bars of a later micro-batch.
+    return forecast_and_retrain(_in_arrival_order(spark, data_dir, least_batches=2), *inputs, scratch_folder(spark))

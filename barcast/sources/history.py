@@ -1,6 +1,6 @@
 """The stored history that training reads, from the history table or from CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import parse_time
@@ -18,6 +18,9 @@ HISTORY_SERIES = Series(keys=["symbol"], order=["bar_time", "bar_id"])
 
 _CSV_NAMES = {"time_text": "time", **dict(zip(BAR_VALUES, PLAIN_FIELDS))}
 
+# With Spark's own escapes on top, a symbol encoded to this length still fits a folder name of 255 bytes.
+_LONGEST_ENCODED_SYMBOL = 147
+
 
 def with_bar_time(history: DataFrame) -> DataFrame:
     """Add ``bar_time``, which is null unless ``time_text`` is valid."""
@@ -47,6 +50,15 @@ def to_csv_columns(history: DataFrame) -> DataFrame:
     return history.select(*_CSV_NAMES, "symbol").withColumnsRenamed(_CSV_NAMES)
 
 
+def folder_name() -> Column:
+    """The symbol as it names the folder of its CSV history: in ASCII, which every file system keeps."""
+    return F.url_encode("symbol")
+
+
+def fits_folder_name() -> Column:
+    return F.length(folder_name()) <= _LONGEST_ENCODED_SYMBOL
+
+
 def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV histories with their declared schema. The files have no symbol; it comes from their path.
 
@@ -55,7 +67,7 @@ def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     table = Table(spark, path)
     if table.exists():
         # Spark files the empty string under the folder name that it reads as null.
-        lines = table.read().fillna("", "symbol")
+        lines = table.read().fillna("", "symbol").withColumn("symbol", F.url_decode("symbol"))
     else:
         files = spark.read.csv(path, HISTORY_CSV_SCHEMA, header=True, pathGlobFilter="*_history.csv")
         lines = files.withColumn("symbol", from_file_path(r"([^/]*)_history\.csv$"))

@@ -1,16 +1,30 @@
 """Strict JSON parsing on top of ``from_json``, which is lenient in ways that let damaged text through."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
 
 def text_struct(*names: str) -> str:
     """The type of a JSON object with these string fields. Other JSON values are read as their text."""
     return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
 
 
+def quote_numbers(text: Column, fields: Sequence[str]) -> Column:
+    """JSON text in which numbers given for these fields are strings, so that they keep their spelling.
+
+    Asked for a string, ``from_json`` would turn 0.00050 into "5.0E-4". Text that is no JSON stays that way.
+    """
+    member = rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+)({_NUMBER})'
+    return F.when(text.rlike(r'"\s*+:\s*+[-\d]'), F.regexp_replace(text, member, '$1"$2"')).otherwise(text)
+
+
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the column ``name``: ``text`` read with ``schema``, or null unless it is one whole JSON value.
 

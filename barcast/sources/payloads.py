@@ -8,7 +8,7 @@ from barcast.functions.paths import from_file_path
 from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_MINUTES, BAR_VALUES, PRICES, VALUE_TEXTS, VENDOR_FIELDS
 from barcast.operators.projection import compute_once
-from barcast.sources.json_text import STRICT, text_struct, with_json
+from barcast.sources.json_text import STRICT, quote_numbers, text_struct, with_json
 
 FETCH_ORDER = ("fetched_at", "payload_id")
 
@@ -50,12 +50,11 @@ def _entry_texts(payloads: DataFrame, bar_minutes: int) -> DataFrame:
     schema = f"struct<`Meta Data`: {_META_TYPE}, `{series}`: map<string, {_ENTRY_TYPE}>>"
     payload, members = F.col("payload"), F.col("members")
     metadata = payload["Meta Data"]
+    one_by_one = _members_one_by_one(F.col("quoted"), series)
+    quoted = payloads.withColumn("quoted", quote_numbers(F.col("body"), VENDOR_FIELDS))
     described = (
-        with_json(payloads, "payload", F.col("body"), schema)
-        .withColumn(
-            "members",
-            F.coalesce(F.map_entries(payload[series]), F.when(payload.isNotNull(), _members_one_by_one(series))),
-        )
+        with_json(quoted, "payload", F.col("quoted"), schema)
+        .withColumn("members", F.coalesce(F.map_entries(payload[series]), F.when(payload.isNotNull(), one_by_one)))
         .select(
             *FETCH_ORDER,
             "symbol",
@@ -83,22 +82,22 @@ def _once_per_key(members: Column) -> Column:
     return F.when(F.size(distinct_keys) == F.size(members), members).otherwise(firsts)
 
 
-def _members_one_by_one(series: str) -> Column:
+def _members_one_by_one(body: Column, series: str) -> Column:
     """The series' members when some are not objects, which makes Spark give up on the typed map.
 
     Read as text, an object looks just like a string that spells one. A second reading, with the opening
     brace of every such string blanked out, tells them apart.
     """
 
-    def members(body: Column) -> Column:
-        return F.map_entries(F.from_json(body, f"struct<`{series}`: map<string, string>>", STRICT)[series])
+    def members(text: Column) -> Column:
+        return F.map_entries(F.from_json(text, f"struct<`{series}`: map<string, string>>", STRICT)[series])
 
     def parse(member: Column, blanked: Column) -> Column:
         entry = F.when(blanked["value"].startswith("{"), F.from_json(member["value"], _ENTRY_TYPE, STRICT))
         return F.struct(member["key"].alias("key"), entry.alias("value"))
 
-    blanked_body = F.regexp_replace("body", r'"(?:\{|\\u007[bB])', '" ')
-    return F.zip_with(members(F.col("body")), members(blanked_body), parse)
+    blanked_body = F.regexp_replace(body, r'"(?:\{|\\u007[bB])', '" ')
+    return F.zip_with(members(body), members(blanked_body), parse)
 
 
 def payload_bars(entries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barcast.functions.clock import epoch_seconds, parse_time
 from barcast.market import PLAIN_FIELDS, VALUE_TEXTS, VENDOR_FIELDS
 from barcast.operators.projection import compute_once
-from barcast.sources.json_text import STRICT, text_struct, with_json
+from barcast.sources.json_text import STRICT, quote_numbers, text_struct, with_json
 
 _KNOWN_FIELDS = (*VENDOR_FIELDS, *PLAIN_FIELDS, "symbol", "event_time", "@timestamp")
 
@@ -47,7 +47,8 @@ def _with_records(posts: DataFrame) -> DataFrame:
     body, known = F.col("body"), F.col("known")
     is_lone = body.rlike(r"^[ \t\r\n]*\{")
     as_array = F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    parsed = with_json(posts, "known", as_array, f"array<{text_struct(*_KNOWN_FIELDS)}>")
+    quoted = posts.withColumn("quoted", quote_numbers(as_array, _KNOWN_FIELDS))
+    parsed = with_json(quoted, "known", F.col("quoted"), f"array<{text_struct(*_KNOWN_FIELDS)}>")
     readable = F.forall(known, lambda record: record.isNotNull()) & (~is_lone | (F.size(known) == 1))
     # Variants keep the type of any value but refuse nested objects that repeat a key; text takes those.
     fields = F.coalesce(

@@ -9,7 +9,7 @@ from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES, PLAIN_FIELDS, PRICES, VALUE_TEXTS
 from barcast.operators.latest import keep_latest
 from barcast.operators.projection import compute_once
-from barcast.sources.json_text import with_json
+from barcast.sources.json_text import quote_numbers, with_json
 
 WIRE_SCHEMA = (
     "struct<`@timestamp`: double, open: string, high: string, low: string, close: string, "
@@ -35,7 +35,7 @@ def wire_fields(messages: DataFrame) -> DataFrame:
     """Add the fields of each ``body`` unchecked: ``is_object``, ``symbol``, ``epoch_seconds`` and the five texts."""
     body, usual, parsed, members = map(F.col, ("body", "is_usual", "_parsed", "_members"))
     flagged = messages.withColumn("is_usual", body.rlike(_USUAL_BODY))
-    read = with_json(flagged, "_parsed", F.when(~usual, body), WIRE_SCHEMA)
+    read = with_json(flagged, "_parsed", F.when(~usual, quote_numbers(body, ["symbol"])), WIRE_SCHEMA)
 
     def after(opening: str, place: int) -> Column:
         return F.substr(members[place], F.lit(len(opening) + 1))

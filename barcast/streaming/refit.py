@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from barcast.functions.elastic_net import Penalty
 from barcast.functions.moments import MOMENTS_TYPE, moments_of, moments_of_pairings, pooled
-from barcast.market import BAR_MINUTES, PRICES
+from barcast.market import BAR_KEY, PRICES
+from barcast.operators.repeats import join_repeats
 from barcast.plans.training import DEFAULT_PENALTY, fit_moments
 from barcast.sinks.table import Table, shard_of
-from barcast.streaming.event_time import timely_bars
+from barcast.streaming.event_time import finished_versions
 from barcast.streaming.runner import for_each_batch, run
 
 LIVE_MODELS = (
@@ -30,33 +31,27 @@ def refit_models(messages: DataFrame, target: str, penalty: Penalty = DEFAULT_PE
         parts = stored.select(fresh.columns).unionByName(fresh).groupBy("symbol", "shard")
         return fit_moments(parts.agg(pooled(F.collect_list("moments")).alias("moments")), penalty)
 
-    def process(fresh: DataFrame, batch_id: int) -> None:
-        models.merge(fresh, refit, batch_id)
+    def process(finished: DataFrame, batch_id: int) -> None:
+        models.merge(_example_moments(finished), refit, batch_id)
 
-    run(spark, target, live, models=for_each_batch(_finished_times(messages), process, _example_moments))
+    run(spark, target, live, models=for_each_batch(finished_versions(messages), process))
     return models.read().drop("moments", "shard")
 
 
-def _finished_times(messages: DataFrame) -> DataFrame:
-    """Per symbol and bar time that the watermark has passed: the moments of its closes and of the bars before.
+def _example_moments(finished: DataFrame) -> DataFrame:
+    """A few rows of moments per symbol: one for each number of examples that any of its bars takes part in.
 
-    Each of those bars is an example with each of those closes. Keeping moments instead of joining the two
-    makes the state and the work the same however often a bar is repeated or corrected.
+    A bar is an example with each close of the next bar time. Those closes are reduced to moments first, so the
+    pairs are never produced, however often both bars were corrected.
     """
-    lead = F.col("lead")
+    closes = finished.where("lead = 0").groupBy(*BAR_KEY, F.col("n_copies").alias("copies_per_label"))
+    labels = closes.agg(moments_of(["close_price"]).alias("labels"))
+    weight = F.col("n_copies") * F.col("copies_per_label") * F.col("labels.n")
     return (
-        timely_bars(messages, [0, BAR_MINUTES])
-        .groupBy("symbol", "event_time")
-        .agg(
-            moments_of([F.when(lead > 0, F.col(price)) for price in PRICES]).alias("features"),
-            moments_of([F.when(lead == 0, F.col("close_price"))]).alias("labels"),
-        )
-        .withColumn("n_examples", F.col("features.n") * F.col("labels.n"))
-        .where("n_examples > 0")
+        join_repeats(finished.where("lead > 0"), labels, BAR_KEY)
+        .withColumn("weight", weight)
+        .where("weight IS NOT NULL")
+        .groupBy("symbol", "weight")
+        .agg(moments_of_pairings(PRICES, "labels", "weight").alias("moments"))
+        .select("symbol", "moments", shard_of("symbol"))
     )
-
-
-def _example_moments(finished: DataFrame) -> DataFrame:
-    """A few rows of moments per symbol: one for each number of examples that any of its times has."""
-    moments = moments_of_pairings("features", "labels", len(PRICES)).alias("moments")
-    return finished.groupBy("symbol", "n_examples").agg(moments).select("symbol", "moments", shard_of("symbol"))

@@ -92,20 +92,17 @@ def run_appending(rows: DataFrame, target: str, name: str, live: bool) -> DataFr
     return table.read()
 
 
-def for_each_batch(
-    rows: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataStreamWriter:
-    """A writer that computes and caches each micro-batch, or a summary of it, and hands any rows to ``process``.
+def for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that computes and caches each micro-batch, and hands it to ``process`` if it has rows.
 
     State only advances if a batch is computed in full, even when a restart finds its output stored. After
     that the batch is an ordinary DataFrame, and gets the adaptive execution that stateful streams turn off.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(summarise(batch)) as fresh:
-            if fresh.count():
-                process(fresh, batch_id)
+        with cached(batch):
+            if batch.count():
+                with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    process(batch, batch_id)
 
     return rows.writeStream.foreachBatch(handle)

@@ -44,25 +44,28 @@ def watch(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spread(stream) if needs_spreading(spark.read.schema(schema).parquet(path), name) else stream
 
 
-def replay(rows: DataFrame, name: str, target: str, batches: int | None = None) -> DataFrame:
+def replay(rows: DataFrame, name: str, target: str, least_batches: int = 1) -> DataFrame:
     """Stream the ``rows`` of the input table ``name`` in their order, as micro-batches that each use all cores.
 
-    The rows are cut into ranges and stored under the job's ``target``, where a restart finds them again.
-    The file source goes by modification time, so the file system must allow that to be set. The topic's
-    messages are followed by a heartbeat that closes the feed.
+    The rows are cut into as many micro-batches as their size calls for, or into ``least_batches``, and stored
+    under the job's ``target``, where a restart finds them again. The file source goes by modification time, so
+    for several micro-batches the file system must allow that to be set. The topic's messages are followed by a
+    heartbeat that closes the feed.
     """
     spark = rows.sparkSession
     files_per_batch = core_count(spark)
     staged = Table(spark, f"{target}/replay")
     if not staged.exists():
-        # One batch is to spare, since the ranges come out uneven.
-        batches = batches or source_bytes(rows) // _batch_bytes(spark) + 2
+        batches = max(least_batches, source_bytes(rows) // _batch_bytes(spark) + 1)
         closed = with_closing_heartbeat(rows) if name == "wire_messages" else rows
-        staged.publish(closed.repartitionByRange(batches * files_per_batch, *REPLAY_ORDER[name]))
+        # Order only matters between micro-batches, so a single one needs no sample for the bounds of ranges.
+        cut = closed.repartitionByRange if batches > 1 else closed.repartition
+        staged.publish(cut(batches * files_per_batch, *REPLAY_ORDER[name]))
     files = Folder(spark, *staged.paths())
     names = files.names()
-    for millis, file in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
-        files.set_modified_millis(file, millis)
+    if len(names) > files_per_batch:
+        for millis, file in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
+            files.set_modified_millis(file, millis)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(files.path)
 
 

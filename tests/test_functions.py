@@ -35,7 +35,7 @@ def test_volumes_are_integers_of_32_bits(spark):
 
 
 def test_times_have_one_spelling(spark):
-    valid = {"2023-03-12 02:30:07": SKIPPED.replace(microsecond=0), "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)}
+    valid = {text: datetime.fromisoformat(text) for text in ("2023-03-12 02:30:07", "2024-02-29 23:59:59")}
     invalid = ["2023-02-29 12:00:00", "2023-06-13 24:00:00", "2023-06-13 12:00:60", "2023-6-13 12:00:00", "2023-06-13"]
     assert_maps(spark, clock.parse_time, "string", valid | dict.fromkeys(invalid))
 

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,8 @@ from barcast.jobs.models import export_ml_model, promote_models, publish_registr
 from barcast.market import VALUE_TEXTS, VENDOR_FIELDS
 from barcast.queries.forecasts import FORECAST_BACKFILL_SQL, PAYLOAD_TO_CHART_JOB_SQL
 from barcast.schemas import FORECAST_DOCS, HISTORY_SLICES
+from barcast.sources.history import read_history_lines
+from barcast.sources.slices import SLICE_NAMES
 from tests.support import NOON, assert_matches_statement, assert_same_rows, at, frame, select_with_duckdb, stored
 
 HEADER = "time,open,high,low,close,volume"
@@ -44,7 +47,8 @@ def test_the_published_feed_replays_in_timeline_order(spark, odd, target):
 
 
 def test_posts_carry_every_latest_bar_once_and_in_order(odd, odd_dir, target):
-    posts = publish_posts(odd("vendor_payloads"), target, records_per_post=2).orderBy("received_at", "post_no").collect()
+    published = publish_posts(odd("vendor_payloads"), target, records_per_post=2)
+    posts = published.orderBy("received_at", "post_no").collect()
     assert all(post.n_records == len(json.loads(post.body)) <= 2 for post in posts)
     assert len({post.post_id for post in posts}) == len(posts)
     fields = ("event_time", "symbol", *VENDOR_FIELDS)
@@ -74,6 +78,25 @@ def test_a_history_is_plain_csv_and_a_rerun_replaces_only_its_symbols(spark, tar
     assert_same_rows(stored(spark, target, "histories").select("symbol", "close"), [("A", 5.0)])
 
 
+def test_a_long_history_keeps_its_order_across_files(spark, target):
+    lines = [f"{at(-minute)},1.0,1.0,1.0,1.0,{minute}" for minute in range(2400)]
+    bodies = ("\n".join([HEADER, *month]) for month in batched(lines, 100))
+    slices = [(i, "A/B", name, NOON, body) for i, (name, body) in enumerate(zip(SLICE_NAMES, bodies))]
+    assemble_histories(frame(spark, HISTORY_SLICES, reversed(slices)), target)
+    files = list(Path(target).glob("histories/*/*/*.csv"))
+    assert len(files) > 1
+    assert [line for line in lines_of(files) if line != HEADER] == lines
+
+
+def test_any_symbol_gets_a_history_unless_it_is_too_long_for_a_folder(spark, target):
+    filed = ["", "a b", "a+b", "100%", "\0", "株" * 16]
+    body = f"{HEADER}\n{NOON},1,1,1,1,1"
+    slices = [(i, symbol, "year1month1", NOON, body) for i, symbol in enumerate([*filed, "X" * 300])]
+    assert assemble_histories(frame(spark, HISTORY_SLICES, slices), target).count() == len(slices)
+    assert_same_rows(read_history_lines(spark, f"{target}/histories").select("symbol"), zip(filed))
+    assert reasons(spark, target) == {"long_symbol": 1}
+
+
 def test_merging_the_same_slices_again_changes_no_value(spark, odd, target):
     first = upsert_history(odd("history_bars"), odd("history_slices"), target)
     second = upsert_history(odd("history_bars"), odd("history_slices"), target)

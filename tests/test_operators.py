@@ -110,7 +110,8 @@ def test_the_latest_state_is_found_however_many_days_back(spark, join):
 
 
 def test_lines_cross_gaps_of_any_length_and_stop_at_the_outer_values(spark):
-    occupied = frame(spark, "slot bigint, value double", [(0, None), (2, 1.0), (5, None), (25_002, 6.0), (25_004, None)])
+    values = {0: None, 2: 1.0, 5: None, 25_002: 6.0, 25_004: None}
+    occupied = frame(spark, "slot bigint, value double", values.items())
     filled = fill_gaps(occupied, [], {"line": "value"}).orderBy("slot").toPandas()
     assert filled["slot"].tolist() == list(range(25_005))
     assert filled["value"].count() == 2

@@ -6,12 +6,13 @@ from datetime import UTC, datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.market import BAR_KEY, BAR_VALUES, VENDOR_FIELDS
-from barcast.schemas import VENDOR_PAYLOADS, WIRE_MESSAGES
+from barcast.market import BAR_KEY, BAR_VALUES, VALUE_TEXTS, VENDOR_FIELDS
+from barcast.schemas import SHIPPER_POSTS, VENDOR_PAYLOADS, WIRE_MESSAGES
 from barcast.sources.inputs import open_input
 from barcast.sources.kafka import from_records, to_records
 from barcast.sources.models import usable_models
 from barcast.sources.payloads import payload_bars, payload_entries
+from barcast.sources.posts import post_records
 from barcast.sources.wire import decode_messages, is_plainly_timely, rejection_reason
 from tests.support import NOON, assert_same_rows, at, frame, wire_body
 
@@ -37,6 +38,15 @@ def test_a_payload_of_another_interval_that_repeats_a_time_gives_one_bar(spark):
     assert_same_rows(found, [("A", NOON, 1.0, 3.0, 1.0, 2.0, None)])
 
 
+def test_unquoted_numbers_keep_their_spelling(spark):
+    numbers = ("0.00050", "12345678.5", "1e2", "-0", "7")
+    record = "{" + ", ".join(f'"{field}": {number}' for field, number in zip(VENDOR_FIELDS, numbers)) + "}"
+    payloads = frame(spark, VENDOR_PAYLOADS, [(1, "A", NOON, f'{{"Time Series (5min)": {{"{NOON}": {record}}}}}')])
+    assert_same_rows(payload_entries(payloads).select(*VALUE_TEXTS), [numbers])
+    posts = frame(spark, SHIPPER_POSTS, [(1, NOON, record), (2, NOON, record.replace(": 7", ": 007"))])
+    assert_same_rows(post_records(posts).select(*VALUE_TEXTS), [numbers, (None,) * 5])
+
+
 def test_payload_files_take_their_symbol_from_the_file_name(spark, tmp_path):
     payload = {"Time Series (5min)": {str(NOON): dict(zip(VENDOR_FIELDS, "13127"))}}
     for symbol in ("A", "BRK.B"):

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.market import PRICES
+from barcast.operators.sizing import core_count
 from barcast.plans.drift import DriftPolicy
 from barcast.plans.index import INDEX_FIELD_TYPES
 from barcast.queries import dashboard as dashboard_queries
@@ -126,6 +127,14 @@ def test_the_live_job_survives_crashes(spark, odd, odd_dir, tmp_path, target, at
     assert_same_rows(quarantine, select_with_duckdb(odd_dir, untimely))
 
 
+def test_a_large_archive_is_replayed_in_several_ordered_micro_batches(spark, odd, odd_dir, target, monkeypatch):
+    archive_bytes = Path(odd_dir, "wire_messages.parquet").stat().st_size
+    monkeypatch.setattr("barcast.streaming.source.BATCH_BYTES_PER_CORE", archive_bytes // (4 * core_count(spark)))
+    hours = bars.roll_up_hours(replay(odd("wire_messages"), "wire_messages", target), target)
+    assert_matches_statement(hours, live.STREAM_HOURLY_BARS_SQL, odd_dir)
+    assert Path(target, "checkpoints/hourly_bars/commits/4").exists()
+
+
 def test_the_watermark_of_late_bars_survives_crashes(spark, odd_dir, tmp_path, target):
     late = run_with_crashes(spark, tmp_path, "wire_messages", bars.catch_late_bars)
     assert_matches_statement(late, live.STREAM_LATE_BARS_SQL, odd_dir)
@@ -143,12 +152,13 @@ def test_refitted_models_survive_crashes(spark, odd_dir, tmp_path):
 def test_a_model_saved_while_the_stream_runs_is_picked_up(spark, target):
     messages = frame(spark, WIRE_MESSAGES, [message("A", minute, 10.0) for minute in range(40)])
     stores = iter([models_adding(spark, B=1.0), models_adding(spark, A=2.0)])
-    stream = replay(messages, "wire_messages", target, batches=2)
+    stream = replay(messages, "wire_messages", target, least_batches=2)
     scored = forecasts.forecast_with_model_in_force(stream, lambda: next(stores), target).orderBy("bar_time").collect()
     assert (len(scored), scored[0].forecast, scored[-1].forecast) == (40, None, 12.0)
 
     crash_before_the_last_commit(target)
-    assert_same_rows(forecasts.forecast_with_model_in_force(stream, lambda: models_adding(spark, A=2.0), target), scored)
+    resumed = forecasts.forecast_with_model_in_force(stream, lambda: models_adding(spark, A=2.0), target)
+    assert_same_rows(resumed, scored)
 
 
 @pytest.mark.parametrize(
@@ -224,7 +234,7 @@ def test_the_retraining_loop_replaces_only_the_model_that_drifted(spark, target)
     past = [(next(_ids), symbol, str(at(minute)), *[close] * 4, 1) for symbol, minute, close in steps if minute < 0]
     messages = frame(spark, WIRE_MESSAGES, [message(*step) for step in steps if step[1] >= 0])
     inputs = (
-        replay(messages, "wire_messages", target, batches=3),
+        replay(messages, "wire_messages", target, least_batches=3),
         frame(spark, HISTORY_BARS, past),
         models_adding(spark, SOUND=0.0, ADRIFT=5.0),
         frame(spark, SYMBOL_LOCATIONS, [("ADRIFT", "9q9hr")]),
