@@ -21,8 +21,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str] = ("symbo
     """Join facts, batch or stream, to a static table that has few rows per key.
 
     The table is broadcast if its checked size allows, so the facts don't move. Otherwise each key's
-    facts are salted over ``spark.barcast.joinSalts`` tasks, which also works in stateful streams, where
-    adaptive execution cannot split a hot key. ``how`` is inner, left, semi or anti.
+    facts are salted over ``spark.barcast.joinSalts`` tasks by a hash of the whole row, which is the same when
+    a task is retried. That also works in stateful streams; in batch, adaptive execution splits any share that
+    is still too large. ``how`` is inner, left, semi or anti.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)

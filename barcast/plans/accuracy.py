@@ -3,7 +3,7 @@
 A bar has a document for each location and replay; every report here counts it once, by its newest.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import hhmm, shifted, slot_of
@@ -31,6 +31,31 @@ def daily_errors(documents: DataFrame) -> DataFrame:
     )
 
 
+def bias_correction(documents: DataFrame) -> DataFrame:
+    """Per symbol and day, the RMSE that forecasts would have had with the previous trading day's bias taken off.
+
+    A penalised model errs to the same side for as long as prices stay away from its training mean. Where
+    ``corrected_rmse`` is well below ``rmse``, moving the intercept would do much of what retraining does.
+    """
+    difference, bias, correction = map(F.col, ("difference", "bias", "correction"))
+    days = (
+        scored_bars(documents)
+        .groupBy("symbol", "bar_date")
+        .agg(F.count("*").alias("n_scored"), F.avg(difference).alias("bias"), F.var_pop(difference).alias("scatter"))
+    )
+
+    def rmse_after(offset: Column) -> Column:
+        return F.sqrt(F.col("scatter") + squared(bias - offset))
+
+    # One row per day is left of each symbol here.
+    return (
+        days.withColumn("correction", F.lag(bias).over(Window.partitionBy("symbol").orderBy("bar_date")))
+        .where(correction.isNotNull())
+        .withColumns({"rmse": rmse_after(F.lit(0.0)), "corrected_rmse": rmse_after(correction)})
+        .drop("scatter")
+    )
+
+
 def skill(documents: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     """Each symbol's error next to that of repeating the last close, and how often the direction was right."""
     close, prediction, base = map(F.col, ("close_price", "prediction", "base"))

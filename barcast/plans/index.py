@@ -1,4 +1,4 @@
-"""Upkeep of the document index: its lag, its replayed copies, and converting to and from its format."""
+"""Upkeep of the document index: its lag, losses and replayed copies, and converting to and from its format."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,10 @@ from barcast.functions.clock import iso_text, seconds_between
 from barcast.functions.columns import any_of
 from barcast.functions.geo import is_geohash
 from barcast.functions.values import is_nan_or_infinite
-from barcast.market import LATENESS_MINUTES
+from barcast.market import BAR_KEY, LATENESS_MINUTES
 from barcast.operators.latest import keep_latest
-from barcast.sources.documents import DOCUMENT_KEY, DOCUMENT_VALUES, INDEX_ORDER
+from barcast.sources.documents import DOCUMENT_KEY, DOCUMENT_VALUES, INDEX_ORDER, document_bars
+from barcast.sources.wire import settled_wire_bars
 
 # The fields of the search index, and their types there.
 INDEX_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -83,3 +84,25 @@ def indexing_lag(documents: DataFrame, slow_minutes: int = LATENESS_MINUTES) ->
             F.max(lag).alias("max_lag_seconds"),
         )
     )
+
+
+def reconcile_with_topic(documents: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per symbol and day, how many of the topic's bars the index lacks, or shows with a close since corrected.
+
+    The live job leaves out late bars and late corrections, so this tells which days are worth a replay.
+    """
+    indexed = document_bars(documents).select(
+        "symbol", F.col("original_timestamp").alias("bar_time"), F.struct("close_price").alias("indexed")
+    )
+    is_missing = F.isnull("indexed")
+    is_stale = ~is_missing & ~F.col("indexed.close_price").eqNullSafe(F.col("close_price"))
+    return (
+        settled_wire_bars(messages)
+        .join(indexed, list(BAR_KEY), "left")
+        .groupBy("symbol", F.to_date("bar_time").alias("bar_date"))
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(is_missing).alias("n_missing"),
+            F.count_if(is_stale).alias("n_stale"),
+        )
+    )

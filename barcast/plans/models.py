@@ -121,7 +121,7 @@ def extrapolation(history: DataFrame, live: DataFrame) -> DataFrame:
         F.when(F.min(close) < F.max(close), F.stddev_pop(close)).alias("trained_deviation"),
     )
     return (
-        lookup(live.select("symbol", close), trained)
+        lookup(live, trained)
         .groupBy(*trained.columns)
         .agg(
             F.count("*").alias("n_live"),

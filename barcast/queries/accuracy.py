@@ -23,6 +23,21 @@ DAILY_FORECAST_ERROR_SQL = statement("""
 """)
 
 
+def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What taking off the previous trading day's bias would have done to each symbol's daily error."""
+    return accuracy.bias_correction(_documents(spark, data_dir))
+
+
+FORECAST_BIAS_CORRECTION_SQL = statement("""
+    WITH days AS (
+        SELECT symbol, bar_date, lag(avg(difference)) OVER (PARTITION BY symbol ORDER BY bar_date) AS correction
+        FROM scored_bars GROUP BY symbol, bar_date)
+    SELECT symbol, bar_date, count(*) AS n_scored, avg(difference) AS bias, correction,
+           sqrt(avg(pow(difference, 2))) AS rmse, sqrt(avg(pow(difference - correction, 2))) AS corrected_rmse
+    FROM scored_bars JOIN days USING (symbol, bar_date) WHERE correction IS NOT NULL GROUP BY ALL
+""")
+
+
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's forecasts beat repeating the last close."""
     return accuracy.skill(_documents(spark, data_dir))

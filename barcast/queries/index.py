@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.jobs.index import compact_index, export_index, replay_into_index
-from barcast.plans.index import indexing_lag
+from barcast.plans.index import indexing_lag, reconcile_with_topic
 from barcast.queries.definitions import sql_forecast, sql_is_geohash, sql_iso_text, statement
 from barcast.scratch import scratch_folder
 from barcast.sources.tables import load, load_all
@@ -66,6 +66,19 @@ INDEX_LAG_REPORT_SQL = statement("""
 """)
 
 
+def index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the topic's bars are missing from the index or stale in it, per symbol and day."""
+    return reconcile_with_topic(*load_all(spark, data_dir, "forecast_docs", "wire_messages"))
+
+
+INDEX_RECONCILIATION_SQL = statement("""
+    SELECT b.symbol, bar_time::DATE AS bar_date, count(*) AS n_bars, count(*) - count(doc_id) AS n_missing,
+           count(doc_id) FILTER (d.close_price IS DISTINCT FROM b.close_price) AS n_stale
+    FROM settled_wire_bars b LEFT JOIN document_bars d ON d.symbol = b.symbol AND original_timestamp = bar_time
+    GROUP BY ALL
+""")
+
+
 def index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in the index's formats, exported or with the reason why it is not."""
     return export_index(load(spark, data_dir, "forecast_docs"), scratch_folder(spark))
