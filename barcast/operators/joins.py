@@ -28,7 +28,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str] = ("symbo
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     salts = int(facts.sparkSession.conf.get(JOIN_SALTS_SETTING, str(_DEFAULT_JOIN_SALTS)))
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    # A salt that may be null would add a filter that computes every column of the facts a second time.
+    salted = facts.withColumn("_salt", F.coalesce(F.pmod(F.hash(*facts.columns), F.lit(salts)), F.lit(0)))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 

@@ -160,11 +160,6 @@ def scan(
     return _scan_blocks(blocked, summaries, series, measures)
 
 
-def stored_for_scans(rows: DataFrame) -> DataFrame:
-    """Store rows that are costly to compute, if they are so many that :func:`scan` would count them first."""
-    return materialize(rows) if is_large(rows) else rows
-
-
 def _scan_ranges(rows: DataFrame, series: Series, measures: Mapping[str, Measure], ranges: int) -> DataFrame:
     # Range bounds come from a sample, so the cut is stored to be the same for both of its readers.
     cut = rows.repartitionByRange(ranges, *series.keys, *series.order)

@@ -11,7 +11,8 @@ from barcast.functions.values import quantiles, rms, squared
 from barcast.market import BAR_MINUTES
 from barcast.operators.joins import lookup, meet_earlier
 from barcast.operators.latest import keep_first
-from barcast.operators.ordered import Position, Series, SumAfter, SumBefore, Total, scan, stored_for_scans
+from barcast.operators.ordered import Position, Series, SumAfter, SumBefore, Total, scan
+from barcast.scratch import stored_if_large
 from barcast.sources.documents import document_bars, scored_bars
 
 
@@ -107,7 +108,7 @@ def error_drift(documents: DataFrame, minutes: int = 60) -> DataFrame:
     expires = 1 - enters
     bars = scored_bars(documents).select("symbol", "original_timestamp", squared("difference").alias("square"))
     events = (
-        stored_for_scans(bars)
+        stored_if_large(bars)
         .withColumn("enters", F.explode(F.lit([0, 1])))
         .withColumn("at", shifted("original_timestamp", minutes * expires))
         .withColumn("period", slot_of("at", minutes))
@@ -141,13 +142,13 @@ def error_drift(documents: DataFrame, minutes: int = 60) -> DataFrame:
 def outliers(documents: DataFrame, deviations: float = 3.0) -> DataFrame:
     """The bars whose difference lies more than so many standard deviations from their symbol's mean."""
     difference = F.col("difference")
-    bars = scored_bars(documents).select("symbol", "original_timestamp", difference)
+    bars = stored_if_large(scored_bars(documents).select("symbol", "original_timestamp", difference))
     spreads = bars.groupBy("symbol").agg(
         F.avg(difference).alias("mean_difference"),
         F.when(F.min(difference) < F.max(difference), F.stddev_pop(difference)).alias("deviation"),
     )
     return (
-        lookup(bars, spreads)
+        lookup(bars, stored_if_large(spreads))
         .withColumn("z_score", F.try_divide(difference - F.col("mean_difference"), "deviation"))
         .where(F.abs("z_score") > deviations)
     )
@@ -169,7 +170,7 @@ def band_coverage(documents: DataFrame, percent: int = 90) -> DataFrame:
     The band is an exact quantile. It is found by ranking the errors, in blocks of similar magnitude.
     """
     day, error = ["symbol", "bar_date"], F.col("error")
-    errors = stored_for_scans(scored_bars(documents).select(*day, F.abs("difference").alias("error")))
+    errors = stored_if_large(scored_bars(documents).select(*day, F.abs("difference").alias("error")))
     magnitude = F.floor(2 * F.log2(F.greatest(error, F.lit(1e-12))))
     ranked = scan(errors, Series(day, ["error"]), {"place": Position(), "n": Total(F.lit(1))}, block=magnitude)
     at_quantile = ranked.where(F.col("place") == F.ceil(percent * F.col("n") / 100))
@@ -179,7 +180,7 @@ def band_coverage(documents: DataFrame, percent: int = 90) -> DataFrame:
         "symbol", next_day.alias("bar_date"), F.col("bar_date").alias("band_date"), error.alias("half_width")
     )
     return (
-        lookup(errors, bands, day)
+        lookup(errors, stored_if_large(bands), day)
         .groupBy(*day, "band_date", "half_width")
         .agg(F.count("*").alias("n_scored"), F.count_if(error <= F.col("half_width")).alias("n_inside"))
         .withColumn("coverage", F.col("n_inside") / F.col("n_scored"))

@@ -11,7 +11,8 @@ from barcast.functions.clock import day_number, epoch_seconds, floor_time, hhmm,
 from barcast.market import BAR_KEY, BAR_VALUES, PRICES, VALUE_TEXTS
 from barcast.operators.buckets import fill_gaps
 from barcast.operators.latest import keep_latest
-from barcast.operators.ordered import Position, Previous, Series, SumBefore, scan, stored_for_scans
+from barcast.operators.ordered import Position, Previous, Series, SumBefore, scan
+from barcast.scratch import stored_if_large
 from barcast.sources.payloads import FETCH_ORDER, payload_bars
 from barcast.sources.posts import encode_record
 from barcast.sources.wire import settled_wire_bars
@@ -77,7 +78,7 @@ def minute_lists(entries: DataFrame) -> DataFrame:
     )
     timeline = Series([], ["minute_start"])
     numbered = scan(
-        stored_for_scans(minutes), timeline, {"tick_no": Position()}, day_number("minute_start"), bounded=True
+        stored_if_large(minutes), timeline, {"tick_no": Position()}, day_number("minute_start"), bounded=True
     )
     return numbered.select(
         "minute_start",
@@ -97,7 +98,7 @@ def minute_posts(entries: DataFrame, records_per_post: int = 500) -> DataFrame:
     """
     texts = entries.where("is_bar").select(*BAR_KEY, *FETCH_ORDER, "time_text", *VALUE_TEXTS)
     latest = keep_latest(texts, BAR_KEY, FETCH_ORDER).withColumn("minute_start", floor_time("bar_time", 1))
-    numbered = scan(stored_for_scans(latest), Series(["minute_start"], BAR_KEY), {"place": Position()})
+    numbered = scan(stored_if_large(latest), Series(["minute_start"], BAR_KEY), {"place": Position()})
     post_no = F.ceil(F.col("place") / records_per_post).cast("int")
     return (
         numbered.groupBy("minute_start", post_no.alias("post_no"))

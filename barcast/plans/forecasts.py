@@ -12,6 +12,7 @@ from barcast.functions.linear import model_value
 from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
 from barcast.operators.joins import as_of, lookup, meet_earlier
 from barcast.operators.latest import keep_latest
+from barcast.operators.projection import compute_once
 from barcast.operators.repeats import join_repeats
 from barcast.plans.training import has_positive_prices, pooled_forecast
 from barcast.scratch import materialize
@@ -117,10 +118,11 @@ def project_ahead(bars: DataFrame, models: DataFrame, steps: int = 12, minutes:
 
 def fallback_forecasts(bars: DataFrame, models: DataFrame, pooled_model: DataFrame) -> DataFrame:
     """Forecasts from the single pooled model, for the wire bars whose symbol has no model of its own."""
-    unmodelled = lookup(bars.where(has_positive_prices()), current_models(models).select("symbol"), how="anti")
+    unmodelled = lookup(bars, current_models(models).select("symbol"), how="anti")
     model = pooled_model.select(F.struct("coefficients", "intercept", "n_examples")).scalar()
     return (
-        unmodelled.withColumn("model", model)
-        .where("model IS NOT NULL")
+        compute_once(unmodelled, bars.columns, {"is_positive": has_positive_prices()})
+        .withColumn("model", model)
+        .where("is_positive AND model IS NOT NULL")
         .select("message_id", *BAR_KEY, "close_price", "model.n_examples", pooled_forecast("model").alias("forecast"))
     )

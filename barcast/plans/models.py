@@ -10,9 +10,10 @@ from barcast.functions.values import rms
 from barcast.market import BAR_KEY, PRICES
 from barcast.operators.joins import lookup, meet_earlier
 from barcast.operators.latest import keep_first
-from barcast.operators.ordered import Final, Following, Position, Previous, Series, scan, stored_for_scans
+from barcast.operators.ordered import Final, Following, Position, Previous, Series, scan
 from barcast.plans.examples import NEIGHBOUR_LABELS, along_series, horizon_examples
 from barcast.plans.forecasts import score
+from barcast.scratch import stored_if_large
 from barcast.sources.history import HISTORY_SERIES
 from barcast.sources.models import SAVE_ORDER, is_usable
 
@@ -46,7 +47,7 @@ def compare_versions(models: DataFrame, bars: DataFrame) -> DataFrame:
         .join(evidence, "symbol")
         .select(*models.columns, F.col("moments.n").alias("n_pairs"), (-model_rmse("moments")).alias("merit"))
     )
-    dated = scan(stored_for_scans(measured), Series(["symbol"], SAVE_ORDER), {"newest": Final(model_id)})
+    dated = scan(stored_if_large(measured), Series(["symbol"], SAVE_ORDER), {"newest": Final(model_id)})
     ranked = scan(dated, Series(["symbol"], ["merit", *SAVE_ORDER]), {"best": Final(model_id)})
     return ranked.select(
         *models.columns,
@@ -121,7 +122,7 @@ def extrapolation(history: DataFrame, live: DataFrame) -> DataFrame:
         F.when(F.min(close) < F.max(close), F.stddev_pop(close)).alias("trained_deviation"),
     )
     return (
-        lookup(live, trained)
+        lookup(live, stored_if_large(trained))
         .groupBy(*trained.columns)
         .agg(
             F.count("*").alias("n_live"),

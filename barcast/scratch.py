@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.folders import Folder
+from barcast.operators.sizing import is_large
 from barcast.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,6 +33,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Store a result of large input, so that its true size is known and counting its groups is cheap."""
+    return materialize(rows) if is_large(rows) else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a ``with`` block. Lost blocks are computed again from the lineage."""

@@ -34,9 +34,11 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     field is only reached if nothing else is in the way. It also reports a wrong type and broken syntax
     alike; the few rows with such a report get a second pass that checks the syntax alone.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    # As a column of its own the envelope is compiled; inside ``from_json`` it would be interpreted.
+    enveloped = rows.withColumn("_envelope", F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')))
     envelope_type = f"struct<items: array<{schema}>, closed: boolean, flawed: string>"
-    parsed = F.from_json(envelope, envelope_type, {**STRICT, "columnNameOfCorruptRecord": "flawed"})
-    well_formed = F.from_json(envelope, "struct<closed: boolean>", STRICT)["closed"]
+    parsed = F.from_json("_envelope", envelope_type, {**STRICT, "columnNameOfCorruptRecord": "flawed"})
+    well_formed = F.from_json("_envelope", "struct<closed: boolean>", STRICT)["closed"]
     whole = F.col("_json.closed") & (F.size("_json.items") == 1) & (F.isnull("_json.flawed") | well_formed)
-    return rows.withColumn("_json", parsed).withColumn(name, F.when(whole, F.col("_json.items")[0])).drop("_json")
+    value = F.when(whole, F.col("_json.items")[0])
+    return enveloped.withColumn("_json", parsed).select(*rows.columns, value.alias(name))

@@ -44,10 +44,10 @@ def post_records(posts: DataFrame) -> DataFrame:
 
 def _with_records(posts: DataFrame) -> DataFrame:
     """Add ``records``: each one's ``known`` fields as text beside all its ``fields``. Null for other bodies."""
-    body, known = F.col("body"), F.col("known")
+    body, as_array, known = map(F.col, ("body", "as_array", "known"))
     is_lone = body.rlike(r"^[ \t\r\n]*\{")
-    as_array = F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    quoted = posts.withColumn("quoted", quote_numbers(as_array, _KNOWN_FIELDS))
+    listed = posts.withColumn("as_array", F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body))
+    quoted = listed.withColumn("quoted", quote_numbers(as_array, _KNOWN_FIELDS))
     parsed = with_json(quoted, "known", F.col("quoted"), f"array<{text_struct(*_KNOWN_FIELDS)}>")
     readable = F.forall(known, lambda record: record.isNotNull()) & (~is_lone | (F.size(known) == 1))
     # Variants keep the type of any value but refuse nested objects that repeat a key; text takes those.

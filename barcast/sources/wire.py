@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import epoch_seconds, from_epoch_seconds, shifted
+from barcast.functions.clock import from_epoch_seconds, shifted
 from barcast.functions.columns import aliased
 from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES, PLAIN_FIELDS, PRICES, VALUE_TEXTS
@@ -23,7 +23,6 @@ ANY_CALENDAR_SECONDS = (-(10**12), 10**12)
 
 # Nearly all messages have the shipper's own layout and sound values. Cutting those at their commas takes
 # half the time of parsing them and checking each field.
-_STAMP_OPENING = '{"@timestamp":'
 _USUAL_PRICES = "".join(rf'"{field}":"\d{{1,15}}+\.\d{{1,15}}+",' for field in PLAIN_FIELDS[:-1])
 _USUAL_BODY = (
     rf'^\{{"@timestamp":[1-9]\d{{9}}\.\d{{1,6}}+,{_USUAL_PRICES}'
@@ -32,39 +31,58 @@ _USUAL_BODY = (
 
 
 def wire_fields(messages: DataFrame) -> DataFrame:
-    """Add the fields of each ``body`` unchecked: ``is_object``, ``symbol``, ``epoch_seconds`` and the five texts."""
-    body, usual, parsed, members = map(F.col, ("body", "is_usual", "_parsed", "_members"))
-    flagged = messages.withColumn("is_usual", body.rlike(_USUAL_BODY))
-    read = with_json(flagged, "_parsed", F.when(~usual, quote_numbers(body, ["symbol"])), WIRE_SCHEMA)
-
-    def after(opening: str, place: int) -> Column:
-        return F.substr(members[place], F.lit(len(opening) + 1))
-
+    """Add the fields of each ``body`` unchecked: ``symbol``, ``epoch_seconds`` and the five texts."""
     texts = {
-        name: F.coalesce(F.substring_index(after(f'"{field}":"', place), '"', 1), parsed[field])
-        for place, (name, field) in enumerate(zip((*VALUE_TEXTS, "symbol"), (*PLAIN_FIELDS, "symbol")), start=1)
+        name: F.coalesce(_usual_text(field), F.col("_parsed")[field]) for name, field in zip(VALUE_TEXTS, PLAIN_FIELDS)
     }
-    return read.withColumn("_members", F.when(usual, F.split(body, ","))).select(
-        *flagged.columns,
-        (members.isNotNull() | parsed.isNotNull()).alias("is_object"),
-        F.coalesce(after(_STAMP_OPENING, 0).cast("double"), parsed["@timestamp"]).alias("epoch_seconds"),
-        *aliased(texts),
-    )
+    return _with_members(_opened(messages)).select(*messages.columns, "symbol", "epoch_seconds", *aliased(texts))
 
 
 def decode_messages(messages: DataFrame, seconds: tuple[int, int] = PLAUSIBLE_SECONDS) -> DataFrame:
-    """Add typed bar columns to every message. Bad fields are null; ``is_bar`` marks complete bars."""
-    stamp, (earliest, limit) = F.col("epoch_seconds"), seconds
-    decoded = {
-        "is_object": F.col("is_object"),
+    """Add typed bar columns to every message. Bad fields are null; ``is_bar`` marks complete bars.
+
+    The values of usual messages are known to be sound. They are converted last, and only if a query uses them.
+    """
+    stamp, usual, (earliest, limit) = F.col("epoch_seconds"), F.col("_usual"), seconds
+    checked = {
+        "is_object": usual.eqNullSafe(True) | F.isnotnull("_parsed"),
         "symbol": F.col("symbol"),
         "bar_time": F.when((stamp >= earliest) & (stamp < limit), from_epoch_seconds(stamp)),
+        **parse_bar_values([F.col("_parsed")[field] for field in PLAIN_FIELDS]),
+        "_usual": usual,
+    }
+    values = {
+        name: F.coalesce(_usual_text(field).cast("double" if name in PRICES else "int"), name)
+        for name, field in zip(BAR_VALUES, PLAIN_FIELDS)
     }
-    for text, (name, checked) in zip(VALUE_TEXTS, parse_bar_values(VALUE_TEXTS).items()):
-        trusted = F.col(text).cast("double" if name in PRICES else "int")
-        decoded[name] = F.when(F.col("is_usual"), trusted).otherwise(checked)
-    typed = compute_once(wire_fields(messages), messages.columns, decoded)
-    return typed.withColumn("is_bar", all_present(*BAR_KEY, *PRICES))
+    is_bar = all_present(*BAR_KEY) & (usual | all_present(*PRICES))
+    return _with_members(compute_once(_opened(messages), messages.columns, checked)).select(
+        *messages.columns, "is_object", *BAR_KEY, *aliased(values), is_bar.alias("is_bar")
+    )
+
+
+def _opened(messages: DataFrame) -> DataFrame:
+    """Add ``symbol`` and ``epoch_seconds``, and either mark a message as ``_usual`` or add it ``_parsed``."""
+    body, usual, parsed = map(F.col, ("body", "_usual", "_parsed"))
+    flagged = messages.withColumn("_usual", body.rlike(_USUAL_BODY))
+    last_string = F.substring_index(F.substring_index(body, '"', -2), '"', 1)
+    first_number = F.substring_index(F.substring_index(body, ",", 1), ":", -1).cast("double")
+    return with_json(flagged, "_parsed", F.when(~usual, quote_numbers(body, ["symbol"])), WIRE_SCHEMA).withColumns(
+        {
+            "symbol": F.when(usual, last_string).otherwise(parsed["symbol"]),
+            "epoch_seconds": F.when(usual, first_number).otherwise(parsed["@timestamp"]),
+        }
+    )
+
+
+def _with_members(opened: DataFrame) -> DataFrame:
+    return opened.withColumn("_members", F.when(F.col("_usual"), F.split("body", ",")))
+
+
+def _usual_text(field: str) -> Column:
+    """One of the five values in the ``_members`` of a usual message; null for any other message."""
+    member = F.col("_members")[PLAIN_FIELDS.index(field) + 1]
+    return F.substring_index(F.substr(member, F.lit(len(f'"{field}":"') + 1)), '"', 1)
 
 
 def wire_bars(messages: DataFrame) -> DataFrame:
@@ -96,13 +114,6 @@ def rejection_reason(lateness_minutes: int = LATENESS_MINUTES) -> Column:
     )
 
 
-def is_plainly_timely(lateness_minutes: int = LATENESS_MINUTES) -> Column:
-    """True only for messages without a :func:`rejection_reason`, and for nearly all of those, without decoding."""
-    whole_seconds = F.substring("body", len(_STAMP_OPENING) + 1, 10).try_cast("bigint")
-    in_time = (epoch_seconds("arrived_at") - whole_seconds).between(1, 60 * lateness_minutes - 1)
-    return (F.col("body").rlike(_USUAL_BODY) & in_time).eqNullSafe(True)
-
-
 def encode_body(other_fields: str | None = None) -> Column:
     """A message body from ``epoch_seconds``, the five texts and ``symbol``; nulls are left out.
 

@@ -23,6 +23,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every poll for dropped rows reads all of these.
     "spark.sql.streaming.numRecentProgressUpdates": "20",
     # Sessions are keyed by symbol alone, so each task must merge its share of a hot one before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",

@@ -9,7 +9,7 @@ from barcast.queries.catalogue import QUERIES
 from barcast.session import configured
 from barcast.sources.locations import valid_locations
 from barcast.sources.wire import settled_wire_bars
-from tests.support import physical_plan
+from tests.support import AS_IF_HUGE, physical_plan
 
 
 @pytest.fixture
@@ -37,8 +37,11 @@ def test_no_product_no_single_task_and_no_unchecked_broadcast(spark, plan_of, na
         assert not re.search("CartesianProduct|Broadcast|SinglePartition|BatchEvalPython", plan_of(name))
 
 
-def test_scoring_reads_and_decodes_the_topic_once_without_python(plan_of):
-    plan = plan_of("score_bars")
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_scoring_reads_and_decodes_the_topic_once_without_python(spark, plan_of, settings):
+    with configured(spark, settings):
+        plan = plan_of("score_bars")
+    assert plan.count("split(") == 1
     assert plan.count("wire_messages.parquet") == 1
     assert plan.count('"@timestamp":') == 1
     assert "Python" not in plan
@@ -51,6 +54,10 @@ def test_time_ranges_reach_the_scan(plan_of, name, time):
     assert re.search(rf"PushedFilters: [^\]]*GreaterThanOrEqual\({time}[^\]]*LessThanOrEqual\({time}", plan_of(name))
 
 
+def test_prices_are_not_converted_where_bars_are_only_counted(plan_of):
+    assert "split(" not in plan_of("approx_heavy_symbols")
+
+
 def test_only_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<difference:double,geohash:string>" in plan_of("map_tile_counts")
 

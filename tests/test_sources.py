@@ -13,7 +13,7 @@ from barcast.sources.kafka import from_records, to_records
 from barcast.sources.models import usable_models
 from barcast.sources.payloads import payload_bars, payload_entries
 from barcast.sources.posts import post_records
-from barcast.sources.wire import decode_messages, is_plainly_timely, rejection_reason
+from barcast.sources.wire import decode_messages
 from tests.support import NOON, assert_same_rows, at, frame, wire_body
 
 bars = st.tuples(st.text(max_size=6), st.floats(-11, 1).map(at), st.floats(0, 1e16))
@@ -21,14 +21,12 @@ bars = st.tuples(st.text(max_size=6), st.floats(-11, 1).map(at), st.floats(0, 1e
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(bars, min_size=60, max_size=60))
-def test_the_shortcuts_for_usual_messages_agree_with_the_json_parser(spark, bars):
+def test_the_shortcut_for_usual_messages_agrees_with_the_json_parser(spark, bars):
     def decoded(padding):
         sent = [(i, None, 0, NOON, padding + wire_body(*bar)) for i, bar in enumerate(bars)]
         return decode_messages(frame(spark, WIRE_MESSAGES, sent))
 
-    usual, columns = decoded(""), ["message_id", *BAR_KEY, *BAR_VALUES]
-    assert_same_rows(usual.select(columns), decoded(" ").select(columns), tolerance=0)
-    assert usual.where(is_plainly_timely() & rejection_reason().isNotNull()).isEmpty()
+    assert_same_rows(decoded("").drop("body"), decoded(" ").drop("body"), tolerance=0)
 
 
 def test_a_payload_of_another_interval_that_repeats_a_time_gives_one_bar(spark):
