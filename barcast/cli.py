@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.elastic_net import Penalty
 from barcast.jobs import dashboard, documents, feed, history, index, locations, models, training
+from barcast.market import Timing
 from barcast.queries.catalogue import QUERIES
 from barcast.session import build_session
 from barcast.sinks.table import Table
@@ -94,6 +95,11 @@ def _penalty(text: str) -> Penalty:
     return Penalty(strength, mix)
 
 
+def _timing(text: str) -> Timing:
+    bar_minutes, lateness_minutes = map(int, text.split(","))
+    return Timing(bar_minutes, lateness_minutes)
+
+
 # How to read a setting of each type, and how its value looks.
 _SETTING_FORMS = {
     str: (str, "TEXT"),
@@ -101,6 +107,7 @@ _SETTING_FORMS = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime | None: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
     Penalty: (_penalty, "STRENGTH,MIX"),
+    Timing: (_timing, "BAR_MINUTES,LATENESS_MINUTES"),
 }
 
 

@@ -1,5 +1,7 @@
 """What a bar is, and the conventions of the feed that all jobs share."""
 
+from typing import NamedTuple
+
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 BAR_VALUES = (*PRICES, "volume")
 BAR_KEY = ("symbol", "bar_time")
@@ -14,3 +16,13 @@ VALUE_TEXTS = tuple(f"{field}_text" for field in PLAIN_FIELDS)
 BAR_MINUTES = 5
 LATENESS_MINUTES = 10
 EXCHANGE_ZONE = "America/New_York"
+
+
+class Timing(NamedTuple):
+    """How far apart the bars of a live feed are, and the delay from which one counts as late."""
+
+    bar_minutes: int = BAR_MINUTES
+    lateness_minutes: int = LATENESS_MINUTES
+
+
+USUAL_TIMING = Timing()

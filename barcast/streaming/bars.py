@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import floor_time, from_instant, shifted
-from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES
+from barcast.market import BAR_KEY, BAR_VALUES, USUAL_TIMING, Timing
 from barcast.operators.latest import keep_latest
 from barcast.plans.history import rolled_up
 from barcast.sinks.stream_table import StreamTable
@@ -19,33 +19,35 @@ LATE_BARS = (
 BATCH_REPORT = "batch_start timestamp_ntz, newest_bar timestamp_ntz, n_bars bigint, n_late bigint"
 
 
-def archive_bars(messages: DataFrame, target: str, live: bool = False) -> DataFrame:
+def archive_bars(messages: DataFrame, target: str, timing: Timing = USUAL_TIMING, live: bool = False) -> DataFrame:
     """Append the timely bars to the table ``bars`` by date. Resent copies appear once, corrections as well.
 
     Copies are folded by an aggregation, which unlike ``dropDuplicates`` starts before the shuffle. A bar
     is written and forgotten when the watermark passes it. Other messages go to ``quarantine``.
     """
-    distinct = timely_bars(messages).groupBy("symbol", "event_time", *BAR_VALUES).count()
+    distinct = timely_bars(messages, timing).groupBy("symbol", "event_time", *BAR_VALUES).count()
     bars = distinct.select("symbol", from_instant("event_time").alias("bar_time"), *BAR_VALUES)
     dated = bars.withColumn("bar_date", F.to_date("bar_time"))
     table = StreamTable(messages.sparkSession, f"{target}/bars", dated.schema)
-    writers = {"bars": table.writer(dated, "bar_date"), "quarantine": quarantine_writer(messages, target)}
+    writers = {"bars": table.writer(dated, "bar_date"), "quarantine": quarantine_writer(messages, target, timing)}
     run(messages.sparkSession, target, live, **writers)
     return table.read().drop("bar_date")
 
 
-def roll_up_hours(messages: DataFrame, target: str, live: bool = False) -> DataFrame:
+def roll_up_hours(messages: DataFrame, target: str, timing: Timing = USUAL_TIMING, live: bool = False) -> DataFrame:
     """Append a bar per symbol and finished hour to ``hourly_bars``, from the last version of each timely bar."""
-    settled = keep_latest(timely_bars(messages).drop("lead"), ["symbol", "event_time"], ARRIVAL_ORDER)
+    settled = keep_latest(timely_bars(messages, timing).drop("lead"), ["symbol", "event_time"], ARRIVAL_ORDER)
     hours = settled.groupBy("symbol", F.window("event_time", "1 hour")).agg(*rolled_up("event_time"))
     rows = hours.select("symbol", from_instant("window.start").alias("hour_start"), *BAR_VALUES, "n_bars")
     return run_appending(rows, target, "hourly_bars", live)
 
 
-def track_sessions(messages: DataFrame, target: str, gap_minutes: int = 10, live: bool = False) -> DataFrame:
+def track_sessions(
+    messages: DataFrame, target: str, gap_minutes: int = 10, timing: Timing = USUAL_TIMING, live: bool = False
+) -> DataFrame:
     """Append each finished stretch in which a symbol's timely bars lie at most the gap apart to ``sessions``."""
     sessions = (
-        timely_bars(messages)
+        timely_bars(messages, timing)
         .groupBy("symbol", F.session_window("event_time", f"{gap_minutes} minutes"))
         .agg(
             from_instant(F.min("event_time")).alias("first_bar"),
@@ -56,7 +58,9 @@ def track_sessions(messages: DataFrame, target: str, gap_minutes: int = 10, live
     return run_appending(sessions.drop("session_window"), target, "sessions", live)
 
 
-def catch_late_bars(messages: DataFrame, target: str, period_minutes: int = 720, live: bool = False) -> DataFrame:
+def catch_late_bars(
+    messages: DataFrame, target: str, period_minutes: int = 720, timing: Timing = USUAL_TIMING, live: bool = False
+) -> DataFrame:
     """Append to ``late_bars`` what a watermark would drop if the topic were read in periods of arrival time.
 
     A period's watermark is the newest bar time of all earlier periods, less the lateness limit. The table
@@ -74,7 +78,7 @@ def catch_late_bars(messages: DataFrame, target: str, period_minutes: int = 720,
     def process(batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("bar_time") <= F.col("watermark_time")
         # There is one watermark for each period of the calendar, however many bars there are.
-        judged = batch.join(F.broadcast(_watermarks(report.read(), batch)), "batch_start")
+        judged = batch.join(F.broadcast(_watermarks(report.read(), batch, timing.lateness_minutes)), "batch_start")
         late_bars.append(judged.where(is_late), batch_id)
         counted = judged.groupBy("batch_start").agg(
             F.max("bar_time").alias("newest_bar"), F.count("*").alias("n_bars"), F.count_if(is_late).alias("n_late")
@@ -87,7 +91,7 @@ def catch_late_bars(messages: DataFrame, target: str, period_minutes: int = 720,
     return late_bars.read()
 
 
-def _watermarks(report: DataFrame, bars: DataFrame) -> DataFrame:
+def _watermarks(report: DataFrame, bars: DataFrame, lateness_minutes: int) -> DataFrame:
     """The watermark of each period, from the newest bars of the reported periods and of those now arriving."""
     newest = (
         report.select("batch_start", "newest_bar")
@@ -97,4 +101,4 @@ def _watermarks(report: DataFrame, bars: DataFrame) -> DataFrame:
     )
     earlier_periods = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.max("newest_bar").over(earlier_periods)
-    return newest.select("batch_start", shifted(reached, -LATENESS_MINUTES).alias("watermark_time"))
+    return newest.select("batch_start", shifted(reached, -lateness_minutes).alias("watermark_time"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.functions.clock import from_instant, shifted, to_instant
-from barcast.market import BAR_KEY, BAR_MINUTES, BAR_VALUES, LATENESS_MINUTES, PRICES
+from barcast.market import BAR_KEY, BAR_VALUES, PRICES, Timing
 from barcast.operators.repeats import join_repeats
 from barcast.sinks.stream_table import StreamTable
 from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
@@ -22,7 +22,7 @@ def _is_heartbeat() -> Column:
     return F.isnull("message_id")
 
 
-def timely_bars(messages: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
+def timely_bars(messages: DataFrame, timing: Timing, leads: Sequence[int] = (0,)) -> DataFrame:
     """The timely bars with a watermarked ``event_time``, once for each ``lead`` in minutes that is added to it.
 
     A lead of one interval files a bar under the time for which it makes a forecast. Heartbeats move the
@@ -30,7 +30,7 @@ def timely_bars(messages: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
     """
     ticks = (
         decode_messages(messages)
-        .where(_is_heartbeat() | rejection_reason().isNull())
+        .where(_is_heartbeat() | rejection_reason(timing.lateness_minutes).isNull())
         .withColumn("lead", F.explode(F.lit(list(leads))))
         .select(
             *ARRIVAL_ORDER,
@@ -39,21 +39,21 @@ def timely_bars(messages: DataFrame, leads: Sequence[int] = (0,)) -> DataFrame:
             F.coalesce("symbol", F.lit("")).alias("symbol"),
             to_instant(shifted(F.coalesce("bar_time", "arrived_at"), "lead")).alias("event_time"),
         )
-        .withWatermark("event_time", f"{LATENESS_MINUTES + max(leads)} minutes")
+        .withWatermark("event_time", f"{timing.lateness_minutes + max(leads)} minutes")
     )
     # No event time is negative. Naming the column keeps the optimizer from moving this filter
     # ahead of the watermark, where heartbeats would be dropped before they count.
     return ticks.where(~_is_heartbeat() | (F.unix_micros("event_time") < 0))
 
 
-def finished_versions(messages: DataFrame) -> DataFrame:
+def finished_versions(messages: DataFrame, timing: Timing) -> DataFrame:
     """For each ``bar_time`` that the watermark passes: the distinct prices of its bars and of the bars before.
 
     The former have ``lead`` 0. Each version is counted in ``n_copies`` before the shuffle and is a key of its
     own in the state, so no task is crowded however often a bar is resent or corrected.
     """
     return (
-        timely_bars(messages, [0, BAR_MINUTES])
+        timely_bars(messages, timing, [0, timing.bar_minutes])
         .groupBy("symbol", "event_time", "lead", *PRICES)
         .agg(F.count("*").alias("n_copies"))
         .select("symbol", from_instant("event_time").alias("bar_time"), "lead", *PRICES, "n_copies")
@@ -74,25 +74,25 @@ def pair_versions(finished: DataFrame) -> DataFrame:
     return join_repeats(closes, earlier, BAR_KEY).select(*BAR_KEY, "close_price", "earlier", n_pairs.alias("n_copies"))
 
 
-def pair_at_once(messages: DataFrame) -> DataFrame:
+def pair_at_once(messages: DataFrame, timing: Timing) -> DataFrame:
     """The pairs of :func:`pair_versions`, one row for each, from a join of the stream with itself.
 
     A bar comes out as soon as it meets a partner. Without one it comes out with null once the watermark
     has passed its time, which is also when both sides are forgotten. All copies of a bar meet in one task.
     """
     key = ["symbol", "event_time"]
-    closes = timely_bars(messages).select(*key, "close_price")
-    earlier = timely_bars(messages, [BAR_MINUTES]).select(*key, F.struct(*PRICES).alias("earlier"))
+    closes = timely_bars(messages, timing).select(*key, "close_price")
+    earlier = timely_bars(messages, timing, [timing.bar_minutes]).select(*key, F.struct(*PRICES).alias("earlier"))
     return closes.join(earlier, key, "left").select(
         "symbol", from_instant("event_time").alias("bar_time"), "close_price", "earlier"
     )
 
 
-def quarantine_writer(messages: DataFrame, target: str) -> DataStreamWriter:
+def quarantine_writer(messages: DataFrame, target: str, timing: Timing) -> DataStreamWriter:
     """Appends the messages that hold no timely bar to the table ``quarantine``, with the reason."""
     rejected = (
         decode_messages(messages.where(~_is_heartbeat()))
-        .select("message_id", rejection_reason().alias("reason"), "arrived_at", "body")
+        .select("message_id", rejection_reason(timing.lateness_minutes).alias("reason"), "arrived_at", "body")
         .where("reason IS NOT NULL")
     )
     return StreamTable(messages.sparkSession, f"{target}/quarantine", rejected.schema).writer(rejected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barcast.functions.clock import from_instant, iso_text, processing_time, shifted
 from barcast.functions.linear import model_value
 from barcast.functions.values import squared
-from barcast.market import BAR_KEY, BAR_MINUTES, PRICES
+from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.joins import version_in_force
 from barcast.operators.latest import keep_latest
 from barcast.operators.repeats import repeated
@@ -36,7 +36,13 @@ def live_documents(pairs: DataFrame, models: DataFrame, locations: DataFrame) ->
 
 
 def forecast_live(
-    messages: DataFrame, models: DataFrame, locations: DataFrame, target: str, at_once: bool = False, live: bool = False
+    messages: DataFrame,
+    models: DataFrame,
+    locations: DataFrame,
+    target: str,
+    at_once: bool = False,
+    timing: Timing = USUAL_TIMING,
+    live: bool = False,
 ) -> DataFrame:
     """Meet each timely bar's close with the forecast made one interval earlier, at each of its locations.
 
@@ -52,10 +58,10 @@ def forecast_live(
         table.append(repeated(live_documents(pair_versions(finished), models, locations), "n_copies"), batch_id)
 
     if at_once:
-        documents = table.writer(live_documents(pair_at_once(messages), models, locations))
+        documents = table.writer(live_documents(pair_at_once(messages, timing), models, locations))
     else:
-        documents = for_each_batch(finished_versions(messages), process)
-    run(spark, target, live, documents=documents, quarantine=quarantine_writer(messages, target))
+        documents = for_each_batch(finished_versions(messages, timing), process)
+    run(spark, target, live, documents=documents, quarantine=quarantine_writer(messages, target, timing))
     return table.read()
 
 
@@ -65,6 +71,7 @@ def monitor_errors(
     target: str,
     window_minutes: int = 60,
     slide_minutes: int = 15,
+    timing: Timing = USUAL_TIMING,
     live: bool = False,
 ) -> DataFrame:
     """Append each symbol's forecast bias and RMSE per finished sliding window to the table ``errors``.
@@ -75,7 +82,7 @@ def monitor_errors(
     forecast = F.when(F.col("lead") > 0, F.col("forecast"))
     close = F.when(F.col("lead") == 0, F.col("close_price"))
     times = (
-        score(timely_bars(messages, [0, BAR_MINUTES]), models)
+        score(timely_bars(messages, timing, [0, timing.bar_minutes]), models)
         .groupBy("symbol", "event_time")
         .agg(
             (F.count(forecast) * F.count(close)).alias("n"),
@@ -97,7 +104,9 @@ def monitor_errors(
     return run_appending(rows, target, "errors", live)
 
 
-def keep_forecast_board(messages: DataFrame, models: DataFrame, target: str, live: bool = False) -> DataFrame:
+def keep_forecast_board(
+    messages: DataFrame, models: DataFrame, target: str, timing: Timing = USUAL_TIMING, live: bool = False
+) -> DataFrame:
     """Keep each symbol's newest bar and its forecast in the table ``board``. An older bar never replaces it."""
     spark = messages.sparkSession
     board = Table(spark, f"{target}/board", partition_by="shard").create(FORECAST_BOARD)
@@ -107,7 +116,7 @@ def keep_forecast_board(messages: DataFrame, models: DataFrame, target: str, liv
             "symbol",
             *RECENCY,
             "close_price",
-            shifted("bar_time", BAR_MINUTES).alias("target_time"),
+            shifted("bar_time", timing.bar_minutes).alias("target_time"),
             "forecast",
             shard_of("symbol"),
         )

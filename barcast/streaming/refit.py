@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.elastic_net import Penalty
 from barcast.functions.moments import MOMENTS_TYPE, moments_of, moments_of_pairings, pooled
-from barcast.market import BAR_KEY, PRICES
+from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.repeats import join_repeats
 from barcast.plans.training import DEFAULT_PENALTY, fit_moments
 from barcast.sinks.table import Table, shard_of
@@ -18,7 +18,13 @@ LIVE_MODELS = (
 )
 
 
-def refit_models(messages: DataFrame, target: str, penalty: Penalty = DEFAULT_PENALTY, live: bool = False) -> DataFrame:
+def refit_models(
+    messages: DataFrame,
+    target: str,
+    penalty: Penalty = DEFAULT_PENALTY,
+    timing: Timing = USUAL_TIMING,
+    live: bool = False,
+) -> DataFrame:
     """Keep each symbol's model of the next close, fitted on all its timely bars so far, in the table ``models``.
 
     The table also holds the moments behind each model. New examples are pooled into them and the touched
@@ -34,7 +40,7 @@ def refit_models(messages: DataFrame, target: str, penalty: Penalty = DEFAULT_PE
     def process(finished: DataFrame, batch_id: int) -> None:
         models.merge(_example_moments(finished), refit, batch_id)
 
-    run(spark, target, live, models=for_each_batch(finished_versions(messages), process))
+    run(spark, target, live, models=for_each_batch(finished_versions(messages, timing), process))
     return models.read().drop("moments", "shard")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.clock import shifted
 from barcast.functions.moments import moments_of, pooled
-from barcast.market import BAR_KEY, PRICES
+from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.latest import keep_latest
 from barcast.operators.repeats import repeated
 from barcast.plans.drift import DriftPolicy, challenge_models
@@ -107,6 +107,7 @@ def forecast_and_retrain(
     locations: DataFrame,
     target: str,
     policy: DriftPolicy = DEFAULT_POLICY,
+    timing: Timing = USUAL_TIMING,
     live: bool = False,
 ) -> DataFrame:
     """Serve documents while a background thread retrains, and return the verdicts of all cycles.
@@ -132,8 +133,8 @@ def forecast_and_retrain(
                 cycle = background.submit(retrainer.run_cycle)
             documents.append(repeated(served, "n_copies"), batch_id)
 
-        serving = for_each_batch(finished_versions(messages), serve)
-        run(spark, target, live, serving=serving, quarantine=quarantine_writer(messages, target))
+        serving = for_each_batch(finished_versions(messages, timing), serve)
+        run(spark, target, live, serving=serving, quarantine=quarantine_writer(messages, target, timing))
         cycle.result()
 
     return retrainer.cycles.read().select(

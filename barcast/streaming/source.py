@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.folders import Folder
-from barcast.functions.clock import shifted
+from barcast.functions.clock import MINUTES_PER_DAY, shifted
 from barcast.operators.sizing import MEBIBYTE, core_count, source_bytes
 from barcast.sinks.table import Table
 from barcast.sources.documents import INDEX_ORDER
@@ -26,8 +26,8 @@ REPLAY_ORDER = {
 # How much stored input each core takes on in one micro-batch. It bounds the state that a backlog builds up.
 BATCH_BYTES_PER_CORE = 32 * MEBIBYTE
 
-# How long after the last message the closing heartbeat is dated: past any window, but within the night.
-CLOSING_SILENCE_MINUTES = 4 * 60
+# How long after the last message the closing heartbeat is dated: past any window and lateness limit.
+CLOSING_SILENCE_MINUTES = 7 * MINUTES_PER_DAY
 
 
 def watch(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -175,6 +175,7 @@ def _saved_models() -> list[tuple]:
     models += [("A", at(-2 * DAY), weights, 1.0, params)] * COPIES
     models += [("A", at(41), [0.0, 0.0, 0.0, 1.0], intercept, None) for intercept in (0.25, -0.5)]
     models += [("BRK-B", at(DAY + 30), [0.25] * 4, 9.0, {**params, "max_iter": None})]
+    models += [("HOME", at(3 * version), weights, version / 7, params) for version in range(40)]
     broken = (None, [], weights[:3], [*weights, 0.0], [None, *weights[1:]], [nan, *weights[1:]], [inf, *weights[1:]])
     models += [(symbol, at(2 * DAY), coefficients, 0.0, params) for symbol in ("A", "LOST") for coefficients in broken]
     models += [("LOST", at(0), weights, intercept, params) for intercept in (None, nan)]

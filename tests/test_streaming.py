@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.market import PRICES
+from barcast.market import PRICES, Timing
 from barcast.operators.sizing import core_count
 from barcast.plans.drift import DriftPolicy
 from barcast.plans.index import INDEX_FIELD_TYPES
@@ -183,6 +183,15 @@ def test_when_documents_come_out(spark, tmp_path, target, at_once, expected):
         assert_same_rows(((datetime.fromisoformat(d.original_timestamp).minute, d.prediction) for d in documents), seen)
 
 
+def test_the_live_job_takes_another_interval_and_lateness_limit(spark, tmp_path, target):
+    sent = [message("A", 55, 5.0), message("A", 60, 2.0), message("A", 0, 1.0, 89), message("A", 120, 3.0, 90)]
+    messages, locations = Inbox(spark, tmp_path).deliver([*sent, HEARTBEAT]), [("A", "9q9hr")]
+    documents = forecasts.forecast_live(
+        messages, models_adding(spark, A=0.5), frame(spark, SYMBOL_LOCATIONS, locations), target, timing=Timing(60, 90)
+    )
+    assert_same_rows(documents.select("close_price", "prediction"), [(1.0, None), (5.0, None), (2.0, 1.5)])
+
+
 def test_the_live_job_keeps_only_bars_within_the_lateness_limit(spark, tmp_path, target):
     messages = Inbox(spark, tmp_path).deliver(message("A", minute, 10.0) for minute in range(0, 301, 5))
     forecasts.forecast_live(messages, models_adding(spark, A=1.0), frame(spark, SYMBOL_LOCATIONS, []), target)
