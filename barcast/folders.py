@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -72,3 +74,13 @@ class Folder:
         self._system.mkdirs(self._hadoop_path(path))
         self._system.deleteOnExit(self._hadoop_path(path))
         return path
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a name of its own, which goes away when the ``with`` block ends."""
+        made = self.new_temporary_folder(prefix)
+        try:
+            yield made
+        finally:
+            self._system.delete(self._hadoop_path(made), True)
+            self._system.cancelDeleteOnExit(self._hadoop_path(made))

@@ -1,8 +1,10 @@
 """Intermediate results that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,25 +14,24 @@ from barcast.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 
-    Only a session on a single machine may leave the setting out.
-    """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).new_temporary_folder("barcast")
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return _shared_folder(spark).new_temporary_folder("barcast")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back, for results that are used more than once."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` whose results are removed when the ``with`` block ends."""
+    with _shared_folder(spark).temporary_folder("barcast") as folder:
+        yield partial(_store, folder)
 
 
 def stored_if_large(rows: DataFrame) -> DataFrame:
@@ -45,3 +46,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    """The folder that ``spark.checkpoint.dir`` names. Only a session on a single machine may leave the setting out."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return Folder(spark, shared)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/rows-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
