@@ -53,8 +53,8 @@ def shared_stretches(texts: DataFrame, length: int, store: Store) -> DataFrame:
     marks = texts.select("row", "text").mapInArrow(
         partial(_anchor_marks, length, n_tasks), "task int, rows array<long>, marks array<int>"
     )
-    repeated = marks.repartitionById(n_tasks, "task").mapInArrow(_repeated_marks, "row long, marks array<int>")
-    by_row = store(repeated.groupBy("row").agg(F.flatten(F.collect_set("marks")).alias("marks")))
+    repeated = marks.repartitionById(n_tasks, "task").mapInArrow(_repeated_marks, "row long, mark int")
+    by_row = store(repeated.groupBy("row").agg(F.collect_set("mark").alias("marks")))
     return store(texts.join(by_row, "row").mapInArrow(partial(_marked_stretches, length), STRETCH_SCHEMA))
 
 
@@ -91,11 +91,7 @@ def _repeated_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     rows, marks = map(np.concatenate, zip(*parcels))
     ordered = np.sort(marks)
     repeated = _is_in(marks, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    rows, marks = rows[repeated], marks[repeated]
-    order = np.lexsort((marks, rows))
-    order = order[run_bounds(rows[order], marks[order])[:-1]]
-    by_row = run_bounds(rows[order])
-    yield pa.record_batch({"row": rows[order][by_row[:-1]], "marks": lists(marks[order], by_row)})
+    yield pa.record_batch({"row": rows[repeated], "mark": marks[repeated]})
 
 
 def _marked_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
