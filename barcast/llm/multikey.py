@@ -6,12 +6,13 @@ from barcast.llm.arrays import bounds_of, mix, ranges
 
 
 def sort_suffixes(
-    eights: np.ndarray, starts: np.ndarray, length: int, bounds: np.ndarray | None = None
+    eights: np.ndarray, starts: np.ndarray, length: int | np.ndarray, bounds: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their first ``length`` bytes, which must be at least eight.
 
     ``eights`` holds the text as big-endian :func:`~barcast.llm.arrays.octets`. With ``bounds``, each of
-    their sequences is sorted on its own. Returns the order, and the bounds of its runs of equal suffixes.
+    their sequences is sorted on its own, and may have its own length. Returns the order, and the bounds of its
+    runs of equal suffixes.
 
     A range is split three ways around a pivot by eight bytes, and only its equal part moves on to the
     next eight. All open ranges take each step together.
@@ -21,8 +22,9 @@ def sort_suffixes(
     begins_run = np.zeros(len(starts) + 1, bool)
     begins_run[bounds] = True
     begin, size, depth = bounds[:-1], np.diff(bounds), np.zeros(len(bounds) - 1, np.int64)
+    length = np.broadcast_to(length, size.shape)
     while (is_open := (size > 1) & (depth < length)).any():
-        begin, size, depth = begin[is_open], size[is_open], depth[is_open]
+        begin, size, depth, length = begin[is_open], size[is_open], depth[is_open], length[is_open]
         members, edges = order[ranges(begin, size)], bounds_of(size)
         keys = eights[starts[members] + np.repeat(np.minimum(depth, length - 8), size)].astype(np.uint64)
         pivots = np.repeat(keys[edges[:-1] + (mix(begin + size) >> 1).astype(np.int64) % size], size)
@@ -31,6 +33,7 @@ def sort_suffixes(
         begins = [begin, begin + sizes[0], begin + sizes[0] + sizes[1]]
         for side, side_begin, side_size in zip(sides, begins, sizes):
             order[ranges(side_begin, side_size)] = members[side]
-        begin, size, depth = np.concatenate(begins), np.concatenate(sizes), np.concatenate([depth, depth + 8, depth])
+        begin, size = np.concatenate(begins), np.concatenate(sizes)
+        depth, length = np.concatenate([depth, depth + 8, depth]), np.tile(length, 3)
         begins_run[begin] = True
     return order, np.flatnonzero(begins_run)

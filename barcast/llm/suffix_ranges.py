@@ -140,25 +140,43 @@ def _sort_bucket(splitters: Splitters, batches: Iterator[pa.RecordBatch]) -> Ite
     lead = np.append(stretches["lead"].to_numpy(), neighbour["lead"])
     rank = np.append(stretches["rank"].to_numpy(), (neighbour["rank"] ^ _SIGN_BIT).view(np.int64))
 
-    by_anchor, anchor_runs = sort_suffixes(eights, begin + lead, anchor_length(length))
-    run_sizes = np.diff(anchor_runs)
-    shared = np.logical_or.reduceat(_follow_a_lower_rank(rank[by_anchor], anchor_runs), anchor_runs[:-1])
-    run_begins, run_sizes = anchor_runs[:-1][shared], run_sizes[shared]
-    run_suffixes = np.add.reduceat(n_suffixes[by_anchor], anchor_runs[:-1])[shared]
-
-    # All windows of a stretch overlap, so its first and last repeated ones tell what they cover together.
-    first, last = np.full(len(begin), length), np.full(len(begin), -1)
-    for part in portions(run_suffixes, _PORTION_SUFFIXES):
-        members = by_anchor[ranges(run_begins[part], run_sizes[part])]
-        stretch, offset = members[owners(n_suffixes[members])], ranges(0, n_suffixes[members])
-        order, window_runs = sort_suffixes(eights, begin[stretch] + offset, length, bounds_of(run_suffixes[part]))
-        repeats = order[_follow_a_lower_rank(rank[stretch[order]], window_runs)]
-        np.minimum.at(first, stretch[repeats], offset[repeats])
-        np.maximum.at(last, stretch[repeats], offset[repeats])
+    first, last = _repeated_windows(eights, begin, n_suffixes, lead, rank, length)
     hit = np.flatnonzero(last >= 0)
     yield pa.record_batch(_parts(stretches, hit, first[hit], last[hit] - first[hit] + length))
 
 
+def _repeated_windows(
+    eights: np.ndarray, begin: np.ndarray, n_suffixes: np.ndarray, lead: np.ndarray, rank: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of each stretch's first and last window that a lower rank has too. The last is -1 if there is none.
+
+    All windows of a stretch overlap, so these two tell what the repeated ones cover together.
+    """
+    # Stretches that are equal throughout have equal suffixes, so only one of each kind is sorted any further.
+    by_size = np.argsort(n_suffixes, kind="stable")
+    size_runs = run_bounds(n_suffixes[by_size])
+    order, kind_runs = sort_suffixes(eights, begin[by_size], n_suffixes[by_size[size_runs[:-1]]] + length - 1, size_runs)
+    by_kind, kind = by_size[order], np.empty(len(begin), np.int64)
+    kind[by_kind] = owners(np.diff(kind_runs))
+    example, least_rank = by_kind[kind_runs[:-1]], np.minimum.reduceat(rank[by_kind], kind_runs[:-1])
+
+    by_anchor, anchor_runs = sort_suffixes(eights, (begin + lead)[example], anchor_length(length))
+    shared = np.logical_or.reduceat(_follow_a_lower_rank(least_rank[by_anchor], anchor_runs), anchor_runs[:-1])
+    run_begins, run_sizes = anchor_runs[:-1][shared], np.diff(anchor_runs)[shared]
+    run_suffixes = np.add.reduceat(n_suffixes[example[by_anchor]], anchor_runs[:-1])[shared]
+
+    first, last = np.full(len(example), length), np.full(len(example), -1)
+    for part in portions(run_suffixes, _PORTION_SUFFIXES):
+        kinds = by_anchor[ranges(run_begins[part], run_sizes[part])]
+        owner, offset = np.repeat(kinds, n_suffixes[example[kinds]]), ranges(0, n_suffixes[example[kinds]])
+        order, window_runs = sort_suffixes(eights, begin[example[owner]] + offset, length, bounds_of(run_suffixes[part]))
+        repeats = order[_follow_a_lower_rank(least_rank[owner[order]], window_runs)]
+        np.minimum.at(first, owner[repeats], offset[repeats])
+        np.maximum.at(last, owner[repeats], offset[repeats])
+    is_copy = rank > least_rank[kind]
+    return np.where(is_copy, 0, first[kind]), np.where(is_copy, n_suffixes - 1, last[kind])
+
+
 def _follow_a_lower_rank(ranks: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return ranks > np.repeat(np.minimum.reduceat(ranks, runs[:-1]), np.diff(runs))
 
