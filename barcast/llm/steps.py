@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 from barcast.scratch import Store, workspace
 from barcast.session import configured
 
-# A stored step is never computed again, so its shuffle files can go at once rather than at some later garbage collection.
-_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # A stored step is never computed again, so its shuffle files need not wait for some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @contextmanager
