@@ -1,6 +1,7 @@
 """Strict JSON parsing on top of ``from_json``, which is lenient in ways that let damaged text through."""
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,36 +10,57 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# Marks what this module adds to a text. It is drawn anew by every process, so no text can bring it along.
+_MARK = f"m{secrets.token_hex(6)}"
 
 
-def text_struct(*names: str) -> str:
-    """The type of a JSON object with these string fields. Other JSON values are read as their text."""
-    return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
+def text_members(*names: str) -> str:
+    """The fields of a JSON object that holds these strings. Other values are read as JSON text, as Spark prints it."""
+    return ", ".join(f"`{name}`: string" for name in names)
 
 
 def quote_numbers(text: Column, fields: Sequence[str]) -> Column:
-    """JSON text in which numbers given for these fields are strings, so that they keep their spelling.
+    """JSON text in which numbers given for these fields are marked strings, so that they keep their spelling.
 
     Asked for a string, ``from_json`` would turn 0.00050 into "5.0E-4". Text that is no JSON stays that way.
+    Every string that is read from the result must pass through :func:`as_spelled`.
     """
     member = rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+)({_NUMBER})'
-    return F.when(text.rlike(r'"\s*+:\s*+[-\d]'), F.regexp_replace(text, member, '$1"$2"')).otherwise(text)
+    return F.when(text.rlike(r'"\s*+:\s*+[-\d]'), F.regexp_replace(text, member, f'$1"{_MARK}$2"')).otherwise(text)
 
 
-def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add the column ``name``: ``text`` read with ``schema``, or null unless it is one whole JSON value.
+def as_spelled(value: Column) -> Column:
+    """Undo :func:`quote_numbers` in a value, be it such a number or the text of an object that holds some."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")).otherwise(value)
 
-    A field of the wrong type is null and leaves the others intact.
 
-    ``from_json`` ignores whatever follows the first value, so the text is put in an envelope whose last
-    field is only reached if nothing else is in the way. It also reports a wrong type and broken syntax
-    alike; the few rows with such a report get a second pass that checks the syntax alone.
+def with_json(rows: DataFrame, name: str, text: Column, members: str, listed: bool = False) -> DataFrame:
+    """Add the column ``name``: ``text`` as an object with ``members``, or null unless it is one whole JSON value.
+
+    With ``listed`` it is read as an array of such objects. A field of the wrong type is null and leaves the
+    others intact.
+
+    ``from_json`` ignores whatever follows the first value, so the text is put in an array whose second item is
+    a marked seal, which only gets there if the text is exactly one value. ``from_json`` also reports a wrong type
+    and broken syntax alike. The few rows with such a report get their syntax checked alone, inside an array and
+    inside an object: a text that breaks out of the one cannot be valid in the other.
     """
+    item, seal = f"struct<{members}, {_MARK}: boolean>", f'{{"{_MARK}":true}}'
+    items = F.col(f"_json.{_MARK}")
+    second = F.get(items, 1)
+    if listed:
+        item, seal, second = f"array<{item}>", f"[{seal}]", F.get(second, 0)
+
+    def is_valid_between(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"text":{opening}'), "_text", F.lit(f'{closing},"{_MARK}":true}}'))
+        return F.from_json(wrapped, f"struct<{_MARK}: boolean>", STRICT)[_MARK]
+
     # As a column of its own the envelope is compiled; inside ``from_json`` it would be interpreted.
-    enveloped = rows.withColumn("_envelope", F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')))
-    envelope_type = f"struct<items: array<{schema}>, closed: boolean, flawed: string>"
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), "_text", F.lit(f",{seal}]}}"))
+    envelope_type = f"struct<{_MARK}: array<{item}>, flawed: string>"
     parsed = F.from_json("_envelope", envelope_type, {**STRICT, "columnNameOfCorruptRecord": "flawed"})
-    well_formed = F.from_json("_envelope", "struct<closed: boolean>", STRICT)["closed"]
-    whole = F.col("_json.closed") & (F.size("_json.items") == 1) & (F.isnull("_json.flawed") | well_formed)
-    value = F.when(whole, F.col("_json.items")[0])
+    is_sealed = F.isnotnull("_envelope") & (F.size(items) == 2) & second[_MARK]
+    is_valid = is_valid_between("[", "]") & is_valid_between("", "")
+    value = F.when(F.when(F.isnull("_json.flawed"), is_sealed).otherwise(is_valid), F.get(items, 0))
+    enveloped = rows.withColumn("_text", text).withColumn("_envelope", envelope)
     return enveloped.withColumn("_json", parsed).select(*rows.columns, value.alias(name))

@@ -8,12 +8,12 @@ from barcast.functions.paths import from_file_path
 from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_MINUTES, BAR_VALUES, PRICES, VALUE_TEXTS, VENDOR_FIELDS
 from barcast.operators.projection import compute_once
-from barcast.sources.json_text import STRICT, quote_numbers, text_struct, with_json
+from barcast.sources.json_text import STRICT, as_spelled, quote_numbers, text_members, with_json
 
 FETCH_ORDER = ("fetched_at", "payload_id")
 
-_META_TYPE = text_struct("2. Symbol", "3. Last Refreshed")
-_ENTRY_TYPE = text_struct(*VENDOR_FIELDS)
+_META_TYPE = f"struct<{text_members('2. Symbol', '3. Last Refreshed')}>"
+_ENTRY_TYPE = f"struct<{text_members(*VENDOR_FIELDS)}>"
 
 
 def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +47,7 @@ def timed_entries(payloads: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFr
 
 def _entry_texts(payloads: DataFrame, bar_minutes: int) -> DataFrame:
     series = f"Time Series ({bar_minutes}min)"
-    schema = f"struct<`Meta Data`: {_META_TYPE}, `{series}`: map<string, {_ENTRY_TYPE}>>"
+    schema = f"`Meta Data`: {_META_TYPE}, `{series}`: map<string, {_ENTRY_TYPE}>"
     payload, members = F.col("payload"), F.col("members")
     metadata = payload["Meta Data"]
     one_by_one = _members_one_by_one(F.col("quoted"), series)
@@ -70,7 +70,7 @@ def _entry_texts(payloads: DataFrame, bar_minutes: int) -> DataFrame:
     return described.select(*about_payload, F.inline_outer(_once_per_key(members))).select(
         *about_payload,
         F.when(entry.isNotNull(), F.col("key")).alias("time_text"),
-        *(entry[field].alias(text) for field, text in zip(VENDOR_FIELDS, VALUE_TEXTS)),
+        *(as_spelled(entry[field]).alias(text) for field, text in zip(VENDOR_FIELDS, VALUE_TEXTS)),
     )
 
 

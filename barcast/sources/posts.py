@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barcast.functions.clock import epoch_seconds, parse_time
 from barcast.market import PLAIN_FIELDS, VALUE_TEXTS, VENDOR_FIELDS
 from barcast.operators.projection import compute_once
-from barcast.sources.json_text import STRICT, quote_numbers, text_struct, with_json
+from barcast.sources.json_text import STRICT, as_spelled, quote_numbers, text_members, with_json
 
 _KNOWN_FIELDS = (*VENDOR_FIELDS, *PLAIN_FIELDS, "symbol", "event_time", "@timestamp")
 
@@ -31,10 +31,10 @@ def post_records(posts: DataFrame) -> DataFrame:
         "received_at",
         "unread_body",
         (F.col("place") + 1).alias("record_no"),
-        known["symbol"].alias("symbol"),
-        known["event_time"].alias("event_time"),
+        as_spelled(known["symbol"]).alias("symbol"),
+        as_spelled(known["event_time"]).alias("event_time"),
         *(
-            F.coalesce(known[plain], known[vendor]).alias(text)
+            as_spelled(F.coalesce(known[plain], known[vendor])).alias(text)
             for plain, vendor, text in zip(PLAIN_FIELDS, VENDOR_FIELDS, VALUE_TEXTS)
         ),
         F.map_filter("record.fields", lambda name, _: ~name.isin(*_KNOWN_FIELDS)).alias("other_fields"),
@@ -48,7 +48,7 @@ def _with_records(posts: DataFrame) -> DataFrame:
     is_lone = body.rlike(r"^[ \t\r\n]*\{")
     listed = posts.withColumn("as_array", F.when(is_lone, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body))
     quoted = listed.withColumn("quoted", quote_numbers(as_array, _KNOWN_FIELDS))
-    parsed = with_json(quoted, "known", F.col("quoted"), f"array<{text_struct(*_KNOWN_FIELDS)}>")
+    parsed = with_json(quoted, "known", F.col("quoted"), text_members(*_KNOWN_FIELDS), listed=True)
     readable = F.forall(known, lambda record: record.isNotNull()) & (~is_lone | (F.size(known) == 1))
     # Variants keep the type of any value but refuse nested objects that repeat a key; text takes those.
     fields = F.coalesce(

@@ -9,12 +9,9 @@ from barcast.functions.values import all_present, parse_bar_values
 from barcast.market import BAR_KEY, BAR_VALUES, LATENESS_MINUTES, PLAIN_FIELDS, PRICES, VALUE_TEXTS
 from barcast.operators.latest import keep_latest
 from barcast.operators.projection import compute_once
-from barcast.sources.json_text import quote_numbers, with_json
+from barcast.sources.json_text import as_spelled, quote_numbers, text_members, with_json
 
-WIRE_SCHEMA = (
-    "struct<`@timestamp`: double, open: string, high: string, low: string, close: string, "
-    "volume: string, symbol: string>"
-)
+WIRE_MEMBERS = f"`@timestamp`: double, {text_members(*PLAIN_FIELDS, 'symbol')}"
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
 # Bounds on ``@timestamp``. The usual one keeps out producers that send milliseconds.
@@ -67,9 +64,9 @@ def _opened(messages: DataFrame) -> DataFrame:
     flagged = messages.withColumn("_usual", body.rlike(_USUAL_BODY))
     last_string = F.substring_index(F.substring_index(body, '"', -2), '"', 1)
     first_number = F.substring_index(F.substring_index(body, ",", 1), ":", -1).cast("double")
-    return with_json(flagged, "_parsed", F.when(~usual, quote_numbers(body, ["symbol"])), WIRE_SCHEMA).withColumns(
+    return with_json(flagged, "_parsed", F.when(~usual, quote_numbers(body, ["symbol"])), WIRE_MEMBERS).withColumns(
         {
-            "symbol": F.when(usual, last_string).otherwise(parsed["symbol"]),
+            "symbol": F.when(usual, last_string).otherwise(as_spelled(parsed["symbol"])),
             "epoch_seconds": F.when(usual, first_number).otherwise(parsed["@timestamp"]),
         }
     )

@@ -1,8 +1,10 @@
 """Reading the formats that bars, locations and models come in."""
 
 import json
+import random
 from datetime import UTC, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,6 +47,64 @@ def test_unquoted_numbers_keep_their_spelling(spark):
     assert_same_rows(post_records(posts).select(*VALUE_TEXTS), [numbers, (None,) * 5])
 
 
+def strictly_parsed(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return None
+
+
+def damaged_copies(body):
+    """The body with made-up damage: attempts to break out of a wrapper, and random edits."""
+    suffixes = ['],"x":[1', '],"closed":true}garbage', ',"x":1', ",null", ",{}", "}", "]", " ", '],"items":[{}', '}{"a":1']
+    pieces = [*'{}[]",:\\ 0-e.\n', "", "null", "NaN", '"x"', "[1]", '{"a":1}', "]}", "'"]
+    draw, copies = random.Random(0), [body + suffix for suffix in suffixes]
+    for _ in range(1500):
+        copy = draw.choice([body] * 8 + copies[: len(suffixes)])
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(copy))
+            copy = copy[:place] + draw.choice(pieces) + copy[place + draw.choice([0, 1, 3]) :]
+        copies.append(copy)
+    return list(enumerate(copies))
+
+
+@pytest.mark.parametrize("stamp", ["1", '"x"', "[1]"])
+def test_damaged_messages_are_objects_exactly_if_python_says_so(spark, stamp):
+    bodies = damaged_copies(f'{{"@timestamp":{stamp},"open":"1","more":[{{}}],"symbol":"A"}}')
+    decoded = decode_messages(frame(spark, WIRE_MESSAGES, [(n, None, 0, NOON, body) for n, body in bodies]))
+    expected = [(body, isinstance(strictly_parsed(body), dict)) for _, body in bodies]
+    assert_same_rows(decoded.select("body", "is_object"), expected)
+
+
+@pytest.mark.parametrize("entry", ['{"1. open":"1"}', "[5]", '"x"'])
+def test_damaged_payloads_are_objects_exactly_if_python_says_so(spark, entry):
+    bodies = damaged_copies(f'{{"Meta Data":{entry},"Time Series (5min)":{{"t":{entry}}}}}')
+    entries = payload_entries(frame(spark, VENDOR_PAYLOADS, [(n, body, NOON, body) for n, body in bodies]))
+    malformed = entries.where("defect = 'malformed'").select("symbol")
+    assert_same_rows(malformed, [(body,) for _, body in bodies if not isinstance(strictly_parsed(body), dict)])
+
+
+@pytest.mark.parametrize("body", ['{"symbol":"A","open":1}', '[{"symbol":"A"},{"open":[1]}]'])
+def test_damaged_posts_are_readable_exactly_if_python_says_so(spark, body):
+    def is_readable(value):
+        return isinstance(value, dict) or isinstance(value, list) and all(isinstance(item, dict) for item in value)
+
+    bodies = damaged_copies(body)
+    records = post_records(frame(spark, SHIPPER_POSTS, [(n, NOON, text) for n, text in bodies]))
+    unread = records.where("record_no IS NULL").select("unread_body")
+    assert_same_rows(unread, [(text,) for _, text in bodies if not is_readable(strictly_parsed(text))])
+
+
+def test_an_object_in_place_of_a_string_keeps_its_numbers_unquoted(spark):
+    nested = '{"symbol":5,"open":[{"open":0.5}]}'
+    body = f'{{"symbol":{nested}}}'
+    assert decode_messages(frame(spark, WIRE_MESSAGES, [(1, None, 0, NOON, body)])).first().symbol == nested
+    assert post_records(frame(spark, SHIPPER_POSTS, [(1, NOON, body)])).first().symbol == nested
+
+
 def test_payload_files_take_their_symbol_from_the_file_name(spark, tmp_path):
     payload = {"Time Series (5min)": {str(NOON): dict(zip(VENDOR_FIELDS, "13127"))}}
     for symbol in ("A", "BRK.B"):
