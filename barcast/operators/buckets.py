@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.ordered import Following, Previous, Series, scan
+from barcast.operators.sizing import core_count
 
-# A gap is generated in pieces of this many slots, so that a stray time never builds a huge array.
+# A gap is generated in pieces of this many slots, which all cores share, since a stray time makes a huge one.
 _SLOTS_PER_PIECE = 10_000
 
 
@@ -32,6 +33,7 @@ def fill_gaps(occupied: DataFrame, keys: Sequence[str], lines: Mapping[str, str]
     filled = (
         scan(occupied.withColumns(points), Series(keys, ["slot"]), neighbours, bounded=True)
         .withColumn("_piece", F.explode(F.sequence(slot, gap_end, F.lit(_SLOTS_PER_PIECE))))
+        .repartition(core_count(occupied.sparkSession), *keys, piece)
         .withColumn("_slot", F.explode(F.sequence(piece, F.least(piece + (_SLOTS_PER_PIECE - 1), gap_end))))
     )
     x = F.col("_slot")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from barcast.functions.clock import day_number, shifted, wall_time
 from barcast.functions.columns import ColumnOrName
 from barcast.operators.ordered import Previous, Series, scan
-from barcast.operators.sizing import fits_broadcast
+from barcast.operators.sizing import core_count, fits_broadcast
 
 JOIN_SALTS_SETTING = "spark.barcast.joinSalts"
 
-_DEFAULT_JOIN_SALTS = 16
+_LEAST_JOIN_SALTS = 16
+_ROW_IDS = ("message_id", "bar_id", "doc_id")
 _MOST_LISTED_VERSIONS = 32
 
 
@@ -21,15 +22,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str] = ("symbo
     """Join facts, batch or stream, to a static table that has few rows per key.
 
     The table is broadcast if its checked size allows, so the facts don't move. Otherwise each key's
-    facts are salted over ``spark.barcast.joinSalts`` tasks by a hash of the whole row, which is the same when
-    a task is retried. That also works in stateful streams; in batch, adaptive execution splits any share that
-    is still too large. ``how`` is inner, left, semi or anti.
+    facts are salted over ``spark.barcast.joinSalts`` tasks by a hash of their id, or else of the whole row, which
+    is the same when a task is retried. In batch, adaptive execution splits any share that is still too large.
+    A stream has no such help, so by default it gets a salt for every third core, which lets a key with a third
+    of the rows have a third of the cluster. ``how`` is inner, left, semi or anti.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salts = int(facts.sparkSession.conf.get(JOIN_SALTS_SETTING, str(_DEFAULT_JOIN_SALTS)))
+    spark = facts.sparkSession
+    usual = max(_LEAST_JOIN_SALTS, core_count(spark) // 3 if facts.isStreaming else 0)
+    salts = int(spark.conf.get(JOIN_SALTS_SETTING, str(usual)))
+    identity = [name for name in facts.columns if name in _ROW_IDS] or facts.columns
     # A salt that may be null would add a filter that computes every column of the facts a second time.
-    salted = facts.withColumn("_salt", F.coalesce(F.pmod(F.hash(*facts.columns), F.lit(salts)), F.lit(0)))
+    salted = facts.withColumn("_salt", F.coalesce(F.pmod(F.hash(*identity), F.lit(salts)), F.lit(0)))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 

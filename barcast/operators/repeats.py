@@ -7,38 +7,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.joins import lookup
-from barcast.operators.sizing import core_count, is_large, max_block_rows
+from barcast.operators.sizing import core_count, is_large, max_block_rows, shuffle_task_count
 from barcast.scratch import materialize
 
 _COPIES_PER_PIECE = 10_000
 _PARTS_PER_CORE = 4
 
 
-def join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> DataFrame:
     """A left join of two sides that may both hold a key any number of times.
 
     Adaptive execution only splits the left side of such a join. Here the rows of a crowded key are dealt
     into parts on either side, and every left part meets every right part in a task of its own. The rows of
-    a side must differ from each other, and are read twice if the input is large.
+    a side must differ from each other, and are read twice if the input is large or ``task_rows`` is given: the
+    most pairs of one key that a task should make.
     """
-    if not (is_large(left) or is_large(right)):
+    if not (task_rows or is_large(left) or is_large(right)):
         return left.join(right, list(keys), "left")
-    crowded = materialize(_crowded_keys(left, right, keys))
+    crowded = _crowded_keys(left, right, keys, task_rows or max_block_rows(left.sparkSession))
     if crowded.isEmpty():
         return left.join(right, list(keys), "left")
 
+    crowded = materialize(crowded)
     left_parts = _dealt(left, crowded, keys, own="_left", other="_right")
     right_parts = _dealt(right, crowded, keys, own="_right", other="_left")
     partners = right_parts.select(*right.columns, "_left", "_right", F.lit(True).alias("_met"))
-    joined = left_parts.join(partners, [*keys, "_left", "_right"], "left")
+    # Left to adaptive execution, parts of few bytes would be merged into one task however many pairs they make.
+    cell = [*keys, "_left", "_right"]
+    joined = left_parts.repartition(shuffle_task_count(left.sparkSession), *cell).join(partners, cell, "left")
     # A key with several right parts has partners, even if one of those parts came out empty.
     return joined.where("_met OR _right_count = 1").select(*dict.fromkeys([*keys, *left.columns, *right.columns]))
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame:
     """The keys that need several parts on a side, for no two parts to give more rows than a task should take."""
-    spark = left.sparkSession
-    part_rows, most_parts = math.isqrt(max_block_rows(spark)), _PARTS_PER_CORE * core_count(spark)
+    part_rows, most_parts = math.isqrt(task_rows), _PARTS_PER_CORE * core_count(left.sparkSession)
     is_left = F.col("is_left")
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     counts = (
@@ -60,10 +63,12 @@ def _dealt(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, o
 
 
 def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, at least once. Many tasks share the work on a large number."""
+    """Each row as often as its column ``times`` says, at least once.
+
+    The size of the input says nothing about that of the output, so pieces of the work are always dealt to all cores.
+    """
     count, done = F.col(times), F.col("_done")
     pieces = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_PIECE))))
-    if is_large(rows):
-        pieces = pieces.repartition(core_count(rows.sparkSession), *pieces.columns)
+    pieces = pieces.repartition(core_count(rows.sparkSession), *pieces.columns)
     copies = F.sequence(F.lit(1), F.least(count - done, F.lit(_COPIES_PER_PIECE)))
     return pieces.withColumn("_copy", F.explode(copies)).drop(times, "_done", "_copy")

@@ -40,6 +40,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or as many as it takes to use every core."""
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_task_count(rows: DataFrame, task_bytes: int = 64 * MEBIBYTE) -> int:
     """Enough tasks to use every core and to give none much more than ``task_bytes`` of what ``rows`` reads."""
     return max(core_count(rows.sparkSession), source_bytes(rows) // task_bytes + 1)

@@ -12,7 +12,7 @@ from barcast.market import BAR_KEY, BAR_VALUES, PRICES, VALUE_TEXTS
 from barcast.operators.buckets import fill_gaps
 from barcast.operators.latest import keep_latest
 from barcast.operators.ordered import Position, Previous, Series, SumBefore, scan
-from barcast.scratch import stored_if_large
+from barcast.scratch import materialize, stored_if_large
 from barcast.sources.payloads import FETCH_ORDER, payload_bars
 from barcast.sources.posts import encode_record
 from barcast.sources.wire import settled_wire_bars
@@ -69,18 +69,16 @@ def sequence_entries(entries: DataFrame) -> DataFrame:
 def minute_lists(entries: DataFrame) -> DataFrame:
     """For each minute that has bars, in true time order, the symbols and closes to replay in it.
 
-    Lists are built after repeats are gone, so a symbol adds at most sixty items to each.
+    Lists are built after repeats are gone, so a symbol adds at most sixty items to each. The minutes are
+    numbered apart from them, so that no list has to move again.
     """
-    minutes = (
-        latest_revisions(entries)
-        .groupBy(floor_time("bar_time", 1).alias("minute_start"))
-        .agg(F.sort_array(F.collect_list(F.struct("symbol", "bar_time", "close_price"))).alias("bars"))
-    )
-    timeline = Series([], ["minute_start"])
-    numbered = scan(
-        stored_if_large(minutes), timeline, {"tick_no": Position()}, day_number("minute_start"), bounded=True
-    )
-    return numbered.select(
+    minute_start = floor_time("bar_time", 1).alias("minute_start")
+    bars = materialize(latest_revisions(entries).select(minute_start, *BAR_KEY, "close_price"))
+    minutes, timeline = bars.select("minute_start").distinct(), Series([], ["minute_start"])
+    ticks = scan(minutes, timeline, {"tick_no": Position()}, day_number("minute_start"), bounded=True)
+    in_order = F.sort_array(F.collect_list(F.struct(*BAR_KEY, "close_price")))
+    lists = bars.groupBy("minute_start").agg(in_order.alias("bars"))
+    return lists.join(ticks, "minute_start").select(
         "minute_start",
         "tick_no",
         hhmm("minute_start").alias("hhmm"),

@@ -93,11 +93,15 @@ def test_a_join_of_repeats_spreads_a_key_that_is_hot_on_the_right(spark):
 
 def test_many_repeats_of_one_row_are_made_by_several_tasks(spark):
     counts = {"once": 1, "edge": 10_000, "beyond": 10_001, "flood": 150_000}
-    with configured(spark, {MAX_BLOCK_ROWS_SETTING: "1"}):
-        rows = repeated(frame(spark, "name string, times bigint", counts.items()), "times")
-        tasks = rows.groupBy("name", F.spark_partition_id()).count()
-        assert dict(tasks.groupBy("name").sum("count").collect()) == counts
-        assert tasks.agg(F.max("count")).first()[0] <= counts["flood"] / 2
+    rows = repeated(frame(spark, "name string, times bigint", counts.items()), "times")
+    tasks = rows.groupBy("name", F.spark_partition_id()).count()
+    assert dict(tasks.groupBy("name").sum("count").collect()) == counts
+    assert tasks.agg(F.max("count")).first()[0] <= counts["flood"] / 2
+
+
+def test_a_huge_gap_is_filled_by_several_tasks(spark):
+    filled = fill_gaps(frame(spark, "slot bigint", [(0,), (1_000_000,)]), [])
+    assert filled.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400_000
 
 
 @pytest.mark.parametrize("join", [as_of, version_in_force])

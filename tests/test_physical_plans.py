@@ -58,6 +58,13 @@ def test_prices_are_not_converted_where_bars_are_only_counted(plan_of):
     assert "split(" not in plan_of("approx_heavy_symbols")
 
 
+def test_the_timeline_numbers_its_minutes_without_their_lists(spark, odd_dir):
+    plan = QUERIES["minute_timeline"](spark, odd_dir)._jdf.queryExecution().optimizedPlan()
+    lists, numbers = (plan.child().children().apply(side).toString() for side in range(2))
+    assert "collect_list" in lists and "Window" not in lists
+    assert "Window" in numbers and "collect_list" not in numbers
+
+
 def test_only_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<difference:double,geohash:string>" in plan_of("map_tile_counts")
 
