@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
+        self.own_names: set[str] = set()
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,6 +40,19 @@ class Folder:
         names = (status.getPath().getName() for status in listed)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_number(self, name_format: str) -> int:
+        """The number of the last of files that are numbered from 1 on, or 0. It takes a logarithmic number of probes."""
+        last, step = 0, 1
+        while step:
+            if self.has(name_format.format(last + step)):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return last
+
+    def size_of(self, name: str) -> int:
+        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self / name))
         try:
@@ -61,12 +75,19 @@ class Folder:
         if self.has(name) or not self._system.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
-    def set_modified_millis(self, name: str, millis: int) -> None:
-        """Set a file's modification time. Object stores ignore the request, which is an error here."""
-        file = self._hadoop_path(self / name)
-        self._system.setTimes(file, millis, -1)
-        if self._system.getFileStatus(file).getModificationTime() != millis:
-            raise OSError(f"the file system of {self.path} does not keep modification times")
+    def make(self, name: str) -> None:
+        self._system.mkdirs(self._hadoop_path(self / name))
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before. What is written under it belongs to this object."""
+        name = f"{prefix}{uuid4().hex}"
+        self.own_names.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove what was written under a :meth:`new_name` of this very object. Any other name is an error."""
+        self.own_names.remove(name)
+        self._system.delete(self._hadoop_path(self / name), True)
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a subfolder with a name of its own, which goes away when the application ends."""

@@ -1,23 +1,16 @@
 """Jobs that build the stored history from downloaded slices."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barcast.functions.clock import month_of
 from barcast.market import BAR_KEY
-from barcast.operators.sizing import write_task_count
-from barcast.plans.history import assemble, latest_slice_bars, symbols_without_lines
-from barcast.scratch import cached
+from barcast.plans.history import assemble, latest_slice_bars, slices_in_order
+from barcast.scratch import cached, workspace
+from barcast.sinks.history_files import HistoryFiles
 from barcast.sinks.table import Table
 from barcast.sinks.upsert import AUDIT_SCHEMA, upsert
-from barcast.sources.history import (
-    fits_folder_name,
-    folder_name,
-    read_history_lines,
-    settled_history_bars,
-    to_csv_columns,
-)
-from barcast.sources.slices import bad_lines, is_readable, slice_lines, unreadable_slices, whole_slices
+from barcast.sources.history import settled_history_bars
+from barcast.sources.slices import bad_lines, slice_lines, unreadable_slices
 
 STORED_BARS = (
     "symbol string, bar_time timestamp_ntz, open_price double, high_price double, low_price double, "
@@ -26,40 +19,17 @@ STORED_BARS = (
 
 
 def assemble_histories(slices: DataFrame, target: str) -> DataFrame:
-    """Concatenate each symbol's slices into its CSV history, and return the numbered lines.
+    """Concatenate each symbol's slices into its CSV history, and return the numbered lines of all stored files.
 
-    The table ``histories`` has a folder per symbol whose files, in name order, are the history. A long
-    history is split over many files and tasks. A rerun replaces the symbols that it has readable slices
-    for and leaves the others. Unreadable slices go to ``quarantine``, as do those of a symbol that is too long
-    for a folder name. ``lines`` records where each line of the last run came from.
+    ``histories`` has a folder per symbol whose files, in name order, are the history. A rerun replaces the
+    symbols that it has readable slices for and leaves the others. Unreadable slices go to ``quarantine``.
     """
     spark = slices.sparkSession
-    reason = F.when(~is_readable(), "unreadable").when(~fits_folder_name(), "long_symbol")
-    with Table(spark, f"{target}/quarantine").publishing(whole_slices(slices.where(reason.isNotNull()), reason)):
-        lines = Table(spark, f"{target}/lines").publish(assemble(slices)).read()
-    filed = lines.where(fits_folder_name())
-    _write_histories(filed, symbols_without_lines(slices), f"{target}/histories")
-    _check_read_back(filed, read_history_lines(spark, f"{target}/histories"))
-    return lines
-
-
-def _write_histories(lines: DataFrame, empty_symbols: DataFrame, path: str) -> None:
-    histories = Table(lines.sparkSession, path, partition_by="symbol", file_format="csv")
-    named, order = {"symbol": folder_name()}, ["symbol", "line_no"]
-    emptied = histories.partitions_of(empty_symbols.withColumns(named)) if histories.exists() else set()
-    in_order = lines.withColumns(named).repartitionByRange(write_task_count(lines), *order).sortWithinPartitions(*order)
-    histories.replace_partitions(to_csv_columns(in_order), also=lambda symbol: symbol in emptied, keep_order=True)
-
-
-def _check_read_back(lines: DataFrame, stored: DataFrame) -> None:
-    """Raise unless each written symbol's files hold its lines, going by a sum of line hashes."""
-    digest = F.xxhash64(*stored.columns).cast("decimal(38, 0)")
-    written = lines.select("symbol", F.lit(True).alias("written"), digest.alias("digest"))
-    read = stored.select("symbol", F.lit(False).alias("written"), (-digest).alias("digest"))
-    differs = F.bool_or("written") & (F.sum("digest") != 0)
-    balance = written.unionByName(read).groupBy("symbol").agg(differs.alias("differs"))
-    if damaged := balance.where("differs").first():
-        raise OSError(f"the CSV history of {damaged.symbol!r} does not read back as it was written")
+    histories = HistoryFiles(spark, f"{target}/histories")
+    with Table(spark, f"{target}/quarantine").publishing(unreadable_slices(slices)), workspace(spark) as store:
+        chosen = store(slices_in_order(slices))
+        histories.replace(store(assemble(slices, chosen)), chosen)
+    return histories.numbered_lines()
 
 
 def upsert_history(history: DataFrame, slices: DataFrame, target: str) -> DataFrame:

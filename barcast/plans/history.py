@@ -54,24 +54,20 @@ def slice_coverage(slices: DataFrame) -> DataFrame:
     )
 
 
-def assemble(slices: DataFrame) -> DataFrame:
-    """Each symbol's chosen slices end to end, newest slice first, with the lines numbered throughout.
+def slices_in_order(slices: DataFrame) -> DataFrame:
+    """The slices that make up each symbol's history, newest first, with their ``n_lines`` and the ``lines_before``.
 
-    Only the lengths of a symbol's (at most 24) slices meet in one task. They give every slice the
-    number of its first line, so the lines themselves are numbered wherever they lie.
+    Only the lengths of a symbol's (at most 24) slices meet in one task.
     """
-    chosen = _chosen_downloads(slices.where(F.col("slice_name").isin(*SLICE_NAMES)))
+    chosen = _chosen_downloads(slices.where(F.col("slice_name").isin(*SLICE_NAMES))).where("slice_id IS NOT NULL")
     ranked = chosen.withColumn("slice_no", F.array_position(F.lit(list(SLICE_NAMES)), F.col("slice_name")))
-    offsets = scan(ranked, Series(["symbol"], ["slice_no"]), {"lines_before": SumBefore("n_lines")}, bounded=True)
-    lines = slice_lines(slices.join(offsets.select("slice_id", "lines_before"), "slice_id"))
-    line_no = (F.col("lines_before") + F.col("place")).alias("line_no")
-    return lines.select("symbol", line_no, "slice_name", "time_text", *BAR_VALUES)
+    return scan(ranked, Series(["symbol"], ["slice_no"]), {"lines_before": SumBefore("n_lines")}, bounded=True)
 
 
-def symbols_without_lines(slices: DataFrame) -> DataFrame:
-    """The symbols whose chosen slices are readable and all empty, so that :func:`assemble` has no row for them."""
-    chosen = _chosen_downloads(slices.where(F.col("slice_name").isin(*SLICE_NAMES)))
-    return chosen.groupBy("symbol").agg(F.sum("n_lines").alias("n_lines")).where("n_lines = 0").select("symbol")
+def assemble(slices: DataFrame, in_order: DataFrame) -> DataFrame:
+    """The lines of the :func:`slices_in_order`, numbered throughout each symbol wherever they lie."""
+    lines = slice_lines(slices.join(in_order.select("slice_id", "lines_before"), "slice_id"))
+    return lines.select("symbol", (F.col("lines_before") + F.col("place")).alias("line_no"), "time_text", *BAR_VALUES)
 
 
 def latest_slice_bars(lines: DataFrame) -> DataFrame:
@@ -130,13 +126,16 @@ def price_spikes(history: DataFrame, least_jump: float = 0.1, agreement: float =
     ``jump`` is the close's distance from the middle of its neighbours' closes, as a share of that middle. It
     must exceed ``least_jump``, and the neighbours may differ by at most ``agreement`` times that distance.
     A true move or a share split leaves them far apart. Least squares gives a single spike great weight, so
-    these are worth a look before training.
+    these are worth a look before training. Neighbours are the bars stored last for the times before and after,
+    so every copy of a repeated spike is listed.
     """
     before, after = map(F.col, NEIGHBOUR_LABELS)
     middle = (before + after) / 2
     distance = F.col("close_price") - middle
+    bars = history_bars(history).select("bar_id", *BAR_KEY, "close_price")
+    neighbours = along_series(keep_latest(bars, BAR_KEY, ["bar_id"]), NEIGHBOUR_LABELS)
     return (
-        along_series(history_bars(history), NEIGHBOUR_LABELS)
+        bars.join(neighbours.select(*BAR_KEY, *NEIGHBOUR_LABELS), list(BAR_KEY))
         .withColumn("jump", F.when(middle > 0, distance / middle))
         .where((F.abs("jump") > least_jump) & (F.abs(after - before) <= agreement * F.abs(distance)))
         .select("bar_id", *BAR_KEY, before, "close_price", after, "jump")

@@ -88,9 +88,13 @@ def history_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HISTORY_PRICE_SPIKES_SQL = statement("""
+    WITH neighbours AS (
+        SELECT symbol, bar_time, lag(close_price) OVER series AS previous_close,
+               lead(close_price) OVER series AS following_close, (previous_close + following_close) / 2 AS middle
+        FROM settled_stored_bars WINDOW series AS (PARTITION BY symbol ORDER BY bar_time))
     SELECT bar_id, symbol, bar_time, previous_close, close_price, following_close,
            (close_price - middle) / middle AS jump
-    FROM (SELECT *, (previous_close + following_close) / 2 AS middle FROM labelled_bars)
+    FROM stored_bars JOIN neighbours USING (symbol, bar_time)
     WHERE middle > 0 AND abs(jump) > 0.1 AND 4 * abs(following_close - previous_close) <= abs(close_price - middle)
 """)
 

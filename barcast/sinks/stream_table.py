@@ -18,6 +18,11 @@ def stream_table_columns(folder: Folder) -> dict[str, str] | None:
     return json.loads(folder.read_text(_COLUMNS_FILE)) if folder.has(_COLUMNS_FILE) else None
 
 
+def has_batch_folders(folder: Folder) -> bool:
+    """Whether a reader must look into subfolders. They are not named as partitions, which would add a column."""
+    return folder.has(_COLUMNS_FILE) and not folder.has("_spark_metadata")
+
+
 class StreamTable:
     """Creates the table if it is absent. It is plain Parquet, which other streams can follow in turn.
 
@@ -38,17 +43,23 @@ class StreamTable:
         self._check(rows.schema)
         return rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.folder.path)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add the output of a ``foreachBatch`` call in one step, unless a run before a restart did."""
         self._check(rows.schema)
-        draft, final = f"_draft-{uuid4().hex}", f"batch={batch_id}"
+        draft, final = f"_draft-{uuid4().hex}", f"batch-{batch_id}"
         if not self.folder.has(final):
             rows.write.parquet(self.folder / draft)
             self.folder.rename(draft, final)
 
     def read(self) -> DataFrame:
         """The rows of all committed micro-batches."""
-        return self._spark.read.schema(self._schema).parquet(self.folder.path).select(*self._columns)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=has_batch_folders(self.folder)).select(*self._columns)
+
+    def follow(self) -> DataFrame:
+        """The rows as a stream that takes whole micro-batches, in their order. The table may still be empty."""
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(self.folder.path, recursiveFileLookup=has_batch_folders(self.folder))
 
     def _check(self, schema: StructType | str) -> None:
         if (columns := column_types(schema)) != self._columns:

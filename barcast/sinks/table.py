@@ -7,8 +7,9 @@ name the folders that make up the table::
     _version-00000002.json
     write=<id>/bar_date=2023-06-12/part-*.parquet
 
-Nothing is ever changed in place or deleted; :meth:`Table.unused_folders` tells a retention job what may
-go. A table has one writer at a time and any number of readers.
+Nothing is ever changed in place. A long-running writer may remove its own superseded writes; for all others,
+:meth:`Table.unused_folders` tells a retention job what may go. A table has one writer at a time
+and any number of readers.
 """
 
 import json
@@ -17,9 +18,8 @@ from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,18 +28,12 @@ from barcast.operators.sizing import core_count
 from barcast.scratch import cached
 from barcast.session import configured, meanwhile
 
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {},
-    "csv": {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-}
-
 # Spark's folder name for a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FOLDERS_LISTED_WITHOUT_TASKS = 32
 _MOST_APPENDS_PER_PARTITION = 50
-_SHARDS = 8
+_VERSION_FILE = "_version-{:08d}.json"
 
 
 class SchemaMismatch(ValueError):
@@ -69,9 +63,9 @@ def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def shard_of(key: str) -> Column:
-    """The partition ``shard`` of a table with one row per key, so that an upsert rewrites only a part of it."""
-    return F.pmod(F.xxhash64(key), F.lit(_SHARDS)).cast("int").alias("shard")
+def listing_with_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Left alone, Spark starts a task for every single folder that it has to list."""
+    return configured(spark, {_LISTING_TASKS_SETTING: str(4 * core_count(spark))})
 
 
 class Table:
@@ -84,9 +78,10 @@ class Table:
         self._spark = spark
         self._partition_by = partition_by
         self._file_format = file_format
+        self._superseded: set[str] = set()
 
     def exists(self) -> bool:
-        return self.folder.has(_version_file(1))
+        return self.folder.has(_VERSION_FILE.format(1))
 
     def create(self, schema: StructType | str) -> "Table":
         """Create the empty table if it is absent; an existing one must have this schema."""
@@ -96,14 +91,9 @@ class Table:
         return self
 
     def version(self) -> Version | None:
-        """The current version, found in a logarithmic number of probes. None if the table is absent."""
-        newest, step = 0, 1
-        while step:
-            if self.folder.has(_version_file(newest + step)):
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        return Version(**json.loads(self.folder.read_text(_version_file(newest)))) if newest else None
+        """The current version. None if the table is absent."""
+        newest = self.folder.last_number(_VERSION_FILE)
+        return Version(**json.loads(self.folder.read_text(_VERSION_FILE.format(newest)))) if newest else None
 
     def last_batch_id(self) -> int:
         """The last micro-batch that the table includes; -1 if there is none."""
@@ -113,29 +103,20 @@ class Table:
     def read(self, partitions: Callable[[str], bool] = lambda value: True) -> DataFrame:
         """The current rows of the partitions whose value, as text, is accepted. Later writes don't show."""
         version = self._existing_version()
-        paths = [self.folder / name for name in version.folders if partitions(_partition_value(name))]
-        if not paths:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in version.columns.items())
-            return self._spark.range(1).select(*nulls).limit(0)
-        options = {**FORMAT_OPTIONS[version.file_format], "basePath": self.folder.path}
-        # Left alone, Spark starts a task for every single folder that it has to list.
-        few_tasks = configured(self._spark, {_LISTING_TASKS_SETTING: str(4 * core_count(self._spark))})
-        with few_tasks if len(paths) > _FOLDERS_LISTED_WITHOUT_TASKS else nullcontext():
-            files = self._spark.read.load(paths, version.file_format, schema_text(version.columns), **options)
-        return files.select(*version.columns)
+        return self._read_folders(version, [name for name in version.folders if partitions(_partition_value(name))])
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``changes`` has rows for."""
         version = self._existing_version()
         if version.partition_by is None or not version.folders:
             return self.read()
-        touched = self.partitions_of(changes)
-        return self.read(lambda value: value in touched)
+        value = F.coalesce(F.col(version.partition_by).cast("string"), F.lit(""))
+        touched = {text for (text,) in changes.select(value).distinct().collect()}
+        return self.read(lambda text: text in touched)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to: one value, as text, for each folder that they would fill."""
-        value = F.coalesce(F.col(self._existing_version().partition_by).cast("string"), F.lit(""))
-        return {text for (text,) in rows.select(value).distinct().collect()}
+    def partitions(self) -> set[str]:
+        """The values of the current partitions, as text."""
+        return set(map(_partition_value, self._existing_version().folders))
 
     def paths(self) -> list[str]:
         """The folders that hold the current files, for readers other than this library."""
@@ -144,10 +125,15 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask while no job is writing."""
-        version = self.version()
-        used = {name.partition("/")[0] for name in version.folders} if version else set()
+        used = self._used_writes()
         return [self.folder / name for name in self.folder.names() if name not in used]
 
+    def remove_superseded(self) -> None:
+        """Remove what this object wrote and had already superseded at the call before, which gives readers time."""
+        for name in self._superseded:
+            self.folder.remove_own(name)
+        self._superseded = self.folder.own_names - self._used_writes()
+
     def publish(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Replace the whole content."""
         return self.replace_partitions(rows, batch_id, also=lambda value: True)
@@ -156,33 +142,30 @@ class Table:
         """:meth:`publish` a side output while the ``with`` block does the job's main work."""
         return meanwhile(self._spark, lambda: self.publish(rows))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Add rows. As in all writes, a ``batch_id`` that is already included changes nothing.
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, dropping: Callable[[str], bool] = lambda value: False
+    ) -> "Table":
+        """Add rows, and empty the partitions whose value ``dropping`` accepts of what they had.
 
-        A partition that many appends have gone to is first rewritten as a few large files.
+        As in all writes, a ``batch_id`` that is already included changes nothing. A partition that many appends
+        have gone to is first rewritten as a few large files.
         """
         version = self._version_for(rows.schema)
         appends = Counter(map(_partition_value, version.folders))
         if scattered := {value for value, count in appends.items() if count >= _MOST_APPENDS_PER_PARTITION}:
             version = self.replace_partitions(self.read(lambda value: value in scattered)).version()
         if _is_new(batch_id, version):
-            self._commit(version, version.folders + self._write(rows, version), batch_id)
+            kept = [name for name in version.folders if not dropping(_partition_value(name))]
+            self._commit(version, kept + self._write(rows, version), batch_id)
         return self
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        also: Callable[[str], bool] = lambda value: False,
-        keep_order: bool = False,
+        self, rows: DataFrame, batch_id: int | None = None, also: Callable[[str], bool] = lambda value: False
     ) -> "Table":
-        """Replace the partitions that ``rows`` has, and empty those whose value ``also`` accepts.
-
-        With ``keep_order`` the files follow the partitioning and sort order that ``rows`` comes with.
-        """
+        """Replace the partitions that ``rows`` has, and empty those whose value ``also`` accepts."""
         version = self._version_for(rows.schema)
         if _is_new(batch_id, version):
-            written = self._write(rows, version, keep_order)
+            written = self._write(rows, version)
             replaced = {_partition_value(name) for name in written}
             values = {name: _partition_value(name) for name in version.folders}
             kept = [name for name, value in values.items() if value not in replaced and not also(value)]
@@ -214,26 +197,33 @@ class Table:
             raise SchemaMismatch(f"{self.folder.path} has columns {version.columns}, not {columns}")
         return version
 
-    def _write(self, rows: DataFrame, version: Version, keep_order: bool = False) -> list[str]:
-        name = f"write=w{uuid4().hex}"
-        options = FORMAT_OPTIONS[version.file_format]
+    def _read_folders(self, version: Version, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in version.columns.items())
+            return self._spark.range(1).select(*nulls).limit(0)
+        paths, schema = [self.folder / name for name in folders], schema_text(version.columns)
+        with listing_with_few_tasks(self._spark) if len(paths) > _FOLDERS_LISTED_WITHOUT_TASKS else nullcontext():
+            files = self._spark.read.load(paths, version.file_format, schema, basePath=self.folder.path)
+        return files.select(*version.columns)
+
+    def _used_writes(self) -> set[str]:
+        version = self.version()
+        return {name.partition("/")[0] for name in version.folders} if version else set()
+
+    def _write(self, rows: DataFrame, version: Version) -> list[str]:
+        name = self.folder.new_name("write=w")
         if version.partition_by is None:
-            rows.write.save(self.folder / name, version.file_format, **options)
+            rows.write.save(self.folder / name, version.file_format)
             return [name]
-        if not keep_order:
-            # Few files for a small partition, many tasks for a large one.
-            rows = rows.hint("rebalance", version.partition_by)
-        rows.write.save(self.folder / name, version.file_format, partitionBy=version.partition_by, **options)
+        # Few files for a small partition, many tasks for a large one.
+        balanced = rows.hint("rebalance", version.partition_by)
+        balanced.write.save(self.folder / name, version.file_format, partitionBy=version.partition_by)
         return [f"{name}/{partition}" for partition in self.folder.names(name)]
 
     def _commit(self, version: Version, folders: list[str], batch_id: int | None) -> None:
         included = version.batch_id if batch_id is None else batch_id
         successor = replace(version, number=version.number + 1, folders=folders, batch_id=included)
-        self.folder.create_text(_version_file(successor.number), json.dumps(asdict(successor)))
-
-
-def _version_file(number: int) -> str:
-    return f"_version-{number:08d}.json"
+        self.folder.create_text(_VERSION_FILE.format(successor.number), json.dumps(asdict(successor)))
 
 
 def _partition_value(folder: str) -> str:

@@ -1,25 +1,21 @@
 """The stored history that training reads, from the history table or from CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import parse_time
+from barcast.functions.clock import parse_time, seconds_between
 from barcast.functions.paths import from_file_path
 from barcast.functions.values import is_finite
-from barcast.market import BAR_KEY, BAR_VALUES, PLAIN_FIELDS, PRICES
+from barcast.market import BAR_KEY, BAR_VALUES, PRICES
 from barcast.operators.latest import keep_latest
 from barcast.operators.ordered import Series
 from barcast.operators.projection import compute_once
 from barcast.scratch import materialize
-from barcast.sinks.table import Table
+from barcast.sinks.history_files import CSV_NAMES, CSV_SCHEMA, HistoryFiles
 
-HISTORY_CSV_SCHEMA = "time string, open double, high double, low double, close double, volume int"
 HISTORY_SERIES = Series(keys=["symbol"], order=["bar_time", "bar_id"])
 
-_CSV_NAMES = {"time_text": "time", **dict(zip(BAR_VALUES, PLAIN_FIELDS))}
-
-# With Spark's own escapes on top, a symbol encoded to this length still fits a folder name of 255 bytes.
-_LONGEST_ENCODED_SYMBOL = 147
+_ID_HASH_BITS = 36
 
 
 def with_bar_time(history: DataFrame) -> DataFrame:
@@ -39,39 +35,29 @@ def settled_history_bars(history: DataFrame) -> DataFrame:
 
 
 def as_history_rows(bars: DataFrame) -> DataFrame:
-    """Typed bars, such as those archived from the topic, as history rows. Times are cut to whole seconds."""
+    """Typed bars, such as those archived from the topic, as history rows. Times are cut to whole seconds.
+
+    Where bars have an ``arrived_at``, ids rise with the delay, so that a correction counts as stored last.
+    """
     time_text = F.substring_index(F.col("bar_time").cast("string"), ".", 1)
     bar_id = F.xxhash64(*BAR_KEY, *BAR_VALUES)
+    if "arrived_at" in bars.columns:
+        delay_millis = (1000 * seconds_between("bar_time", "arrived_at")).cast("bigint")
+        bar_id = F.shiftleft(delay_millis, _ID_HASH_BITS) + F.pmod(bar_id, F.lit(1 << _ID_HASH_BITS))
     return bars.select(bar_id.alias("bar_id"), "symbol", time_text.alias("time_text"), *BAR_VALUES)
 
 
-def to_csv_columns(history: DataFrame) -> DataFrame:
-    """History rows under the header names of the CSV files, plus ``symbol``."""
-    return history.select(*_CSV_NAMES, "symbol").withColumnsRenamed(_CSV_NAMES)
-
-
-def folder_name() -> Column:
-    """The symbol as it names the folder of its CSV history: in ASCII, which every file system keeps."""
-    return F.url_encode("symbol")
-
-
-def fits_folder_name() -> Column:
-    return F.length(folder_name()) <= _LONGEST_ENCODED_SYMBOL
-
-
 def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV histories with their declared schema. The files have no symbol; it comes from their path.
 
-    ``path`` is either the table that the assembly job wrote, or a folder of ``<SYMBOL>_history.csv``.
+    ``path`` is either what the assembly job wrote, or a folder of ``<SYMBOL>_history.csv``.
     """
-    table = Table(spark, path)
-    if table.exists():
-        # Spark files the empty string under the folder name that it reads as null.
-        lines = table.read().fillna("", "symbol").withColumn("symbol", F.url_decode("symbol"))
-    else:
-        files = spark.read.csv(path, HISTORY_CSV_SCHEMA, header=True, pathGlobFilter="*_history.csv")
-        lines = files.withColumn("symbol", from_file_path(r"([^/]*)_history\.csv$"))
-    return lines.select("symbol", *(F.col(field).alias(name) for name, field in _CSV_NAMES.items()))
+    assembled = HistoryFiles(spark, path)
+    if assembled.exists():
+        return assembled.lines().select("symbol", *CSV_NAMES)
+    files = spark.read.csv(path, CSV_SCHEMA, header=True, pathGlobFilter="*_history.csv")
+    symbol = from_file_path(r"([^/]*)_history\.csv$").alias("symbol")
+    return files.select(symbol, *(F.col(field).alias(name) for name, field in CSV_NAMES.items()))
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:

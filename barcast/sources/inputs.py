@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.folders import Folder
 from barcast.schemas import INPUT_TABLES
-from barcast.sinks.stream_table import stream_table_columns
+from barcast.sinks.history_files import HistoryFiles
+from barcast.sinks.stream_table import has_batch_folders, stream_table_columns
 from barcast.sinks.table import Table, column_types, schema_text
 from barcast.sources.documents import as_indexed_documents
 from barcast.sources.history import as_history_rows, read_history_csv
@@ -19,17 +20,19 @@ def open_input(spark: SparkSession, name: str, path: str) -> DataFrame:
     Payloads may also be JSON files, histories CSV files, locations a CSV file, and models the folders that
     Spark ML saves.
     """
-    folder, version = Folder(spark, path), Table(spark, path).version()
+    folder, table = Folder(spark, path), Table(spark, path)
     if name == "vendor_payloads" and folder.matches("[!_]*.json"):
         return read_payload_files(spark, path)
-    if name == "history_bars" and (version.file_format == "csv" if version else folder.matches("*_history.csv")):
+    if name == "history_bars" and (HistoryFiles(spark, path).exists() or folder.matches("*_history.csv")):
         return read_history_csv(spark, path)
     if name == "symbol_locations" and path.endswith(".csv"):
         return read_locations_csv(spark, path)
     if name == "saved_models" and folder.matches("*model/metadata"):
         return read_ml_models(spark, path)
-    rows = Table(spark, path).read() if version else spark.read.schema(parquet_schema(folder, name)).parquet(path)
-    return conformed(rows, name)
+    if table.exists():
+        return conformed(table.read(), name)
+    reader = spark.read.schema(parquet_schema(folder, name))
+    return conformed(reader.parquet(path, recursiveFileLookup=has_batch_folders(folder)), name)
 
 
 def parquet_schema(folder: Folder, name: str) -> str:

@@ -62,12 +62,8 @@ def slice_lines(slices: DataFrame) -> DataFrame:
 
 def unreadable_slices(slices: DataFrame) -> DataFrame:
     """Quarantine rows for slices without a usable header."""
-    return whole_slices(slices.where(~is_readable()), F.lit("unreadable"))
-
-
-def whole_slices(slices: DataFrame, reason: Column) -> DataFrame:
-    """Quarantine rows that hold a whole slice each."""
-    return _quarantined(slices.withColumn("place", F.lit(None).cast("int")), reason, "body")
+    unreadable = slices.where(~is_readable()).withColumn("place", F.lit(None).cast("int"))
+    return _quarantined(unreadable, F.lit("unreadable"), "body")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

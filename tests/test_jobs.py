@@ -18,6 +18,7 @@ from barcast.jobs.history import assemble_histories, upsert_history
 from barcast.jobs.index import MAPPING_FILE, compact_index, export_index, replay_into_index
 from barcast.jobs.locations import load_locations
 from barcast.jobs.models import export_ml_model, promote_models, publish_registry
+from barcast.jobs.training import train_from_slices
 from barcast.market import VALUE_TEXTS, VENDOR_FIELDS
 from barcast.queries.forecasts import FORECAST_BACKFILL_SQL, PAYLOAD_TO_CHART_JOB_SQL
 from barcast.schemas import FORECAST_DOCS, HISTORY_SLICES
@@ -72,10 +73,10 @@ def test_a_history_is_plain_csv_and_a_rerun_replaces_only_its_symbols(spark, tar
     assert [line for line in written if line != HEADER] == [new, old]
     assert reasons(spark, target) == {"unreadable": 1}
 
-    assemble_histories(slices(downloads[1]), target)
-    assert_same_rows(stored(spark, target, "histories").select("symbol", "close"), [("A", 5.0), ("B", 1.5)])
-    assemble_histories(slices(("B", "year1month1", HEADER)), target)
-    assert_same_rows(stored(spark, target, "histories").select("symbol", "close"), [("A", 5.0)])
+    replaced = assemble_histories(slices(downloads[1]), target)
+    assert_same_rows(replaced.select("symbol", "close_price"), [("A", 5.0), ("B", 1.5)])
+    emptied = assemble_histories(slices(("B", "year1month1", HEADER)), target)
+    assert_same_rows(emptied.select("symbol", "close_price"), [("A", 5.0)])
 
 
 def test_a_long_history_keeps_its_order_across_files(spark, target):
@@ -88,13 +89,14 @@ def test_a_long_history_keeps_its_order_across_files(spark, target):
     assert [line for line in lines_of(files) if line != HEADER] == lines
 
 
-def test_any_symbol_gets_a_history_unless_it_is_too_long_for_a_folder(spark, target):
-    filed = ["", "a b", "a+b", "100%", "\0", "株" * 16]
-    body = f"{HEADER}\n{NOON},1,1,1,1,1"
-    slices = [(i, symbol, "year1month1", NOON, body) for i, symbol in enumerate([*filed, "X" * 300])]
-    assert assemble_histories(frame(spark, HISTORY_SLICES, slices), target).count() == len(slices)
-    assert_same_rows(read_history_lines(spark, f"{target}/histories").select("symbol"), zip(filed))
-    assert reasons(spark, target) == {"long_symbol": 1}
+def test_any_symbol_gets_a_history_and_a_model(spark, target):
+    symbols = ["", "a b", "a+b", "100%", "\0", "..", "_x", "株" * 100, "X" * 300, "X" * 5000]
+    body = "\n".join([HEADER, *(f"{at(5 * n)},1,1,1,{n},1" for n in range(20))])
+    slices = frame(spark, HISTORY_SLICES, [(i, symbol, "year1month1", NOON, body) for i, symbol in enumerate(symbols)])
+    assert_same_rows(train_from_slices(slices, target).select("symbol"), zip(symbols))
+    counts = read_history_lines(spark, f"{target}/histories").groupBy("symbol").count()
+    assert_same_rows(counts, [(symbol, 20) for symbol in symbols])
+    assert not reasons(spark, target)
 
 
 def test_merging_the_same_slices_again_changes_no_value(spark, odd, target):
