@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.folders import Folder
 from barcast.functions.geo import is_geohash
 from barcast.operators.latest import keep_latest
 from barcast.plans.forecasts import forecast_documents
@@ -55,9 +56,14 @@ def export_index(documents: DataFrame, target: str) -> DataFrame:
     accepted = to_index_fields(checked.where("rejection IS NULL").drop("rejection"))
 
     export = Table(spark, f"{target}/documents", file_format="json").create(accepted.schema)
-    if not export.folder.has(MAPPING_FILE):
-        export.folder.create_text(MAPPING_FILE, json.dumps(index_mapping(), indent=2))
+    write_mapping(export.folder)
     quarantine = Table(spark, f"{target}/quarantine")
     with quarantine.publishing(checked.where("rejection IS NOT NULL")):
         export.publish(accepted)
     return from_index_fields(export.read()).unionByName(quarantine.read(), allowMissingColumns=True)
+
+
+def write_mapping(folder: Folder) -> None:
+    """Put the request body that creates the index into a folder, unless it is there."""
+    if not folder.has(MAPPING_FILE):
+        folder.create_text(MAPPING_FILE, json.dumps(index_mapping(), indent=2))

@@ -1,80 +1,82 @@
 """Streaming jobs that keep the dashboard's tables current as documents arrive.
 
 Documents count however late they are, so a watermark could never release any state. The stored tables
-are the state instead: each micro-batch is reduced on its own and merged into the partitions it touches.
+are the state instead: each micro-batch is reduced on its own and upserted.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from barcast.folders import Folder
 from barcast.functions.clock import floor_time
 from barcast.functions.moments import MOMENTS_TYPE, moments_of, pooled
 from barcast.functions.values import squared
+from barcast.jobs.index import write_mapping
 from barcast.operators.latest import keep_latest
 from barcast.operators.projection import with_cell
 from barcast.plans.charts import last_values
 from barcast.plans.index import check_for_export, to_index_fields
 from barcast.plans.maps import colour_range
+from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.stream_table import StreamTable
-from barcast.sinks.table import Table, shard_of
 from barcast.sources.documents import INDEX_ORDER, located_documents
 from barcast.streaming.runner import run
 
 CHART_MINUTES = (
     "symbol string, minute_start timestamp_ntz, indexed_at timestamp_ntz, doc_id bigint, "
-    "last_close double, last_prediction double, n_docs bigint, hour_start timestamp_ntz"
+    "last_close double, last_prediction double, n_docs bigint"
 )
 MAP_SITES = (
     "geohash string, indexed_at timestamp_ntz, doc_id bigint, last_symbol string, last_difference double, "
-    f"differences {MOMENTS_TYPE}, shard int"
+    f"differences {MOMENTS_TYPE}"
 )
 
+_MINUTE = ("symbol", "minute_start")
 
-def refresh_charts(documents: DataFrame, target: str, live: bool = False) -> DataFrame:
-    """Keep each symbol's document count and newest values per minute in the table ``series``, by hour."""
-    spark = documents.sparkSession
-    series = Table(spark, f"{target}/series", partition_by="hour_start").create(CHART_MINUTES)
-    minute = ["symbol", "minute_start"]
 
-    def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(fresh), minute, INDEX_ORDER, n_docs=F.sum("n_docs"))
+def refresh_charts(documents: DataFrame, target: str, live: bool = False) -> DataFrame:
+    """Keep each symbol's document count and newest values per minute in the table ``series``."""
+    run(documents.sparkSession, target, live, series=chart_writer(documents, target))
+    return current_charts(documents.sparkSession, target)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        touched = last_values(batch, minute).withColumn("hour_start", floor_time("minute_start", 60))
-        series.merge(touched, combine, batch_id)
 
+def chart_writer(documents: DataFrame, target: str) -> DataStreamWriter:
+    series = _series_table(documents.sparkSession, target)
     timed = documents.where("original_timestamp IS NOT NULL").select(
         "symbol", floor_time("original_timestamp", 1).alias("minute_start"), *INDEX_ORDER, "close_price", "prediction"
     )
-    run(spark, target, live, series=timed.writeStream.foreachBatch(process))
+    return timed.writeStream.foreachBatch(lambda batch, batch_id: series.upsert(last_values(batch, _MINUTE), batch_id))
+
+
+def current_charts(spark: SparkSession, target: str) -> DataFrame:
+    """The minutes that :func:`refresh_charts` has stored so far."""
     last_indexed_at = F.col("indexed_at").alias("last_indexed_at")
-    return series.read().select(*minute, "n_docs", "last_close", "last_prediction", last_indexed_at)
+    return _series_table(spark, target).current().select(*_MINUTE, "n_docs", "last_close", "last_prediction", last_indexed_at)
 
 
 def refresh_map(documents: DataFrame, target: str, live: bool = False) -> DataFrame:
     """Keep each site's newest difference, and the moments of all its differences, in the table ``sites``."""
-    spark = documents.sparkSession
-    sites = Table(spark, f"{target}/sites", partition_by="shard").create(MAP_SITES)
+    run(documents.sparkSession, target, live, sites=map_writer(documents, target))
+    return current_map(documents.sparkSession, target)
+
 
-    def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        both = stored.unionByName(fresh)
-        return keep_latest(both, ["geohash"], INDEX_ORDER, differences=pooled(F.collect_list("differences")))
+def map_writer(documents: DataFrame, target: str) -> DataStreamWriter:
+    sites = _site_table(documents.sparkSession, target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = keep_latest(batch, ["geohash"], INDEX_ORDER, differences=moments_of(["last_difference"]))
-        sites.merge(touched.select("*", shard_of("geohash")), combine, batch_id)
+        sites.upsert(keep_latest(batch, ["geohash"], INDEX_ORDER, differences=moments_of(["last_difference"])), batch_id)
 
     scored = located_documents(documents).where("difference IS NOT NULL")
     points = scored.select(
         "geohash", *INDEX_ORDER, F.col("symbol").alias("last_symbol"), F.col("difference").alias("last_difference")
     )
-    run(spark, target, live, sites=points.writeStream.foreachBatch(process))
-    return current_map(spark, target)
+    return points.writeStream.foreachBatch(process)
 
 
 def current_map(spark: SparkSession, target: str) -> DataFrame:
     """The sites that :func:`refresh_map` has stored so far, with the colour range that their moments give."""
-    sites = Table(spark, f"{target}/sites").read()
+    sites = _site_table(spark, target).current()
     moments = F.col("differences")
     n, mean, variance = moments["n"], moments["mean"][0], moments["covariance"][0][0]
 
@@ -101,11 +103,35 @@ def forward_to_index(documents: DataFrame, target: str, index: str, connector: s
     """Send a stream of documents to a search index, under its field names; those it would reject go to ``quarantine``.
 
     ``connector`` is the Spark format that reaches the index. Documents are sent under their ``doc_id``, so a
-    micro-batch that is sent again after a crash overwrites itself.
+    micro-batch that is sent again after a crash overwrites itself. Before the first of them, the request body that
+    creates the index with the right types is written to ``_mapping.json`` in ``target``.
     """
+    run(documents.sparkSession, target, live, **index_writers(documents, target, index, connector))
+
+
+def index_writers(documents: DataFrame, target: str, index: str, connector: str) -> dict[str, DataStreamWriter]:
     spark = documents.sparkSession
+    write_mapping(Folder(spark, target))
     checked = check_for_export(documents)
     accepted = to_index_fields(checked.where("rejection IS NULL").drop("rejection"))
-    sent = accepted.writeStream.format(connector).option("path", index).option("es.mapping.id", "doc_id")
+    # An index that the first document creates would take the location for text.
+    options = {"path": index, "es.mapping.id": "doc_id", "es.index.auto.create": "false"}
     quarantine = StreamTable(spark, f"{target}/quarantine", checked.schema)
-    run(spark, target, live, index=sent, quarantine=quarantine.writer(checked.where("rejection IS NOT NULL")))
+    return {
+        "index": accepted.writeStream.format(connector).options(**options),
+        "quarantine": quarantine.writer(checked.where("rejection IS NOT NULL")),
+    }
+
+
+def _series_table(spark: SparkSession, target: str) -> KeyedTable:
+    def resolve(rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, _MINUTE, INDEX_ORDER, n_docs=F.sum("n_docs"))
+
+    return KeyedTable(spark, f"{target}/series", CHART_MINUTES, resolve)
+
+
+def _site_table(spark: SparkSession, target: str) -> KeyedTable:
+    def resolve(rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, ["geohash"], INDEX_ORDER, differences=pooled(F.collect_list("differences")))
+
+    return KeyedTable(spark, f"{target}/sites", MAP_SITES, resolve)

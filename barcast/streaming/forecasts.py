@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.clock import from_instant, iso_text, processing_time, shifted
@@ -14,8 +14,8 @@ from barcast.operators.latest import keep_latest
 from barcast.operators.repeats import repeated
 from barcast.plans.forecasts import RECENCY, at_sites, newest_bars, predict, score
 from barcast.schemas import LIVE_DOCUMENTS
+from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.stream_table import StreamTable
-from barcast.sinks.table import Table, shard_of
 from barcast.sources.locations import valid_locations
 from barcast.sources.models import usable_models
 from barcast.sources.wire import ARRIVAL_ORDER, wire_bars
@@ -24,7 +24,7 @@ from barcast.streaming.runner import for_each_batch, run, run_appending
 
 FORECAST_BOARD = (
     "symbol string, message_id bigint, bar_time timestamp_ntz, close_price double, target_time timestamp_ntz, "
-    "forecast double, arrived_at timestamp_ntz, shard int"
+    "forecast double, arrived_at timestamp_ntz"
 )
 VERSIONED_FORECASTS = "message_id bigint, symbol string, bar_time timestamp_ntz, model_id bigint, forecast double"
 
@@ -109,7 +109,7 @@ def keep_forecast_board(
 ) -> DataFrame:
     """Keep each symbol's newest bar and its forecast in the table ``board``. An older bar never replaces it."""
     spark = messages.sparkSession
-    board = Table(spark, f"{target}/board", partition_by="shard").create(FORECAST_BOARD)
+    board = forecast_board(spark, target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         newest = score(newest_bars(batch), models, "left").select(
@@ -118,12 +118,16 @@ def keep_forecast_board(
             "close_price",
             shifted("bar_time", timing.bar_minutes).alias("target_time"),
             "forecast",
-            shard_of("symbol"),
         )
-        board.merge(newest, lambda stored, fresh: keep_latest(stored.unionByName(fresh), ["symbol"], RECENCY), batch_id)
+        board.upsert(newest, batch_id)
 
     run(spark, target, live, board=wire_bars(messages).writeStream.foreachBatch(process))
-    return board.read().drop("arrived_at", "shard")
+    return board.current().drop("arrived_at")
+
+
+def forecast_board(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that :func:`keep_forecast_board` keeps."""
+    return KeyedTable(spark, f"{target}/board", FORECAST_BOARD, lambda rows: keep_latest(rows, ["symbol"], RECENCY))
 
 
 def forecast_with_model_in_force(

@@ -1,20 +1,22 @@
 """Keeping models fitted to the live bars without reading the topic again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.elastic_net import Penalty
 from barcast.functions.moments import MOMENTS_TYPE, moments_of, moments_of_pairings, pooled
 from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
+from barcast.operators.latest import keep_latest
 from barcast.operators.repeats import join_repeats
 from barcast.plans.training import DEFAULT_PENALTY, fit_moments
-from barcast.sinks.table import Table, shard_of
+from barcast.scratch import cached
+from barcast.sinks.keyed_table import KeyedTable
 from barcast.streaming.event_time import finished_versions
 from barcast.streaming.runner import for_each_batch, run
 
 LIVE_MODELS = (
     "symbol string, n_examples bigint, coefficients array<double>, intercept double, loss double, "
-    f"converged boolean, reg_param double, elastic_net_param double, moments {MOMENTS_TYPE}, shard int"
+    f"converged boolean, reg_param double, elastic_net_param double, moments {MOMENTS_TYPE}"
 )
 
 
@@ -27,21 +29,25 @@ def refit_models(
 ) -> DataFrame:
     """Keep each symbol's model of the next close, fitted on all its timely bars so far, in the table ``models``.
 
-    The table also holds the moments behind each model. New examples are pooled into them and the touched
-    shards are solved again, which gives the same model as a fit from scratch.
+    The table also holds the moments behind each model. New examples are pooled into them and only their
+    symbols are solved again, which gives the same model as a fit from scratch.
     """
     spark = messages.sparkSession
-    models = Table(spark, f"{target}/models", partition_by="shard").create(LIVE_MODELS)
-
-    def refit(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        parts = stored.select(fresh.columns).unionByName(fresh).groupBy("symbol", "shard")
-        return fit_moments(parts.agg(pooled(F.collect_list("moments")).alias("moments")), penalty)
+    models = refitted_models(spark, target)
 
     def process(finished: DataFrame, batch_id: int) -> None:
-        models.merge(_example_moments(finished), refit, batch_id)
+        with cached(_example_moments(finished)) as fresh:
+            stored = models.current().join(fresh, "symbol", "semi").select(fresh.columns)
+            moments = stored.union(fresh).groupBy("symbol").agg(pooled(F.collect_list("moments")).alias("moments"))
+            models.upsert(fit_moments(moments, penalty), batch_id)
 
     run(spark, target, live, models=for_each_batch(finished_versions(messages, timing), process))
-    return models.read().drop("moments", "shard")
+    return models.current().drop("moments")
+
+
+def refitted_models(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that :func:`refit_models` keeps."""
+    return KeyedTable(spark, f"{target}/models", LIVE_MODELS, lambda rows: keep_latest(rows, ["symbol"], ["n_examples"]))
 
 
 def _example_moments(finished: DataFrame) -> DataFrame:
@@ -59,5 +65,5 @@ def _example_moments(finished: DataFrame) -> DataFrame:
         .where("weight IS NOT NULL")
         .groupBy("symbol", "weight")
         .agg(moments_of_pairings(PRICES, "labels", "weight").alias("moments"))
-        .select("symbol", "moments", shard_of("symbol"))
+        .select("symbol", "moments")
     )

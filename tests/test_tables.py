@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barcast import scratch
+from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import SchemaMismatch, Table
 from tests.support import assert_same_rows, frame
@@ -82,6 +83,22 @@ def test_a_stream_table_shows_whole_micro_batches_once(spark, target, rows):
         StreamTable(spark, target, "n int")
 
 
+def test_a_keyed_table_writes_only_changes_and_stays_small(spark, target, monkeypatch):
+    monkeypatch.setattr("barcast.sinks.keyed_table.MOST_LAYERS", 4)
+    counts = KeyedTable(spark, target, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    for batch_id in [0, *range(14)]:
+        counts.upsert(spark.range(100 if batch_id else 100_000).withColumn("n", F.lit(1).cast("bigint")), batch_id)
+    assert_same_rows(counts.current().groupBy("n").count(), [(1, 99_900), (14, 100)])
+    assert spark.read.parquet(target).count() <= 100_000 + 8 * 100
+
+
+def test_a_workspace_leaves_nothing_behind(spark, rows):
+    with scratch.workspace(spark) as store:
+        file = Path(store(rows(("a", 1))).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.parent.parent.exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING)).as_uri()
     assert all(file.startswith(shared) for file in scratch.materialize(rows(("a", 1))).inputFiles())
