@@ -24,5 +24,9 @@ class Timing(NamedTuple):
     bar_minutes: int = BAR_MINUTES
     lateness_minutes: int = LATENESS_MINUTES
 
+    def closing_minutes(self, window_minutes: int = 0) -> int:
+        """How much time must pass after the last message until a job with such windows has finished them all."""
+        return self.lateness_minutes + window_minutes + 1
+
 
 USUAL_TIMING = Timing()

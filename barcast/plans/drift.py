@@ -11,20 +11,20 @@ from barcast.functions.values import squared
 from barcast.market import PRICES
 from barcast.operators.joins import lookup
 from barcast.plans.training import fit_moments
-from barcast.sources.models import current_models
+from barcast.sources.models import current_models, is_usable
 
 
 @dataclass(frozen=True)
 class DriftPolicy:
     """When to replace a model.
 
-    Models are judged whenever the new examples span ``cycle_minutes`` of bar time. One drifts if, on at least
+    Models are judged on the examples of every ``cycle_minutes`` of bar time. One drifts if, on at least
     ``least_examples`` of them, its RMSE exceeds ``drift_ratio`` times that of repeating the last close. Its
     challenger must lower the held-out RMSE by the share ``least_gain``. The penalty is lighter than in regular
     training, where it pulls forecasts towards the long-run mean price.
     """
 
-    cycle_minutes: int = 120
+    cycle_minutes: int = 720
     least_examples: int = 20
     drift_ratio: float = 1.25
     least_gain: float = 0.05
@@ -59,7 +59,7 @@ def challenge_models(recent: DataFrame, models: DataFrame, known: DataFrame, pol
         fit_moments(evidence, policy.penalty)
         .withColumns(errors)
         .withColumn("drifting", enough & (F.col("live_rmse") > policy.drift_ratio * F.col("naive_rmse")))
-        .withColumn("swapped", F.col("drifting") & gains.eqNullSafe(True))
+        .withColumn("swapped", F.col("drifting") & is_usable() & gains.eqNullSafe(True))
         .drop("train", "test", "moments")
     )
 

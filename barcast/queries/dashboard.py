@@ -29,7 +29,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watch(spark, table_path(data_dir, "forecast_docs"), "forecast_docs")
+    return watch(spark, table_path(data_dir, "forecast_docs"), "forecast_docs", in_any_order=True)
 
 
 def dashboard_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,7 +120,8 @@ FEED_RECONCILIATION_SQL = statement("""
 
 def shipper_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the streamed posts, renamed, timed and published."""
-    return relay_posts(watch(spark, table_path(data_dir, "shipper_posts"), "shipper_posts"), scratch_folder(spark))
+    posts = watch(spark, table_path(data_dir, "shipper_posts"), "shipper_posts", in_any_order=True)
+    return relay_posts(posts, scratch_folder(spark))
 
 
 SHIPPER_RELAY_JOB_SQL = statement(f"""
@@ -146,7 +147,7 @@ def stream_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the new and revised bars of the vendor's overlapping polls, streamed in fetch order."""
     target = scratch_folder(spark)
     payloads = read_table(spark, table_path(data_dir, "vendor_payloads"), "vendor_payloads")
-    return publish_changes(replay(payloads, "vendor_payloads", target), target)
+    return replay(payloads, "vendor_payloads", target, lambda stream: publish_changes(stream, target))
 
 
 STREAM_PAYLOAD_CHANGES_SQL = statement("""

@@ -23,15 +23,17 @@ def archive_bars(messages: DataFrame, target: str, timing: Timing = USUAL_TIMING
     """Append the timely bars to the table ``bars`` by date. Resent copies appear once, corrections as well.
 
     Copies are folded by an aggregation, which unlike ``dropDuplicates`` starts before the shuffle. A bar
-    is written and forgotten when the watermark passes it. Other messages go to ``quarantine``.
+    is written and forgotten when the watermark passes it, with the ``arrived_at`` of its last copy, which
+    tells a correction from what it corrects. Other messages go to ``quarantine``.
     """
-    distinct = timely_bars(messages, timing).groupBy("symbol", "event_time", *BAR_VALUES).count()
-    bars = distinct.select("symbol", from_instant("event_time").alias("bar_time"), *BAR_VALUES)
+    versions = timely_bars(messages, timing).groupBy("symbol", "event_time", *BAR_VALUES)
+    distinct = versions.agg(F.max("arrived_at").alias("arrived_at"))
+    bars = distinct.select("symbol", from_instant("event_time").alias("bar_time"), *BAR_VALUES, "arrived_at")
     dated = bars.withColumn("bar_date", F.to_date("bar_time"))
     table = StreamTable(messages.sparkSession, f"{target}/bars", dated.schema)
     writers = {"bars": table.writer(dated, "bar_date"), "quarantine": quarantine_writer(messages, target, timing)}
     run(messages.sparkSession, target, live, **writers)
-    return table.read().drop("bar_date")
+    return table.read().drop("arrived_at", "bar_date")
 
 
 def roll_up_hours(messages: DataFrame, target: str, timing: Timing = USUAL_TIMING, live: bool = False) -> DataFrame:

@@ -17,8 +17,11 @@ from barcast.operators.repeats import join_repeats
 from barcast.sinks.stream_table import StreamTable
 from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
 
+QUARANTINE = "message_id bigint, reason string, arrived_at timestamp_ntz, body string"
 
-def _is_heartbeat() -> Column:
+
+def is_heartbeat() -> Column:
+    """A message with nothing but an arrival time, which only tells that time has passed."""
     return F.isnull("message_id")
 
 
@@ -30,7 +33,7 @@ def timely_bars(messages: DataFrame, timing: Timing, leads: Sequence[int] = (0,)
     """
     ticks = (
         decode_messages(messages)
-        .where(_is_heartbeat() | rejection_reason(timing.lateness_minutes).isNull())
+        .where(is_heartbeat() | rejection_reason(timing.lateness_minutes).isNull())
         .withColumn("lead", F.explode(F.lit(list(leads))))
         .select(
             *ARRIVAL_ORDER,
@@ -43,7 +46,7 @@ def timely_bars(messages: DataFrame, timing: Timing, leads: Sequence[int] = (0,)
     )
     # No event time is negative. Naming the column keeps the optimizer from moving this filter
     # ahead of the watermark, where heartbeats would be dropped before they count.
-    return ticks.where(~_is_heartbeat() | (F.unix_micros("event_time") < 0))
+    return ticks.where(~is_heartbeat() | (F.unix_micros("event_time") < 0))
 
 
 def finished_versions(messages: DataFrame, timing: Timing) -> DataFrame:
@@ -91,8 +94,8 @@ def pair_at_once(messages: DataFrame, timing: Timing) -> DataFrame:
 def quarantine_writer(messages: DataFrame, target: str, timing: Timing) -> DataStreamWriter:
     """Appends the messages that hold no timely bar to the table ``quarantine``, with the reason."""
     rejected = (
-        decode_messages(messages.where(~_is_heartbeat()))
+        decode_messages(messages.where(~is_heartbeat()))
         .select("message_id", rejection_reason(timing.lateness_minutes).alias("reason"), "arrived_at", "body")
         .where("reason IS NOT NULL")
     )
-    return StreamTable(messages.sparkSession, f"{target}/quarantine", rejected.schema).writer(rejected)
+    return StreamTable(messages.sparkSession, f"{target}/quarantine", QUARANTINE).writer(rejected)

@@ -2,22 +2,29 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.market import BAR_VALUES, VALUE_TEXTS
 from barcast.plans.feed import bar_changes
+from barcast.schemas import WIRE_MESSAGES
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table
 from barcast.sources.kafka import topic_writer
 from barcast.sources.payloads import payload_bars, payload_rejects, screen_bars
 from barcast.sources.posts import post_records
 from barcast.sources.wire import encode_body, wire_fields
+from barcast.streaming.event_time import is_heartbeat
 from barcast.streaming.runner import for_each_batch, run
 
+RELAYED_MESSAGES = f"{WIRE_MESSAGES}, post_id bigint, record_no int"
+REJECTED_RECORDS = "post_id bigint, record_no int, reason string, received_at timestamp_ntz, event_time string, body string"
 BAR_CHANGES = (
     "payload_id bigint, bar_time timestamp_ntz, symbol string, change_kind string, open_price double, "
     "high_price double, low_price double, close_price double, volume int, fetched_at timestamp_ntz, bar_date date"
 )
 
+_ORIGIN = ("post_id", "record_no")
+
 
 def relay_posts(posts: DataFrame, target: str, topic_partitions: int = 2, live: bool = False) -> DataFrame:
     """Publish a wire message for each posted record that has a valid time, and return all the records.
@@ -26,31 +33,37 @@ def relay_posts(posts: DataFrame, target: str, topic_partitions: int = 2, live:
     records without a valid time go to ``quarantine``.
     """
     spark = posts.sparkSession
-    origin = ["post_id", "record_no"]
-    records = post_records(posts).withColumn("body", encode_body("other_fields"))
-    published = records.where("epoch_seconds IS NOT NULL").select(
-        F.xxhash64(*origin).alias("message_id"),
+    run(spark, target, live, **relay_writers(posts, target, topic_partitions))
+    timed = StreamTable(spark, f"{target}/messages", RELAYED_MESSAGES).read().where(~is_heartbeat())
+    timeless = StreamTable(spark, f"{target}/quarantine", REJECTED_RECORDS).read().where("reason = 'bad_time'")
+    relayed = timed.select(*_ORIGIN, "body").unionByName(timeless.select(*_ORIGIN, "body"))
+    return wire_fields(relayed).select(*_ORIGIN, "symbol", "epoch_seconds", *VALUE_TEXTS)
+
+
+def relay_writers(posts: DataFrame, target: str, topic_partitions: int = 2) -> dict[str, DataStreamWriter]:
+    """The queries of :func:`relay_posts`. A heartbeat among the posts is passed on as one."""
+    spark, is_post = posts.sparkSession, F.isnotnull("post_id")
+    records = post_records(posts).withColumn("body", F.when(is_post, encode_body("other_fields")))
+    published = records.where(F.isnotnull("epoch_seconds") | ~is_post).select(
+        F.when(is_post, F.xxhash64(*_ORIGIN)).alias("message_id"),
         F.col("symbol").alias("message_key"),
         F.pmod(F.hash("symbol"), F.lit(topic_partitions)).alias("topic_partition"),
         F.col("received_at").alias("arrived_at"),
         "body",
-        *origin,
+        *_ORIGIN,
     )
     unreadable = F.isnull("record_no")
-    rejected = records.where("epoch_seconds IS NULL").select(
-        *origin,
+    rejected = records.where(F.isnull("epoch_seconds") & is_post).select(
+        *_ORIGIN,
         F.when(unreadable, "unreadable").otherwise("bad_time").alias("reason"),
         "received_at",
         "event_time",
         F.when(unreadable, F.col("unread_body")).otherwise(F.col("body")).alias("body"),
     )
-    messages = StreamTable(spark, f"{target}/messages", published.schema)
-    quarantine = StreamTable(spark, f"{target}/quarantine", rejected.schema)
-    run(spark, target, live, messages=messages.writer(published), quarantine=quarantine.writer(rejected))
-
-    timeless = quarantine.read().where("reason = 'bad_time'")
-    relayed = messages.read().select(*origin, "body").unionByName(timeless.select(*origin, "body"))
-    return wire_fields(relayed).select(*origin, "symbol", "epoch_seconds", *VALUE_TEXTS)
+    return {
+        "messages": StreamTable(spark, f"{target}/messages", RELAYED_MESSAGES).writer(published),
+        "quarantine": StreamTable(spark, f"{target}/quarantine", REJECTED_RECORDS).writer(rejected),
+    }
 
 
 def forward_to_kafka(messages: DataFrame, target: str, servers: str, topic: str, live: bool = False) -> None:

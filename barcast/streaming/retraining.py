@@ -1,20 +1,22 @@
 """The live job with a feedback loop: models that drift are retrained and replaced while it runs.
 
-Serving and retraining only meet in tables, and each table has one writer:
+Bar time is cut into cycles of fixed length. A cycle is judged once all its bars are in, and a model that it
+swaps in serves from the next cycle on. Serving and retraining only meet in tables, and each table has one writer:
 
-* serving appends ``documents`` and ``examples``, and reads ``replacements`` anew for every micro-batch;
-* a retraining cycle reads the examples since the last cycle and appends its verdicts to ``cycles``.
-  ``known`` and ``replacements`` are then brought up to date from those verdicts.
+* serving appends ``documents`` and ``examples``, and reads ``replacements`` anew for every piece that it serves;
+* retraining reads a cycle's examples and appends its verdicts to ``cycles``. ``known`` and ``replacements`` are
+  then brought up to date from those verdicts.
 
-Every write carries a batch number, so either side can stop at any point and carry on.
+Every write carries the number of its micro-batch or cycle, so either side can stop at any point and carry on.
 """
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.clock import shifted
+from barcast.functions.clock import shifted, slot_of, slot_start
+from barcast.functions.columns import ColumnOrName
 from barcast.functions.moments import moments_of, pooled
 from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.latest import keep_latest
@@ -22,19 +24,20 @@ from barcast.operators.repeats import repeated
 from barcast.plans.drift import DriftPolicy, challenge_models
 from barcast.plans.examples import horizon_examples
 from barcast.schemas import LIVE_DOCUMENTS, SAVED_MODELS
+from barcast.scratch import cached
 from barcast.sinks.model_store import as_saved_models
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, column_types
 from barcast.sources.history import settled_history_bars
 from barcast.sources.models import SAVE_ORDER
-from barcast.streaming.event_time import finished_versions, pair_versions, quarantine_writer
+from barcast.streaming.event_time import finished_versions, is_heartbeat, pair_versions, quarantine_writer
 from barcast.streaming.forecasts import live_documents
 from barcast.streaming.runner import for_each_batch, run
 
 DEFAULT_POLICY = DriftPolicy()
 LIVE_EXAMPLES = (
     "symbol string, bar_time timestamp_ntz, open_price double, high_price double, low_price double, "
-    "close_price double, label double, batch_no bigint"
+    "close_price double, label double, cycle bigint"
 )
 
 
@@ -46,7 +49,7 @@ class Retrainer:
         self._history = history
         self._saved_models = models.select(*column_types(SAVED_MODELS))
         self._policy = policy
-        self.examples = Table(spark, f"{target}/examples", partition_by="batch_no").create(LIVE_EXAMPLES)
+        self.examples = Table(spark, f"{target}/examples", partition_by="cycle").create(LIVE_EXAMPLES)
         self.replacements = Table(spark, f"{target}/replacements").create(SAVED_MODELS)
         self.known = Table(spark, f"{target}/known")
         self.cycles = Table(spark, f"{target}/cycles", partition_by="cycle")
@@ -55,27 +58,27 @@ class Retrainer:
         return self._saved_models.unionByName(self.replacements.read())
 
     def add_examples(self, pairs: DataFrame, batch_id: int) -> None:
-        """Keep a micro-batch's distinct pairs for the next cycle, and let go of those that have been judged."""
+        """Keep a micro-batch's distinct pairs for their cycles, and let go of the cycles that have been judged."""
         examples = pairs.where("earlier IS NOT NULL").select(
-            *BAR_KEY, "earlier.*", F.col("close_price").alias("label"), F.lit(batch_id).cast("bigint").alias("batch_no")
+            *BAR_KEY, "earlier.*", F.col("close_price").alias("label"), self.cycle_of("bar_time").alias("cycle")
         )
         judged = self.cycles.last_batch_id()
-        self.examples.replace_partitions(examples, batch_id, also=lambda batch_no: int(batch_no) <= judged)
+        self.examples.append(examples, batch_id, dropping=lambda cycle: int(cycle) <= judged)
 
-    def run_cycle(self) -> None:
-        """Judge the examples since the last cycle if there are enough, after finishing what a stop cut short."""
+    def cycle_of(self, time: ColumnOrName) -> Column:
+        return slot_of(time, self._policy.cycle_minutes)
+
+    def judge_cycles_before(self, open_cycle: int) -> None:
+        """Judge the earlier cycles that have examples in turn, after finishing what a stop cut short."""
         if not self.cycles.exists():
             examples = horizon_examples(settled_history_bars(self._history))
             self.known.publish(examples.groupBy("symbol").agg(moments_of([*PRICES, "label"]).alias("moments")))
             self.cycles.create(self._verdicts(self.examples.read(), cycle=0).schema)
         self._apply_last_cycle()
-
-        after, through = self.cycles.last_batch_id(), self.examples.last_batch_id()
-        recent = self.examples.read(lambda batch_no: after < int(batch_no) <= through)
-        is_due = F.max("bar_time") >= shifted(F.min("bar_time"), self._policy.cycle_minutes)
-        if through > after and recent.agg(is_due).first()[0]:
-            self.cycles.append(self._verdicts(recent, cycle=through), through)
-            self._apply_last_cycle()
+        for cycle in sorted(map(int, self.examples.partitions())):
+            if self.cycles.last_batch_id() < cycle < open_cycle:
+                self.cycles.append(self._verdicts(_of_cycle(self.examples, cycle), cycle), cycle)
+                self._apply_last_cycle()
 
     def _verdicts(self, recent: DataFrame, cycle: int) -> DataFrame:
         verdicts = challenge_models(recent, self.serving_models(), self.known.read(), self._policy)
@@ -85,13 +88,17 @@ class Retrainer:
         cycle = self.cycles.last_batch_id()
         if cycle == self.known.last_batch_id():
             return
-        verdicts = self.cycles.read(lambda value: int(value) == cycle)
+        verdicts = _of_cycle(self.cycles, cycle)
         saved_at = F.greatest("last_bar", shifted("serving.saved_at", 1))
         winners = as_saved_models(verdicts.where("swapped"), "horizon_close", saved_at)
         self.replacements.merge(winners.select(self._saved_models.columns), _newest_models, cycle)
         self.known.merge(verdicts.select("symbol", F.col("recent").alias("moments")), _pooled_moments, cycle)
 
 
+def _of_cycle(table: Table, cycle: int) -> DataFrame:
+    return table.read(lambda value: int(value) == cycle)
+
+
 def _newest_models(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return keep_latest(stored.unionByName(fresh), ["symbol"], SAVE_ORDER)
 
@@ -112,33 +119,46 @@ def forecast_and_retrain(
 ) -> DataFrame:
     """Serve documents while a background thread retrains, and return the verdicts of all cycles.
 
-    Live, serving never waits for a cycle. Otherwise it does, so that a replay gives the same result each time.
+    Live, serving never waits for a cycle. Otherwise it does, so that verdicts and documents are the same however
+    the input is cut into micro-batches. The last cycle is judged once a heartbeat has passed its end.
     """
     spark = messages.sparkSession
     documents = StreamTable(spark, f"{target}/documents", LIVE_DOCUMENTS)
+    heartbeats = StreamTable(spark, f"{target}/heartbeats", "arrived_at timestamp_ntz")
     retrainer = Retrainer(history, models, target, policy)
 
     with ThreadPoolExecutor(max_workers=1, thread_name_prefix="retraining") as background:
-        cycle: Future = background.submit(retrainer.run_cycle)
+        judging: Future = background.submit(retrainer.judge_cycles_before, 0)
 
         def serve(batch: DataFrame, batch_id: int) -> None:
-            nonlocal cycle
-            if not live:
-                cycle.result()
-            pairs = pair_versions(batch)
-            served = live_documents(pairs, retrainer.serving_models(), locations)
-            retrainer.add_examples(pairs, batch_id)
-            if cycle.done():
-                cycle.result()
-                cycle = background.submit(retrainer.run_cycle)
-            documents.append(repeated(served, "n_copies"), batch_id)
-
-        serving = for_each_batch(finished_versions(messages, timing), serve)
-        run(spark, target, live, serving=serving, quarantine=quarantine_writer(messages, target, timing))
-        cycle.result()
-
+            nonlocal judging
+            with cached(pair_versions(batch)) as pairs:
+                retrainer.add_examples(pairs, batch_id)
+                # Bars are finished in time order, so the first of a cycle proves all earlier cycles complete.
+                for (cycle,) in sorted(pairs.select(retrainer.cycle_of("bar_time")).distinct().collect()):
+                    if judging.done() or not live:
+                        judging.result()
+                        judging = background.submit(retrainer.judge_cycles_before, cycle)
+                    if not live:
+                        judging.result()
+                    due = pairs.where(retrainer.cycle_of("bar_time") == cycle)
+                    served = live_documents(due, retrainer.serving_models(), locations)
+                    documents.append(repeated(served, "n_copies"), f"{batch_id}-{cycle}")
+
+        writers = {
+            "serving": for_each_batch(finished_versions(messages, timing), serve),
+            "quarantine": quarantine_writer(messages, target, timing),
+            "heartbeats": heartbeats.writer(messages.where(is_heartbeat()).select("arrived_at")),
+        }
+        run(spark, target, live, **writers)
+        judging.result()
+
+    open_cycle = heartbeats.read().agg(retrainer.cycle_of(shifted(F.max("arrived_at"), -timing.lateness_minutes)))
+    # A live job that is stopped may have heard a heartbeat and not yet served the bars before it.
+    if not live:
+        retrainer.judge_cycles_before(open_cycle.first()[0] or 0)
     return retrainer.cycles.read().select(
-        "cycle",
+        slot_start("cycle", policy.cycle_minutes).alias("cycle_start"),
         "symbol",
         "last_bar",
         "serving.model_id",

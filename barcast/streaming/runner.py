@@ -1,8 +1,12 @@
 """Starting, awaiting and stopping the queries of a streaming job."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,6 +42,10 @@ MOUNTED_FOLDER_SETTINGS = {
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 5
+_CATCH_UP_INTERVAL = "200 milliseconds"
+
+# A query copies the settings of the session when it starts, so jobs take turns to change them for that.
+_starting = Lock()
 
 log = logging.getLogger(__name__)
 
@@ -49,17 +57,55 @@ def run(spark: SparkSession, target: str, live: bool, **writers: DataStreamWrite
     others are stopped and its error is raised.
     """
     trigger = {"processingTime": REFRESH_INTERVAL} if live else {"availableNow": True}
-    queries: dict[str, StreamingQuery] = {}
-    try:
-        with configured(spark, _stream_settings(spark, target)):
-            for name, writer in writers.items():
-                queries[name] = writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoints/{name}")
+    with _running(spark, target, trigger, writers) as queries:
         reported = dict.fromkeys(queries, -1)
         while queries:
             for name, query in list(queries.items()):
                 if query.awaitTermination(_POLL_SECONDS):
                     del queries[name]
                 reported[name] = _report_drops(name, query, after=reported[name])
+
+
+def run_chain(spark: SparkSession, target: str, live: bool, **writers: DataStreamWriter) -> None:
+    """:func:`run` for queries that follow those named before them. Unless ``live``, they end once all have caught up."""
+    if live:
+        run(spark, target, live, **writers)
+        return
+    with _running(spark, target, {"processingTime": _CATCH_UP_INTERVAL}, writers) as queries:
+        for query in queries.values():
+            query.processAllAvailable()
+
+
+def stop(spark: SparkSession, target: str) -> None:
+    """Stop the queries of the jobs in and under ``target``. The calls that started them then return."""
+    for query in spark.streams.active:
+        if (query.name or "").startswith(f"{target}/"):
+            query.stop()
+
+
+def side_by_side[Result](spark: SparkSession, target: str, *jobs: Callable[[], Result]) -> list[Result]:
+    """Call live jobs whose targets lie in ``target``. When one returns or fails, the others are stopped."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        try:
+            wait(outcomes, return_when=FIRST_COMPLETED)
+        finally:
+            while wait(outcomes, timeout=0.2).not_done:
+                stop(spark, target)
+    return [outcome.result() for outcome in outcomes]
+
+
+@contextmanager
+def _running(
+    spark: SparkSession, target: str, trigger: dict, writers: dict[str, DataStreamWriter]
+) -> Iterator[dict[str, StreamingQuery]]:
+    queries: dict[str, StreamingQuery] = {}
+    try:
+        with _starting, configured(spark, _stream_settings(spark, target)):
+            for name, writer in writers.items():
+                named = writer.queryName(f"{target}/{name}").trigger(**trigger)
+                queries[name] = named.start(checkpointLocation=f"{target}/checkpoints/{name}")
+        yield queries
     finally:
         for query in queries.values():
             query.stop()

@@ -1,83 +1,81 @@
-"""Streams from stored tables: watching a folder, or replaying an archive in order."""
+"""Streams from stored tables: watching a folder, and feeding a job in the order in which rows came about."""
 
-import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barcast.folders import Folder
-from barcast.functions.clock import MINUTES_PER_DAY, shifted
-from barcast.operators.sizing import MEBIBYTE, core_count, source_bytes
+from barcast.sinks.stream_table import has_batch_folders
 from barcast.sinks.table import Table
-from barcast.sources.documents import INDEX_ORDER
 from barcast.sources.inputs import conformed, parquet_schema
-from barcast.sources.payloads import FETCH_ORDER
 from barcast.sources.tables import needs_spreading, spread
-from barcast.sources.wire import ARRIVAL_ORDER
+from barcast.streaming.inbox import Inbox, batch_bytes
+from barcast.streaming.runner import run, side_by_side
 
-# The order in which the rows of each table came about.
-REPLAY_ORDER = {
-    "wire_messages": ARRIVAL_ORDER,
-    "vendor_payloads": FETCH_ORDER,
-    "shipper_posts": ("received_at", "post_id"),
-    "forecast_docs": INDEX_ORDER,
-}
 
-# How much stored input each core takes on in one micro-batch. It bounds the state that a backlog builds up.
-BATCH_BYTES_PER_CORE = 32 * MEBIBYTE
+def watch(spark: SparkSession, path: str, name: str, in_any_order: bool = False) -> DataFrame:
+    """Stream the input table ``name`` from a Parquet file or folder, including files that appear later.
 
-# How long after the last message the closing heartbeat is dated: past any window and lateness limit.
-CLOSING_SILENCE_MINUTES = 7 * MINUTES_PER_DAY
-
-
-def watch(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Stream the input table ``name`` from a Parquet file or folder, including files that appear later."""
+    Each micro-batch takes all new files, since a cut between them would not follow the order of their rows.
+    Only for a job that takes rows ``in_any_order`` is a backlog cut into micro-batches of bounded size.
+    """
     if Table(spark, path).exists():
         raise ValueError(f"{path} is rewritten rather than appended to, so it can be replayed but not watched")
     folder = Folder(spark, path)
-    schema = parquet_schema(folder, name)
+    schema, options = parquet_schema(folder, name), {"recursiveFileLookup": has_batch_folders(folder)}
+    limit = {"maxBytesPerTrigger": batch_bytes(spark)} if in_any_order else {}
     parent, _, last = path.rstrip("/").rpartition("/")
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     source = path if folder.is_folder() else f"{parent or '.'}/{{{last}}}"
-    files = spark.readStream.schema(schema).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(source)
-    stream = conformed(files, name)
-    return spread(stream) if needs_spreading(spark.read.schema(schema).parquet(path), name) else stream
-
-
-def replay(rows: DataFrame, name: str, target: str, least_batches: int = 1) -> DataFrame:
-    """Stream the ``rows`` of the input table ``name`` in their order, as micro-batches that each use all cores.
-
-    The rows are cut into as many micro-batches as their size calls for, or into ``least_batches``, and stored
-    under the job's ``target``, where a restart finds them again. The file source goes by modification time, so
-    for several micro-batches the file system must allow that to be set. The topic's messages are followed by a
-    heartbeat that closes the feed.
+    stream = conformed(spark.readStream.schema(schema).options(**options, **limit).parquet(source), name)
+    return spread(stream) if needs_spreading(spark.read.schema(schema).parquet(path, **options), name) else stream
+
+
+def replay[Result](
+    rows: DataFrame,
+    name: str,
+    target: str,
+    job: Callable[[DataFrame], Result],
+    closing_minutes: int = 0,
+    batch: Column | None = None,
+) -> Result:
+    """Run a streaming job over an archive of the input table ``name``, in order, and return its result.
+
+    The micro-batches are stored under the job's ``target``, so a restart takes the same ones whatever cluster
+    it runs on. They go by size, or by the whole number ``batch``. With ``closing_minutes``, a heartbeat that much
+    later than the last row closes the feed.
     """
-    spark = rows.sparkSession
-    files_per_batch = core_count(spark)
-    staged = Table(spark, f"{target}/replay")
-    if not staged.exists():
-        batches = max(least_batches, source_bytes(rows) // _batch_bytes(spark) + 1)
-        closed = with_closing_heartbeat(rows) if name == "wire_messages" else rows
-        # Order only matters between micro-batches, so a single one needs no sample for the bounds of ranges.
-        cut = closed.repartitionByRange if batches > 1 else closed.repartition
-        staged.publish(cut(batches * files_per_batch, *REPLAY_ORDER[name]))
-    files = Folder(spark, *staged.paths())
-    names = files.names()
-    if len(names) > files_per_batch:
-        for millis, file in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
-            files.set_modified_millis(file, millis)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(files.path)
-
-
-def with_closing_heartbeat(messages: DataFrame) -> DataFrame:
-    """Add a heartbeat: a message with nothing but an arrival time, which tells the jobs that time has passed.
-
-    Event time otherwise stops with the last bar, and the last windows and unmatched bars would stay in
-    state until the feed resumes.
+    inbox = Inbox(rows.sparkSession, name, rows.schema, target, closing_minutes)
+    inbox.stage(rows, 0, batch, is_last=batch is None)
+    inbox.close()
+    return inbox.work_off(job)
+
+
+def follow[Result](
+    source: DataFrame,
+    name: str,
+    target: str,
+    job: Callable[..., Result],
+    closing_minutes: int = 0,
+    close: bool = False,
+    live: bool = False,
+) -> Result:
+    """Run a streaming job over a stream of the input table ``name`` whose backlog may be in any order.
+
+    The backlog is sorted and worked off in micro-batches of bounded size. ``close`` then closes the feed as
+    :func:`replay` does. With ``live``, the job is called once more with ``live=True`` and goes on. Whenever the
+    source then falls silent, heartbeats let event time pass with the clock, for ``closing_minutes`` at most.
     """
-    heartbeat = messages.agg(shifted(F.max("arrived_at"), CLOSING_SILENCE_MINUTES).alias("arrived_at"))
-    return messages.unionByName(heartbeat.where(F.isnotnull("arrived_at")), allowMissingColumns=True)
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * core_count(spark)
+    spark = source.sparkSession
+    inbox = Inbox(spark, name, source.schema, target, closing_minutes)
+    run(spark, target, False, intake=source.writeStream.foreachBatch(inbox.stage))
+    if close:
+        inbox.close()
+    result = inbox.work_off(job)
+    if not live:
+        return result
+    intake = source.writeStream.foreachBatch(inbox.pass_on)
+    clock = spark.readStream.format("rate").load().writeStream.foreachBatch(lambda *_: inbox.note_silence())
+    return side_by_side(
+        spark, target, lambda: job(inbox.stream(), live=True), lambda: run(spark, target, True, intake=intake, clock=clock)
+    )[0]

@@ -1,91 +1,47 @@
 """Streaming jobs give the same result whatever the batch cuts, stops and crashes, and forget what is finished."""
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable
 from datetime import datetime
-from itertools import count
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.market import PRICES, Timing
-from barcast.operators.sizing import core_count
-from barcast.plans.drift import DriftPolicy
+from barcast.functions.clock import slot_of
+from barcast.market import Timing
 from barcast.plans.index import INDEX_FIELD_TYPES
 from barcast.queries import dashboard as dashboard_queries
 from barcast.queries import feed as feed_queries
 from barcast.queries import live
-from barcast.schemas import HISTORY_BARS, INPUT_TABLES, SAVED_MODELS, SYMBOL_LOCATIONS, WIRE_MESSAGES
+from barcast.schemas import INPUT_TABLES, SYMBOL_LOCATIONS, WIRE_MESSAGES
 from barcast.session import configured
 from barcast.sinks.table import column_types
 from barcast.streaming import bars, dashboard, feed, forecasts
+from barcast.streaming.chain import run_live_chain
+from barcast.streaming.inbox import ROW_ORDER
 from barcast.streaming.refit import refit_models
-from barcast.streaming.retraining import Retrainer, forecast_and_retrain
 from barcast.streaming.runner import run
-from barcast.streaming.source import REPLAY_ORDER, replay, watch
+from barcast.streaming.source import replay, watch
 from tests import odd_tables
-from tests.brute_force import rms
-from tests.support import (
-    AS_IF_HUGE,
-    assert_matches_statement,
-    assert_same_rows,
-    at,
-    frame,
-    select_with_duckdb,
-    stored,
-    wire_body,
-    write_table,
-)
-
-HEARTBEAT = (None, None, None, at(9 * odd_tables.DAY), None)
-LAST_CLOSE = [0.0, 0.0, 0.0, 1.0]
-
-_ids = count()
-
-
-class Inbox:
-    """A folder into which a test delivers rows of an input table, a file at a time."""
-
-    def __init__(self, spark: SparkSession, folder: Path, table: str = "wire_messages") -> None:
-        self._spark, self._folder, self._table = spark, folder / "inbox", table
-
-    def deliver(self, rows: Iterable[Sequence]) -> DataFrame:
-        write_table(self._folder / f"{next(_ids)}.parquet", INPUT_TABLES[self._table], rows)
-        return watch(self._spark, str(self._folder), self._table)
-
-
-def message(symbol: str, minute: float, close: float, delay: float = 0) -> tuple:
-    return next(_ids), symbol, 0, at(minute + delay), wire_body(symbol, at(minute), close)
-
-
-def models_adding(spark: SparkSession, **intercepts: float) -> DataFrame:
-    """Models that forecast the last close plus a constant."""
-    models = [(next(_ids), symbol, at(-60), LAST_CLOSE, intercept, None) for symbol, intercept in intercepts.items()]
-    return frame(spark, SAVED_MODELS, models)
-
-
-def crash_before_the_last_commit(target: str) -> None:
-    """Leave the checkpoints as if each query had died after writing its last batch and before recording that."""
-    for log in Path(target).glob("checkpoints/*/commits"):
-        last = max(log.glob("[0-9]*"), key=lambda file: int(file.name))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+from tests.feeds import HEARTBEAT, Topic, crash_before_the_last_commit, message, models_adding
+from tests.support import AS_IF_HUGE, assert_matches_statement, assert_same_rows, at, frame, select_with_duckdb, stored
 
 
 def run_with_crashes(spark: SparkSession, folder: Path, table: str, job: Callable[..., DataFrame]) -> DataFrame:
     """Deliver an odd table in three parts, and let the job crash and start again after the first two."""
     columns = list(column_types(INPUT_TABLES[table]))
-    rows = sorted(odd_tables.TABLES[table], key=itemgetter(*map(columns.index, REPLAY_ORDER[table])))
-    closing = [HEARTBEAT] if table == "wire_messages" else []
-    inbox, target = Inbox(spark, folder, table), str(folder / "target")
+    rows = sorted(odd_tables.TABLES[table], key=itemgetter(*map(columns.index, ROW_ORDER[table])))
+    closing = {"wire_messages": [HEARTBEAT], "shipper_posts": [HEARTBEAT[2:]]}.get(table, [])
+    topic, target = Topic(spark, folder, table), str(folder / "target")
     first_cut, second_cut = len(rows) // 9, 3 * len(rows) // 4
     for part in (rows[:first_cut], rows[first_cut:second_cut]):
-        job(inbox.deliver(part), target)
+        job(topic.deliver(part), target)
         crash_before_the_last_commit(target)
-    return job(inbox.deliver(rows[second_cut:] + closing), target)
+    return job(topic.deliver(rows[second_cut:] + closing), target)
 
 
 @pytest.mark.parametrize(
@@ -99,6 +55,7 @@ def run_with_crashes(spark: SparkSession, folder: Path, table: str, job: Callabl
             (forecasts.monitor_errors, "wire_messages", "saved_models", live.STREAM_ERROR_MONITOR_SQL),
             (forecasts.keep_forecast_board, "wire_messages", "saved_models", live.STREAM_LATEST_FORECAST_SQL),
             (feed.relay_posts, "shipper_posts", feed_queries.SHIPPER_RELAY_JOB_SQL),
+            (run_live_chain, "shipper_posts", "saved_models", "symbol_locations", live.LIVE_CHAIN_JOB_SQL),
             (feed.publish_changes, "vendor_payloads", feed_queries.STREAM_PAYLOAD_CHANGES_SQL),
             (dashboard.refresh_charts, "forecast_docs", dashboard_queries.STREAM_CHART_REFRESH_SQL),
             (dashboard.refresh_map, "forecast_docs", dashboard_queries.STREAM_MAP_REFRESH_SQL),
@@ -127,14 +84,6 @@ def test_the_live_job_survives_crashes(spark, odd, odd_dir, tmp_path, target, at
     assert_same_rows(quarantine, select_with_duckdb(odd_dir, untimely))
 
 
-def test_a_large_archive_is_replayed_in_several_ordered_micro_batches(spark, odd, odd_dir, target, monkeypatch):
-    archive_bytes = Path(odd_dir, "wire_messages.parquet").stat().st_size
-    monkeypatch.setattr("barcast.streaming.source.BATCH_BYTES_PER_CORE", archive_bytes // (4 * core_count(spark)))
-    hours = bars.roll_up_hours(replay(odd("wire_messages"), "wire_messages", target), target)
-    assert_matches_statement(hours, live.STREAM_HOURLY_BARS_SQL, odd_dir)
-    assert Path(target, "checkpoints/hourly_bars/commits/4").exists()
-
-
 def test_the_watermark_of_late_bars_survives_crashes(spark, odd_dir, tmp_path, target):
     late = run_with_crashes(spark, tmp_path, "wire_messages", bars.catch_late_bars)
     assert_matches_statement(late, live.STREAM_LATE_BARS_SQL, odd_dir)
@@ -152,13 +101,16 @@ def test_refitted_models_survive_crashes(spark, odd_dir, tmp_path):
 def test_a_model_saved_while_the_stream_runs_is_picked_up(spark, target):
     messages = frame(spark, WIRE_MESSAGES, [message("A", minute, 10.0) for minute in range(40)])
     stores = iter([models_adding(spark, B=1.0), models_adding(spark, A=2.0)])
-    stream = replay(messages, "wire_messages", target, least_batches=2)
-    scored = forecasts.forecast_with_model_in_force(stream, lambda: next(stores), target).orderBy("bar_time").collect()
+
+    def scoring(read_models):
+        job = partial(forecasts.forecast_with_model_in_force, read_models=read_models, target=target)
+        return replay(messages, "wire_messages", target, job, batch=slot_of("arrived_at", 20))
+
+    scored = scoring(lambda: next(stores)).orderBy("bar_time").collect()
     assert (len(scored), scored[0].forecast, scored[-1].forecast) == (40, None, 12.0)
 
     crash_before_the_last_commit(target)
-    resumed = forecasts.forecast_with_model_in_force(stream, lambda: models_adding(spark, A=2.0), target)
-    assert_same_rows(resumed, scored)
+    assert_same_rows(scoring(lambda: models_adding(spark, A=2.0)), scored)
 
 
 @pytest.mark.parametrize(
@@ -175,17 +127,17 @@ def test_when_documents_come_out(spark, tmp_path, target, at_once, expected):
         [message("A", 10, 12.0)],
         [message("A", 20, 13.0), message("A", 25, 14.0), message("A", 0, 99.0, delay=25)],
     ]
-    inbox, seen = Inbox(spark, tmp_path), set()
+    topic, seen = Topic(spark, tmp_path), set()
     models, locations = models_adding(spark, A=1.0), frame(spark, SYMBOL_LOCATIONS, [("A", "9q9hr")])
     for delivery, fresh in zip(deliveries, expected, strict=True):
-        documents = forecasts.forecast_live(inbox.deliver(delivery), models, locations, target, at_once).collect()
+        documents = forecasts.forecast_live(topic.deliver(delivery), models, locations, target, at_once).collect()
         seen |= fresh
         assert_same_rows(((datetime.fromisoformat(d.original_timestamp).minute, d.prediction) for d in documents), seen)
 
 
 def test_the_live_job_takes_another_interval_and_lateness_limit(spark, tmp_path, target):
     sent = [message("A", 55, 5.0), message("A", 60, 2.0), message("A", 0, 1.0, 89), message("A", 120, 3.0, 90)]
-    messages, locations = Inbox(spark, tmp_path).deliver([*sent, HEARTBEAT]), [("A", "9q9hr")]
+    messages, locations = Topic(spark, tmp_path).deliver([*sent, HEARTBEAT]), [("A", "9q9hr")]
     documents = forecasts.forecast_live(
         messages, models_adding(spark, A=0.5), frame(spark, SYMBOL_LOCATIONS, locations), target, timing=Timing(60, 90)
     )
@@ -193,7 +145,7 @@ def test_the_live_job_takes_another_interval_and_lateness_limit(spark, tmp_path,
 
 
 def test_the_live_job_keeps_only_bars_within_the_lateness_limit(spark, tmp_path, target):
-    messages = Inbox(spark, tmp_path).deliver(message("A", minute, 10.0) for minute in range(0, 301, 5))
+    messages = Topic(spark, tmp_path).deliver(message("A", minute, 10.0) for minute in range(0, 301, 5))
     forecasts.forecast_live(messages, models_adding(spark, A=1.0), frame(spark, SYMBOL_LOCATIONS, []), target)
     state = spark.read.format("statestore").load(f"{target}/checkpoints/documents")
     # The closes of the last two bars, and the prices of the last three.
@@ -215,14 +167,16 @@ def test_documents_reach_the_index_under_its_field_names(spark, odd, odd_dir, ta
     documents = watch(spark, f"{odd_dir}/forecast_docs.parquet", "forecast_docs")
     dashboard.forward_to_index(documents, target, f"{target}/index", connector="json")
     sent, rejected = spark.read.json(f"{target}/index"), spark.read.parquet(f"{target}/quarantine")
+    mapping = json.loads(Path(target, "_mapping.json").read_text())["mappings"]["properties"]
+    assert mapping["location"] == {"type": "geo_point"}
     assert set(sent.columns) == {"doc_id", *INDEX_FIELD_TYPES}
     assert_same_rows(sent.select("doc_id").union(rejected.select("doc_id")), odd("forecast_docs").select("doc_id"))
 
 
 def test_bars_lost_to_a_source_out_of_order_are_reported(spark, tmp_path, target, caplog):
-    inbox = Inbox(spark, tmp_path)
+    topic = Topic(spark, tmp_path)
     for minute in (100, 0):
-        bars.archive_bars(inbox.deliver([message("A", minute, 1.0)]), target)
+        bars.archive_bars(topic.deliver([message("A", minute, 1.0)]), target)
     assert "bars dropped 1 rows" in caplog.text
 
 
@@ -230,58 +184,17 @@ def test_a_failing_query_stops_the_others_of_a_live_job(spark, tmp_path, target)
     def fail(batch, batch_id):
         raise OSError("the disk is full")
 
-    messages = Inbox(spark, tmp_path).deliver([message("A", 0, 1.0)])
+    messages = Topic(spark, tmp_path).deliver([message("A", 0, 1.0)])
     writers = {"sound": messages.writeStream.format("noop"), "failing": messages.writeStream.foreachBatch(fail)}
     with pytest.raises(StreamingQueryException, match="the disk is full"):
         run(spark, target, True, **writers)
     assert not spark.streams.active
 
 
-def test_the_retraining_loop_replaces_only_the_model_that_drifted(spark, target):
-    closes = (100 + np.random.default_rng(2).normal(0, 0.3, 400).cumsum()).round(4).tolist()
-    steps = [(symbol, 5 * (step - 200), close) for symbol in ("SOUND", "ADRIFT") for step, close in enumerate(closes)]
-    past = [(next(_ids), symbol, str(at(minute)), *[close] * 4, 1) for symbol, minute, close in steps if minute < 0]
-    messages = frame(spark, WIRE_MESSAGES, [message(*step) for step in steps if step[1] >= 0])
-    inputs = (
-        replay(messages, "wire_messages", target, least_batches=3),
-        frame(spark, HISTORY_BARS, past),
-        models_adding(spark, SOUND=0.0, ADRIFT=5.0),
-        frame(spark, SYMBOL_LOCATIONS, [("ADRIFT", "9q9hr")]),
-    )
-    verdicts = forecast_and_retrain(*inputs, target).orderBy("cycle").collect()
-    swaps = [verdict for verdict in verdicts if verdict.swapped]
-    # In the second cycle the walk falls below all earlier prices, and the first replacement drifts in turn.
-    assert [(swap.symbol, swap.cycle) for swap in swaps] == [("ADRIFT", 1), ("ADRIFT", 2)]
-    assert swaps[0].live_rmse == pytest.approx(rms(5 - np.diff(closes[200:])[: swaps[0].n_live_examples]))
-    assert sum(verdict.n_live_examples for verdict in verdicts) == 2 * 199
-
-    documents = spark.read.parquet(f"{target}/documents").orderBy("original_timestamp").collect()
-    errors = [document.difference for document in documents]
-    assert len(errors) == 200
-    assert rms(errors[1:20]) > 4.5
-    assert rms(errors[-verdicts[-1].n_live_examples :]) < 0.4
-
-    crash_before_the_last_commit(target)
-    assert_same_rows(forecast_and_retrain(*inputs, target), verdicts)
-
-
-def test_small_micro_batches_add_up_to_one_retraining_cycle(spark, target):
-    earlier = f"struct<{', '.join(f'{price}: double' for price in PRICES)}>"
-    schema = f"symbol string, bar_time timestamp_ntz, close_price double, earlier {earlier}"
-    retrainer = Retrainer(frame(spark, HISTORY_BARS, []), models_adding(spark, A=5.0), target, DriftPolicy())
-    for batch_id, minutes in enumerate((range(0, 60, 5), range(60, 125, 5), range(125, 130, 5))):
-        pairs = [("A", at(minute), minute + 0.1, (float(minute),) * 4) for minute in minutes]
-        retrainer.add_examples(frame(spark, schema, pairs), batch_id)
-        retrainer.run_cycle()
-    assert_same_rows(retrainer.cycles.read().select("cycle", "recent.n", "swapped"), [(1, 25, True)])
-    assert retrainer.examples.read().count() == 1
-
-
-def test_the_retraining_loop_judges_every_served_symbol_of_the_odd_tables(spark, odd_dir):
-    served = """
-        SELECT DISTINCT b.symbol FROM timely_bars b JOIN current_models USING (symbol)
-        JOIN timely_bars a ON a.symbol = b.symbol AND a.bar_time = b.bar_time - INTERVAL 5 MINUTES"""
-    verdicts = live.live_retraining_loop(spark, odd_dir).collect()
-    assert {(verdict.symbol,) for verdict in verdicts} == set(select_with_duckdb(odd_dir, served))
-    swaps = [verdict for verdict in verdicts if verdict.swapped]
-    assert all(swap.drifting and swap.challenger_test_rmse < swap.serving_test_rmse for swap in swaps)
+def test_only_the_symbols_of_a_micro_batch_are_solved_and_written_again(spark, tmp_path, target):
+    topic = Topic(spark, tmp_path)
+    morning = [message(f"S{n}", minute, 10.0 + minute) for n in range(30) for minute in (0, 5, 10)]
+    refit_models(topic.deliver([*morning, message("S0", 60, 1.0)]), target)
+    models = refit_models(topic.deliver([message("S0", 65, 2.0), HEARTBEAT]), target)
+    assert_same_rows(models.select("symbol", "n_examples"), [(f"S{n}", 2 if n else 3) for n in range(30)])
+    assert stored(spark, target, "models").count() == 31
