@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barcast.functions.elastic_net import Penalty
 from barcast.functions.linear import model_value
 from barcast.jobs.history import assemble_histories
-from barcast.market import BAR_KEY
+from barcast.market import BAR_KEY, PRICES
 from barcast.operators.joins import lookup
 from barcast.plans.examples import chronological_examples, is_held_out, neighbour_examples, with_all_labels
 from barcast.plans.forecasts import fallback_forecasts
@@ -75,7 +75,8 @@ def train_on_everything(history: DataFrame, target: str, penalty: Penalty = DEFA
 def train_close_baseline(history: DataFrame, target: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:
     """Fit and save one-feature models from the close alone, to show what the other three prices add."""
     fitted = fit_symbols(neighbour_examples(history_bars(history)), ["close_price"], penalty)
-    return save_models(fitted, f"{target}/models", PREVIOUS_CLOSE_LABEL)
+    for_all_prices = F.concat(F.array_repeat(F.lit(0.0), PRICES.index("close_price")), "coefficients")
+    return save_models(fitted.withColumn("coefficients", for_all_prices), f"{target}/models", PREVIOUS_CLOSE_LABEL)
 
 
 def train_forecasters(history: DataFrame, target: str, penalty: Penalty = DEFAULT_PENALTY) -> DataFrame:

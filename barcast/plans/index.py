@@ -8,8 +8,11 @@ from barcast.functions.columns import any_of
 from barcast.functions.geo import is_geohash
 from barcast.functions.values import is_nan_or_infinite
 from barcast.market import BAR_KEY, LATENESS_MINUTES
+from barcast.operators.joins import lookup
 from barcast.operators.latest import keep_latest
 from barcast.sources.documents import DOCUMENT_KEY, DOCUMENT_VALUES, INDEX_ORDER, document_bars
+from barcast.sources.locations import valid_locations
+from barcast.sources.models import usable_models
 from barcast.sources.wire import settled_wire_bars
 
 # The fields of the search index, and their types there.
@@ -23,6 +26,9 @@ INDEX_FIELD_TYPES = {
     "@timestamp": "date",
     "location": "geo_point",
 }
+INDEXED_DOCUMENTS = ", ".join(
+    f"`{name}` {kind if kind == 'double' else 'string'}" for name, kind in INDEX_FIELD_TYPES.items()
+)
 _INDEX_NAMES = {"close_price": "close", "indexed_at": "@timestamp", "geohash": "location"}
 
 
@@ -86,23 +92,26 @@ def indexing_lag(documents: DataFrame, slow_minutes: int = LATENESS_MINUTES) ->
     )
 
 
-def reconcile_with_topic(documents: DataFrame, messages: DataFrame) -> DataFrame:
+def reconcile_with_topic(documents: DataFrame, messages: DataFrame, models: DataFrame, locations: DataFrame) -> DataFrame:
     """Per symbol and day, how many of the topic's bars the index lacks, or shows with a close since corrected.
 
-    The live job leaves out late bars and late corrections, so this tells which days are worth a replay.
+    The live job leaves out late bars and late corrections, so this tells which days are worth a replay. No replay
+    helps a symbol that lacks a model or a location; its missing and stale bars count as ``n_beyond_repair`` instead.
     """
     indexed = document_bars(documents).select(
         "symbol", F.col("original_timestamp").alias("bar_time"), F.struct("close_price").alias("indexed")
     )
-    is_missing = F.isnull("indexed")
+    equipped = usable_models(models).select("symbol").intersect(valid_locations(locations).select("symbol"))
+    is_missing, is_equipped = F.isnull("indexed"), F.isnotnull("equipped")
     is_stale = ~is_missing & ~F.col("indexed.close_price").eqNullSafe(F.col("close_price"))
     return (
-        settled_wire_bars(messages)
+        lookup(settled_wire_bars(messages), equipped.withColumn("equipped", F.lit(True)), how="left")
         .join(indexed, list(BAR_KEY), "left")
         .groupBy("symbol", F.to_date("bar_time").alias("bar_date"))
         .agg(
             F.count("*").alias("n_bars"),
-            F.count_if(is_missing).alias("n_missing"),
-            F.count_if(is_stale).alias("n_stale"),
+            F.count_if(is_equipped & is_missing).alias("n_missing"),
+            F.count_if(is_equipped & is_stale).alias("n_stale"),
+            F.count_if(~is_equipped & (is_missing | is_stale)).alias("n_beyond_repair"),
         )
     )

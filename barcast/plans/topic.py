@@ -74,15 +74,18 @@ def arrival_delays(messages: DataFrame, lateness_minutes: int = LATENESS_MINUTES
     )
 
 
-def lateness_tradeoff(messages: DataFrame, limits: Sequence[int] = (1, 2, 5, 10, 30, 60, 240)) -> DataFrame:
+def lateness_tradeoff(
+    messages: DataFrame, models: DataFrame, limits: Sequence[int] = (1, 2, 5, 10, 30, 60, 240)
+) -> DataFrame:
     """Per day and possible lateness limit in minutes: the bars that the live job would keep, and predict.
 
     A bar is kept if its first copy comes in time. It is predicted if the bar before it is kept too, so every
     lost bar costs two documents their difference. A longer limit buys both back with a larger state.
+    Symbols without a model are left out, as they are by the live job.
     """
     delay, earlier_delay = F.col("delay"), F.col("earlier_delay")
     first_copies = (
-        wire_bars(messages)
+        lookup(wire_bars(messages), usable_models(models).select("symbol"), how="semi")
         .where(~is_early())
         .groupBy(*BAR_KEY)
         .agg(F.min(seconds_between("bar_time", "arrived_at")).alias("delay"))

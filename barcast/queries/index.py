@@ -68,14 +68,19 @@ INDEX_LAG_REPORT_SQL = statement("""
 
 def index_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the topic's bars are missing from the index or stale in it, per symbol and day."""
-    return reconcile_with_topic(*load_all(spark, data_dir, "forecast_docs", "wire_messages"))
+    tables = load_all(spark, data_dir, "forecast_docs", "wire_messages", "saved_models", "symbol_locations")
+    return reconcile_with_topic(*tables)
 
 
 INDEX_RECONCILIATION_SQL = statement("""
-    SELECT b.symbol, bar_time::DATE AS bar_date, count(*) AS n_bars, count(*) - count(doc_id) AS n_missing,
-           count(doc_id) FILTER (d.close_price IS DISTINCT FROM b.close_price) AS n_stale
-    FROM settled_wire_bars b LEFT JOIN document_bars d ON d.symbol = b.symbol AND original_timestamp = bar_time
-    GROUP BY ALL
+    WITH compared AS (
+        SELECT b.symbol, bar_time, doc_id IS NULL AS missing, d.close_price IS DISTINCT FROM b.close_price AS differs,
+               b.symbol IN (SELECT symbol FROM current_models JOIN valid_locations USING (symbol)) AS equipped
+        FROM settled_wire_bars b LEFT JOIN document_bars d ON d.symbol = b.symbol AND original_timestamp = bar_time)
+    SELECT symbol, bar_time::DATE AS bar_date, count(*) AS n_bars, count(*) FILTER (equipped AND missing) AS n_missing,
+           count(*) FILTER (equipped AND differs AND NOT missing) AS n_stale,
+           count(*) FILTER (differs AND NOT equipped) AS n_beyond_repair
+    FROM compared GROUP BY ALL
 """)
 
 

@@ -70,14 +70,14 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's bars the live job would keep, and predict, under seven lateness limits."""
-    return topic.lateness_tradeoff(load(spark, data_dir, "wire_messages"))
+    return topic.lateness_tradeoff(*load_all(spark, data_dir, "wire_messages", "saved_models"))
 
 
 LATENESS_LIMIT_TRADEOFF_SQL = statement("""
     WITH judged AS (
         SELECT symbol, bar_time, limit_minutes, bool_or(arrived_at < bar_time + to_minutes(limit_minutes)) AS kept
         FROM (SELECT *, unnest([1, 2, 5, 10, 30, 60, 240]) AS limit_minutes FROM wire_bars)
-        WHERE arrived_at >= bar_time GROUP BY ALL)
+        SEMI JOIN current_models USING (symbol) WHERE arrived_at >= bar_time GROUP BY ALL)
     SELECT b.bar_time::DATE AS bar_date, b.limit_minutes, count(*) AS n_bars, count(*) FILTER (b.kept) AS n_kept,
            count(a.kept) AS n_predictable, count(*) FILTER (a.kept AND b.kept) AS n_predicted
     FROM judged b LEFT JOIN judged a

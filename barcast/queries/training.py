@@ -55,7 +55,8 @@ def train_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_close_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's baseline model from the close alone."""
     models = jobs.train_close_baseline(_history(spark, data_dir), scratch_folder(spark))
-    return models.select("symbol", "n_examples", F.col("coefficients")[0].alias("slope"), "intercept", "train_rmse")
+    slope = F.element_at("coefficients", -1).alias("slope")
+    return models.select("symbol", "n_examples", slope, "intercept", "train_rmse")
 
 
 TRAIN_CLOSE_ONLY_SQL = statement("""

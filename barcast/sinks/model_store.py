@@ -11,6 +11,7 @@ from barcast.functions.clock import wall_time
 from barcast.market import EXCHANGE_ZONE
 from barcast.schemas import MODEL_PARAMS, SAVED_MODELS
 from barcast.sinks.table import Table, column_types
+from barcast.sources.models import is_usable
 
 STORED_MODELS = (
     f"{SAVED_MODELS}, n_examples bigint, loss double, converged boolean, "
@@ -29,7 +30,10 @@ def as_saved_models(fitted: DataFrame, label: str, saved_at: Column) -> DataFram
 
 
 def save_models(fitted: DataFrame, path: str, label: str) -> DataFrame:
-    """Put fitted models into the store in place of their symbols' earlier ones, and return them as stored."""
+    """Put fitted models into the store in place of their symbols' earlier ones, and return them as stored.
+
+    A fit that failed is stored too, but beside its symbol's usable model, which goes on serving.
+    """
     saved_at = wall_time(datetime.now(ZoneInfo(EXCHANGE_ZONE)).replace(tzinfo=None))
     saved = as_saved_models(fitted, label, saved_at)
     columns = column_types(STORED_MODELS)
@@ -37,12 +41,18 @@ def save_models(fitted: DataFrame, path: str, label: str) -> DataFrame:
     rows = saved.select(*(absent.get(name, F.col(name)).alias(name) for name in columns))
     store = Table(fitted.sparkSession, path)
     if store.exists():
-        store.merge(rows, lambda stored, fresh: fresh.unionByName(stored.join(fresh, "symbol", "anti")))
+        store.merge(rows, _replaced)
     else:
         store.publish(rows)
     return store.read().where(F.col("saved_at") == saved_at)
 
 
+def _replaced(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    outcomes = fresh.select("symbol", is_usable().alias("succeeded"))
+    stays = F.isnull("succeeded") | (is_usable() & ~F.col("succeeded"))
+    return fresh.unionByName(stored.join(outcomes, "symbol", "left").where(stays).drop("succeeded"))
+
+
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read()
 

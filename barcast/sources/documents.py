@@ -13,15 +13,17 @@ DOCUMENT_VALUES = ("close_price", "prediction", "difference")
 
 
 def as_indexed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that a forecast job wrote, with typed times and an id from their content.
+    """The documents that a forecast job wrote, with typed times and an id from their symbol, time and location.
 
+    A correction or a fresh run thus overwrites a document in the index instead of doubling it.
     Those made in batch have no processing time and count as indexed at their bar time.
     """
     stamp = "indexed_at" if "indexed_at" in documents.columns else "original_timestamp"
+    bar_time = F.col("original_timestamp").cast("timestamp_ntz")
     return documents.withColumns(
         {
-            "doc_id": F.xxhash64(*DOCUMENT_KEY, *DOCUMENT_VALUES, stamp),
-            "original_timestamp": F.col("original_timestamp").cast("timestamp_ntz"),
+            "doc_id": F.xxhash64("symbol", bar_time, "geohash"),
+            "original_timestamp": bar_time,
             "indexed_at": F.col(stamp).cast("timestamp_ntz"),
         }
     )
