@@ -9,7 +9,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,12 @@ from barcast.streaming import bars as live_bars
 from barcast.streaming import dashboard as live_dashboard
 from barcast.streaming import feed as live_feed
 from barcast.streaming import forecasts as live_forecasts
+from barcast.streaming.at_once import forecast_at_once
+from barcast.streaming.catch_up import Positions, catch_up
+from barcast.streaming.chain import run_live_chain
 from barcast.streaming.refit import refit_models
-from barcast.streaming.retraining import forecast_and_retrain
-from barcast.streaming.source import replay, watch
+from barcast.streaming.retraining import DEFAULT_POLICY, forecast_and_retrain
+from barcast.streaming.source import follow, replay, watch
 
 Job = Callable[..., DataFrame | None]
 
@@ -55,6 +58,9 @@ JOBS: dict[str, Job] = {
     "promote-models": models.promote_models,
     "export-ml-model": models.export_ml_model,
     "forecast-live": live_forecasts.forecast_live,
+    "forecast-at-once": forecast_at_once,
+    "catch-up": catch_up,
+    "run-live-chain": run_live_chain,
     "forecast-and-retrain": forecast_and_retrain,
     "forecast-with-model-in-force": live_forecasts.forecast_with_model_in_force,
     "keep-forecast-board": live_forecasts.keep_forecast_board,
@@ -76,6 +82,16 @@ JOBS: dict[str, Job] = {
     "refresh-map": live_dashboard.refresh_map,
 }
 
+# The streaming jobs whose input need not be sorted, and those whose windows are not among their options.
+_IN_ANY_ORDER = {
+    live_forecasts.forecast_with_model_in_force,
+    live_forecasts.keep_forecast_board,
+    live_dashboard.forward_to_index,
+    live_dashboard.refresh_charts,
+    live_dashboard.refresh_map,
+}
+_FIXED_WINDOWS = {live_bars.roll_up_hours: 60, forecast_and_retrain: DEFAULT_POLICY.cycle_minutes}
+
 # The input table that a parameter of this name takes.
 INPUTS = {
     "payloads": "vendor_payloads",
@@ -100,13 +116,19 @@ def _timing(text: str) -> Timing:
     return Timing(bar_minutes, lateness_minutes)
 
 
+def _positions(text: str) -> Positions:
+    return dict(map(int, pair.split(":")) for pair in text.split(","))
+
+
 # How to read a setting of each type, and how its value looks.
 _SETTING_FORMS = {
     str: (str, "TEXT"),
     int: (int, "N"),
+    int | None: (int, "N"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime | None: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
     Penalty: (_penalty, "STRENGTH,MIX"),
+    Positions | None: (_positions, "PARTITION:POSITION,..."),
     Timing: (_timing, "BAR_MINUTES,LATENESS_MINUTES"),
 }
 
@@ -135,8 +157,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif name == "target":
             command.add_argument(flag, required=True, metavar="FOLDER", help="where tables and checkpoints go")
         elif name == "live":
-            command.add_argument(flag, action="store_true", help="keep running when the input is used up")
-            command.add_argument("--replay", action="store_true", help="sort an archive into its order first")
+            ending = command.add_mutually_exclusive_group()
+            ending.add_argument(flag, action="store_true", help="keep running when the input is used up")
+            ending.add_argument("--close", action="store_true", help="finish the open windows when the input is used up")
+            ending.add_argument("--replay", action="store_true", help="take an archive in any form once, and close")
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.annotation in _SETTING_FORMS:
@@ -150,28 +174,44 @@ def run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> DataF
     """Call a job with its inputs opened. The first input of a job that can run live is opened as a stream."""
     parameters = list(inspect.signature(job).parameters)
     arguments = {name: value for name in parameters if (value := getattr(options, name, None)) is not None}
+    streamed = arguments.pop(parameters[0]) if "live" in parameters else None
     for name in INPUTS.keys() & arguments.keys():
         read = partial(_read_all, spark, INPUTS[name], arguments[name])
-        if "live" in parameters and name == parameters[0]:
-            table, paths = INPUTS[name], arguments[name]
-            arguments[name] = replay(read(), table, options.target) if options.replay else _follow(spark, table, paths)
-        else:
-            arguments[name] = read if name.startswith("read_") else read()
-    return job(**arguments)
+        arguments[name] = read if name.startswith("read_") else read()
+    if streamed is None:
+        return job(**arguments)
+
+    table, finite_job = INPUTS[parameters[0]], partial(job, **arguments | {"live": False})
+    closing = _closing_minutes(finite_job)
+    if options.replay:
+        return replay(_read_all(spark, table, streamed), table, options.target, finite_job, closing)
+    source = _open_streams(spark, table, streamed, job in _IN_ANY_ORDER)
+    if job in _IN_ANY_ORDER:
+        return job(source, **arguments)
+    return follow(source, table, options.target, finite_job, closing, options.close, options.live)
+
+
+def _closing_minutes(job: partial) -> int:
+    """The silence that lets a job finish its windows. One without a timing holds nothing back."""
+    settings = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    window = _FIXED_WINDOWS.get(job.func) or settings.get("window_minutes") or settings.get("gap_minutes", 0)
+    return settings["timing"].closing_minutes(window) if "timing" in settings else 0
 
 
 def _read_all(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, (open_input(spark, table, path) for path in paths))
 
 
-def _follow(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
-    """A stream from folders, or from topics named as ``kafka://<servers>/<topic>``."""
+def _open_streams(spark: SparkSession, table: str, paths: Sequence[str], in_any_order: bool) -> DataFrame:
+    """A stream from folders, or from topics named as ``kafka://<servers>/<topic>?<option>=<value>&...``."""
 
-    def follow(path: str) -> DataFrame:
+    def open_stream(path: str) -> DataFrame:
         url = urlsplit(path)
-        return read_topic(spark, url.netloc, url.path[1:]) if url.scheme == "kafka" else watch(spark, path, table)
+        if url.scheme == "kafka":
+            return read_topic(spark, url.netloc, url.path[1:], **dict(parse_qsl(url.query)))
+        return watch(spark, path, table, in_any_order)
 
-    return reduce(DataFrame.unionByName, map(follow, paths))
+    return reduce(DataFrame.unionByName, map(open_stream, paths))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

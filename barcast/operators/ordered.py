@@ -93,6 +93,19 @@ class SumAfter(SumBefore):
     backwards = True
 
 
+class HighestBefore(Measure):
+    """The greatest value in the rows before this one, null without any."""
+
+    def within(self, series: Series) -> Column:
+        return F.max(self.value).over(series.window().rowsBetween(Window.unboundedPreceding, -1))
+
+    def summary(self, place: Column) -> Column:
+        return F.max(self.value)
+
+    def combine(self, within: Column, across: Column) -> Column:
+        return F.greatest(within, across)
+
+
 class Position(Measure):
     """The row's number in its series, from 1."""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.plans import accuracy
+from barcast.plans.trading import trading_backtest
 from barcast.queries.definitions import statement
 from barcast.sources.tables import load
 
@@ -58,6 +59,34 @@ FORECAST_SKILL_SQL = statement("""
 """)
 
 
+def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's gain and worst drawdown from trading on its forecasts, at three levels of cost."""
+    return trading_backtest(load(spark, data_dir, "forecast_docs"))
+
+
+FORECAST_TRADING_BACKTEST_SQL = statement("""
+    WITH cases AS (
+        SELECT b.symbol, b.original_timestamp, b.close_price, b.prediction, a.close_price AS base,
+               unnest([0, 2, 10]) AS cost_bps
+        FROM document_bars b JOIN document_bars a
+            ON a.symbol = b.symbol AND a.original_timestamp = b.original_timestamp - INTERVAL 5 MINUTES
+        WHERE b.prediction IS NOT NULL AND b.close_price IS NOT NULL AND a.close_price > 0),
+    gains AS (
+        SELECT *, CASE WHEN abs(prediction - base) > cost_bps / 10000 * base
+                       THEN sign(prediction - base) * (close_price - base) / base - cost_bps / 10000 END AS gain
+        FROM cases),
+    balances AS (
+        SELECT *, coalesce(sum(gain) OVER (PARTITION BY symbol, cost_bps ORDER BY original_timestamp), 0) AS balance
+        FROM gains),
+    peaks AS (
+        SELECT *, greatest(max(balance) OVER (PARTITION BY symbol, cost_bps ORDER BY original_timestamp), 0) AS peak
+        FROM balances)
+    SELECT symbol, cost_bps, count(*) AS n_cases, count(gain) AS n_trades, coalesce(sum(gain), 0) AS total_gain,
+           max(peak - balance) AS max_drawdown
+    FROM peaks GROUP BY ALL
+""")
+
+
 def error_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which times of day forecasts are missing or worst."""
     return accuracy.errors_by_time_of_day(_documents(spark, data_dir))

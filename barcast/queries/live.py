@@ -1,29 +1,43 @@
 """The streaming jobs on the topic, run over its archive until that is used up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.queries.definitions import sql_forecast, sql_iso_text, statement
+from barcast.functions.clock import slot_of
+from barcast.market import PLAIN_FIELDS, PRICES, USUAL_TIMING, VENDOR_FIELDS
+from barcast.queries.definitions import sql_forecast, sql_iso_text, sql_price, sql_time, statement
 from barcast.scratch import scratch_folder
 from barcast.sources.tables import load, load_all, read_table, table_path
 from barcast.streaming import bars, forecasts
+from barcast.streaming.at_once import PERIOD_MINUTES, forecast_at_once
+from barcast.streaming.catch_up import catch_up
+from barcast.streaming.chain import run_live_chain
 from barcast.streaming.refit import refit_models
-from barcast.streaming.retraining import forecast_and_retrain
+from barcast.streaming.retraining import DEFAULT_POLICY, forecast_and_retrain
 from barcast.streaming.source import replay, watch
 
 
-def _in_arrival_order(spark: SparkSession, data_dir: str, least_batches: int = 1) -> DataFrame:
-    messages = read_table(spark, table_path(data_dir, "wire_messages"), "wire_messages")
-    return replay(messages, "wire_messages", scratch_folder(spark), least_batches)
+def _replayed(
+    spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], *tables: str, window_minutes: int = 0
+) -> DataFrame:
+    """Run a job that takes the messages, further ``tables`` and a target over the archive, and close the feed."""
+    inputs, target = load_all(spark, data_dir, *tables), scratch_folder(spark)
+    closing = USUAL_TIMING.closing_minutes(window_minutes)
+    return replay(_archive(spark, data_dir), "wire_messages", target, lambda rows: job(rows, *inputs, target), closing)
+
+
+def _archive(spark: SparkSession, data_dir: str, name: str = "wire_messages") -> DataFrame:
+    return read_table(spark, table_path(data_dir, name), name)
 
 
 def _in_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watch(spark, table_path(data_dir, "wire_messages"), "wire_messages")
+    return watch(spark, table_path(data_dir, "wire_messages"), "wire_messages", in_any_order=True)
 
 
 def live_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's documents: each close, the forecast made five minutes earlier, and a location."""
-    models, locations = load_all(spark, data_dir, "saved_models", "symbol_locations")
-    return forecasts.forecast_live(_in_arrival_order(spark, data_dir), models, locations, scratch_folder(spark))
+    return _replayed(spark, data_dir, forecasts.forecast_live, "saved_models", "symbol_locations")
 
 
 # The documents without ``indexed_at``, which is the time of the run.
@@ -35,9 +49,103 @@ UNSTAMPED_LIVE_DOCUMENTS_SQL = statement(f"""
 """)
 
 
+def live_at_once_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the live job without delay, over half-day batches, each with the batch that wrote it."""
+    inputs, target = load_all(spark, data_dir, "saved_models", "symbol_locations"), scratch_folder(spark)
+    return replay(
+        _archive(spark, data_dir),
+        "wire_messages",
+        target,
+        lambda messages: forecast_at_once(messages, *inputs, target),
+        USUAL_TIMING.closing_minutes(),
+        batch=slot_of("arrived_at", PERIOD_MINUTES),
+    )
+
+
+LIVE_AT_ONCE_JOB_SQL = statement(f"""
+    WITH used AS (
+        SELECT message_id, symbol, bar_time, close_price, {sql_forecast("b", "m")} AS forecast,
+               time_bucket(INTERVAL 12 HOURS, arrived_at) AS batch
+        FROM wire_bars b JOIN current_models m USING (symbol) WHERE bar_time <= arrived_at),
+    reached AS (
+        SELECT batch, date_trunc('millisecond', max(max(bar_time)) OVER (ORDER BY batch)) - INTERVAL 10 MINUTES AS mark
+        FROM used GROUP BY batch),
+    offered AS (
+        SELECT * FROM used
+        JOIN (SELECT batch, lag(mark, 1, '-infinity') OVER (ORDER BY batch) AS behind FROM reached) USING (batch))
+    SELECT b.message_id, a.message_id AS earlier_message_id, b.symbol, b.bar_time AS original_timestamp, geohash,
+           b.close_price, a.forecast AS prediction, a.forecast - b.close_price AS difference,
+           if(a.batch IS NULL, (SELECT min(batch) FROM reached WHERE mark >= b.bar_time), greatest(a.batch, b.batch))
+               AS written_batch
+    FROM offered b JOIN valid_locations USING (symbol)
+    LEFT JOIN offered a ON a.symbol = b.symbol AND a.bar_time = b.bar_time - INTERVAL 5 MINUTES AND b.bar_time > a.behind
+    WHERE b.bar_time > b.behind
+""")
+
+
+def live_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart values that come out when shipper, forecasts, index and dashboard run side by side."""
+    inputs, target = load_all(spark, data_dir, "saved_models", "symbol_locations"), scratch_folder(spark)
+    posts, closing = _archive(spark, data_dir, "shipper_posts"), USUAL_TIMING.closing_minutes()
+    return replay(posts, "shipper_posts", target, lambda stream: run_live_chain(stream, *inputs, target), closing)
+
+
+_POSTED_PRICES = ", ".join(
+    sql_price(f"""coalesce(record ->> '$.{plain}', record ->> '$."{vendor}"')""") + f" AS {price}"
+    for plain, vendor, price in zip(PLAIN_FIELDS, VENDOR_FIELDS, PRICES)
+)
+
+LIVE_CHAIN_JOB_SQL = statement(f"""
+    WITH parsed AS (SELECT post_id, received_at, try_cast(body AS JSON) AS content FROM shipper_posts),
+    listed AS (
+        SELECT *, CASE json_type(content) WHEN 'OBJECT' THEN [content] WHEN 'ARRAY' THEN content -> '$[*]' END AS records
+        FROM parsed),
+    posted AS (
+        SELECT post_id, received_at, unnest(records) AS record, generate_subscripts(records, 1) AS place FROM listed
+        WHERE len([r FOR r IN records IF json_type(r) = 'OBJECT']) = len(records)),
+    kept AS (
+        SELECT record ->> 'symbol' AS symbol, {sql_time("(record ->> 'event_time')")} AS bar_time, {_POSTED_PRICES}
+        FROM posted
+        WHERE {" + ".join(PRICES)} IS NOT NULL
+            AND received_at >= bar_time AND received_at < bar_time + INTERVAL 10 MINUTES
+        QUALIFY row_number() OVER (PARTITION BY symbol, bar_time ORDER BY received_at DESC, post_id DESC, place DESC) = 1)
+    SELECT b.symbol, date_trunc('minute', b.bar_time) AS minute_start, count(*) AS n_docs,
+           arg_max(b.close_price, b.bar_time) AS close_price,
+           arg_max_null({sql_forecast("a", "m")}, b.bar_time) AS prediction
+    FROM kept b JOIN current_models m USING (symbol) JOIN (SELECT DISTINCT * FROM valid_locations) USING (symbol)
+    LEFT JOIN kept a ON a.symbol = b.symbol AND a.bar_time = b.bar_time - INTERVAL 5 MINUTES
+    GROUP BY ALL
+""")
+
+
+def topic_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five batches read from each partition of a backlog, and the documents that it led to."""
+    inputs = load_all(spark, data_dir, "saved_models", "symbol_locations")
+    return catch_up(_archive(spark, data_dir), *inputs, scratch_folder(spark))
+
+
+TOPIC_CATCH_UP_JOB_SQL = statement("""
+    WITH placed AS (
+        SELECT message_id, topic_partition, count(*) OVER (PARTITION BY topic_partition) AS n,
+               row_number() OVER (PARTITION BY topic_partition ORDER BY arrived_at, message_id) - 1 AS place
+        FROM wire_messages),
+    used AS (SELECT * FROM timely_bars SEMI JOIN current_models USING (symbol)),
+    made AS (
+        SELECT message_id, (SELECT count(*) FROM valid_locations l WHERE l.symbol = b.symbol) AS n_sites,
+               (SELECT count(*) FROM used a
+                WHERE a.symbol = b.symbol AND a.bar_time = b.bar_time - INTERVAL 5 MINUTES) AS n_earlier
+        FROM used b)
+    SELECT (place // ((n + 4) // 5) + 1)::INTEGER AS batch_no, topic_partition, min(place) AS first_position,
+           count(*) AS n_messages, min(n - 1 - place) AS n_waiting, count(n_sites) AS n_bars,
+           coalesce(sum(greatest(n_earlier, 1) * n_sites), 0)::BIGINT AS n_docs,
+           coalesce(sum(n_earlier * n_sites), 0)::BIGINT AS n_predicted
+    FROM placed LEFT JOIN made USING (message_id) GROUP BY ALL
+""")
+
+
 def stream_bar_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely bars, typed and without resent copies."""
-    return bars.archive_bars(_in_arrival_order(spark, data_dir), scratch_folder(spark))
+    return _replayed(spark, data_dir, bars.archive_bars)
 
 
 STREAM_BAR_ARCHIVE_SQL = statement("""
@@ -47,7 +155,7 @@ STREAM_BAR_ARCHIVE_SQL = statement("""
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars from the live ones, with corrections applied."""
-    return bars.roll_up_hours(_in_arrival_order(spark, data_dir), scratch_folder(spark))
+    return _replayed(spark, data_dir, bars.roll_up_hours, window_minutes=60)
 
 
 STREAM_HOURLY_BARS_SQL = statement("""
@@ -63,7 +171,7 @@ STREAM_HOURLY_BARS_SQL = statement("""
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of unbroken delivery."""
-    return bars.track_sessions(_in_arrival_order(spark, data_dir), scratch_folder(spark))
+    return _replayed(spark, data_dir, bars.track_sessions, window_minutes=10)
 
 
 STREAM_FEED_SESSIONS_SQL = statement("""
@@ -80,7 +188,7 @@ STREAM_FEED_SESSIONS_SQL = statement("""
 
 def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a 10-minute watermark drops when the topic is read in half-day batches."""
-    return bars.catch_late_bars(_in_arrival_order(spark, data_dir), scratch_folder(spark))
+    return _replayed(spark, data_dir, bars.catch_late_bars)
 
 
 STREAM_LATE_BARS_SQL = statement("""
@@ -109,8 +217,7 @@ STREAM_LATEST_FORECAST_SQL = statement(f"""
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's live forecast error in sliding one-hour windows."""
-    models = load(spark, data_dir, "saved_models")
-    return forecasts.monitor_errors(_in_arrival_order(spark, data_dir), models, scratch_folder(spark))
+    return _replayed(spark, data_dir, forecasts.monitor_errors, "saved_models", window_minutes=60)
 
 
 STREAM_ERROR_MONITOR_SQL = statement(f"""
@@ -140,12 +247,11 @@ STREAM_MODEL_SWAP_SQL = statement(f"""
 
 def stream_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's model, kept fitted to its live bars."""
-    models = refit_models(_in_arrival_order(spark, data_dir), scratch_folder(spark))
+    models = _replayed(spark, data_dir, refit_models)
     return models.select("symbol", "n_examples", "coefficients", "intercept", "loss")
 
 
 def live_retraining_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each retraining cycle and symbol: its live error, whether it drifted, and whether its model was swapped."""
-    inputs = load_all(spark, data_dir, "history_bars", "saved_models", "symbol_locations")
-    # A swapped model can only serve bars of a later micro-batch.
-    return forecast_and_retrain(_in_arrival_order(spark, data_dir, least_batches=2), *inputs, scratch_folder(spark))
+    tables = "history_bars", "saved_models", "symbol_locations"
+    return _replayed(spark, data_dir, forecast_and_retrain, *tables, window_minutes=DEFAULT_POLICY.cycle_minutes)
