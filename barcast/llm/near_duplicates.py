@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import binaries, bounds_of, flat_bytes, lists, ranges, structs
 from barcast.llm.darts import dart_signatures
 from barcast.llm.linking import Linker
+from barcast.llm.sieve import sifted
 from barcast.llm.steps import stored_steps
 from barcast.llm.texts import text_bytes, text_portions, text_udf, whole_text
 from barcast.llm.words import counted_shingles, split_words
@@ -146,7 +147,8 @@ def _verified(
         )
     )
     texts = docs.select(_digest(), F.xxhash64("doc_id").alias("holder"), whole_text().alias("payload"))
-    payloads = store(texts.join(wanted, ["digest", "holder"]).select("node", "payload").dropDuplicates(["node"]))
+    fetched = sifted(texts, wanted, "digest").join(wanted, ["digest", "holder"])
+    payloads = store(fetched.select("node", "payload").dropDuplicates(["node"]))
     linker = Linker(payloads, partial(_text_matcher, resemblance), resemblance.block_size, store)
     return linker.components(wanted.select("group", "node", "load"))
 
