@@ -18,6 +18,7 @@ from barcast.llm.arrays import binaries, flat_bytes
 from barcast.llm.bin_slack import least_slack_patterns
 from barcast.llm.byte_pairs import SPLIT_PATTERN, Vocabulary
 from barcast.llm.encoding import id_bytes
+from barcast.llm.steps import stored_steps
 from barcast.llm.texts import text_udf, whole_text
 from barcast.scratch import materialize
 
@@ -54,17 +55,19 @@ def pack_documents(
     tokenise = text_udf(partial(_tokenise, vocabulary), "binary", _PORTION_BYTES)
     ids = F.concat(tokenise(whole_text()), F.lit(end_id.to_bytes(_ID_BYTES, "little")))
     tokenised = docs.select("doc_id", ids.alias("ids")).withColumn("doc_tokens", _n_ids())
-    pieces = materialize(
-        tokenised.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity))))
-        .withColumn("ids", _some_ids(F.col("start"), F.lit(capacity)))
-        .withColumns({"length": _n_ids(), "piece": F.monotonically_increasing_id()})
-    )
+    with stored_steps(docs.sparkSession):
+        pieces = materialize(
+            tokenised.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity))))
+            .withColumn("ids", _some_ids(F.col("start"), F.lit(capacity)))
+            .withColumns({"length": _n_ids(), "piece": F.monotonically_increasing_id()})
+        )
 
     # The histogram has at most ``capacity`` rows, and each pattern at least halves one of its counts.
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = np.array(list(_slots(histogram, capacity, max_slack)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = docs.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, slots.T))))
-    slotted = _ranked_by_length(pieces).join(F.broadcast(slots), "length").where("first_rank <= rank and rank < stop_rank")
+    ranked = _ranked_by_length(pieces)
+    slotted = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank and rank < stop_rank")
     placed = slotted.withColumn("turn", F.col("rank") - F.col("first_rank")).withColumn(
         "position", F.expr("first_position + turn div per_window * stride + turn % per_window * length")
     )
