@@ -20,6 +20,7 @@ from barcast.llm.byte_pairs import SPLIT_PATTERN, Vocabulary
 from barcast.llm.encoding import id_bytes
 from barcast.llm.steps import stored_steps
 from barcast.llm.texts import text_udf, whole_text
+from barcast.operators.sizing import shuffle_task_count
 from barcast.scratch import materialize
 
 CAPACITY = 2048
@@ -66,7 +67,7 @@ def pack_documents(
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = np.array(list(_slots(histogram, capacity, max_slack)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = docs.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, slots.T))))
-    ranked = _ranked_by_length(pieces)
+    ranked = _ranked_by_length(pieces, sum(histogram.values()))
     slotted = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank and rank < stop_rank")
     placed = slotted.withColumn("turn", F.col("rank") - F.col("first_rank")).withColumn(
         "position", F.expr("first_position + turn div per_window * stride + turn % per_window * length")
@@ -109,9 +110,10 @@ def _slots(histogram: Mapping[int, int], capacity: int, max_slack: float) -> Ite
         position += stride * pattern.n_windows
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, n_pieces: int) -> DataFrame:
     """Number the pieces of each length from 0. A common length is salted, and its shares continue each other."""
-    salts = pieces.groupBy("length").agg(F.ceil(F.count("*") / _RANKED_PER_TASK).alias("n_salts"))
+    share = min(_RANKED_PER_TASK, n_pieces // shuffle_task_count(pieces.sparkSession) + 1)
+    salts = pieces.groupBy("length").agg(F.ceil(F.count("*") / share).alias("n_salts"))
     salted = pieces.join(F.broadcast(salts), "length").withColumn("salt", F.pmod(F.xxhash64("piece"), "n_salts"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     shares = salted.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
