@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +44,10 @@ _NOTICES_TYPE = (
 )
 # Words and version numbers. The number of a list item at the start of a line is neither.
 _WORD = regex.compile(r"(?m)^[ \t#*/]{0,8}\d[.)] (*SKIP)(*FAIL)|\d+(?:\.\d+)+|[^\W_]+")
-_FINALISTS = 6
+# Below zero, zstandard leaves unmatched bytes as they are, so sizes differ only by what the template matched.
+_LEVEL = -1
+_FINALISTS = 12
+_LEAST_SAVING_SHARE = 0.4
 _REMEMBERED_BLOCKS = 4096
 
 
@@ -88,38 +92,44 @@ class _Scanner:
         self.wordings = [tuple(map(_plain, _WORD.findall(template.wording))) for template in templates]
         cues = sorted({r"\W+".join(map(regex.escape, template.cue.split())) for template in templates}, reverse=True)
         self.cues = regex.compile(f"(?i){'|'.join(cues)}".replace("license", "licen[sc]e"))
-        self.reach = round(max(map(len, self.wordings)) / min_agreement)
+        # A block is about as long as the template on either side of the cue, or the prose around would drown a short one.
+        self.reaches = [1 << round(len(wording) / min_agreement).bit_length() for wording in self.wordings]
         self.alone = _compressor(None)
         self.given = [_compressor(_spelled(wording)) for wording in self.wordings]
-        self.own_savings = np.array([self._savings(wording)[own] for own, wording in enumerate(self.wordings)])
+        self.own_savings = np.maximum(self._savings(list(map(_spelled, self.wordings))), 1)
         self.best_match = lru_cache(_REMEMBERED_BLOCKS)(self._best_match)
 
     def notices(self, text: str) -> list[tuple]:
         """Try the block around each cue. A notice is taken out once it is found, so that it can't hide another."""
         spans = [word.span() for word in _WORD.finditer(text)]
         words = [_plain(text[start:stop]) for start, stop in spans]
-        notices = []
+        notices, reach = [], max(self.reaches)
         for cue in self.cues.finditer(text):
             at = min(bisect_left(spans, (cue.start(),)), len(words) - 1)
-            begin = max(at - self.reach, 0)
-            while words[at] and (match := self.best_match(tuple(words[begin : at + self.reach]))):
+            begin = max(at - reach, 0)
+            while words[at] and (match := self.best_match(tuple(words[begin : at + reach]), at - begin)):
                 first, stop = begin + match.first, begin + match.stop
                 words[first:stop] = [""] * (stop - first)
                 license_id, place = self.templates[match.template].license_id, (spans[first][0], spans[stop - 1][1])
                 notices.append((license_id, *place, match.bytes_saved, self._agreement(match), match.differences))
         return sorted(notices, key=lambda notice: notice[1])
 
-    def _savings(self, words: Sequence[str]) -> np.ndarray:
-        block = _spelled(words)
-        return len(self.alone.compress(block)) - np.array([len(given.compress(block)) for given in self.given])
+    def _savings(self, blocks: list[bytes]) -> np.ndarray:
+        """How many bytes each template saves on its own one of the blocks."""
+        alone = {block: len(self.alone.compress(block)) for block in set(blocks)}
+        return np.array([alone[block] - len(given.compress(block)) for block, given in zip(blocks, self.given)])
 
-    def _best_match(self, block: tuple[str, ...]) -> _Match | None:
+    def _best_match(self, block: tuple[str, ...], cue: int) -> _Match | None:
         """Of the templates that shrink a block most for their own size, the confirmed one that explains most words."""
-        savings = self._savings(block)
-        finalists = np.argsort(-savings / np.maximum(self.own_savings, 1), kind="stable")[:_FINALISTS]
-        matches = (self._compare(template, block, int(savings[template])) for template in sorted(finalists.tolist()))
-        confirmed = [match for match in matches if match and self._is_confirmed(match)]
-        return max(confirmed, key=lambda match: len(self.wordings[match.template]) - 2 * match.n_differing, default=None)
+        around = {reach: _spelled(block[max(cue - reach, 0) : cue + reach]) for reach in set(self.reaches)}
+        savings = self._savings([around[reach] for reach in self.reaches])
+        shares = savings / self.own_savings
+        ranking = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares >= _LEAST_SAVING_SHARE)]
+        for finalists in batched(ranking.tolist(), _FINALISTS):
+            matches = (self._compare(template, block, int(savings[template])) for template in sorted(finalists))
+            if confirmed := [match for match in matches if match and self._is_confirmed(match)]:
+                return max(confirmed, key=lambda match: len(self.wordings[match.template]) - 2 * match.n_differing)
+        return None
 
     def _compare(self, template: int, block: tuple[str, ...], bytes_saved: int) -> _Match | None:
         """Align a template with the block around their longest common run of words."""
@@ -163,4 +173,4 @@ def _spelled(words: Sequence[str]) -> bytes:
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False, write_dict_id=False)
+    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=raw, write_content_size=False, write_dict_id=False)

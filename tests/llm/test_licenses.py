@@ -54,3 +54,9 @@ def test_odd_rows_and_no_rows(spark):
     scanned = scan_licenses(with_extra_columns(documents(spark, rows + stating))).select("doc_id", "licenses")
     assert tuples(scanned) == in_order([(n, []) for n, _ in rows] + [(n, ["MIT"]) for n, _ in stating])
     assert licenses_of(spark, []) == []
+
+
+def test_short_notices_are_not_drowned_by_the_prose_around_them(spark):
+    short = [template for template in TEMPLATES if template.license_id.startswith(("CC-", "LicenseRef"))] * 10
+    texts = [f"{prose(n, 150)}\n{template.wording}\n{prose(n + 1, 150)}" for n, template in enumerate(short)]
+    assert licenses_of(spark, texts) == [[template.license_id] for template in short]
