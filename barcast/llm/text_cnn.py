@@ -17,6 +17,9 @@ from barcast.llm.words import SPACE_OR_PUNCTUATION, split_words
 
 _BLANK_ROW = 0
 _SCAN_WORDS = 2048
+_HEAD_START = 4
+# Every row is taken to have been seen in this many further texts with label 0.
+_DOUBT = 4
 
 
 @dataclass(frozen=True)
@@ -84,15 +87,19 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, architecture: Architecture, s
     parts = [_look_up(architecture, texts[part]) for part in text_portions(texts)]
     sizes = np.concatenate([np.diff(part.bounds) for part in parts])
     examples = _Texts(np.hstack([part.rows for part in parts]), bounds_of(sizes))
-    # Pooling passes a gradient only to the words that already stand out. The first dimension therefore starts
-    # from how strongly each row goes with the label, or a few telling words in a long text would rarely be found.
-    model.table[:, 0] = _association(examples, labels, architecture.table_rows)
+    # Pooling passes a gradient only to the words that already stand out, so a few telling words in a long text
+    # would rarely be found. Each row's leaning is therefore added to its first dimension. In training, a text's own
+    # label is left out of that, or rare words would look far more telling than they are in a new text.
+    holders = _holders(examples, labels, architecture.table_rows)
 
     dense = model.filters, model.filter_biases, model.output_weights, model.output_bias
     means, squares = ([np.zeros(values.shape) for values in dense] for _ in range(2))
     for step in range(1, schedule.steps + 1):
         picked = random.integers(len(labels), size=schedule.batch_size)
-        gradients, rows, row_gradients = _gradients(model, examples.take(picked), labels[picked])
+        batch = examples.take(picked)
+        own = np.repeat(labels[picked], np.diff(batch.bounds)).astype(np.float32)
+        leanings = _leaning(holders[0].take(batch.rows) - (1 - own), holders[1].take(batch.rows) - own).sum(axis=0)
+        gradients, rows, row_gradients = _gradients(model, batch, labels[picked], leanings)
         fade = 1 - (step - 1) / schedule.steps
         for values, gradient, mean, square in zip(dense, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
@@ -102,6 +109,7 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, architecture: Architecture, s
         for word_or_stem in rows:
             np.subtract.at(model.table, word_or_stem, (fade * schedule.embedding_rate * row_gradients).astype(np.float32))
         model.filters[~in_reach] = model.table[_BLANK_ROW] = 0
+    model.table[:, 0] += _leaning(*holders)
     return model
 
 
@@ -116,7 +124,7 @@ def _look_up(architecture: Architecture, texts: pa.Array) -> _Texts:
     return _Texts(rows, bounds)
 
 
-def _peaks(model: TextCnn, texts: _Texts) -> tuple[np.ndarray, np.ndarray]:
+def _peaks(model: TextCnn, texts: _Texts, leanings: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Per text and filter, the greatest response and its place. Texts of any length go by in short runs of words."""
     reach, n_texts, each_filter = max(model.architecture.widths), len(texts.bounds) - 1, np.arange(len(model.filters))
     peaks = np.full((n_texts, len(each_filter)), -np.inf)
@@ -126,6 +134,8 @@ def _peaks(model: TextCnn, texts: _Texts) -> tuple[np.ndarray, np.ndarray]:
         for start in range(texts.bounds[text], stop - reach + 1, _SCAN_WORDS):
             word, stem = texts.rows[:, start : min(start + _SCAN_WORDS + reach - 1, stop)]
             vectors = model.table.take(word, axis=0) + model.table.take(stem, axis=0)
+            if leanings is not None:
+                vectors[:, 0] += leanings[start : start + len(vectors)]
             windows = np.hstack([vectors[shift : len(vectors) - reach + 1 + shift] for shift in range(reach)])
             responses = model.filters @ windows.T
             best = responses.argmax(axis=1)
@@ -139,28 +149,34 @@ def _output(model: TextCnn, pooled: np.ndarray) -> np.ndarray:
     return logistic((pooled * model.output_weights).sum(axis=1) + model.output_bias)
 
 
-def _gradients(model: TextCnn, batch: _Texts, labels: np.ndarray) -> tuple[tuple, np.ndarray, np.ndarray]:
+def _gradients(
+    model: TextCnn, batch: _Texts, labels: np.ndarray, leanings: np.ndarray
+) -> tuple[tuple, np.ndarray, np.ndarray]:
     """The gradients of the mean loss: for the dense parameters, and for the rows of the words under the peaks."""
-    peaks, places = _peaks(model, batch)
+    peaks, places = _peaks(model, batch, leanings)
     pooled = np.maximum(peaks + model.filter_biases, 0)
     error = (_output(model, pooled) - labels) / len(labels)
     at_peaks = error[:, None] * model.output_weights * (pooled > 0)
-    rows = batch.rows[:, places[..., None] + np.arange(max(model.architecture.widths))]
-    windows = model.table[rows].sum(axis=0).reshape(*places.shape, -1)
+    under_peaks = places[..., None] + np.arange(max(model.architecture.widths))
+    rows = batch.rows[:, under_peaks]
+    vectors = model.table[rows].sum(axis=0)
+    vectors[..., 0] += leanings[under_peaks]
+    windows = vectors.reshape(*places.shape, -1)
     dense = np.einsum("tf,tfw->fw", at_peaks, windows), at_peaks.sum(axis=0), error @ pooled, error.sum(keepdims=True)
     return dense, rows.reshape(2, -1), (at_peaks[..., None] * model.filters).reshape(-1, model.architecture.dimensions)
 
 
-def _association(examples: _Texts, labels: np.ndarray, table_rows: int) -> np.ndarray:
-    """For each row, a cautious estimate of the log odds that it adds for label 1, or zero if it adds none."""
-    holders = np.zeros((2, table_rows))
+def _holders(examples: _Texts, labels: np.ndarray, table_rows: int) -> np.ndarray:
+    """How many texts of label 0 and of label 1 have each row."""
+    holders = np.zeros((2, table_rows), np.float32)
     for part in portions(np.diff(examples.bounds), 1 << 18):
         some = examples.take(np.arange(part.start, part.stop))
-        keys = np.sort((part.start + owners(np.diff(some.bounds))) * table_rows + some.rows, axis=None)
+        keys = np.sort(((part.start + owners(np.diff(some.bounds))) * table_rows + some.rows)[some.rows != _BLANK_ROW])
         text, row = np.divmod(keys[run_bounds(keys)[:-1]], table_rows)
-        np.add.at(holders.reshape(-1), labels[text] * table_rows + row, 1.0)
-    without, among = holders + 1
-    prior = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
-    log_odds = np.log(among / without / prior) - 2 * np.sqrt(1 / among + 1 / without)
-    log_odds[_BLANK_ROW] = 0
-    return np.where(holders[1] > 1, np.maximum(log_odds, 0), 0)
+        np.add.at(holders.reshape(-1), labels[text] * table_rows + row, np.float32(1))
+    return holders
+
+
+def _leaning(without: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """How surely rows go with label 1, given how many texts of either label have them."""
+    return _HEAD_START * (np.maximum(among, 0) / (among + without + _DOUBT)) ** 2

@@ -106,7 +106,8 @@ def test_backpropagation_agrees_with_finite_differences():
     model = train_cnn(texts, labels, Architecture(table_rows=64), Schedule(steps=0))
     table = np.random.default_rng(0).normal(size=model.table.shape)
     model = model._replace(table=table, filters=model.filters.astype(float))
-    dense, rows, row_gradients = text_cnn._gradients(model, text_cnn._look_up(model.architecture, texts), labels)
+    batch = text_cnn._look_up(model.architecture, texts)
+    dense, rows, row_gradients = text_cnn._gradients(model, batch, labels, np.zeros(batch.bounds[-1]))
     table_gradient = np.zeros(table.shape)
     np.add.at(table_gradient, rows, row_gradients)
 
