@@ -27,7 +27,8 @@ def least_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterato
     remaining = {length: histogram[length] for length in sorted(histogram, reverse=True) if histogram[length]}
     while remaining:
         longest = next(iter(remaining))
-        counts = Counter([longest]) + fullest_multiset(remaining | {longest: remaining[longest] - 1}, capacity - longest)
+        counts = Counter([longest])
+        counts += fullest_multiset(remaining | {longest: remaining[longest] - 1}, capacity - longest)
         n_windows = min(remaining[length] // count for length, count in counts.items())
         for length, count in counts.items():
             remaining[length] -= count * n_windows

@@ -62,7 +62,7 @@ class Vocabulary:
 
     @classmethod
     def from_tokenizer_json(cls, path: str) -> "Vocabulary":
-        """Read a plain byte-level BPE file of the ``tokenizers`` library. Special tokens in a text are ordinary text."""
+        """Read a plain byte-level BPE file of the ``tokenizers`` library. Special tokens are ordinary text."""
         spec = json.loads(Path(path).read_bytes())
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
         is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

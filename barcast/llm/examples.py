@@ -26,8 +26,9 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 def settled_labels(labels: DataFrame, column: str) -> DataFrame:
     """A ``label`` of 0 or 1 per ``doc_id``: that of most of its rows. Ties, nulls and other values give none."""
-    votes = labels.select("doc_id", F.col(column).cast("int").alias("vote")).where("doc_id is not null and vote in (0, 1)")
-    shares = votes.groupBy("doc_id").agg(F.avg("vote").alias("share")).where("share != 0.5")
+    votes = labels.select("doc_id", F.col(column).cast("int").alias("vote"))
+    valid = votes.where("doc_id is not null and vote in (0, 1)")
+    shares = valid.groupBy("doc_id").agg(F.avg("vote").alias("share")).where("share != 0.5")
     return shares.select("doc_id", (F.col("share") > 0.5).cast("int").alias("label"))
 
 

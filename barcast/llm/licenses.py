@@ -92,7 +92,7 @@ class _Scanner:
         self.wordings = [tuple(map(_plain, _WORD.findall(template.wording))) for template in templates]
         cues = sorted({r"\W+".join(map(regex.escape, template.cue.split())) for template in templates}, reverse=True)
         self.cues = regex.compile(f"(?i){'|'.join(cues)}".replace("license", "licen[sc]e"))
-        # A block is about as long as the template on either side of the cue, or the prose around would drown a short one.
+        # A block reaches about one template's length either way, or the prose around would drown a short notice.
         self.reaches = [1 << round(len(wording) / min_agreement).bit_length() for wording in self.wordings]
         self.alone = _compressor(None)
         self.given = [_compressor(_spelled(wording)) for wording in self.wordings]

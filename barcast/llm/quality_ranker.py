@@ -48,7 +48,11 @@ def fit_preferences(winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
 
 
 def train_ranker(
-    docs: DataFrame, labels: DataFrame, column: str = "quality", bound: SampleBound = SampleBound(), rivals: int = RIVALS
+    docs: DataFrame,
+    labels: DataFrame,
+    column: str = "quality",
+    bound: SampleBound = SampleBound(),
+    rivals: int = RIVALS,
 ) -> Ranker:
     """Learn from a bounded sample of labelled documents, each paired with ``rivals`` of the other label.
 

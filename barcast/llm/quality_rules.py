@@ -16,7 +16,7 @@ from barcast.llm.texts import whole_text
 
 
 class Rule(NamedTuple):
-    """``fails_if`` is SQL over the measurements. Stored ledgers depend on ``bit``, so a changed rule takes a new one."""
+    """``fails_if`` is SQL over the measurements. Ledgers depend on ``bit``, so a changed rule takes a new one."""
 
     bit: int
     name: str
@@ -158,8 +158,8 @@ def _repeat_words(phrases: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
     def covered(places: Column) -> Column:
-        added = F.transform(places, lambda place, index: F.least(place - F.get(places, index - 1), F.lit(_PHRASE_WORDS)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(places, lambda place, index: place - F.get(places, index - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_PHRASE_WORDS)))
 
     placed = F.transform(phrases, lambda phrase, place: F.struct(phrase.alias("phrase"), place.alias("place")))
     all_distinct = F.size(F.array_distinct(phrases)) == F.size(phrases)

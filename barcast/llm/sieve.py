@@ -15,4 +15,5 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_WORDS)).alias("_word"), F.pmod(hashed, F.lit(64)).cast("int")
     bitmap = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    return rows.select("*", word).join(F.broadcast(bitmap), "_word").where(F.getbit("_bits", bit) == 1).select(rows.columns)
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(F.getbit("_bits", bit) == 1).select(rows.columns)

@@ -106,8 +106,7 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, architecture: Architecture, s
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
             values -= fade * schedule.learning_rate * mean / (1 - 0.9**step) / spread
-        for word_or_stem in rows:
-            np.subtract.at(model.table, word_or_stem, (fade * schedule.embedding_rate * row_gradients).astype(np.float32))
+        np.subtract.at(model.table, rows, (fade * schedule.embedding_rate * row_gradients).astype(np.float32))
         model.filters[~in_reach] = model.table[_BLANK_ROW] = 0
     model.table[:, 0] += _leaning(*holders)
     return model

@@ -77,7 +77,8 @@ def test_the_ranker_rejects_unseen_junk_and_keeps_a_clean_corpus_whole(mixed_qua
     scored = score_quality(docs, ranker).collect()
     assert all(row.kept == (row.doc_id % 5 > 0) == (row.score >= 0.7) for row in scored)
     clean = with_extra_columns(docs).where("doc_id % 5 > 0")
-    assert tuples(keep_by_rank(with_extra_columns(docs), ranker)) == tuples(keep_by_rank(clean, ranker)) == tuples(clean)
+    assert tuples(keep_by_rank(with_extra_columns(docs), ranker)) == tuples(clean)
+    assert tuples(keep_by_rank(clean, ranker)) == tuples(clean)
 
 
 @pytest.mark.parametrize(("share", "least", "most"), [(0, 0, 0), (0.1, 20, 30), (1, 300, 300)])
@@ -98,7 +99,8 @@ def test_quality_of_odd_rows_and_of_no_rows(spark, mixed_quality):
 @pytest.mark.parametrize(("labels", "kept"), [([], True), ([(1, 1)], True), ([(1, 0)], False)])
 def test_without_pairs_all_documents_tie(spark, labels, kept):
     docs = documents(spark, [(1, prose(1, 30)), (2, "SPAM")])
-    assert tuples(score_quality(docs, train_ranker(docs, labels_of(spark, labels, "quality"))).select("kept")) == [(kept,)] * 2
+    ranker = train_ranker(docs, labels_of(spark, labels, "quality"))
+    assert tuples(score_quality(docs, ranker).select("kept")) == [(kept,)] * 2
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -133,7 +135,8 @@ def test_wider_filters_learn_what_only_word_order_tells():
 
 def test_unseen_toxic_documents_are_flagged(partly_toxic):
     docs, labels, model = partly_toxic
-    assert all(row.flagged == (row.score >= 0.5) == (row.doc_id % 5 == 0) for row in flag_toxic(docs, model, labels).collect())
+    flags = flag_toxic(docs, model, labels).collect()
+    assert all(row.flagged == (row.score >= 0.5) == (row.doc_id % 5 == 0) for row in flags)
 
 
 def test_toxicity_of_odd_rows_and_of_no_rows(spark, partly_toxic):
@@ -150,6 +153,7 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     levels = {"low": (0.1, 0.3), "high": (0.7, 0.9), None: (0.2, 0.8)}
     rows = [(lang, pair[label], label) for lang, pair in levels.items() for label in (0, 1) for _ in range(3)]
     rows += [("rare", 0.1, 0), ("rare", 0.2, 1)]
-    rows = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    schema = "doc_id long, lang string, score double, toxic int"
+    rows = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], schema)
     thresholds = language_thresholds(rows.drop("toxic"), rows.select("doc_id", "toxic"), least_examples=3).collect()
     assert {row.lang: row.threshold for row in thresholds} == pytest.approx({"low": 0.3, "high": 0.705, None: 0.5})

@@ -47,7 +47,8 @@ def test_chunks_are_stitched_wherever_they_are_cut(spark, ranked_vocabulary, lib
 
 def test_odd_rows(spark, ranked_vocabulary, library_ids):
     long = prose(0, 30_000)
-    rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (20, long[5:]), (None, long), (21, f"{long} {'ab' * 20_000} z")]
+    rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (20, long[5:]), (None, long)]
+    rows.append((21, f"{long} {'ab' * 20_000} z"))
     result = round_trip(with_extra_columns(documents(spark, rows)), ranked_vocabulary)
     assert result == in_order((doc_id, library_ids(text or ""), text or "") for doc_id, text in rows)
 

@@ -13,7 +13,7 @@ def licenses_of(spark, texts, **options):
 
 
 def test_every_template_is_told_from_all_others_amid_prose_and_in_comments(spark):
-    plain = [f"{prose(n, 200)}\nThis work is {template.wording}.\n{prose(-n, 200)}" for n, template in enumerate(TEMPLATES)]
+    plain = [f"{prose(n, 200)}\nThis work is {one.wording}.\n{prose(-n, 200)}" for n, one in enumerate(TEMPLATES)]
     commented = [textwrap.indent(textwrap.fill(template.wording.upper(), 30), " * ") for template in TEMPLATES]
     assert licenses_of(spark, plain + commented) == [[template.license_id] for template in TEMPLATES] * 2
 
@@ -50,7 +50,8 @@ def test_own_templates(spark):
 
 def test_odd_rows_and_no_rows(spark):
     rows = [*enumerate([*ODD_TEXTS, "license", "license " * 3000])]
-    stating = [(None, f"{prose(0, 100_000)} Released under the MIT License."), *[(30, "licensed under the MIT license")] * 2]
+    stating = [(None, f"{prose(0, 100_000)} Released under the MIT License.")]
+    stating += [(30, "licensed under the MIT license")] * 2
     scanned = scan_licenses(with_extra_columns(documents(spark, rows + stating))).select("doc_id", "licenses")
     assert tuples(scanned) == in_order([(n, []) for n, _ in rows] + [(n, ["MIT"]) for n, _ in stating])
     assert licenses_of(spark, []) == []

@@ -59,7 +59,8 @@ def test_overlapping_passages_and_a_very_common_one_across_bucket_boundaries(spa
 
     def patch():
         start = draw.randrange(len(source))
-        return source[start : start + draw.randint(20, 160)] + draw.choice(["", "#", common, "ab" * draw.randint(5, 60)])
+        excerpt = source[start : start + draw.randint(20, 160)]
+        return excerpt + draw.choice(["", "#", common, "ab" * draw.randint(5, 60)])
 
     ids = draw.sample(range(-200, 200), 240)
     rows = [(doc_id, "".join(patch() for _ in range(draw.randint(1, 4)))) for doc_id in ids[:160]]

@@ -25,14 +25,17 @@ def test_shares_are_even_and_a_new_shard_moves_little_else():
     assert sum(old != new != 64 for old, new in zip(before, after)) < 0.01 * len(before)
 
 
-@pytest.mark.parametrize(("shards", "size"), [([0], 9), ([0], 1), ([], 7), ([1, 1], 7), (range(8), 7), ([0], 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [([0], 9), ([0], 1), ([], 7), ([1, 1], 7), (range(8), 7), ([0], 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(shards, size)
 
 
 def test_copies_spread_evenly_without_python_or_a_shuffle(spark):
-    placed = place_documents(spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text")), range(8))
+    copies = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
+    placed = place_documents(copies, range(8))
     assert all(4700 < count < 5300 for _, count in placed.groupBy("shard").count().collect())
     plan = placed._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and not re.search(r"Python|Arrow|ExistingRDD|\bExchange", plan)
