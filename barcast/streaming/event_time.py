@@ -77,16 +77,20 @@ def pair_versions(finished: DataFrame) -> DataFrame:
     return join_repeats(closes, earlier, BAR_KEY).select(*BAR_KEY, "close_price", "earlier", n_pairs.alias("n_copies"))
 
 
-def pair_at_once(messages: DataFrame, timing: Timing) -> DataFrame:
+def pair_at_once(messages: DataFrame, timing: Timing, salts: int) -> DataFrame:
     """The pairs of :func:`pair_versions`, one row for each, from a join of the stream with itself.
 
     A bar comes out as soon as it meets a partner. Without one it comes out with null once the watermark
-    has passed its time, which is also when both sides are forgotten. All copies of a bar meet in one task.
+    has passed its time, which is also when both sides are forgotten. The copies of a close are dealt to
+    ``salts`` tasks, each of which holds all the earlier prices.
     """
     key = ["symbol", "event_time"]
-    closes = timely_bars(messages, timing).select(*key, "close_price")
-    earlier = timely_bars(messages, timing, [timing.bar_minutes]).select(*key, F.struct(*PRICES).alias("earlier"))
-    return closes.join(earlier, key, "left").select(
+    own_salt = F.pmod(F.hash("message_id"), F.lit(salts)).alias("salt")
+    closes = timely_bars(messages, timing).select(*key, own_salt, "close_price")
+    earlier = timely_bars(messages, timing, [timing.bar_minutes]).select(
+        *key, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"), F.struct(*PRICES).alias("earlier")
+    )
+    return closes.join(earlier, [*key, "salt"], "left").select(
         "symbol", from_instant("event_time").alias("bar_time"), "close_price", "earlier"
     )
 

@@ -41,6 +41,7 @@ def forecast_live(
     locations: DataFrame,
     target: str,
     at_once: bool = False,
+    salts: int = 4,
     timing: Timing = USUAL_TIMING,
     live: bool = False,
 ) -> DataFrame:
@@ -48,8 +49,9 @@ def forecast_live(
 
     The results are appended to the table ``documents``; malformed and untimely messages go to ``quarantine``.
     A bar's documents are written when its lateness limit has passed. With ``at_once`` they are written as soon
-    as both bars are there, at a higher cost per bar and without protection from floods of one bar's copies.
-    The documents are the same either way, but a target must stay with the way it was started.
+    as both bars are there, by a join of the stream with itself that spreads a flood of one bar over ``salts`` tasks
+    and keeps every bar as many times. The documents are the same either way, but a target must stay with the
+    settings that it was started with.
     """
     spark = messages.sparkSession
     table = StreamTable(spark, f"{target}/documents", LIVE_DOCUMENTS)
@@ -58,7 +60,7 @@ def forecast_live(
         table.append(repeated(live_documents(pair_versions(finished), models, locations), "n_copies"), batch_id)
 
     if at_once:
-        documents = table.writer(live_documents(pair_at_once(messages, timing), models, locations))
+        documents = table.writer(live_documents(pair_at_once(messages, timing, salts), models, locations))
     else:
         documents = for_each_batch(finished_versions(messages, timing), process)
     run(spark, target, live, documents=documents, quarantine=quarantine_writer(messages, target, timing))

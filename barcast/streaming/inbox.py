@@ -44,7 +44,7 @@ BATCH_BYTES_PER_CORE = 32 * MEBIBYTE
 _LOAD_FILE = "_load-{:08d}.json"
 # What a row is taken to weigh where its source, such as a topic, tells no size.
 _ASSUMED_ROW_BYTES = 256
-_UNKNOWN_BYTES = 1 << 62
+_UNKNOWN_BYTES = 1 << 55
 
 log = logging.getLogger(__name__)
 

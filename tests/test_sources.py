@@ -7,11 +7,12 @@ from datetime import UTC, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from barcast.market import BAR_KEY, BAR_VALUES, VALUE_TEXTS, VENDOR_FIELDS
 from barcast.schemas import SHIPPER_POSTS, VENDOR_PAYLOADS, WIRE_MESSAGES
 from barcast.sources.inputs import open_input
-from barcast.sources.kafka import from_records, to_records
+from barcast.sources.kafka import from_records, read_topic, to_records, topic_writer
 from barcast.sources.models import usable_models
 from barcast.sources.payloads import payload_bars, payload_entries
 from barcast.sources.posts import post_records
@@ -59,7 +60,8 @@ def strictly_parsed(text):
 
 def damaged_copies(body):
     """The body with made-up damage: attempts to break out of a wrapper, and random edits."""
-    suffixes = ['],"x":[1', '],"closed":true}garbage', ',"x":1', ",null", ",{}", "}", "]", " ", '],"items":[{}', '}{"a":1']
+    suffixes = ['],"x":[1', '],"closed":true}garbage', ',"x":1', ",null", ",{}", "}", "]", " ", '}{"a":1']
+    suffixes.append('],"items":[{}')
     pieces = [*'{}[]",:\\ 0-e.\n', "", "null", "NaN", '"x"', "[1]", '{"a":1}', "]}", "'"]
     draw, copies = random.Random(0), [body + suffix for suffix in suffixes]
     for _ in range(1500):
@@ -136,6 +138,19 @@ def test_a_model_folder_with_only_its_metadata_is_listed_but_not_usable(spark, t
     assert usable_models(models).isEmpty()
 
 
+def test_the_topic_is_read_and_written_with_the_given_options(spark, monkeypatch):
+    given = []
+    records = spark.readStream.format("rate").load().selectExpr("*", "'k' key", "0 partition", "value offset")
+    for kind in (DataStreamReader, DataStreamWriter):
+        monkeypatch.setattr(kind, "options", lambda self, **options: given.append(options) or self)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self: records)
+    topic_writer(read_topic(spark, "broker:1", "bars", maxOffsetsPerTrigger="9"), "broker:2", "copy")
+    assert given == [
+        {"kafka.bootstrap.servers": "broker:1", "subscribe": "bars", "maxOffsetsPerTrigger": "9"},
+        {"kafka.bootstrap.servers": "broker:2", "topic": "copy"},
+    ]
+
+
 def test_kafka_records_become_messages_on_the_exchange_clock_and_back(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     logged = datetime(2023, 6, 13, 16, tzinfo=UTC)
