@@ -159,7 +159,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif name == "live":
             ending = command.add_mutually_exclusive_group()
             ending.add_argument(flag, action="store_true", help="keep running when the input is used up")
-            ending.add_argument("--close", action="store_true", help="finish the open windows when the input is used up")
+            ending.add_argument("--close", action="store_true", help="finish all windows when the input is used up")
             ending.add_argument("--replay", action="store_true", help="take an archive in any form once, and close")
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")

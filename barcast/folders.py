@@ -41,7 +41,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last_number(self, name_format: str) -> int:
-        """The number of the last of files that are numbered from 1 on, or 0. It takes a logarithmic number of probes."""
+        """The last number among files that count from 1 on, or 0. It takes a logarithmic number of probes."""
         last, step = 0, 1
         while step:
             if self.has(name_format.format(last + step)):

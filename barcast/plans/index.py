@@ -92,7 +92,9 @@ def indexing_lag(documents: DataFrame, slow_minutes: int = LATENESS_MINUTES) ->
     )
 
 
-def reconcile_with_topic(documents: DataFrame, messages: DataFrame, models: DataFrame, locations: DataFrame) -> DataFrame:
+def reconcile_with_topic(
+    documents: DataFrame, messages: DataFrame, models: DataFrame, locations: DataFrame
+) -> DataFrame:
     """Per symbol and day, how many of the topic's bars the index lacks, or shows with a close since corrected.
 
     The live job leaves out late bars and late corrections, so this tells which days are worth a replay. No replay

@@ -13,7 +13,9 @@ from barcast.scratch import materialize, stored_if_large
 from barcast.sources.documents import document_bars
 
 
-def trading_backtest(documents: DataFrame, costs_bps: Sequence[int] = (0, 2, 10), minutes: int = BAR_MINUTES) -> DataFrame:
+def trading_backtest(
+    documents: DataFrame, costs_bps: Sequence[int] = (0, 2, 10), minutes: int = BAR_MINUTES
+) -> DataFrame:
     """Per symbol and cost of a trade in basis points: the summed gain, and the balance's greatest fall from a peak.
 
     Whenever a forecast lies further from the close it was made at than the cost, one unit is staked in its direction

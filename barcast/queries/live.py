@@ -78,7 +78,8 @@ LIVE_AT_ONCE_JOB_SQL = statement(f"""
            if(a.batch IS NULL, (SELECT min(batch) FROM reached WHERE mark >= b.bar_time), greatest(a.batch, b.batch))
                AS written_batch
     FROM offered b JOIN valid_locations USING (symbol)
-    LEFT JOIN offered a ON a.symbol = b.symbol AND a.bar_time = b.bar_time - INTERVAL 5 MINUTES AND b.bar_time > a.behind
+    LEFT JOIN offered a
+        ON a.symbol = b.symbol AND a.bar_time = b.bar_time - INTERVAL 5 MINUTES AND b.bar_time > a.behind
     WHERE b.bar_time > b.behind
 """)
 
@@ -98,7 +99,8 @@ _POSTED_PRICES = ", ".join(
 LIVE_CHAIN_JOB_SQL = statement(f"""
     WITH parsed AS (SELECT post_id, received_at, try_cast(body AS JSON) AS content FROM shipper_posts),
     listed AS (
-        SELECT *, CASE json_type(content) WHEN 'OBJECT' THEN [content] WHEN 'ARRAY' THEN content -> '$[*]' END AS records
+        SELECT *, CASE json_type(content) WHEN 'OBJECT' THEN [content] WHEN 'ARRAY' THEN content -> '$[*]' END
+               AS records
         FROM parsed),
     posted AS (
         SELECT post_id, received_at, unnest(records) AS record, generate_subscripts(records, 1) AS place FROM listed
@@ -108,7 +110,8 @@ LIVE_CHAIN_JOB_SQL = statement(f"""
         FROM posted
         WHERE {" + ".join(PRICES)} IS NOT NULL
             AND received_at >= bar_time AND received_at < bar_time + INTERVAL 10 MINUTES
-        QUALIFY row_number() OVER (PARTITION BY symbol, bar_time ORDER BY received_at DESC, post_id DESC, place DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY symbol, bar_time ORDER BY received_at DESC, post_id DESC, place DESC) = 1)
     SELECT b.symbol, date_trunc('minute', b.bar_time) AS minute_start, count(*) AS n_docs,
            arg_max(b.close_price, b.bar_time) AS close_price,
            arg_max_null({sql_forecast("a", "m")}, b.bar_time) AS prediction

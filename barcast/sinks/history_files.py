@@ -22,6 +22,7 @@ from barcast.sinks.table import Table, listing_with_few_tasks
 CSV_SCHEMA = "time string, open double, high double, low double, close double, volume int"
 CSV_NAMES = {"time_text": "time", **dict(zip(BAR_VALUES, PLAIN_FIELDS))}
 
+_CSV_OPTIONS = {"header": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _INDEX_SCHEMA = "symbol string, slices array<struct<lines_before: bigint, slice_name: string>>, run string"
 _NAME_CHARACTERS = "A-Za-z0-9._-"
 _LONGEST_PLAIN_NAME = 100
@@ -31,7 +32,8 @@ def folder_name() -> Column:
     """The symbol, if any file system can keep it as a name. Otherwise its plain characters and a digest of it."""
     symbol = F.col("symbol")
     plain = F.substring(F.regexp_replace(symbol, f"[^{_NAME_CHARACTERS}]", ""), 1, _LONGEST_PLAIN_NAME)
-    return F.when((plain == symbol) & (symbol != ""), symbol).otherwise(F.concat(plain, F.lit("~"), F.sha2(symbol, 256)))
+    digested = F.concat(plain, F.lit("~"), F.sha2(symbol, 256))
+    return F.when((plain == symbol) & (symbol != ""), symbol).otherwise(digested)
 
 
 class HistoryFiles:
@@ -51,9 +53,8 @@ class HistoryFiles:
         run, order = f"run-{uuid4().hex}", ["symbol", "line_no"]
         named = lines.withColumn("symbol", folder_name())
         in_order = named.repartitionByRange(write_task_count(lines), *order).sortWithinPartitions(*order)
-        in_order.select(*CSV_NAMES, "symbol").withColumnsRenamed(CSV_NAMES).write.partitionBy("symbol").csv(
-            f"{self._path}/{run}", header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        )
+        fields = in_order.select(*CSV_NAMES, "symbol").withColumnsRenamed(CSV_NAMES)
+        fields.write.partitionBy("symbol").csv(f"{self._path}/{run}", **_CSV_OPTIONS)
         starts = F.collect_list(F.when(F.col("n_lines") > 0, F.struct("lines_before", "slice_name")))
         entries = slices.groupBy("symbol").agg(F.sort_array(starts).alias("slices"), F.lit(run).alias("run"))
         self._index.create(_INDEX_SCHEMA).merge(entries, lambda old, new: new.union(old.join(new, "symbol", "anti")))
@@ -63,7 +64,7 @@ class HistoryFiles:
         index = self._index.read()
         runs = [f"{self._path}/{run}" for (run,) in index.select("run").distinct().collect()]
         with listing_with_few_tasks(self._spark):
-            files = self._spark.read.csv(runs, CSV_SCHEMA, header=True, lineSep="\n", recursiveFileLookup=True)
+            files = self._spark.read.csv(runs, CSV_SCHEMA, recursiveFileLookup=True, **_CSV_OPTIONS)
         placed = files.select(
             *(F.col(field).alias(name) for name, field in CSV_NAMES.items()),
             F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2).alias("folder"),

@@ -53,8 +53,8 @@ class StreamTable:
 
     def read(self) -> DataFrame:
         """The rows of all committed micro-batches."""
-        reader = self._spark.read.schema(self._schema)
-        return reader.parquet(self.folder.path, recursiveFileLookup=has_batch_folders(self.folder)).select(*self._columns)
+        reader = self._spark.read.schema(self._schema).options(recursiveFileLookup=has_batch_folders(self.folder))
+        return reader.parquet(self.folder.path).select(*self._columns)
 
     def follow(self) -> DataFrame:
         """The rows as a stream that takes whole micro-batches, in their order. The table may still be empty."""

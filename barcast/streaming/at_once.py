@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from barcast.functions.clock import floor_time, shifted, wall_time
 from barcast.market import BAR_KEY, USUAL_TIMING, Timing
 from barcast.plans.forecasts import score
-from barcast.scratch import materialize
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, column_types
 from barcast.sources.locations import valid_locations
-from barcast.sources.models import current_models
 from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
 from barcast.streaming.event_time import QUARANTINE, is_heartbeat
 from barcast.streaming.offers import meet_offers, offers_of
@@ -66,7 +64,8 @@ def forecast_at_once(
         def store(made: DataFrame) -> None:
             documents.append(made.withColumn("written_batch", name).select(*column_types(PROMPT_DOCUMENTS)), batch_id)
 
-        quarantine.append(batch.where(F.isnotnull("reason") & ~is_heartbeat()).select(*column_types(QUARANTINE)), batch_id)
+        rejected = batch.where(F.isnotnull("reason") & ~is_heartbeat())
+        quarantine.append(rejected.select(*column_types(QUARANTINE)), batch_id)
         offers = offers_of(batch.where(is_used), timing.bar_minutes).where(F.col("bar_time") > wall_time(before))
         meet_offers(open_offers, offers, watermark, valid_locations(locations), store, batch_id)
         report = F.lit(batch_id).cast("bigint"), name, wall_time(watermark), F.lit(sum(n_dropped)).cast("bigint")
@@ -74,7 +73,7 @@ def forecast_at_once(
 
     judged = decode_messages(messages).withColumn("reason", F.nullif(rejection_reason(), F.lit("late")))
     body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
-    scored = score(judged, materialize(current_models(models)), "left")
+    scored = score(judged, models, "left")
     rows = scored.select(*ARRIVAL_ORDER, *BAR_KEY, "close_price", "model_id", "forecast", "reason", body)
     run(spark, target, live, documents=for_each_batch(rows, process))
     return documents.read()

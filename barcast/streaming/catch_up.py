@@ -13,11 +13,10 @@ from barcast.functions.clock import shifted, slot_of
 from barcast.market import BAR_KEY, USUAL_TIMING, Timing
 from barcast.operators.ordered import Position, Series, Total, scan
 from barcast.plans.forecasts import score
-from barcast.scratch import cached, materialize
+from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, column_types
 from barcast.sources.locations import valid_locations
-from barcast.sources.models import current_models
 from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
 from barcast.streaming.event_time import QUARANTINE
 from barcast.streaming.offers import meet_offers, offers_of
@@ -105,10 +104,11 @@ def _work_off(messages: DataFrame, models: DataFrame, locations: DataFrame, targ
 
     judged = decode_messages(messages).withColumn("reason", rejection_reason(timing.lateness_minutes))
     body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
-    rows = score(judged, materialize(current_models(models)), "left").select(
+    rows = score(judged, models, "left").select(
         *ARRIVAL_ORDER, *_SHARE, "position", "n_after", *BAR_KEY, "close_price", "model_id", "forecast", "reason", body
     )
     run(spark, target, False, documents=for_each_batch(rows, process))
 
-    made = documents.read().groupBy(*_SHARE).agg(F.count("*").alias("n_docs"), F.count("earlier_message_id").alias("n_predicted"))
+    counts = F.count("*").alias("n_docs"), F.count("earlier_message_id").alias("n_predicted")
+    made = documents.read().groupBy(*_SHARE).agg(*counts)
     return progress.read().drop("read_until").join(made, list(_SHARE), "left").fillna(0)

@@ -51,8 +51,8 @@ def chart_writer(documents: DataFrame, target: str) -> DataStreamWriter:
 
 def current_charts(spark: SparkSession, target: str) -> DataFrame:
     """The minutes that :func:`refresh_charts` has stored so far."""
-    last_indexed_at = F.col("indexed_at").alias("last_indexed_at")
-    return _series_table(spark, target).current().select(*_MINUTE, "n_docs", "last_close", "last_prediction", last_indexed_at)
+    series, last_indexed_at = _series_table(spark, target), F.col("indexed_at").alias("last_indexed_at")
+    return series.current().select(*_MINUTE, "n_docs", "last_close", "last_prediction", last_indexed_at)
 
 
 def refresh_map(documents: DataFrame, target: str, live: bool = False) -> DataFrame:
@@ -65,7 +65,8 @@ def map_writer(documents: DataFrame, target: str) -> DataStreamWriter:
     sites = _site_table(documents.sparkSession, target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sites.upsert(keep_latest(batch, ["geohash"], INDEX_ORDER, differences=moments_of(["last_difference"])), batch_id)
+        touched = keep_latest(batch, ["geohash"], INDEX_ORDER, differences=moments_of(["last_difference"]))
+        sites.upsert(touched, batch_id)
 
     scored = located_documents(documents).where("difference IS NOT NULL")
     points = scored.select(

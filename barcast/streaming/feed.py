@@ -17,7 +17,9 @@ from barcast.streaming.event_time import is_heartbeat
 from barcast.streaming.runner import for_each_batch, run
 
 RELAYED_MESSAGES = f"{WIRE_MESSAGES}, post_id bigint, record_no int"
-REJECTED_RECORDS = "post_id bigint, record_no int, reason string, received_at timestamp_ntz, event_time string, body string"
+REJECTED_RECORDS = (
+    "post_id bigint, record_no int, reason string, received_at timestamp_ntz, event_time string, body string"
+)
 BAR_CHANGES = (
     "payload_id bigint, bar_time timestamp_ntz, symbol string, change_kind string, open_price double, "
     "high_price double, low_price double, close_price double, volume int, fetched_at timestamp_ntz, bar_date date"

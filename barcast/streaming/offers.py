@@ -58,7 +58,11 @@ def meet_offers(
             F.col("value").alias("prediction"),
             F.col("is_fresh").alias("is_fresh_forecast"),
         )
-        is_new = F.when(F.isnull("earlier_message_id"), is_due).otherwise(F.col("is_fresh") | F.col("is_fresh_forecast"))
-        pairs = join_repeats(closes, forecasts, BAR_KEY, _PAIRS_PER_TASK).where(is_new).drop("is_fresh", "is_fresh_forecast")
+        is_new_pair = F.col("is_fresh") | F.col("is_fresh_forecast")
+        pairs = (
+            join_repeats(closes, forecasts, BAR_KEY, _PAIRS_PER_TASK)
+            .where(F.when(F.isnull("earlier_message_id"), is_due).otherwise(is_new_pair))
+            .drop("is_fresh", "is_fresh_forecast")
+        )
         store(at_sites(pairs.select("*", difference()).withColumnRenamed("bar_time", "original_timestamp"), sites))
         open_offers.publish(offers.where(~is_due).drop("is_fresh"), batch_id).remove_superseded()

@@ -1,5 +1,7 @@
 """Keeping models fitted to the live bars without reading the topic again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def refit_models(
 
 def refitted_models(spark: SparkSession, target: str) -> KeyedTable:
     """The table that :func:`refit_models` keeps."""
-    return KeyedTable(spark, f"{target}/models", LIVE_MODELS, lambda rows: keep_latest(rows, ["symbol"], ["n_examples"]))
+    newest = partial(keep_latest, keys=["symbol"], order=["n_examples"])
+    return KeyedTable(spark, f"{target}/models", LIVE_MODELS, newest)
 
 
 def _example_moments(finished: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def run(spark: SparkSession, target: str, live: bool, **writers: DataStreamWrite
 
 
 def run_chain(spark: SparkSession, target: str, live: bool, **writers: DataStreamWriter) -> None:
-    """:func:`run` for queries that follow those named before them. Unless ``live``, they end once all have caught up."""
+    """:func:`run` for queries that follow those named before them. Unless ``live``, they end on catching up."""
     if live:
         run(spark, target, live, **writers)
         return

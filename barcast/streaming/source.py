@@ -1,6 +1,7 @@
 """Streams from stored tables: watching a folder, and feeding a job in the order in which rows came about."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -76,6 +77,5 @@ def follow[Result](
         return result
     intake = source.writeStream.foreachBatch(inbox.pass_on)
     clock = spark.readStream.format("rate").load().writeStream.foreachBatch(lambda *_: inbox.note_silence())
-    return side_by_side(
-        spark, target, lambda: job(inbox.stream(), live=True), lambda: run(spark, target, True, intake=intake, clock=clock)
-    )[0]
+    feed = partial(run, spark, target, True, intake=intake, clock=clock)
+    return side_by_side(spark, target, partial(job, inbox.stream(), live=True), feed)[0]

@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, at, frame, stored
 
 def history_of(spark, closes):
     """Flat bars of one symbol from minutes and closes."""
-    return frame(spark, HISTORY_BARS, [(n, "A", str(at(minute)), *[close] * 4, 1) for n, (minute, close) in enumerate(closes)])
+    bars = [(n, "A", str(at(minute)), *[close] * 4, 1) for n, (minute, close) in enumerate(closes)]
+    return frame(spark, HISTORY_BARS, bars)
 
 
 def test_a_spike_that_was_stored_twice_is_listed_twice(spark):
@@ -66,5 +67,6 @@ def test_a_failed_fit_leaves_the_usable_model_serving(spark, target):
 
 
 def test_a_document_keeps_its_id_when_it_is_corrected_or_made_again(spark):
-    made = [("A", "2023-06-13T12:00:00.000Z", "9q9hr", close, None, None, f"2023-06-{day}T12:01:00.000Z") for close, day in ((1.0, 13), (2.0, 14))]
+    key = "A", "2023-06-13T12:00:00.000Z", "9q9hr"
+    made = [(*key, 1.0, None, None, "2023-06-13T12:01:00.000Z"), (*key, 2.0, None, None, "2023-06-14T09:00:00.000Z")]
     assert as_indexed_documents(frame(spark, LIVE_DOCUMENTS, made)).agg(F.count_distinct("doc_id")).first()[0] == 1

@@ -30,7 +30,8 @@ def small_batches(spark, odd_dir, monkeypatch):
 
 @pytest.fixture
 def job(spark, target):
-    return partial(forecast_live, models=models_adding(spark, A=1.0), locations=one_site_each(spark, "A"), target=target)
+    models, locations = models_adding(spark, A=1.0), one_site_each(spark, "A")
+    return partial(forecast_live, models=models, locations=locations, target=target)
 
 
 def n_delivered(target):
@@ -45,7 +46,7 @@ def test_a_large_archive_is_replayed_in_several_ordered_micro_batches(odd, odd_d
 
 
 @pytest.mark.parametrize("n_parts", [1, 4])
-def test_a_replay_that_stopped_after_staging_resumes_on_fewer_cores(odd, odd_dir, target, monkeypatch, request, n_parts):
+def test_a_replay_stopped_after_staging_resumes_on_fewer_cores(odd, odd_dir, target, monkeypatch, request, n_parts):
     def stopped(stream):
         raise KeyboardInterrupt
 
@@ -60,7 +61,7 @@ def test_a_replay_that_stopped_after_staging_resumes_on_fewer_cores(odd, odd_dir
     assert n_delivered(target) == n_parts
 
 
-def test_a_backlog_of_unordered_files_loses_nothing_on_the_command_line(spark, odd_dir, tmp_path, target, small_batches):
+def test_unordered_files_lose_nothing_on_the_command_line(spark, odd_dir, tmp_path, target, small_batches):
     rows, topic = odd_tables.TABLES["wire_messages"], Topic(spark, tmp_path)
     shuffled = random.Random(0).sample(rows, len(rows))
     for file in range(3):
@@ -117,7 +118,8 @@ def test_the_dashboard_follows_a_running_live_job_from_its_empty_table_on(spark,
 
 def test_options_of_a_topic_reach_its_reader(spark, tmp_path, target, monkeypatch):
     def read_topic(session, *names, **options):
-        assert (names, options) == (("one:1,two:2", "bars"), {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"})
+        assert names == ("one:1,two:2", "bars")
+        assert options == {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"}
         return Topic(spark, tmp_path).deliver([message("A", 0, 1.0)])
 
     monkeypatch.setattr(cli, "read_topic", read_topic)

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from barcast.schemas import WIRE_MESSAGES
 from barcast.streaming.at_once import forecast_at_once
@@ -30,7 +29,8 @@ def test_pairs_leave_at_once_and_lone_closes_when_the_watermark_reaches_them(spa
     for bars, fresh in TRACE:
         documents = forecast_at_once(topic.deliver(message(*bar) for bar in bars), *lookups, target).collect()
         expected.update(fresh)
-        assert Counter((d.symbol, d.original_timestamp.minute, d.close_price, d.prediction) for d in documents) == expected
+        written = ((d.symbol, d.original_timestamp.minute, d.close_price, d.prediction) for d in documents)
+        assert Counter(written) == expected
         crash_before_the_last_commit(target)
     report = stored(spark, target, "batches").select("watermark", "n_dropped_offers")
     assert_same_rows(report, [(at(minute), 2 * (minute == 15)) for minute in (-10, -5, 0, 1, 10, 15, 20)])
@@ -40,8 +40,9 @@ def test_pairs_leave_at_once_and_lone_closes_when_the_watermark_reaches_them(spa
 @pytest.mark.parametrize("job", [forecast_live, forecast_at_once])
 def test_a_flood_of_two_adjacent_bars_is_written_by_all_cores(spark, tmp_path, target, job):
     flood = [message("A", minute, 10.0) for minute in (0, 5) for _ in range(1500)]
-    job(Topic(spark, tmp_path).deliver([*flood, HEARTBEAT]), models_adding(spark, A=1.0), one_site_each(spark, "A"), target)
-    sizes = [size for _, size in appended(spark, target, "documents").groupBy(F.col("_metadata.file_name")).count().collect()]
+    messages = Topic(spark, tmp_path).deliver([*flood, HEARTBEAT])
+    job(messages, models_adding(spark, A=1.0), one_site_each(spark, "A"), target)
+    sizes = [size for _, size in appended(spark, target, "documents").groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 1500 * 1501 and len(sizes) >= 4 and max(sizes) < 0.45 * sum(sizes)
 
 

@@ -18,9 +18,10 @@ from tests.support import assert_same_rows, at, frame, select_with_duckdb
 def test_only_the_model_that_drifted_is_replaced_however_the_input_is_cut(spark, tmp_path):
     closes = (100 + np.random.default_rng(2).normal(0, 0.3, 400).cumsum()).round(4).tolist()
     steps = [(symbol, 5 * (step - 200), close) for symbol in ("SOUND", "ADRIFT") for step, close in enumerate(closes)]
-    past = [(n, symbol, str(at(minute)), *[close] * 4, 1) for n, (symbol, minute, close) in enumerate(steps) if minute < 0]
+    past = [(n, name, str(at(time)), *[close] * 4, 1) for n, (name, time, close) in enumerate(steps) if time < 0]
     messages = frame(spark, WIRE_MESSAGES, [message(*step) for step in steps if step[1] >= 0])
-    inputs = frame(spark, HISTORY_BARS, past), models_adding(spark, SOUND=0.0, ADRIFT=5.0), one_site_each(spark, "ADRIFT")
+    models = models_adding(spark, SOUND=0.0, ADRIFT=5.0)
+    inputs = frame(spark, HISTORY_BARS, past), models, one_site_each(spark, "ADRIFT")
     policy = DriftPolicy(cycle_minutes=360)
 
     def run_in_batches_of(minutes):

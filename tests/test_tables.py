@@ -85,7 +85,8 @@ def test_a_stream_table_shows_whole_micro_batches_once(spark, target, rows):
 
 def test_a_keyed_table_writes_only_changes_and_stays_small(spark, target, monkeypatch):
     monkeypatch.setattr("barcast.sinks.keyed_table.MOST_LAYERS", 4)
-    counts = KeyedTable(spark, target, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    total = F.sum("n").alias("n")
+    counts = KeyedTable(spark, target, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(total))
     for batch_id in [0, *range(14)]:
         counts.upsert(spark.range(100 if batch_id else 100_000).withColumn("n", F.lit(1).cast("bigint")), batch_id)
     assert_same_rows(counts.current().groupBy("n").count(), [(1, 99_900), (14, 100)])
