@@ -56,14 +56,15 @@ _LEAD_INS = ("licensed under", "released under", "distributed under")
 # The standard file headers and granting paragraphs.
 _GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
-    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with "
-    "the distribution."
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
 )
 _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
@@ -82,8 +83,8 @@ _PARAGRAPHS = (
     ),
     Template(
         "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         "hereby granted",
     ),
     Template(
@@ -103,7 +104,10 @@ _PARAGRAPHS = (
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "rights reserved"),
 )
 
-TEMPLATES = (
+_NOTICES = (
     *(Template(license_id, f"{lead_in} {name}", lead_in) for license_id, name in _NAMES for lead_in in _LEAD_INS),
     *_PARAGRAPHS,
 )
+_SPDX_IDS = dict.fromkeys(notice.license_id for notice in _NOTICES if not notice.license_id.startswith("LicenseRef"))
+
+TEMPLATES = (*_NOTICES, *(Template(name, f"SPDX-License-Identifier: {name}") for name in _SPDX_IDS))

@@ -94,6 +94,11 @@ class _Scanner:
         self.cues = regex.compile(f"(?i){'|'.join(cues)}".replace("license", "licen[sc]e"))
         # A block reaches about one template's length either way, or the prose around would drown a short notice.
         self.reaches = [1 << round(len(wording) / min_agreement).bit_length() for wording in self.wordings]
+        # A template that goes on where another ends, as with a further clause, is always tried together with it.
+        self.sequels = [
+            {number for number, longer in enumerate(self.wordings) if longer[: len(wording)] == wording}
+            for wording in self.wordings
+        ]
         self.alone = _compressor(None)
         self.given = [_compressor(_spelled(wording)) for wording in self.wordings]
         self.own_savings = np.maximum(self._savings(list(map(_spelled, self.wordings))), 1)
@@ -125,8 +130,9 @@ class _Scanner:
         savings = self._savings([around[reach] for reach in self.reaches])
         shares = savings / self.own_savings
         ranking = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares >= _LEAST_SAVING_SHARE)]
-        for finalists in batched(ranking.tolist(), _FINALISTS):
-            matches = (self._compare(template, block, int(savings[template])) for template in sorted(finalists))
+        for leaders in batched(ranking.tolist(), _FINALISTS):
+            finalists = sorted(set().union(*(self.sequels[template] for template in leaders)))
+            matches = (self._compare(template, block, int(savings[template])) for template in finalists)
             if confirmed := [match for match in matches if match and self._is_confirmed(match)]:
                 return max(confirmed, key=lambda match: len(self.wordings[match.template]) - 2 * match.n_differing)
         return None
