@@ -28,6 +28,7 @@ from barcast.streaming import forecasts as live_forecasts
 from barcast.streaming.at_once import forecast_at_once
 from barcast.streaming.catch_up import Positions, catch_up
 from barcast.streaming.chain import run_live_chain
+from barcast.streaming.event_time import decoded_once
 from barcast.streaming.refit import refit_models
 from barcast.streaming.retraining import DEFAULT_POLICY, forecast_and_retrain
 from barcast.streaming.source import follow, replay, watch
@@ -182,20 +183,23 @@ def run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> DataF
         return job(**arguments)
 
     table, finite_job = INPUTS[parameters[0]], partial(job, **arguments | {"live": False})
-    closing = _closing_minutes(finite_job)
+    feeding = _feeding_for(finite_job, table)
     if options.replay:
-        return replay(_read_all(spark, table, streamed), table, options.target, finite_job, closing)
+        return replay(_read_all(spark, table, streamed), table, options.target, finite_job, **feeding)
     source = _open_streams(spark, table, streamed, job in _IN_ANY_ORDER)
     if job in _IN_ANY_ORDER:
         return job(source, **arguments)
-    return follow(source, table, options.target, finite_job, closing, options.close, options.live)
+    return follow(source, table, options.target, finite_job, close=options.close, live=options.live, **feeding)
 
 
-def _closing_minutes(job: partial) -> int:
-    """The silence that lets a job finish its windows. One without a timing holds nothing back."""
+def _feeding_for(job: partial, table: str) -> dict[str, object]:
+    """How to prepare a job's input, and the silence that finishes its windows. Without a timing it needs neither."""
     settings = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    if not (timing := settings.get("timing")):
+        return {}
     window = _FIXED_WINDOWS.get(job.func) or settings.get("window_minutes") or settings.get("gap_minutes", 0)
-    return settings["timing"].closing_minutes(window) if "timing" in settings else 0
+    decoding = {"prepare": partial(decoded_once, timing=timing)} if table == "wire_messages" else {}
+    return {"closing_minutes": timing.closing_minutes(window), **decoding}
 
 
 def _read_all(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:

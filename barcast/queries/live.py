@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barcast.functions.clock import slot_of
 from barcast.market import PLAIN_FIELDS, PRICES, USUAL_TIMING, VENDOR_FIELDS
@@ -13,18 +13,31 @@ from barcast.streaming import bars, forecasts
 from barcast.streaming.at_once import PERIOD_MINUTES, forecast_at_once
 from barcast.streaming.catch_up import catch_up
 from barcast.streaming.chain import run_live_chain
+from barcast.streaming.event_time import decoded_once
 from barcast.streaming.refit import refit_models
 from barcast.streaming.retraining import DEFAULT_POLICY, forecast_and_retrain
 from barcast.streaming.source import replay, watch
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], *tables: str, window_minutes: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., DataFrame],
+    *tables: str,
+    window_minutes: int = 0,
+    batch: Column | None = None,
 ) -> DataFrame:
     """Run a job that takes the messages, further ``tables`` and a target over the archive, and close the feed."""
     inputs, target = load_all(spark, data_dir, *tables), scratch_folder(spark)
-    closing = USUAL_TIMING.closing_minutes(window_minutes)
-    return replay(_archive(spark, data_dir), "wire_messages", target, lambda rows: job(rows, *inputs, target), closing)
+    return replay(
+        _archive(spark, data_dir),
+        "wire_messages",
+        target,
+        lambda messages: job(messages, *inputs, target),
+        USUAL_TIMING.closing_minutes(window_minutes),
+        batch,
+        decoded_once,
+    )
 
 
 def _archive(spark: SparkSession, data_dir: str, name: str = "wire_messages") -> DataFrame:
@@ -51,15 +64,8 @@ UNSTAMPED_LIVE_DOCUMENTS_SQL = statement(f"""
 
 def live_at_once_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the live job without delay, over half-day batches, each with the batch that wrote it."""
-    inputs, target = load_all(spark, data_dir, "saved_models", "symbol_locations"), scratch_folder(spark)
-    return replay(
-        _archive(spark, data_dir),
-        "wire_messages",
-        target,
-        lambda messages: forecast_at_once(messages, *inputs, target),
-        USUAL_TIMING.closing_minutes(),
-        batch=slot_of("arrived_at", PERIOD_MINUTES),
-    )
+    half_day = slot_of("arrived_at", PERIOD_MINUTES)
+    return _replayed(spark, data_dir, forecast_at_once, "saved_models", "symbol_locations", batch=half_day)
 
 
 LIVE_AT_ONCE_JOB_SQL = statement(f"""

@@ -39,7 +39,10 @@ def decode_messages(messages: DataFrame, seconds: tuple[int, int] = PLAUSIBLE_SE
     """Add typed bar columns to every message. Bad fields are null; ``is_bar`` marks complete bars.
 
     The values of usual messages are known to be sound. They are converted last, and only if a query uses them.
+    Messages that are decoded already stay as they are.
     """
+    if "is_bar" in messages.columns:
+        return messages
     stamp, usual, (earliest, limit) = F.col("epoch_seconds"), F.col("_usual"), seconds
     checked = {
         "is_object": usual.eqNullSafe(True) | F.isnotnull("_parsed"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.functions.clock import from_instant, shifted, to_instant
-from barcast.market import BAR_KEY, BAR_VALUES, PRICES, Timing
+from barcast.market import BAR_KEY, BAR_VALUES, PRICES, USUAL_TIMING, Timing
 from barcast.operators.repeats import join_repeats
 from barcast.sinks.stream_table import StreamTable
 from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
@@ -25,6 +25,12 @@ def is_heartbeat() -> Column:
     return F.isnull("message_id")
 
 
+def decoded_once(messages: DataFrame, timing: Timing = USUAL_TIMING) -> DataFrame:
+    """Messages in the form to store for a job's queries: decoded, and with a body only where it goes to quarantine."""
+    is_rejected = rejection_reason(timing.lateness_minutes).isNotNull()
+    return decode_messages(messages).withColumn("body", F.when(is_rejected, F.col("body")))
+
+
 def timely_bars(messages: DataFrame, timing: Timing, leads: Sequence[int] = (0,)) -> DataFrame:
     """The timely bars with a watermarked ``event_time``, once for each ``lead`` in minutes that is added to it.
 

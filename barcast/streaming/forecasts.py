@@ -14,10 +14,11 @@ from barcast.operators.latest import keep_latest
 from barcast.operators.repeats import repeated
 from barcast.plans.forecasts import RECENCY, at_sites, newest_bars, predict, score
 from barcast.schemas import LIVE_DOCUMENTS
+from barcast.scratch import cached
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.stream_table import StreamTable
 from barcast.sources.locations import valid_locations
-from barcast.sources.models import usable_models
+from barcast.sources.models import current_models, usable_models
 from barcast.sources.wire import ARRIVAL_ORDER, wire_bars
 from barcast.streaming.event_time import finished_versions, pair_at_once, pair_versions, quarantine_writer, timely_bars
 from barcast.streaming.runner import for_each_batch, run, run_appending
@@ -63,7 +64,8 @@ def forecast_live(
         documents = table.writer(live_documents(pair_at_once(messages, timing, salts), models, locations))
     else:
         documents = for_each_batch(finished_versions(messages, timing), process)
-    run(spark, target, live, documents=documents, quarantine=quarantine_writer(messages, target, timing))
+    with cached(current_models(models)):
+        run(spark, target, live, documents=documents, quarantine=quarantine_writer(messages, target, timing))
     return table.read()
 
 

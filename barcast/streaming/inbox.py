@@ -20,7 +20,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barcast.folders import Folder
 from barcast.functions.clock import wall_time
@@ -30,6 +29,8 @@ from barcast.sources.documents import INDEX_ORDER
 from barcast.sources.payloads import FETCH_ORDER
 from barcast.sources.wire import ARRIVAL_ORDER
 
+Preparation = Callable[[DataFrame], DataFrame]
+
 # The order in which the rows of each table came about: a time, and an id for ties.
 ROW_ORDER = {
     "wire_messages": ARRIVAL_ORDER,
@@ -49,6 +50,10 @@ _UNKNOWN_BYTES = 1 << 55
 log = logging.getLogger(__name__)
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * core_count(spark)
 
@@ -69,20 +74,25 @@ class Inbox:
     """The inbox under a job's ``target``, for rows of the input table ``name``.
 
     A heartbeat is a row with nothing but a time, which tells a job that time has passed. One that comes
-    ``closing_minutes`` after the last row must be enough for the job to finish all that it holds.
+    ``closing_minutes`` after the last row must be enough for the job to finish all that it holds. Rows are stored as
+    ``prepare`` leaves them, which saves a job with several queries from doing that work in each.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType, target: str, closing_minutes: int) -> None:
-        self._spark, self._order, self._schema, self._target = spark, ROW_ORDER[name], schema, target
-        self._closing_minutes = closing_minutes
-        self._folder = Folder(spark, f"{target}/inbox")
+    def __init__(
+        self, source: DataFrame, name: str, target: str, closing_minutes: int, prepare: Preparation = unchanged
+    ) -> None:
+        self._spark, self._order, self._schema = source.sparkSession, ROW_ORDER[name], source.schema
+        self._target, self._closing_minutes, self._prepare = target, closing_minutes, prepare
+        self._stored_schema = prepare(source).schema
+        self._folder = Folder(self._spark, f"{target}/inbox")
         self._folder.make("delivered")
         self._last = self._load(self._folder.last_number(_LOAD_FILE))
         self._waiting = self._undelivered_parts()
         self._turn, self._silent_since = Lock(), monotonic()
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(self._folder / "delivered", recursiveFileLookup=True)
+        reader = self._spark.readStream.schema(self._stored_schema)
+        return reader.parquet(self._folder / "delivered", recursiveFileLookup=True)
 
     def stage(self, rows: DataFrame, source_batch: int, part: Column | None = None, is_last: bool = False) -> None:
         """Sort a batch of the source into parts, unless a run before a restart did. The last brings its own close.
@@ -152,7 +162,7 @@ class Inbox:
 
     def _add(self, parted: DataFrame, **progress: object) -> None:
         name = uuid4().hex
-        parted.write.partitionBy("part").parquet(self._folder / f"staged/{name}")
+        self._prepare(parted).write.partitionBy("part").parquet(self._folder / f"staged/{name}")
         parts = sorted(int(folder.removeprefix("part=")) for folder in self._folder.names(f"staged/{name}"))
         load = replace(self._last, number=self._last.number + 1, name=name, parts=parts, **progress)
         self._folder.create_text(_LOAD_FILE.format(load.number), json.dumps(asdict(load), default=datetime.isoformat))

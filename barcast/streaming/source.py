@@ -10,7 +10,7 @@ from barcast.sinks.stream_table import has_batch_folders
 from barcast.sinks.table import Table
 from barcast.sources.inputs import conformed, parquet_schema
 from barcast.sources.tables import needs_spreading, spread
-from barcast.streaming.inbox import Inbox, batch_bytes
+from barcast.streaming.inbox import Inbox, Preparation, batch_bytes, unchanged
 from barcast.streaming.runner import run, side_by_side
 
 
@@ -39,6 +39,7 @@ def replay[Result](
     job: Callable[[DataFrame], Result],
     closing_minutes: int = 0,
     batch: Column | None = None,
+    prepare: Preparation = unchanged,
 ) -> Result:
     """Run a streaming job over an archive of the input table ``name``, in order, and return its result.
 
@@ -46,7 +47,7 @@ def replay[Result](
     it runs on. They go by size, or by the whole number ``batch``. With ``closing_minutes``, a heartbeat that much
     later than the last row closes the feed.
     """
-    inbox = Inbox(rows.sparkSession, name, rows.schema, target, closing_minutes)
+    inbox = Inbox(rows, name, target, closing_minutes, prepare)
     inbox.stage(rows, 0, batch, is_last=batch is None)
     inbox.close()
     return inbox.work_off(job)
@@ -60,6 +61,7 @@ def follow[Result](
     closing_minutes: int = 0,
     close: bool = False,
     live: bool = False,
+    prepare: Preparation = unchanged,
 ) -> Result:
     """Run a streaming job over a stream of the input table ``name`` whose backlog may be in any order.
 
@@ -68,7 +70,7 @@ def follow[Result](
     source then falls silent, heartbeats let event time pass with the clock, for ``closing_minutes`` at most.
     """
     spark = source.sparkSession
-    inbox = Inbox(spark, name, source.schema, target, closing_minutes)
+    inbox = Inbox(source, name, target, closing_minutes, prepare)
     run(spark, target, False, intake=source.writeStream.foreachBatch(inbox.stage))
     if close:
         inbox.close()

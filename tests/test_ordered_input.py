@@ -84,7 +84,7 @@ def test_a_closed_feed_takes_later_input_and_keeps_what_came_too_late(spark, tmp
 def test_silence_lets_time_pass_but_only_until_all_is_closed(spark, target, monkeypatch):
     messages = frame(spark, WIRE_MESSAGES, [message("A", 0, 10.0)])
     monkeypatch.setattr(inbox, "monotonic", lambda: 0)
-    box = inbox.Inbox(spark, "wire_messages", messages.schema, target, CLOSING)
+    box = inbox.Inbox(messages, "wire_messages", target, CLOSING)
     box.pass_on(messages, 0)
     for seconds in (5, 100, 300, 310, 5000, 9000):
         monkeypatch.setattr(inbox, "monotonic", lambda now=seconds: now)
