@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.clock import MINUTES_PER_DAY
 from barcast.functions.elastic_net import Penalty
 from barcast.functions.moments import model_rmse, moments_of, pooled
 from barcast.functions.values import squared
@@ -24,7 +25,7 @@ class DriftPolicy:
     training, where it pulls forecasts towards the long-run mean price.
     """
 
-    cycle_minutes: int = 720
+    cycle_minutes: int = MINUTES_PER_DAY
     least_examples: int = 20
     drift_ratio: float = 1.25
     least_gain: float = 0.05
