@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.sizing import MEBIBYTE, core_count, estimated_bytes
-from barcast.sources.tables import spread, table_path
+from barcast.sources.tables import table_path
 
 # Files are split only between row groups, so a table with less than this per core leaves cores idle.
 _SPREAD_BELOW = 4 * MEBIBYTE
@@ -15,5 +15,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of ``documents``, ready to be worked on by all cores."""
-    docs = read_table(spark, data_dir, "documents")
-    return spread(docs) if estimated_bytes(docs) < _SPREAD_BELOW * core_count(spark) else docs
+    docs, cores = read_table(spark, data_dir, "documents"), core_count(spark)
+    return docs.repartition(cores, "doc_id") if estimated_bytes(docs) < _SPREAD_BELOW * cores else docs
