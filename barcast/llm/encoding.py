@@ -6,6 +6,7 @@ the same place, they agree from there on. The chunks are stitched at such places
 ids are those of the text read in one go.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from barcast.functions.columns import ColumnOrName
 from barcast.llm.arrays import binaries, bounds_of, flat_lists, portions
 from barcast.llm.byte_pairs import Vocabulary
-from barcast.llm.texts import text_udf, whole_text
+from barcast.llm.texts import text_portions, text_udf, whole_text
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 
 # The larger a portion is, the fewer of its pre-tokens are distinct.
-_PORTION_BYTES = 1 << 22
+_PORTION_BYTES = 1 << 21
+_PORTION_IDS = 1 << 18
+_ENCODED = "doc_id long, token_ids array<int>"
 
 
 def encode_documents(
@@ -35,16 +38,21 @@ def encode_documents(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be positive and at most chunk_chars")
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     is_long = F.length("text") > chunk_chars + overlap_chars
-    encode_whole = text_udf(partial(_encode_whole, vocabulary), "array<int>", _PORTION_BYTES)
-    short = texts.where(~is_long).select("doc_id", encode_whole("text").alias("token_ids"))
+    # As a column function, the encoder would run once more inside every function that is applied to its ids.
+    short = texts.where(~is_long).mapInArrow(partial(_encode_whole, vocabulary), _ENCODED)
     return short.union(_encode_in_chunks(texts.where(is_long), vocabulary, chunk_chars, overlap_chars))
 
 
 def decode(token_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The tokens' raw bytes, end to end. A null list is empty, and ids that are null or unknown give no bytes."""
-    return F.arrow_udf(lambda ids: vocabulary.decode(ids), "binary")(token_ids)
+
+    def in_portions(lists: pa.Array) -> pa.Array:
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _PORTION_IDS)
+        return pa.concat_arrays([vocabulary.decode(lists[part]) for part in parts])
+
+    return F.arrow_udf(in_portions, "binary")(token_ids)
 
 
 def id_bytes(token_ids: pa.Array) -> pa.Array:
@@ -56,21 +64,24 @@ def id_bytes(token_ids: pa.Array) -> pa.Array:
 def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int) -> DataFrame:
     cut = text_udf(partial(_cut, chunk_chars, overlap_chars), "array<string>")
     pre_token_lengths = text_udf(partial(_pre_token_lengths, vocabulary), "array<int>")
-    stitch_and_encode = F.arrow_udf(lambda chunks: _stitch_and_encode(vocabulary, chunk_chars, chunks), "array<int>")
 
-    chunks = texts.select("doc_id", F.sha2("text", 256).alias("digest"), F.posexplode(cut("text")).alias("no", "text"))
+    named = texts.withColumn("digest", F.sha2("text", 256))
+    chunks = named.select("doc_id", "digest", F.posexplode(cut("text")).alias("no", "text"))
     # Counting deals a text's chunks out to many tasks, and folds repeated rows into one on the way.
     chunks = chunks.groupBy("doc_id", "digest", "no", "text").agg(F.count("*").cast("int").alias("n_copies"))
     read = chunks.withColumn("lengths", pre_token_lengths("text"))
     gathered = read.groupBy("doc_id", "digest", "n_copies").agg(
         F.sort_array(F.collect_list(F.struct("no", "text", "lengths"))).alias("chunks")
     )
-    encoded = gathered.select("doc_id", "n_copies", stitch_and_encode("chunks").alias("token_ids"))
+    encoded = gathered.mapInArrow(partial(_stitch_and_encode, vocabulary, chunk_chars), f"{_ENCODED}, n_copies int")
     return encoded.select("doc_id", "token_ids", F.explode(F.array_repeat(F.lit(0), "n_copies"))).drop("col")
 
 
-def _encode_whole(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    return vocabulary.encode(vocabulary.pre_tokens(texts.to_pylist()))
+def _encode_whole(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_portions(batch["text"], _PORTION_BYTES):
+            ids = vocabulary.encode(vocabulary.pre_tokens(batch["text"][part].to_pylist()))
+            yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": ids})
 
 
 def _cut(chunk_chars: int, overlap_chars: int, texts: pa.Array) -> pa.Array:
@@ -86,14 +97,14 @@ def _pre_token_lengths(vocabulary: Vocabulary, chunks: pa.Array) -> pa.Array:
     return pa.array(lengths, pa.list_(pa.int32()))
 
 
-def _stitch_and_encode(vocabulary: Vocabulary, chunk_chars: int, documents: pa.Array) -> pa.Array:
-    parts = portions(documents.value_lengths().to_numpy().astype(np.int64) * chunk_chars, _PORTION_BYTES)
-    return pa.concat_arrays(
-        [
-            vocabulary.encode([_stitch(vocabulary, chunk_chars, chunks.values) for chunks in documents[part]])
-            for part in parts
-        ]
-    )
+def _stitch_and_encode(
+    vocabulary: Vocabulary, chunk_chars: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in portions(batch["chunks"].value_lengths().to_numpy(), _PORTION_BYTES // chunk_chars):
+            some = batch[part]
+            ids = vocabulary.encode([_stitch(vocabulary, chunk_chars, chunks.values) for chunks in some["chunks"]])
+            yield pa.record_batch({"doc_id": some["doc_id"], "token_ids": ids, "n_copies": some["n_copies"]})
 
 
 def _stitch(vocabulary: Vocabulary, chunk_chars: int, chunks: pa.StructArray) -> list[str]:
