@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -79,6 +80,13 @@ def binaries(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def short_substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Parts of the bytes as binary values. They may overlap, and each takes the room of the longest meanwhile."""
+    longest = sizes.max(initial=1)
+    reaching = sliding_window_view(np.concatenate([data, np.zeros(longest, np.uint8)]), longest)[starts]
+    return binaries(reaching[np.arange(longest) < sizes[:, None]], bounds_of(sizes))
+
+
 def lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """Each sequence as one list."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)

@@ -61,19 +61,16 @@ def _with_spans(docs: DataFrame, carried: Column, min_bytes: int, bucket_suffixe
     if min_bytes < 8:
         raise ValueError(f"min_bytes must be at least 8, got {min_bytes}")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
-    rows = docs.select(
-        carried, F.xxhash64(rank, text_bytes()).alias("row"), rank.alias("rank"), text_bytes().alias("text")
-    )
+    texts = docs.select(carried, rank.alias("rank"), text_bytes().alias("text"))
+    rows = texts.withColumn("text_hash", F.xxhash64("text"))
     with stored_steps(docs.sparkSession) as store:
-        stretches = shared_stretches(rows.select("row", "rank", "text"), min_bytes, store)
+        stretches = shared_stretches(rows.select("text_hash", "rank", "text"), min_bytes, store)
         settled = stretches.where(F.isnull("stretch")).drop("lead", "stretch")
         found = repeated_spans(stretches.where(F.isnotnull("stretch")), min_bytes, bucket_suffixes)
-        spans = found.unionByName(settled).select("row", "rank", F.explode("starts").alias("start"), "size")
-        by_row = spans.groupBy("row", "rank").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-        by_row = materialize(
-            by_row.select("row", "rank", F.col("spans.start").alias("starts"), F.col("spans.size").alias("sizes"))
-        )
-    return rows.join(by_row, ["row", "rank"], "left")
+        spans = found.unionByName(settled).select("text_hash", "rank", F.explode("starts").alias("start"), "size")
+        by_text = spans.groupBy("text_hash", "rank").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+        listed = by_text.withColumns({"starts": F.col("spans.start"), "sizes": F.col("spans.size")}).drop("spans")
+        return rows.join(materialize(listed), ["text_hash", "rank"], "left")
 
 
 def _cut(whole_characters: bool) -> Column:

@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import GOLDEN, binaries, bounds_of, flat_bytes, lists, mix, octets, ranges, run_bounds
+from barcast.llm.arrays import GOLDEN, flat_bytes, lists, mix, octets, ranges, run_bounds, short_substrings
 from barcast.operators.sizing import core_count
 from barcast.scratch import Store
 
 # ``lead`` is the anchor's place in the stretch, and ``starts`` are the places of the stretch in its document.
-STRETCH_SCHEMA = "row long, rank long, starts array<int>, size int, lead int, stretch binary"
+STRETCH_SCHEMA = "text_hash long, rank long, starts array<int>, size int, lead int, stretch binary"
 
 _SCAN_BYTES = 1 << 16
 _PORTION_STRETCHES = 1 << 18
@@ -43,55 +43,57 @@ def anchor_length(length: int) -> int:
 
 
 def shared_stretches(texts: DataFrame, length: int, store: Store) -> DataFrame:
-    """The stretches of ``texts`` (``row``, ``rank``, ``text``) whose anchor's hash occurs in another row too.
+    """The stretches of ``texts`` (``text_hash``, ``rank``, ``text``) whose anchor's hash occurs in another too.
 
     A stretch is null if its task has already seen the same in a text of lower rank. That settles all
-    its windows, and lets a task pass on one copy of a passage however many it holds.
+    its windows, and lets a task pass on one copy of a passage however many it holds. ``text_hash`` is a hash
+    of the text, so the join brings whole copies together; adaptive execution splits it where they are many.
     """
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_tasks = max(core_count(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_TASK)
-    marks = texts.select("row", "text").mapInArrow(
-        partial(_anchor_marks, length, n_tasks), "task int, rows array<long>, marks array<int>"
+    # Where a mark goes depends on the texts beside it, so a task that is run again must see them in the same order.
+    in_order = texts.select("text_hash", "text").sortWithinPartitions("text_hash")
+    marks = in_order.mapInArrow(
+        partial(_anchor_marks, length, n_tasks), "task int, holders array<long>, marks array<int>"
     )
-    repeated = marks.repartitionById(n_tasks, "task").mapInArrow(_repeated_marks, "row long, mark int")
-    by_row = store(repeated.groupBy("row").agg(F.collect_set("mark").alias("marks")))
-    return store(texts.join(by_row, "row").mapInArrow(partial(_marked_stretches, length), STRETCH_SCHEMA))
+    repeated = marks.repartitionById(n_tasks, "task").mapInArrow(_repeated_marks, "text_hash long, mark int")
+    by_text = store(repeated.groupBy("text_hash").agg(F.collect_set("mark").alias("marks")))
+    return store(texts.join(by_text, "text_hash").mapInArrow(partial(_marked_stretches, length), STRETCH_SCHEMA))
 
 
 def _anchor_marks(length: int, n_tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct anchor hashes in a parcel per task. The top of a hash picks the task; the rest is its mark."""
+    """Each text's distinct anchors, in a parcel per task. The top of a hash picks the task; the rest is its mark."""
     for batch in batches:
         for found in _cut(batch["text"], length):
             order = np.argsort(found.anchor_hash, kind="stable")
-            hashes, rows = found.anchor_hash[order], batch["row"].to_numpy()[found.text[order]]
-            distinct = run_bounds(hashes, rows)[:-1]
-            hashes, rows = hashes[distinct], rows[distinct]
+            distinct = order[run_bounds(found.anchor_hash[order], found.text[order])[:-1]]
+            hashes, holders = found.anchor_hash[distinct], batch["text_hash"].to_numpy()[found.text[distinct]]
             # One holder of a hash goes to the hash's own task. Several holders prove a repeat wherever they meet,
             # so they go to a salted task, and a very common anchor swamps none.
             runs = run_bounds(hashes)
             sizes = np.diff(runs)
             firsts, several = runs[:-1], ranges(runs[:-1][sizes > 1], sizes[sizes > 1])
-            addresses = np.concatenate([hashes[firsts], mix(hashes[several] ^ mix(rows[:1]))])
+            addresses = np.concatenate([hashes[firsts], mix(hashes[several] ^ mix(holders[:1]))])
             tasks = ((addresses >> 32) * np.uint64(n_tasks) >> 32).astype(np.int32)
             order = np.argsort(tasks, kind="stable")
             sent, parcels = np.concatenate([firsts, several])[order], run_bounds(tasks[order])
             yield pa.record_batch(
                 {
                     "task": tasks[order][parcels[:-1]],
-                    "rows": lists(rows[sent], parcels),
+                    "holders": lists(holders[sent], parcels),
                     "marks": lists(_mark(hashes[sent]), parcels),
                 }
             )
 
 
 def _repeated_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = [(batch["rows"].flatten().to_numpy(), batch["marks"].flatten().to_numpy()) for batch in batches]
+    parcels = [(batch["holders"].flatten().to_numpy(), batch["marks"].flatten().to_numpy()) for batch in batches]
     if not parcels:
         return
-    rows, marks = map(np.concatenate, zip(*parcels))
+    holders, marks = map(np.concatenate, zip(*parcels))
     ordered = np.sort(marks)
     repeated = _is_in(marks, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    yield pa.record_batch({"row": rows[repeated], "mark": marks[repeated]})
+    yield pa.record_batch({"text_hash": holders[repeated], "mark": marks[repeated]})
 
 
 def _marked_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +105,9 @@ def _marked_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             text, start, size, anchor, _ = (column[marked] for column in found)
             if not len(text):
                 continue
-            stretch = binaries(data[ranges(start, size)], bounds_of(size))
+            stretch = short_substrings(data, start, size)
             content = stretch.dictionary_encode().indices.to_numpy()
-            row, rank = batch["row"].to_numpy()[text], batch["rank"].to_numpy()[text]
+            rank = batch["rank"].to_numpy()[text]
             least_rank = np.full(content.max() + 1, rank.max())
             np.minimum.at(least_rank, content, rank)
 
@@ -115,7 +117,7 @@ def _marked_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             first = order[runs[:-1]]
             yield pa.record_batch(
                 {
-                    "row": row[first],
+                    "text_hash": batch["text_hash"].take(text[first]),
                     "rank": rank[first],
                     "starts": lists((start - bounds[text])[order].astype(np.int32), runs),
                     "size": size[first].astype(np.int32),

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import (
-    binaries,
     bounds_of,
     flat_bytes,
     flat_lists,
@@ -31,6 +30,7 @@ from barcast.llm.arrays import (
     portions,
     ranges,
     run_bounds,
+    short_substrings,
 )
 from barcast.llm.multikey import sort_suffixes
 from barcast.llm.stretches import STRETCH_SCHEMA, anchor_length
@@ -45,19 +45,19 @@ _SIGN_BIT = np.uint64(1 << 63)
 
 
 def repeated_spans(stretches: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
-    """``row``, ``rank``, ``starts`` and ``size`` of the parts of stretches that repeated windows cover."""
+    """``text_hash``, ``rank``, ``starts`` and ``size`` of the parts of stretches that repeated windows cover."""
     n_suffixes = F.col("size") - length + 1
     n_stretches, total = stretches.agg(F.count("*"), F.sum(n_suffixes)).first()
     if not n_stretches:
-        return stretches.select("row", "rank", "starts", "size")
+        return stretches.select("text_hash", "rank", "starts", "size")
     n_buckets = min(max(core_count(stretches.sparkSession), math.ceil(total / bucket_suffixes)), _MOST_BUCKETS)
     share = min(n_buckets * _SAMPLES_PER_BUCKET, _MOST_SAMPLES, n_stretches) / n_stretches
-    drawn = F.pmod(F.xxhash64("row", "stretch"), n_suffixes).alias("drawn")
+    drawn = F.pmod(F.xxhash64("text_hash", "stretch"), n_suffixes).alias("drawn")
     sample = stretches.sample(share, seed=0).select("rank", "lead", "stretch", drawn).toArrow()
     splitters = Splitters.from_sample(sample.combine_chunks().to_batches()[0], n_buckets, length)
     dealt = stretches.mapInArrow(partial(_deal, splitters), f"{STRETCH_SCHEMA}, bucket int")
     return dealt.repartitionById(n_buckets, "bucket").mapInArrow(
-        partial(_sort_bucket, splitters), "row long, rank long, starts array<int>, size int"
+        partial(_sort_bucket, splitters), "text_hash long, rank long, starts array<int>, size int"
     )
 
 
@@ -119,7 +119,7 @@ def _deal(splitters: Splitters, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             {
                 **_parts(batch, row, offset, size),
                 "lead": (lead[row] - offset).astype(np.int32),
-                "stretch": binaries(data[ranges(bounds[row] + offset, size)], bounds_of(size)),
+                "stretch": short_substrings(data, bounds[row] + offset, size),
                 "bucket": bucket[runs[:-1]],
             },
             schema=dealt.schema,
@@ -155,7 +155,8 @@ def _repeated_windows(
     # Stretches that are equal throughout have equal suffixes, so only one of each kind is sorted any further.
     by_size = np.argsort(n_suffixes, kind="stable")
     size_runs = run_bounds(n_suffixes[by_size])
-    order, kind_runs = sort_suffixes(eights, begin[by_size], n_suffixes[by_size[size_runs[:-1]]] + length - 1, size_runs)
+    sizes = n_suffixes[by_size[size_runs[:-1]]] + length - 1
+    order, kind_runs = sort_suffixes(eights, begin[by_size], sizes, size_runs)
     by_kind, kind = by_size[order], np.empty(len(begin), np.int64)
     kind[by_kind] = owners(np.diff(kind_runs))
     example, least_rank = by_kind[kind_runs[:-1]], np.minimum.reduceat(rank[by_kind], kind_runs[:-1])
@@ -169,7 +170,8 @@ def _repeated_windows(
     for part in portions(run_suffixes, _PORTION_SUFFIXES):
         kinds = by_anchor[ranges(run_begins[part], run_sizes[part])]
         owner, offset = np.repeat(kinds, n_suffixes[example[kinds]]), ranges(0, n_suffixes[example[kinds]])
-        order, window_runs = sort_suffixes(eights, begin[example[owner]] + offset, length, bounds_of(run_suffixes[part]))
+        starts = begin[example[owner]] + offset
+        order, window_runs = sort_suffixes(eights, starts, length, bounds_of(run_suffixes[part]))
         repeats = order[_follow_a_lower_rank(least_rank[owner[order]], window_runs)]
         np.minimum.at(first, owner[repeats], offset[repeats])
         np.maximum.at(last, owner[repeats], offset[repeats])
@@ -185,7 +187,7 @@ def _parts(stretches: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, siz
     """Where in their documents the given parts of some rows' stretches lie."""
     starts, bounds = flat_lists(stretches["starts"].take(rows))
     return {
-        "row": stretches["row"].take(rows),
+        "text_hash": stretches["text_hash"].take(rows),
         "rank": stretches["rank"].take(rows),
         "starts": lists((starts + np.repeat(offsets, np.diff(bounds))).astype(np.int32), bounds),
         "size": sizes.astype(np.int32),
