@@ -7,12 +7,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import flat_bytes, portions
 from barcast.llm.components import connected_components
-from barcast.llm.tiles import block_of_node, deal_to_tiles, map_tiles
+from barcast.llm.tiles import block_of_node, map_tiles, tiles_across_parts, tiles_of_one_block
 from barcast.scratch import Store
 
 # Given payloads, returns a function that tells which of some rows match one row.
@@ -47,17 +47,15 @@ class Linker:
         members = self.store(members.join(totals.where(F.col("size") > 1), "group"))
         is_crowded = F.col("total") > self.block_load
         small = members.where(~is_crowded).select("group", "node", F.col("node").alias("component"))
-        tiles = deal_to_tiles(small, F.lit(0), F.lit(1))
+        tiles = tiles_of_one_block(small, F.lit(0))
         crowd = members.where(is_crowded).select("group", "node", "load")
         if crowd.isEmpty():
             return connected_components(self._links(tiles), self.store)
         crowd = thin_out(crowd)
         known = connected_components(self._links(self._blocks_with_pivots(crowd)), self.store)
-        links = self._links(tiles.unionByName(self._unsettled_tiles(crowd, known)))
-        return connected_components(links.union(known), self.store)
-
-    def _blocks_for(self, load: Column) -> Column:
-        return F.ceil(load / self.block_load)
+        crowd = self.store(crowd.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        unsettled = tiles_across_parts(crowd, ["group"], "component", self.block_load)
+        return connected_components(self._links(tiles.unionByName(unsettled)).union(known), self.store)
 
     def _blocks_with_pivots(self, crowd: DataFrame) -> DataFrame:
         """Each block on its own, joined by a few members of its group that tie the blocks together.
@@ -65,30 +63,13 @@ class Linker:
         This is linear work, and it settles nearly all of a group of near copies however large that is.
         """
         pivots = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_PIVOTS)))
-        groups = crowd.groupBy("group").agg(self._blocks_for(F.sum("load")).alias("n_blocks"), pivots.alias("pivots"))
+        n_blocks = F.ceil(F.sum("load") / self.block_load)
+        groups = crowd.groupBy("group").agg(n_blocks.alias("n_blocks"), pivots.alias("pivots"))
         residents = crowd.join(groups, "group").select("group", "node", block_of_node(F.col("n_blocks")).alias("block"))
         guests = groups.select("group", "n_blocks", F.explode(F.array_distinct("pivots")).alias("node")).select(
             "group", "node", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
         )
-        tile = {"component": F.col("node"), "low_block": F.col("block"), "high_block": F.col("block")}
-        return residents.union(guests).withColumns(tile)
-
-    def _unsettled_tiles(self, crowd: DataFrame, known: DataFrame) -> DataFrame:
-        """The tiles in which the strays of a group meet each other and the group's main component."""
-        crowd = self.store(crowd.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        parts = crowd.groupBy("group", "component").agg(F.sum("load").alias("load"))
-        groups = parts.groupBy("group").agg(
-            F.max(F.struct("load", "component"))["component"].alias("main"),
-            self._blocks_for(F.max("load")).alias("n_main"),
-            self._blocks_for(F.sum("load") - F.max("load")).alias("n_stray"),
-        )
-        n_main, n_stray, is_stray = F.col("n_main"), F.col("n_stray"), F.col("component") != F.col("main")
-        tiles = deal_to_tiles(
-            crowd.join(groups.where(n_stray > 0), "group"),
-            F.when(is_stray, block_of_node(n_stray)).otherwise(n_stray + block_of_node(n_main)),
-            F.when(is_stray, n_stray + n_main).otherwise(n_stray),
-        )
-        return tiles.drop("load", "main", "n_main", "n_stray")
+        return tiles_of_one_block(residents.union(guests).withColumn("component", F.col("node")), F.col("block"))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         forests = partial(_spanning_links, self.matcher)

@@ -2,7 +2,7 @@
 
 Two vectors meet where one probes the home bucket of the other. They may meet in many buckets, and are
 counted in the one with the least name. Every task can tell that from the two vectors' own bucket lists,
-so links are counted exactly once without ever becoming rows.
+so links are counted exactly once without ever becoming rows. Crowds are settled by :mod:`~barcast.llm.cones`.
 """
 
 from collections.abc import Iterator
@@ -11,19 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import flat_lists, lists
 from barcast.llm.components import connected_components, least_reachable
+from barcast.llm.cones import cone_members
 from barcast.llm.cross_polytope import CrossPolytope
 from barcast.llm.steps import stored_steps
-from barcast.llm.tiles import block_of_node, deal_to_tiles, map_tiles
-from barcast.scratch import materialize
+from barcast.llm.tiles import map_tiles, tiles_across_parts, tiles_of_one_block
+from barcast.scratch import Store, materialize
 
 MIN_COSINE = 0.98
 BLOCK_SIZE = 512
 
+_BUCKET = ["scope", "bucket"]
 _FOUND_SCHEMA = "node long, other long, n_links long"
 
 
@@ -46,27 +48,20 @@ def link_similar_vectors(
     is_finite = F.forall(vector, lambda number: F.abs(number) < float("inf"))
     is_usable = group.isNotNull() & is_finite & F.exists(vector, lambda number: number != 0)
     rows = embeddings.select("vec_id", "embedding", F.when(is_usable, F.xxhash64(group, F.size(vector))).alias("scope"))
-    digest = F.struct(*(F.xxhash64(F.lit(seed), "embedding").alias(f"half_{seed}") for seed in range(2))).alias("digest")
-
     with stored_steps(embeddings.sparkSession) as store:
         copies = rows.dropna(subset="scope").groupBy("scope", "embedding")
-        nodes = copies.agg(F.min("vec_id").alias("least_id"), F.count("*").alias("n_rows"))
+        distinct = copies.agg(F.min("vec_id").alias("least_id"), F.count("*").alias("n_rows"))
         buckets = F.arrow_udf(lambda vectors: _bucket_lists(hashing, vectors), "array<long>")(vector)
-        nodes = store(nodes.select("*", digest, buckets.alias("buckets"), F.monotonically_increasing_id().alias("node")))
+        nodes = store(distinct.withColumns({"buckets": buckets, "node": F.monotonically_increasing_id()}))
 
-        tiles = _tiles(nodes, hashing, block_size).join(nodes.select("node", "n_rows", "embedding", "buckets"), "node")
-        found = store(map_tiles(tiles, ["scope", "bucket"], partial(_verify, min_cosine, hashing), _FOUND_SCHEMA))
+        found = store(_links(nodes, min_cosine, hashing, block_size, store))
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         labelled = store(
-            nodes.join(counts, "node", "left")
+            nodes.select("node", "scope", _digest(), "least_id", "n_rows")
+            .join(counts, "node", "left")
             .join(connected_components(found, store), "node", "left")
-            .select(
-                "scope",
-                "digest",
-                "least_id",
-                (F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1).alias("n_links"),
-                F.coalesce("component", "node").alias("component"),
-            )
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("n_rows") - 1)
+            .withColumn("component", F.coalesce("component", "node"))
             .where("n_links > 0")
         )
         names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
@@ -74,7 +69,7 @@ def link_similar_vectors(
 
     component_id = F.coalesce("component_id", "vec_id")
     return (
-        rows.select("vec_id", "scope", digest)
+        rows.select("vec_id", "scope", _digest())
         .join(linked, ["scope", "digest"], "left")
         .select(
             "vec_id",
@@ -85,23 +80,34 @@ def link_similar_vectors(
     )
 
 
-def _tiles(nodes: DataFrame, hashing: CrossPolytope, block_size: int) -> DataFrame:
-    """The visitors of every bucket in which any two meet. Only numbers are shuffled to find them, no vectors."""
+def _digest() -> Column:
+    halves = (F.xxhash64(F.lit(seed), "embedding").alias(f"half_{seed}") for seed in range(2))
+    return F.struct(*halves).alias("digest")
+
+
+def _links(nodes: DataFrame, min_cosine: float, hashing: CrossPolytope, block_size: int, store: Store) -> DataFrame:
+    """Rows whose ``n_links`` add up to each ``node``'s, and whose ``other`` nodes connect its component."""
+    # Only numbers are shuffled to find the buckets in which any two meet, no vectors.
     visits = nodes.select("node", "scope", F.posexplode("buckets").alias("place", "bucket"))
     is_home = F.col("place") % hashing.probes == 0
-    lively = (
-        visits.groupBy("scope", "bucket")
-        .agg(F.count_if(is_home).alias("n_residents"), F.count_if(~is_home).alias("n_guests"))
-        .where("n_residents > 0 and n_residents + n_guests > 1")
-    )
-    # Guests need not meet each other, so their blocks come last and meet only the residents' blocks.
-    n_home, n_away = F.ceil(F.col("n_residents") / block_size), F.ceil(F.col("n_guests") / block_size)
-    tiles = deal_to_tiles(
-        visits.join(lively, ["scope", "bucket"]),
-        F.when(is_home, block_of_node(n_home)).otherwise(n_home + block_of_node(n_away)),
-        F.when(is_home, n_home + n_away).otherwise(n_home),
-    )
-    return tiles.drop("place", "n_residents", "n_guests")
+    lively = visits.groupBy(*_BUCKET).agg(F.count_if(is_home).alias("n_residents"), F.count("*").alias("n_visitors"))
+    visits = store(visits.join(lively.where("n_residents > 0 and n_visitors > 1"), _BUCKET).drop("place"))
+    vectors, is_crowded = nodes.select("node", "n_rows", "embedding", "buckets"), F.col("n_visitors") > block_size
+
+    def compared(tiles: DataFrame) -> DataFrame:
+        return map_tiles(tiles.join(vectors, "node"), _BUCKET, partial(_verify, min_cosine, hashing), _FOUND_SCHEMA)
+
+    if visits.where(is_crowded).isEmpty():
+        return compared(tiles_of_one_block(visits.select(*_BUCKET, "node", F.col("node").alias("cone")), F.lit(0)))
+
+    cones = cone_members(nodes, visits.where(is_crowded), min_cosine, store)
+    visits = visits.join(cones, "node", "left").withColumns({"cone": F.coalesce("cone", "node"), "load": F.lit(1)})
+    small = tiles_of_one_block(visits.where(~is_crowded).select(*_BUCKET, "node", "cone"), F.lit(0))
+    large = tiles_across_parts(visits.where(is_crowded), _BUCKET, "cone", block_size)
+    coned = cones.join(vectors, "node")
+    totals = coned.groupBy("cone").agg(F.sum("n_rows").alias("total"))
+    within_cones = coned.join(totals, "cone").select("node", "cone", F.col("total") - F.col("n_rows"))
+    return compared(small.unionByName(large)).union(within_cones)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -126,8 +132,8 @@ def _verify(
     """Per tile and linked node: how many rows it gained links to, and one node of its component in the tile."""
     numbers, vector_bounds = flat_lists(rows["embedding"])
     buckets = flat_lists(rows["buckets"])[0].reshape(len(rows), hashing.tables, hashing.probes)
-    node, n_rows, bucket, block, low, high = (
-        rows[name].to_numpy() for name in ("node", "n_rows", "bucket", "block", "low_block", "high_block")
+    node, cone, n_rows, bucket, block, low, high = (
+        rows[name].to_numpy() for name in ("node", "cone", "n_rows", "bucket", "block", "low_block", "high_block")
     )
     other, n_links = node.copy(), np.zeros(len(rows), np.int64)
     for start, stop in pairwise(bounds.tolist()):
@@ -136,7 +142,8 @@ def _verify(
         norms = np.linalg.norm(vectors, axis=1)
         lower, higher = np.flatnonzero(block[tile] == low[start]), np.flatnonzero(block[tile] == high[start])
         cosines = vectors[lower] @ vectors[higher].T / np.outer(norms[lower], norms[higher])
-        left, right = np.nonzero((cosines >= min_cosine) & (lower[:, None] < higher))
+        is_open = (lower[:, None] < higher) & (cone[tile][lower, None] != cone[tile][higher])
+        left, right = np.nonzero(is_open & (cosines >= min_cosine))
         left, right = _counted_here(buckets[tile], bucket[start], lower[left], higher[right])
         if len(left):
             np.add.at(n_links[tile], left, n_rows[tile][right])
@@ -146,7 +153,10 @@ def _verify(
 
 
 def _counted_here(buckets: np.ndarray, here: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that meet in no bucket with a lesser name than this one."""
+    """The pairs that meet in this bucket, and in none with a lesser name."""
+    is_resident = (buckets[:, :, 0] == here).any(axis=1)
+    met = is_resident[left] | is_resident[right]
+    left, right = left[met], right[met]
     for probed in buckets.transpose(1, 2, 0):
         if not len(left):
             break

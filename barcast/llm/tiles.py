@@ -20,12 +20,29 @@ def block_of_node(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 
 
-def deal_to_tiles(members: DataFrame, block: Column, n_partners: Column) -> DataFrame:
-    """Copy each member to the tiles in which its ``block`` meets the blocks 0 to ``n_partners`` - 1.
+def tiles_of_one_block(members: DataFrame, block: Column) -> DataFrame:
+    """Add the columns ``block``, ``low_block`` and ``high_block`` for tiles in which each block stays on its own."""
+    return members.withColumns(dict.fromkeys(["block", "low_block", "high_block"], block))
 
-    Adds the columns ``block``, ``low_block`` and ``high_block``.
+
+def tiles_across_parts(members: DataFrame, group: Sequence[str], part: str, block_load: int) -> DataFrame:
+    """Copy members, which have a ``node`` and a ``load``, to tiles in which any two of different ``part`` meet.
+
+    The members of a group's largest part need not meet each other. So a group that is nearly all of one
+    part takes linear work, however large it is.
     """
-    met = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
+    parts = members.groupBy(*group, part).agg(F.sum("load").alias("load"))
+    groups = parts.groupBy(*group).agg(
+        F.max(F.struct("load", part))[part].alias("main"),
+        F.ceil(F.max("load") / block_load).alias("n_main"),
+        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("n_stray"),
+    )
+    n_main, n_stray, is_stray = F.col("n_main"), F.col("n_stray"), F.col(part) != F.col("main")
+    block = F.when(is_stray, block_of_node(n_stray)).otherwise(n_stray + block_of_node(n_main))
+    partner = F.explode(F.sequence(F.lit(0), F.when(is_stray, n_stray + n_main).otherwise(n_stray) - 1))
+    met = members.join(groups.where(n_stray > 0), list(group)).select(
+        *group, "node", part, block.alias("block"), partner.alias("partner")
+    )
     tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     return met.withColumns(tile).drop("partner")
 

@@ -5,6 +5,7 @@ import pytest
 
 from barcast.llm.cross_polytope import CrossPolytope, hadamard
 from barcast.llm.similar_vectors import link_similar_vectors
+from barcast.llm.tiles import map_tiles
 from tests.llm.support import in_order, least_of_components, tuples, with_extra_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -46,10 +47,22 @@ def test_clusters_of_all_sizes_with_copies(spark, block_size):
     assert tuples(link_similar_vectors(rows, block_size=block_size)) == expected
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_blocks(spark, monkeypatch):
+    def refuse_pairs_of_blocks(tiles, *arguments):
+        assert tiles.where("high_block > 0").isEmpty()
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr("barcast.llm.similar_vectors.map_tiles", refuse_pairs_of_blocks)
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=64) + 0.03 * draw.normal(size=(1500, 64))
+    rows = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    assert tuples(link_similar_vectors(rows)) == in_order((n, 1499, 0, n == 0) for n in range(1500))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
-    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0, 0.0], 1), ([1.0, 2.0], 2)]
-    alone += [([-1.0, -2.0], 1)]
+    alone = [(vector, 1) for vector in unusable * 2] + [([1.0, 2.0], None)] * 2
+    alone += [([1.0, 2.0, 0.0], 1), ([1.0, 2.0], 2), ([-1.0, -2.0], 1)]
     parallel = [(50, [1.0, 2.0]), (50, [1.0, 2.0]), (None, [2.0, 4.0]), (51, [1e300, 2e300]), (52, [1e-300, 2e-300])]
     zeros = [(60, [0.0, 1.0], 3), (61, [-0.0, 1.0], 3)]
     rows = [(n, *row) for n, row in enumerate(alone)] + [(*row, 1) for row in parallel] + zeros
