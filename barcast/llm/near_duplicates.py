@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import binaries, bounds_of, flat_bytes, lists, ranges, structs
 from barcast.llm.darts import dart_signatures
 from barcast.llm.linking import Linker
-from barcast.llm.sieve import sifted
+from barcast.llm.sieve import sift
 from barcast.llm.steps import stored_steps
 from barcast.llm.texts import text_bytes, text_portions, text_udf, whole_text
 from barcast.llm.words import counted_shingles, split_words
@@ -69,24 +69,24 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        (F.col("class_size").isNull() | _stands_for_class()).alias("kept"),
+        _is_kept().alias("kept"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """One row of each class of :func:`near_duplicate_classes`, with all its columns, even if that row is repeated."""
     classes = _shared_classes(docs, resemblance)
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", _digest())
-    chosen = rows.join(classes, "digest").where(_stands_for_class()).dropDuplicates(["digest"])
-    return rows.join(classes, "digest", "anti").select("document.*").union(chosen.select("document.*"))
+    doubtful, alone = sift(docs.select(F.struct("*").alias("document"), "doc_id", _digest()), classes, "digest")
+    chosen = doubtful.join(classes, "digest", "left").where(_is_kept()).dropDuplicates(["digest"])
+    return alone.select("document.*").union(chosen.select("document.*"))
 
 
 def _digest() -> Column:
     return F.substring(F.unhex(F.sha2(text_bytes(), 256)), 1, 16).alias("digest")
 
 
-def _stands_for_class() -> Column:
-    return F.col("is_first_text") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+def _is_kept() -> Column:
+    return F.isnull("class_size") | (F.col("is_first_text") & F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
 def _shared_classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -147,7 +147,7 @@ def _verified(
         )
     )
     texts = docs.select(_digest(), F.xxhash64("doc_id").alias("holder"), whole_text().alias("payload"))
-    fetched = sifted(texts, wanted, "digest").join(wanted, ["digest", "holder"])
+    fetched = sift(texts, wanted, "digest")[0].join(wanted, ["digest", "holder"])
     payloads = store(fetched.select("node", "payload").dropDuplicates(["node"]))
     linker = Linker(payloads, partial(_text_matcher, resemblance), resemblance.block_size, store)
     return linker.components(wanted.select("group", "node", "load"))

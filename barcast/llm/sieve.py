@@ -1,4 +1,4 @@
-"""Thinning out wide rows before a join that few of them will survive."""
+"""Keeping wide rows out of a join that concerns few of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 _WORDS = 1 << 21
 
 
-def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is in ``wanted``, and a few others, without shuffling any of them.
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and those whose key surely is not. None of them is shuffled.
 
     The wanted keys are hashed into a bitmap of 2 ** 27 bits, whose non-empty words are broadcast. That size is fixed:
     beyond some tens of millions of keys the bitmap fills up, and lets ever more rows through to the join.
@@ -15,5 +15,6 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_WORDS)).alias("_word"), F.pmod(hashed, F.lit(64)).cast("int")
     bitmap = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
-    return probed.where(F.getbit("_bits", bit) == 1).select(rows.columns)
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.getbit("_bits", bit).eqNullSafe(1)
+    return probed.where(is_set).select(rows.columns), probed.where(~is_set).select(rows.columns)
