@@ -13,8 +13,9 @@ from barcast.llm.packing import pack_documents
 from barcast.llm.repeated_passages import find_repeated_passages
 from barcast.llm.sharding import write_shards
 from barcast.llm.similar_vectors import link_similar_vectors
+from barcast.llm.steps import stored_steps
 from barcast.llm.tables import load_documents, read_table
-from barcast.scratch import scratch_folder
+from barcast.scratch import materialize, scratch_folder
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -33,12 +34,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(ENCODING_RANKS))
-    return encode_documents(load_documents(spark, data_dir), vocabulary).select(
+    digests = encode_documents(load_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.arrow_udf(id_bytes, "binary")("token_ids"), 256).alias("ids_sha256"),
         F.sha2(decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
+    with stored_steps(spark):
+        return materialize(digests)
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ _STEP_SETTINGS = {
     # A stored step is never computed again, so its shuffle files need not wait for some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Every Python step of a task holds a batch several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
