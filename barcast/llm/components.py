@@ -19,14 +19,14 @@ def connected_components(links: DataFrame, store: Store, task_links: int = TASK_
     one step. More go through rounds of large and small stars (Kiveris et al., 2014), which need only
     minima and joins, so that no node's neighbours have to meet in one task.
     """
-    links = store(_downward(links))
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    links = store(links.where(F.col("node") != F.col("other")).select(*ends))
     if links.count() <= task_links:
-        links = store(links.coalesce(1).mapInArrow(_contract, "node long, other long"))
-    else:
-        while not _are_stars(links):
-            links = store(_small_stars(store(_large_stars(links))))
+        return store(links.coalesce(1).mapInArrow(_contract, "node long, component long"))
+    while not _are_stars(links):
+        links = store(_small_stars(store(_large_stars(links))))
     centres = links.select(F.col("other").alias("node"), "other").distinct()
-    return links.union(centres).withColumnRenamed("other", "component")
+    return store(links.union(centres).withColumnRenamed("other", "component"))
 
 
 def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,16 +47,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends:
         nodes, places = np.unique(np.hstack(ends), return_inverse=True)
         least = nodes[least_reachable(len(nodes), *places.reshape(2, -1))]
-        yield pa.record_batch({"node": nodes, "other": least}).filter(nodes != least)
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link once, from its greater node to its lesser."""
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
+        yield pa.record_batch({"node": nodes, "component": least})
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    """Here and below, every link points from its greater node down to its lesser."""
     return links.groupBy("node").agg(F.min("other").alias("lowest"))
 
 
