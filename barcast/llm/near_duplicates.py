@@ -77,7 +77,10 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     """One row of each class of :func:`near_duplicate_classes`, with all its columns, even if that row is repeated."""
     classes = _shared_classes(docs, resemblance)
     doubtful, alone = sift(docs.select(F.struct("*").alias("document"), "doc_id", _digest()), classes, "digest")
-    chosen = doubtful.join(classes, "digest", "left").where(_is_kept()).dropDuplicates(["digest"])
+    # Each task passes on one row of a text, however many copies it holds.
+    first = F.min_by("document", F.struct(F.isnull("doc_id"), "doc_id"))
+    texts = doubtful.groupBy("digest").agg(first.alias("document"), F.min("doc_id").alias("doc_id"))
+    chosen = texts.join(classes, "digest", "left").where(_is_kept())
     return alone.select("document.*").union(chosen.select("document.*"))
 
 
