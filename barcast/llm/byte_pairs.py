@@ -4,19 +4,16 @@ import base64
 import heapq
 import json
 import os
-from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from barcast.llm.arrays import binaries, bounds_of, flat_bytes, flat_lists, lists, portions, ranges
-
-# How byte-level BPE vocabularies of the GPT-2 family cut a text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from barcast.llm.pre_tokens import SPLIT_PATTERN, Splitter, in_tiktoken_class, in_tokenizers_class, splitter
 
 _NO_MERGE = np.iinfo(np.int32).max
 _LONGEST_IN_BULK = 96
@@ -35,7 +32,7 @@ class Vocabulary:
     """Tokens and their merges. It is read where the job starts and sent to the tasks.
 
     ``pairs`` holds ``left << 32 | right`` for the ids that merge. ``ranks`` and ``results`` follow its
-    order and end with an entry for all other pairs. A pre-token in ``wholes`` is a token without merging.
+    order and end with an entry for all other pairs. With ``takes_wholes``, a pre-token that is a token needs no merges.
     """
 
     tokens: pa.Array
@@ -43,8 +40,8 @@ class Vocabulary:
     pairs: pd.Index
     ranks: np.ndarray
     results: np.ndarray
-    wholes: dict[str, int]
-    pattern: str
+    takes_wholes: bool
+    split: Splitter
 
     @classmethod
     def from_ranks(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -57,16 +54,15 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
         ]
-        wholes = {token.decode(errors="surrogateescape"): rank for token, rank in ids.items()}
-        return cls._build(ids, merges, wholes, pattern)
+        return cls._build(ids, merges, splitter(pattern, in_tiktoken_class), takes_wholes=True)
 
     @classmethod
     def from_tokenizer_json(cls, path: str) -> "Vocabulary":
         """Read a plain byte-level BPE file of the ``tokenizers`` library. Special tokens are ordinary text."""
         spec = json.loads(Path(path).read_bytes())
-        model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-        is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not is_byte_level or splitter["add_prefix_space"] or spec["normalizer"] or model.get("ignore_merges"):
+        model, cutting = spec["model"], spec["pre_tokenizer"] or {}
+        is_byte_level = cutting.get("type") == "ByteLevel" and cutting.get("use_regex", True)
+        if not is_byte_level or cutting["add_prefix_space"] or spec["normalizer"] or model.get("ignore_merges"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         vocab = model["vocab"]
         halves = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -74,10 +70,10 @@ class Vocabulary:
         # These files spell the bytes that don't print as the characters from U+0100 on.
         hidden = dict(enumerate((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), 256))
         ids = {token.translate(hidden).encode("latin-1"): number for token, number in vocab.items()}
-        return cls._build(ids, merges, {}, SPLIT_PATTERN)
+        return cls._build(ids, merges, splitter(SPLIT_PATTERN, in_tokenizers_class), takes_wholes=False)
 
     @classmethod
-    def _build(cls, ids: dict[bytes, int], merges: list[tuple], wholes: dict[str, int], pattern: str) -> "Vocabulary":
+    def _build(cls, ids: dict[bytes, int], merges: list[tuple], split: Splitter, takes_wholes: bool) -> "Vocabulary":
         by_id = {number: token for token, number in ids.items()}
         left, right, ranks, results = np.array(merges, np.int64).reshape(-1, 4).T
         return cls(
@@ -86,20 +82,20 @@ class Vocabulary:
             pairs=pd.Index(left << 32 | right),
             ranks=np.append(ranks, _NO_MERGE),
             results=np.append(results, -1),
-            wholes=wholes,
-            pattern=pattern,
+            takes_wholes=takes_wholes,
+            split=split,
         )
 
-    def pre_tokens(self, texts: Iterable[str]) -> list[list[str]]:
-        find_all = regex.compile(self.pattern).findall
-        return [find_all(text, concurrent=False) for text in texts]
+    def pre_tokens(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of its pre-tokens as bytes."""
+        (data, bounds), cuts = flat_bytes(texts), self.split(texts)
+        return lists(binaries(data, cuts), np.searchsorted(cuts, bounds))
 
-    def encode(self, pre_tokens: list[list[str]]) -> pa.Array:
+    def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """A list of ids for each list of pre-tokens. Each distinct pre-token is merged once."""
-        nested = pa.array(pre_tokens, pa.list_(pa.string()))
-        distinct = nested.flatten().dictionary_encode()
+        distinct = pre_tokens.flatten().dictionary_encode()
         ids, bounds = flat_lists(self._encode_each(distinct.dictionary).take(distinct.indices))
-        return lists(ids, bounds[nested.offsets.to_numpy()])
+        return lists(ids, bounds[bounds_of(pre_tokens.value_lengths().to_numpy())])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The raw bytes of each list's tokens, end to end. Ids that are null or unknown give no bytes."""
@@ -111,8 +107,8 @@ class Vocabulary:
         data, bounds = flat_bytes(pieces)
         # Each piece's tokens are merged in place, towards the beginning of the room that its bytes took.
         ids, starts, sizes = self.byte_ids[data], bounds[:-1], np.diff(bounds)
-        if self.wholes:
-            whole = np.array([self.wholes.get(piece, -1) for piece in pieces.to_numpy(zero_copy_only=False)], np.int64)
+        if self.takes_wholes:
+            whole = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
             ids[starts[whole >= 0]], sizes[whole >= 0] = whole[whole >= 0], 1
         short = np.flatnonzero((sizes > 1) & (sizes <= _LONGEST_IN_BULK))
         for piece in np.flatnonzero(sizes > _LONGEST_IN_BULK):

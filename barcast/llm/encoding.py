@@ -8,15 +8,16 @@ ids are those of the text read in one go.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import ColumnOrName
-from barcast.llm.arrays import binaries, bounds_of, flat_lists, portions
+from barcast.llm.arrays import binaries, bounds_of, flat_lists, lists, portions
 from barcast.llm.byte_pairs import Vocabulary
 from barcast.llm.texts import text_portions, text_udf, whole_text
 
@@ -48,9 +49,9 @@ def encode_documents(
 def decode(token_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """The tokens' raw bytes, end to end. A null list is empty, and ids that are null or unknown give no bytes."""
 
-    def in_portions(lists: pa.Array) -> pa.Array:
-        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _PORTION_IDS)
-        return pa.concat_arrays([vocabulary.decode(lists[part]) for part in parts])
+    def in_portions(id_lists: pa.Array) -> pa.Array:
+        parts = portions(id_lists.value_lengths().fill_null(0).to_numpy(), _PORTION_IDS)
+        return pa.concat_arrays([vocabulary.decode(id_lists[part]) for part in parts])
 
     return F.arrow_udf(in_portions, "binary")(token_ids)
 
@@ -80,7 +81,7 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int
 def _encode_whole(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_portions(batch["text"], _PORTION_BYTES):
-            ids = vocabulary.encode(vocabulary.pre_tokens(batch["text"][part].to_pylist()))
+            ids = vocabulary.encode(vocabulary.pre_tokens(batch["text"][part]))
             yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": ids})
 
 
@@ -93,8 +94,8 @@ def _cut(chunk_chars: int, overlap_chars: int, texts: pa.Array) -> pa.Array:
 
 
 def _pre_token_lengths(vocabulary: Vocabulary, chunks: pa.Array) -> pa.Array:
-    lengths = [list(map(len, pre_tokens)) for pre_tokens in vocabulary.pre_tokens(chunks.to_pylist())]
-    return pa.array(lengths, pa.list_(pa.int32()))
+    pre_tokens = vocabulary.pre_tokens(chunks)
+    return lists(pc.binary_length(pre_tokens.flatten()), pre_tokens.offsets.to_numpy())
 
 
 def _stitch_and_encode(
@@ -103,16 +104,18 @@ def _stitch_and_encode(
     for batch in batches:
         for part in portions(batch["chunks"].value_lengths().to_numpy(), _PORTION_BYTES // chunk_chars):
             some = batch[part]
-            ids = vocabulary.encode([_stitch(vocabulary, chunk_chars, chunks.values) for chunks in some["chunks"]])
+            stitched = [_stitch(vocabulary, chunk_chars, chunks.values) for chunks in some["chunks"]]
+            ids = vocabulary.encode(pa.concat_arrays(stitched))
             yield pa.record_batch({"doc_id": some["doc_id"], "token_ids": ids, "n_copies": some["n_copies"]})
 
 
-def _stitch(vocabulary: Vocabulary, chunk_chars: int, chunks: pa.StructArray) -> list[str]:
-    """A text's pre-tokens from those of its chunks."""
-    text = "".join(chunk[:chunk_chars] for chunk in chunks.field("text").to_pylist())
+def _stitch(vocabulary: Vocabulary, chunk_chars: int, chunks: pa.StructArray) -> pa.Array:
+    """A text's pre-tokens, as a single list, from those of its chunks. Places and lengths are in bytes."""
+    heads = [chunk[:chunk_chars].encode() for chunk in chunks.field("text").to_pylist()]
+    text = b"".join(heads)
     settled, known = [], np.zeros(1, np.int64)
-    for number, lengths in enumerate(chunks.field("lengths")):
-        edges = number * chunk_chars + bounds_of(lengths.values.to_numpy())
+    for offset, lengths in zip(accumulate(map(len, heads), initial=0), chunks.field("lengths")):
+        edges = offset + bounds_of(lengths.values.to_numpy())
         # The last start may be there only because the chunk ends.
         starts = edges if edges[-1] == len(text) else edges[:-2]
         seam = _first_common(known, starts)
@@ -120,8 +123,9 @@ def _stitch(vocabulary: Vocabulary, chunk_chars: int, chunks: pa.StructArray) ->
             settled.append(known[known < seam])
             known = starts[starts >= seam]
     # A pre-token longer than the overlap hides a seam. The text is then read on from the last sure start.
-    bounds = np.concatenate([*settled, known]).tolist()
-    return [text[start:stop] for start, stop in pairwise(bounds)] + vocabulary.pre_tokens([text[bounds[-1] :]])[0]
+    rest = known[-1] + vocabulary.split(pa.array([text[known[-1] :].decode()]))
+    cuts = np.concatenate([*settled, known[:-1], rest])
+    return lists(binaries(np.frombuffer(text, np.uint8), cuts), np.array([0, len(cuts) - 1]))
 
 
 def _first_common(earlier: np.ndarray, later: np.ndarray) -> int | None:

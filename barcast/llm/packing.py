@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import binaries, flat_bytes
 from barcast.llm.bin_slack import least_slack_patterns
-from barcast.llm.byte_pairs import SPLIT_PATTERN, Vocabulary
+from barcast.llm.byte_pairs import Vocabulary
 from barcast.llm.encoding import id_bytes
 from barcast.llm.steps import stored_steps
 from barcast.llm.texts import text_udf, whole_text
@@ -31,8 +30,6 @@ _ID_BYTES = 4
 _PORTION_BYTES = 1 << 23
 _RANKED_PER_TASK = 20_000
 _SLOT_COLUMNS = ("length", "first_rank", "stop_rank", "per_window", "stride", "first_position")
-# In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_BEFORE_END_OF_SPACE = (0xC2, 0x9A, 0x80, 0x81)
 
 
 def pack_documents(
@@ -51,8 +48,6 @@ def pack_documents(
     Remainders stay whole if their sequence has at most the share ``max_slack`` of padding. The few that
     fit no better than that are laid end to end and cut where a sequence is full.
     """
-    if vocabulary.pattern != SPLIT_PATTERN:
-        raise ValueError("packing needs a vocabulary with the standard split pattern")
     tokenise = text_udf(partial(_tokenise, vocabulary), "binary", _PORTION_BYTES)
     ids = F.concat(tokenise(whole_text()), F.lit(end_id.to_bytes(_ID_BYTES, "little")))
     tokenised = docs.select("doc_id", ids.alias("ids")).withColumn("doc_tokens", _n_ids())
@@ -138,19 +133,4 @@ def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
 
 
 def _tokenise(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The ids of each text. Only the distinct words are pre-tokenised and merged.
-
-    No pre-token reaches from another character into white space, so a text can be cut there.
-    """
-    data, bounds = flat_bytes(texts)
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[spaces - 1]
-    follows_word = np.where(last < 0x80, last > ord(" "), ~np.isin(data[spaces - 2], _BEFORE_END_OF_SPACE))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[follows_word]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binaries(data, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-    word_ids = id_bytes(vocabulary.encode(vocabulary.pre_tokens(distinct)))
-    ids, id_bounds = flat_bytes(word_ids.take(words.indices))
-    return binaries(ids, id_bounds[np.searchsorted(cuts, bounds)])
+    return id_bytes(vocabulary.encode(vocabulary.pre_tokens(texts)))

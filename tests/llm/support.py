@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,12 @@ def prose(seed: int, n_words: int) -> str:
     return "".join(word + draw.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in words).strip()
 
 
+def all_of_unicode() -> list[str]:
+    """Texts that show for a spread of code points, assigned or not, whether they count as letter, number or space."""
+    points = [*range(0x3100), *range(0x3100, 0xD800, 7), *range(0xE000, 0x40000, 7), *range(0x40000, 0x110000, 997)]
+    return ["".join(f"{chr(point)}'s {chr(point)}1" for point in some) for some in batched(points, 2000)]
+
+
 def edited(text: str, n_edits: int, seed: int) -> str:
     """The text with some of its words replaced."""
     draw, words = random.Random(seed), text.split(" ")

@@ -4,15 +4,18 @@ import base64
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.llm.byte_pairs import SPLIT_PATTERN, tokenizer_file
+from barcast.llm.byte_pairs import Vocabulary, tokenizer_file
 from barcast.llm.encoding import decode, encode_documents
+from barcast.llm.pre_tokens import SPLIT_PATTERN
 from barcast.llm.queries import ENCODING_RANKS
-from tests.llm.support import ODD_TEXTS, documents, in_order, prose, tuples, with_extra_columns
+from tests.llm.support import ODD_TEXTS, all_of_unicode, documents, in_order, prose, tuples, with_extra_columns
 
 TRICKY_PARTS = ["'", "ll", "s", "re", " ", "  ", "\n", "a", "é", "語", "7", "!", " ", "😀", "word" * 9, " " * 30]
 
@@ -30,13 +33,32 @@ def round_trip(docs, vocabulary, *chunking):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '", max_size=400), max_size=4))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab '", max_size=400), max_size=4))
 def test_merging_agrees_with_the_library(ranked_vocabulary, library_ids, texts):
-    encoded = ranked_vocabulary.encode(ranked_vocabulary.pre_tokens(texts))
+    encoded = ranked_vocabulary.encode(ranked_vocabulary.pre_tokens(pa.array(texts, pa.string())))
     assert encoded.to_pylist() == list(map(library_ids, texts))
     assert ranked_vocabulary.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_pre_tokens_are_the_matches_of_the_pattern(ranked_vocabulary):
+    draw, parts = random.Random(0), [*"'''   stmdrevlS\n\t\x85\x1c\u3000é語7²!😀", "'ll", "'re", "'ve"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(20_000)]
+    found = ranked_vocabulary.pre_tokens(pa.array(texts)).cast(pa.list_(pa.string()))
+    assert found.to_pylist() == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+
+
+def test_characters_are_of_the_kind_that_the_library_takes_them_for(spark, ranked_vocabulary, library_ids):
+    rows = list(enumerate(all_of_unicode()))
+    result = round_trip(documents(spark, rows), ranked_vocabulary, 4096, 16)
+    assert result == in_order((doc_id, library_ids(text), text) for doc_id, text in rows)
+
+
+def test_a_vocabulary_may_have_another_pattern():
+    vocabulary = Vocabulary.from_ranks(tokenizer_file(ENCODING_RANKS), r"\d{1,3}|\D+")
+    found = vocabulary.pre_tokens(pa.array(["é 12345", "", "6"])).cast(pa.list_(pa.string()))
+    assert found.to_pylist() == [["é ", "123", "45"], [], ["6"]]
+
+
 @pytest.mark.parametrize("chunking", [(1, 1), (5, 3), (16, 8), (64, 64)])
 def test_chunks_are_stitched_wherever_they_are_cut(spark, ranked_vocabulary, library_ids, chunking):
     draw = random.Random(0)

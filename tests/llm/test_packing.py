@@ -15,7 +15,7 @@ from barcast.llm.bin_slack import fullest_multiset, least_slack_patterns
 from barcast.llm.byte_pairs import tokenizer_file
 from barcast.llm.packing import pack_documents, packed_sequences
 from barcast.llm.queries import PACKING_TOKENIZER
-from tests.llm.support import ODD_TEXTS, documents, prose, with_extra_columns
+from tests.llm.support import ODD_TEXTS, all_of_unicode, documents, prose, with_extra_columns
 
 histograms = st.dictionaries(st.integers(1, 30), st.integers(0, 5), max_size=5)
 
@@ -94,6 +94,11 @@ def test_odd_rows(spark, packing_vocabulary, library_ids):
     checked_fills(pieces, rows, library_ids, 2048)
 
 
+def test_characters_are_of_the_kind_that_the_library_takes_them_for(spark, packing_vocabulary, library_ids):
+    rows = list(enumerate(all_of_unicode()))
+    checked_fills(pack_documents(documents(spark, rows), packing_vocabulary), rows, library_ids, 2048)
+
+
 def test_an_empty_table(spark, packing_vocabulary):
     assert pack_documents(documents(spark, []), packing_vocabulary).collect() == []
 
