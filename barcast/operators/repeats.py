@@ -7,11 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.joins import lookup
-from barcast.operators.sizing import core_count, is_large, max_block_rows, shuffle_task_count
+from barcast.operators.sizing import core_count, is_large, max_block_rows, shuffle_task_count, source_bytes
 from barcast.scratch import materialize
 
 _COPIES_PER_PIECE = 10_000
 _PARTS_PER_CORE = 4
+# A key with this many rows on both sides of a join together makes 65,536 pairs at most.
+_HARMLESS_ROWS = 512
+_BYTES_PER_COUNTER = 2048
+
+
+def may_hold_flood(rows: DataFrame, keys: Sequence[str], times: str) -> bool:
+    """False only if no key is frequent enough to crowd a task, with each row counted as often as ``times`` says.
+
+    Some dozens of keys share a hashed counter. That can only overstate a key, and leaves little to shuffle.
+    """
+    counter = F.pmod(F.xxhash64(*keys), F.lit(source_bytes(rows) // _BYTES_PER_COUNTER + 1))
+    totals = rows.groupBy(counter).agg(F.sum(times).alias("total"))
+    return (totals.agg(F.max("total")).first()[0] or 0) > _HARMLESS_ROWS
 
 
 def join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> DataFrame:
@@ -62,13 +75,15 @@ def _dealt(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, o
     )
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
+def repeated(rows: DataFrame, times: str, flooded: bool = True) -> DataFrame:
     """Each row as often as its column ``times`` says, at least once.
 
-    The size of the input says nothing about that of the output, so pieces of the work are always dealt to all cores.
+    The size of the input says nothing about that of the output, so pieces of the work are dealt to all cores,
+    unless the caller knows that the rows are not ``flooded``.
     """
     count, done = F.col(times), F.col("_done")
     pieces = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_PIECE))))
-    pieces = pieces.repartition(core_count(rows.sparkSession), *pieces.columns)
+    if flooded:
+        pieces = pieces.repartition(core_count(rows.sparkSession), *pieces.columns)
     copies = F.sequence(F.lit(1), F.least(count - done, F.lit(_COPIES_PER_PIECE)))
     return pieces.withColumn("_copy", F.explode(copies)).drop(times, "_done", "_copy")

@@ -69,18 +69,19 @@ def finished_versions(messages: DataFrame, timing: Timing) -> DataFrame:
     )
 
 
-def pair_versions(finished: DataFrame) -> DataFrame:
+def pair_versions(finished: DataFrame, flooded: bool = True) -> DataFrame:
     """Each close in a micro-batch of :func:`finished_versions` beside the prices of every bar one interval before.
 
     Those are in the struct ``earlier``, which is null after a gap. ``n_copies`` tells how many pairs of
-    messages a row stands for.
+    messages a row stands for. A batch that is known not to be ``flooded`` is spared the search for crowded bars.
     """
     closes = finished.where("lead = 0").select(*BAR_KEY, "close_price", "n_copies")
     earlier = finished.where("lead > 0").select(
         *BAR_KEY, F.struct(*PRICES).alias("earlier"), F.col("n_copies").alias("n_earlier")
     )
     n_pairs = F.col("n_copies") * F.coalesce("n_earlier", F.lit(1))
-    return join_repeats(closes, earlier, BAR_KEY).select(*BAR_KEY, "close_price", "earlier", n_pairs.alias("n_copies"))
+    pairs = join_repeats(closes, earlier, BAR_KEY) if flooded else closes.join(earlier, list(BAR_KEY), "left")
+    return pairs.select(*BAR_KEY, "close_price", "earlier", n_pairs.alias("n_copies"))
 
 
 def pair_at_once(messages: DataFrame, timing: Timing, salts: int) -> DataFrame:

@@ -11,7 +11,7 @@ from barcast.functions.values import squared
 from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.joins import version_in_force
 from barcast.operators.latest import keep_latest
-from barcast.operators.repeats import repeated
+from barcast.operators.repeats import may_hold_flood, repeated
 from barcast.plans.forecasts import RECENCY, at_sites, newest_bars, predict, score
 from barcast.schemas import LIVE_DOCUMENTS
 from barcast.scratch import cached
@@ -58,7 +58,9 @@ def forecast_live(
     table = StreamTable(spark, f"{target}/documents", LIVE_DOCUMENTS)
 
     def process(finished: DataFrame, batch_id: int) -> None:
-        table.append(repeated(live_documents(pair_versions(finished), models, locations), "n_copies"), batch_id)
+        flooded = may_hold_flood(finished, BAR_KEY, "n_copies")
+        counted = live_documents(pair_versions(finished, flooded), models, locations)
+        table.append(repeated(counted, "n_copies", flooded), batch_id)
 
     if at_once:
         documents = table.writer(live_documents(pair_at_once(messages, timing, salts), models, locations))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from barcast.operators.buckets import fill_gaps
 from barcast.operators.joins import as_of, lookup, version_in_force
 from barcast.operators.ordered import Final, Following, Position, Previous, Series, SumAfter, SumBefore, Total, scan
-from barcast.operators.repeats import join_repeats, repeated
+from barcast.operators.repeats import join_repeats, may_hold_flood, repeated
 from barcast.operators.sizing import MAX_BLOCK_ROWS_SETTING
+from barcast.scratch import materialize
 from barcast.session import configured
 from tests.support import AS_IF_HUGE, assert_same_rows, at, frame, physical_plan
 
@@ -91,6 +92,20 @@ def test_a_join_of_repeats_spreads_a_key_that_is_hot_on_the_right(spark):
         assert largest_share(join_repeats(left, right, ["key"])) < 0.35
 
 
+@pytest.mark.parametrize(("counts", "flooded"), [([], False), ([3] * 20, False), ([600], True), ([1] * 600, True)])
+def test_floods_of_copies_and_of_versions_are_told_from_many_quiet_keys(spark, counts, flooded):
+    quiet = spark.range(50_000).selectExpr("string(id) AS key", "1L AS n", "rand(0) AS low", "rand(1) AS high")
+    busy = frame(spark, "key string, n bigint, low double, high double", [("busy", n, 0.0, 0.0) for n in counts])
+    assert may_hold_flood(materialize(quiet.union(busy)), ["key"], "n") == flooded
+
+
+def test_rows_without_a_flood_are_repeated_where_they_lie(spark):
+    rows = frame(spark, "key string, n bigint", [("once", 1), ("thrice", 3)])
+    copies = repeated(rows, "n", flooded=False)
+    assert_same_rows(copies, [("once",), *[("thrice",)] * 3])
+    assert "Exchange" not in physical_plan(copies) and not may_hold_flood(rows.limit(0), ["key"], "n")
+
+
 def test_many_repeats_of_one_row_are_made_by_several_tasks(spark):
     counts = {"once": 1, "edge": 10_000, "beyond": 10_001, "flood": 150_000}
     rows = repeated(frame(spark, "name string, times bigint", counts.items()), "times")
