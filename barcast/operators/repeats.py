@@ -75,6 +75,16 @@ def _dealt(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, o
     )
 
 
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows with those of a key together. Adaptive execution still splits a hot key over several tasks.
+
+    An aggregation passes on a row for each key of each task. If keys are scattered, the number of those rows grows
+    with the square of the input, and for wide aggregates such as moments they cost more than this shuffle.
+    """
+    # Dealt by the key itself, an aggregation would rely on that and forbid the split.
+    return rows.withColumn("_hash", F.xxhash64(key)).hint("rebalance", "_hash").drop("_hash")
+
+
 def repeated(rows: DataFrame, times: str, flooded: bool = True) -> DataFrame:
     """Each row as often as its column ``times`` says, at least once.
 

@@ -11,6 +11,7 @@ from barcast.functions.moments import model_rmse, moments_of, pooled
 from barcast.functions.values import squared
 from barcast.market import PRICES
 from barcast.operators.joins import lookup
+from barcast.operators.repeats import gathered
 from barcast.plans.training import fit_moments
 from barcast.sources.models import current_models, is_usable
 
@@ -70,7 +71,7 @@ def _halves(recent: DataFrame) -> DataFrame:
     first_bar, last_bar, held_out = F.min("bar_time"), F.max("bar_time"), F.col("held_out")
     spans = recent.groupBy("symbol").agg((first_bar + (last_bar - first_bar) / 2).alias("middle"))
     return (
-        lookup(recent, spans)
+        gathered(lookup(recent, spans), "symbol")
         .groupBy("symbol", (F.col("bar_time") > F.col("middle")).alias("held_out"))
         .agg(
             moments_of([*PRICES, "label"]).alias("half"),

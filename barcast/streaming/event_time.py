@@ -31,6 +31,11 @@ def decoded_once(messages: DataFrame, timing: Timing = USUAL_TIMING) -> DataFram
     return decode_messages(messages).withColumn("body", F.when(is_rejected, F.col("body")))
 
 
+def timely_messages(messages: DataFrame, timing: Timing) -> DataFrame:
+    """The decoded messages that move a watermark: timely bars and heartbeats."""
+    return decode_messages(messages).where(is_heartbeat() | rejection_reason(timing.lateness_minutes).isNull())
+
+
 def timely_bars(messages: DataFrame, timing: Timing, leads: Sequence[int] = (0,)) -> DataFrame:
     """The timely bars with a watermarked ``event_time``, once for each ``lead`` in minutes that is added to it.
 
@@ -38,8 +43,7 @@ def timely_bars(messages: DataFrame, timing: Timing, leads: Sequence[int] = (0,)
     watermark and are then dropped.
     """
     ticks = (
-        decode_messages(messages)
-        .where(is_heartbeat() | rejection_reason(timing.lateness_minutes).isNull())
+        timely_messages(messages, timing)
         .withColumn("lead", F.explode(F.lit(list(leads))))
         .select(
             *ARRIVAL_ORDER,
@@ -59,14 +63,18 @@ def finished_versions(messages: DataFrame, timing: Timing) -> DataFrame:
     """For each ``bar_time`` that the watermark passes: the distinct prices of its bars and of the bars before.
 
     The former have ``lead`` 0. Each version is counted in ``n_copies`` before the shuffle and is a key of its
-    own in the state, so no task is crowded however often a bar is resent or corrected.
+    own in the state, so no task is crowded however often a bar is resent or corrected. Messages that are no stream
+    have no watermark to wait for, so each of their versions is counted once for both its times.
     """
-    return (
-        timely_bars(messages, timing, [0, timing.bar_minutes])
-        .groupBy("symbol", "event_time", "lead", *PRICES)
-        .agg(F.count("*").alias("n_copies"))
-        .select("symbol", from_instant("event_time").alias("bar_time"), "lead", *PRICES, "n_copies")
-    )
+    leads, n_copies = [0, timing.bar_minutes], F.count("*").alias("n_copies")
+    if messages.isStreaming:
+        versions = timely_bars(messages, timing, leads).groupBy("symbol", "event_time", "lead", *PRICES).agg(n_copies)
+        time = from_instant("event_time")
+    else:
+        bars = timely_messages(messages, timing).where(~is_heartbeat())
+        versions = bars.groupBy(*BAR_KEY, *PRICES).agg(n_copies).withColumn("lead", F.explode(F.lit(leads)))
+        time = shifted("bar_time", "lead")
+    return versions.select("symbol", time.alias("bar_time"), "lead", *PRICES, "n_copies")
 
 
 def pair_versions(finished: DataFrame, flooded: bool = True) -> DataFrame:

@@ -11,6 +11,7 @@ from barcast.functions.values import squared
 from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.joins import version_in_force
 from barcast.operators.latest import keep_latest
+from barcast.operators.projection import compute_once
 from barcast.operators.repeats import may_hold_flood, repeated
 from barcast.plans.forecasts import RECENCY, at_sites, newest_bars, predict, score
 from barcast.schemas import LIVE_DOCUMENTS
@@ -32,8 +33,10 @@ VERSIONED_FORECASTS = "message_id bigint, symbol string, bar_time timestamp_ntz,
 
 def live_documents(pairs: DataFrame, models: DataFrame, locations: DataFrame) -> DataFrame:
     """Documents for paired bars, stamped with the processing time and with times as the index prints them."""
-    times = {"original_timestamp": iso_text("original_timestamp"), "indexed_at": iso_text(processing_time())}
-    return at_sites(predict(pairs, models).withColumns(times), valid_locations(locations))
+    predicted, time = predict(pairs, models), "original_timestamp"
+    # A plain column would be printed anew for each of the bar's locations.
+    printed = compute_once(predicted, predicted.drop(time).columns, {time: iso_text(time)})
+    return at_sites(printed.withColumn("indexed_at", iso_text(processing_time())), valid_locations(locations))
 
 
 def forecast_live(

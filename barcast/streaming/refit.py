@@ -9,12 +9,12 @@ from barcast.functions.elastic_net import Penalty
 from barcast.functions.moments import MOMENTS_TYPE, moments_of, moments_of_pairings, pooled
 from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.latest import keep_latest
-from barcast.operators.repeats import join_repeats
+from barcast.operators.repeats import gathered, join_repeats
 from barcast.plans.training import DEFAULT_PENALTY, fit_moments
 from barcast.scratch import cached
 from barcast.sinks.keyed_table import KeyedTable
-from barcast.streaming.event_time import finished_versions
-from barcast.streaming.runner import for_each_batch, run
+from barcast.streaming.finishing import for_each_finished
+from barcast.streaming.runner import run
 
 LIVE_MODELS = (
     "symbol string, n_examples bigint, coefficients array<double>, intercept double, loss double, "
@@ -43,7 +43,7 @@ def refit_models(
             moments = stored.union(fresh).groupBy("symbol").agg(pooled(F.collect_list("moments")).alias("moments"))
             models.upsert(fit_moments(moments, penalty), batch_id)
 
-    run(spark, target, live, models=for_each_batch(finished_versions(messages, timing), process))
+    run(spark, target, live, models=for_each_finished(messages, target, timing, process))
     return models.current().drop("moments")
 
 
@@ -62,10 +62,9 @@ def _example_moments(finished: DataFrame) -> DataFrame:
     closes = finished.where("lead = 0").groupBy(*BAR_KEY, F.col("n_copies").alias("copies_per_label"))
     labels = closes.agg(moments_of(["close_price"]).alias("labels"))
     weight = F.col("n_copies") * F.col("copies_per_label") * F.col("labels.n")
+    examples = join_repeats(finished.where("lead > 0"), labels, BAR_KEY).withColumn("weight", weight)
     return (
-        join_repeats(finished.where("lead > 0"), labels, BAR_KEY)
-        .withColumn("weight", weight)
-        .where("weight IS NOT NULL")
+        gathered(examples.where("weight IS NOT NULL"), "symbol")
         .groupBy("symbol", "weight")
         .agg(moments_of_pairings(PRICES, "labels", "weight").alias("moments"))
         .select("symbol", "moments")

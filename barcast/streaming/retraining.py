@@ -20,19 +20,21 @@ from barcast.functions.columns import ColumnOrName
 from barcast.functions.moments import moments_of, pooled
 from barcast.market import BAR_KEY, PRICES, USUAL_TIMING, Timing
 from barcast.operators.latest import keep_latest
-from barcast.operators.repeats import repeated
+from barcast.operators.repeats import gathered, may_hold_flood, repeated
 from barcast.plans.drift import DriftPolicy, challenge_models
 from barcast.plans.examples import horizon_examples
 from barcast.schemas import LIVE_DOCUMENTS, SAVED_MODELS
 from barcast.scratch import cached
+from barcast.session import configured
 from barcast.sinks.model_store import as_saved_models
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, column_types
 from barcast.sources.history import settled_history_bars
 from barcast.sources.models import SAVE_ORDER
-from barcast.streaming.event_time import finished_versions, is_heartbeat, pair_versions, quarantine_writer
+from barcast.streaming.event_time import is_heartbeat, pair_versions, quarantine_writer
+from barcast.streaming.finishing import for_each_finished
 from barcast.streaming.forecasts import live_documents
-from barcast.streaming.runner import for_each_batch, run
+from barcast.streaming.runner import run
 
 DEFAULT_POLICY = DriftPolicy()
 LIVE_EXAMPLES = (
@@ -40,6 +42,9 @@ LIVE_EXAMPLES = (
     "close_price double, label double, cycle bigint"
 )
 
+# Examples take few bytes for the work that they make. In files of the usual size they would leave most cores idle.
+_EXAMPLE_FILE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 class Retrainer:
     """The retraining side of the loop. The history is read once, when the target is new."""
@@ -63,7 +68,8 @@ class Retrainer:
             *BAR_KEY, "earlier.*", F.col("close_price").alias("label"), self.cycle_of("bar_time").alias("cycle")
         )
         judged = self.cycles.last_batch_id()
-        self.examples.append(examples, batch_id, dropping=lambda cycle: int(cycle) <= judged)
+        with configured(pairs.sparkSession, _EXAMPLE_FILE_SETTINGS):
+            self.examples.append(examples, batch_id, dropping=lambda cycle: int(cycle) <= judged)
 
     def cycle_of(self, time: ColumnOrName) -> Column:
         return slot_of(time, self._policy.cycle_minutes)
@@ -71,7 +77,7 @@ class Retrainer:
     def judge_cycles_before(self, open_cycle: int) -> None:
         """Judge the earlier cycles that have examples in turn, after finishing what a stop cut short."""
         if not self.cycles.exists():
-            examples = horizon_examples(settled_history_bars(self._history))
+            examples = gathered(horizon_examples(settled_history_bars(self._history)), "symbol")
             self.known.publish(examples.groupBy("symbol").agg(moments_of([*PRICES, "label"]).alias("moments")))
             self.cycles.create(self._verdicts(self.examples.read(), cycle=0).schema)
         self._apply_last_cycle()
@@ -132,7 +138,8 @@ def forecast_and_retrain(
 
         def serve(batch: DataFrame, batch_id: int) -> None:
             nonlocal judging
-            with cached(pair_versions(batch)) as pairs:
+            flooded = may_hold_flood(batch, BAR_KEY, "n_copies")
+            with cached(pair_versions(batch, flooded)) as pairs:
                 retrainer.add_examples(pairs, batch_id)
                 # Bars are finished in time order, so the first of a cycle proves all earlier cycles complete.
                 for (cycle,) in sorted(pairs.select(retrainer.cycle_of("bar_time")).distinct().collect()):
@@ -143,10 +150,10 @@ def forecast_and_retrain(
                         judging.result()
                     due = pairs.where(retrainer.cycle_of("bar_time") == cycle)
                     served = live_documents(due, retrainer.serving_models(), locations)
-                    documents.append(repeated(served, "n_copies"), f"{batch_id}-{cycle}")
+                    documents.append(repeated(served, "n_copies", flooded), f"{batch_id}-{cycle}")
 
         writers = {
-            "serving": for_each_batch(finished_versions(messages, timing), serve),
+            "serving": for_each_finished(messages, target, timing, serve),
             "quarantine": quarantine_writer(messages, target, timing),
             "heartbeats": heartbeats.writer(messages.where(is_heartbeat()).select("arrived_at")),
         }

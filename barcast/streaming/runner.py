@@ -25,14 +25,19 @@ _PLAIN_CHECKPOINT_MANAGER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpoi
 STREAM_SETTINGS = {
     **SHARED_CODE_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A micro-batch is cached too briefly to repay the work of compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Every poll for dropped rows reads all of these.
     "spark.sql.streaming.numRecentProgressUpdates": "20",
     # Sessions are keyed by symbol alone, so each task must merge its share of a hot one before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# For queries that keep running. One that is started anew for each part of a backlog stores its state whole instead,
+# or every start would go through the changes of the parts before it again.
+CHANGELOG_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 # For checkpoints in a mounted folder. There the default manager starts a shell for every rename, and
 # Hadoop keeps a checksum of each file already.
 MOUNTED_FOLDER_SETTINGS = {
@@ -101,7 +106,7 @@ def _running(
 ) -> Iterator[dict[str, StreamingQuery]]:
     queries: dict[str, StreamingQuery] = {}
     try:
-        with _starting, configured(spark, _stream_settings(spark, target)):
+        with _starting, configured(spark, _stream_settings(spark, target, trigger)):
             for name, writer in writers.items():
                 named = writer.queryName(f"{target}/{name}").trigger(**trigger)
                 queries[name] = named.start(checkpointLocation=f"{target}/checkpoints/{name}")
@@ -123,8 +128,10 @@ def _report_drops(name: str, query: StreamingQuery, after: int) -> int:
     return fresh[-1].batchId if fresh else after
 
 
-def _stream_settings(spark: SparkSession, target: str) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, target: str, trigger: dict) -> dict[str, str]:
     wanted = STREAM_SETTINGS | (MOUNTED_FOLDER_SETTINGS if Folder(spark, target).is_mounted() else {})
+    if "availableNow" not in trigger:
+        wanted |= CHANGELOG_SETTINGS
     settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     if is_local(spark):
         # Every shuffle partition has its own state stores, and one machine gains nothing from 200 of each.
