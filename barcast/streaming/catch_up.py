topic_catch_up_job: stop redoing and moving what the batches don't need

Symptom: Catching up on a 50 MB backlog shuffled 513 MB.
Evidence: The stage profile showed the backlog sorted and numbered twice, once only to be counted, because a filter on positions that keeps every row held the window in the count's plan. Each batch also chose the current models anew, and took all raw bodies through the shuffle of that lookup (33 MB a batch).
Fix: Filter on positions only if starting positions are given, choose the current models once for the run, and drop the bodies of accepted messages before the lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1463 -> 1268 s, shuffle 3.48 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 16.59 -> 11.94 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5166 -> 4118 s, shuffle 32.85 -> 25.78 GB, spill 1.37 -> 1.29 GB, read 101.56 -> 71.56 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1414 -> 1127 s, shuffle 3.46 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 17.22 -> 11.94 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -17,6 +17,7 @@ from barcast.scratch import cached
 from barcast.sinks.stream_table import StreamTable
 from barcast.sinks.table import Table, column_types
 from barcast.sources.locations import valid_locations
+from barcast.sources.models import current_models
 from barcast.sources.wire import ARRIVAL_ORDER, decode_messages, rejection_reason
 from barcast.streaming.event_time import QUARANTINE
 from barcast.streaming.offers import meet_offers, offers_of
@@ -62,18 +63,22 @@ def catch_up(
     start = F.lit(0)
     for partition, position in (starting_positions or {}).items():
         start = F.when(F.col("topic_partition") == partition, position).otherwise(start)
-    backlog = numbered.withColumns({"position": F.col("n_read") - 1, "start": start}).where("position >= start")
+    backlog = numbered.withColumns({"position": F.col("n_read") - 1, "start": start})
+    if starting_positions:
+        # With this filter, even a count of the backlog has to sort and number it.
+        backlog = backlog.where("position >= start")
     if max_messages_per_batch:
         n_batches = max(n_batches, -(-backlog.count() // max_messages_per_batch))
     batch_no = F.expr(f"(position - start) div ((n_total - start - 1) div {n_batches} + 1) + 1").cast("int")
     n_after = (F.col("n_total") - F.col("n_read")).alias("n_after")
-    return replay(
-        backlog.select(*messages.columns, "position", n_after, batch_no.alias("batch_no")),
-        "wire_messages",
-        target,
-        lambda stream: _work_off(stream, models, locations, target, timing),
-        batch=F.col("batch_no"),
-    )
+    with cached(current_models(models)):
+        return replay(
+            backlog.select(*messages.columns, "position", n_after, batch_no.alias("batch_no")),
+            "wire_messages",
+            target,
+            lambda stream: _work_off(stream, models, locations, target, timing),
+            batch=F.col("batch_no"),
+        )
 
 
 def _work_off(messages: DataFrame, models: DataFrame, locations: DataFrame, target: str, timing: Timing) -> DataFrame:
@@ -103,10 +108,10 @@ def _work_off(messages: DataFrame, models: DataFrame, locations: DataFrame, targ
             progress.append(shares, batch_id)
 
     judged = decode_messages(messages).withColumn("reason", rejection_reason(timing.lateness_minutes))
-    body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
-    rows = score(judged, models, "left").select(
-        *ARRIVAL_ORDER, *_SHARE, "position", "n_after", *BAR_KEY, "close_price", "model_id", "forecast", "reason", body
-    )
+    # Only the quarantine needs bodies, so the others go before a lookup that may shuffle them.
+    scored = score(judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))), models, "left")
+    place = (*ARRIVAL_ORDER, *_SHARE, "position", "n_after")
+    rows = scored.select(*place, *BAR_KEY, "close_price", "model_id", "forecast", "reason", "body")
     run(spark, target, False, documents=for_each_batch(rows, process))
 
     counts = F.count("*").alias("n_docs"), F.count("earlier_message_id").alias("n_predicted")
