live_at_once_job: go over each micro-batch fewer times

Symptom: Replaying 1.5 million messages took 201 stages and 117 scans of cached data.
Evidence: The stage profile showed each micro-batch counted right before it was summarised, copied into a second cache as offers, and then read twice more and shuffled by bar only to learn that no bar was flooded (6 MB in a large batch).
Fix: Take the count from the summary, cache only the waiting offers, and search for crowded bars only if the hashed flood test cannot rule them out; such a batch pays for both. The catch-up job shares this pairing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1328 -> 1145 s, shuffle 2.20 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 12.66 -> 8.11 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5336 -> 4370 s, shuffle 20.09 -> 18.59 GB, spill 0.00 -> 0.00 GB, read 71.05 -> 48.05 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1674 -> 1425 s, shuffle 2.19 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 12.67 -> 8.11 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.columns import ColumnOrName
 from barcast.operators.joins import lookup
 from barcast.operators.sizing import core_count, is_large, max_block_rows, shuffle_task_count, source_bytes
 from barcast.scratch import materialize
@@ -17,7 +18,7 @@ _HARMLESS_ROWS = 512
 _BYTES_PER_COUNTER = 2048
 
 
-def may_hold_flood(rows: DataFrame, keys: Sequence[str], times: str) -> bool:
+def may_hold_flood(rows: DataFrame, keys: Sequence[str], times: ColumnOrName) -> bool:
     """False only if no key is frequent enough to crowd a task, with each row counted as often as ``times`` says.
 
     Some dozens of keys share a hashed counter. That can only overstate a key, and leaves little to shuffle.
@@ -27,15 +28,17 @@ def may_hold_flood(rows: DataFrame, keys: Sequence[str], times: str) -> bool:
     return (totals.agg(F.max("total")).first()[0] or 0) > _HARMLESS_ROWS
 
 
-def join_repeats(left: DataFrame, right: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> DataFrame:
+def join_repeats(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], task_rows: int | None = None, flooded: bool = True
+) -> DataFrame:
     """A left join of two sides that may both hold a key any number of times.
 
     Adaptive execution only splits the left side of such a join. Here the rows of a crowded key are dealt
     into parts on either side, and every left part meets every right part in a task of its own. The rows of
     a side must differ from each other, and are read twice if the input is large or ``task_rows`` is given: the
-    most pairs of one key that a task should make.
+    most pairs of one key that a task should make. Sides that are known not to be ``flooded`` are read once.
     """
-    if not (task_rows or is_large(left) or is_large(right)):
+    if not flooded or not (task_rows or is_large(left) or is_large(right)):
         return left.join(right, list(keys), "left")
     crowded = _crowded_keys(left, right, keys, task_rows or max_block_rows(left.sparkSession))
     if crowded.isEmpty():

@@ -52,11 +52,14 @@ def forecast_at_once(
             return
         before = progress.read().agg(F.max("watermark")).first()[0] or datetime.min
         dropped = (is_used & (shifted("bar_time", lead) <= wall_time(before)) for lead in (0, timing.bar_minutes))
-        period, newest, *n_dropped = batch.agg(
+        n_rows, period, newest, *n_dropped = batch.agg(
+            F.count("*"),
             F.max(F.when(~is_heartbeat(), floor_time("arrived_at", period_minutes))),
             F.max(F.when(is_heartbeat(), F.col("arrived_at")).when(is_used, F.col("bar_time"))),
             *map(F.count_if, dropped),
         ).first()
+        if not n_rows:
+            return
         behind = timedelta(minutes=timing.lateness_minutes, microseconds=newest.microsecond % 1000 if newest else 0)
         watermark = max(before, newest - behind) if newest else before
         name = wall_time(period) if period else F.lit(None).cast("timestamp_ntz")
@@ -75,5 +78,5 @@ def forecast_at_once(
     body = F.when(F.isnotnull("reason"), F.col("body")).alias("body")
     scored = score(judged, models, "left")
     rows = scored.select(*ARRIVAL_ORDER, *BAR_KEY, "close_price", "model_id", "forecast", "reason", body)
-    run(spark, target, live, documents=for_each_batch(rows, process))
+    run(spark, target, live, documents=for_each_batch(rows, process, count_first=False))
     return documents.read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.clock import shifted, wall_time
 from barcast.market import BAR_KEY
-from barcast.operators.repeats import join_repeats
+from barcast.operators.repeats import join_repeats, may_hold_flood
 from barcast.plans.forecasts import at_sites, difference
 from barcast.scratch import cached
 from barcast.sinks.table import Table
@@ -44,13 +44,15 @@ def meet_offers(
     """Hand ``store`` the documents that a micro-batch's offers make, then forget the offers up to the watermark.
 
     Those are the documents of all new pairs, and of the closes that the watermark leaves without a partner.
-    ``store`` must ignore a micro-batch that it has had before.
+    ``store`` must ignore a micro-batch that it has had before. ``fresh`` is read several times, so it should come
+    straight from a cached micro-batch.
     """
     if batch_id <= open_offers.create(fresh.schema).last_batch_id():
         return
     is_due = F.col("bar_time") <= wall_time(watermark)
-    both = open_offers.read().withColumn("is_fresh", F.lit(False)).union(fresh.withColumn("is_fresh", F.lit(True)))
-    with cached(both) as offers:
+    with cached(open_offers.read()) as waiting:
+        offers = waiting.withColumn("is_fresh", F.lit(False)).union(fresh.withColumn("is_fresh", F.lit(True)))
+        flooded = may_hold_flood(offers, BAR_KEY, F.lit(1))
         closes = offers.where("is_close").select(*BAR_KEY, "origin.*", F.col("value").alias("close_price"), "is_fresh")
         forecasts = offers.where("NOT is_close").select(
             *BAR_KEY,
@@ -60,7 +62,7 @@ def meet_offers(
         )
         is_new_pair = F.col("is_fresh") | F.col("is_fresh_forecast")
         pairs = (
-            join_repeats(closes, forecasts, BAR_KEY, _PAIRS_PER_TASK)
+            join_repeats(closes, forecasts, BAR_KEY, _PAIRS_PER_TASK, flooded)
             .where(F.when(F.isnull("earlier_message_id"), is_due).otherwise(is_new_pair))
             .drop("is_fresh", "is_fresh_forecast")
         )

@@ -146,16 +146,19 @@ def run_appending(rows: DataFrame, target: str, name: str, live: bool) -> DataFr
     return table.read()
 
 
-def for_each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    rows: DataFrame, process: Callable[[DataFrame, int], None], count_first: bool = True
+) -> DataStreamWriter:
     """A writer that computes and caches each micro-batch, and hands it to ``process`` if it has rows.
 
     State only advances if a batch is computed in full, even when a restart finds its output stored. After
     that the batch is an ordinary DataFrame, and gets the adaptive execution that stateful streams turn off.
+    A stream without state can save that pass by turning off ``count_first``; ``process`` then gets empty batches too.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if batch.count():
+            if not count_first or batch.count():
                 with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     process(batch, batch_id)
 

@@ -1,11 +1,14 @@
 """The live jobs do each piece of work once, and move only the values that they go on to use."""
 
+from barcast.operators import repeats
 from barcast.schemas import SAVED_MODELS, WIRE_MESSAGES
 from barcast.streaming import catch_up as catching_up
+from barcast.streaming import offers
+from barcast.streaming.at_once import forecast_at_once
 from barcast.streaming.catch_up import catch_up
 from barcast.streaming.runner import for_each_batch, run
-from tests.feeds import appended, message, models_adding, one_site_each
-from tests.support import assert_same_rows, at, frame, physical_plan, wire_body
+from tests.feeds import HEARTBEAT, Topic, appended, message, models_adding, one_site_each
+from tests.support import assert_same_rows, at, frame, physical_plan, stored, wire_body
 
 # Made up for the tests: a repeated id, bodies that are null, empty or cut, and bars without a symbol or a model.
 ODD_MESSAGES = [
@@ -21,15 +24,15 @@ ODD_MESSAGES = [
 ODD_REJECTS = [(message_id, body) for message_id, *_, body in ODD_MESSAGES[2:6]]
 
 
-def first_arguments(monkeypatch, module, name):
-    """A list that gets the first argument of each call that a module makes to a function."""
-    seen, function = [], getattr(module, name)
+def first_arguments(monkeypatch, owner, name):
+    """A list that gets the first argument of each call to a function of a module or class."""
+    seen, function = [], getattr(owner, name)
 
     def noted(first, *others, **options):
         seen.append(first)
         return function(first, *others, **options)
 
-    monkeypatch.setattr(module, name, noted)
+    monkeypatch.setattr(owner, name, noted)
     return seen
 
 
@@ -70,3 +73,30 @@ def test_a_catch_up_accounts_for_odd_messages(spark, target):
     assert_same_rows(report, [(1, 0, 0, 4, 4, 2, 2, 0), (2, 0, 4, 4, 0, 1, 2, 2)])
     assert_same_rows(appended(spark, target, "quarantine").select("message_id", "body"), ODD_REJECTS)
     assert catch_up(frame(spark, WIRE_MESSAGES, []), *lookups, f"{target}-empty").isEmpty()
+
+
+def test_a_quiet_batch_is_not_counted_copied_or_searched_before_it_is_paired(spark, tmp_path, target, monkeypatch):
+    messages = Topic(spark, tmp_path).deliver([message("A", 0, 10.0), message("A", 5, 11.0)])
+    counted = first_arguments(monkeypatch, type(messages), "count")
+    searched = first_arguments(monkeypatch, repeats, "_crowded_keys")
+    copied = first_arguments(monkeypatch, offers, "cached")
+    documents = forecast_at_once(messages, models_adding(spark, A=1.0), one_site_each(spark, "A"), target)
+    assert_same_rows(documents.select("close_price", "prediction"), [(11.0, 11.0)])
+    assert not counted and not searched and all(rows.isEmpty() for rows in copied)
+
+
+def test_a_flood_among_the_waiting_offers_is_still_split(spark, tmp_path, target, monkeypatch):
+    topic, lookups = Topic(spark, tmp_path), (models_adding(spark, A=1.0), one_site_each(spark, "A"))
+    forecast_at_once(topic.deliver(message("A", 0, 10.0) for _ in range(600)), *lookups, target)
+    split = first_arguments(monkeypatch, repeats, "_dealt")
+    assert forecast_at_once(topic.deliver([message("A", 5, 11.0)]), *lookups, target).count() == 600 and split
+
+
+def test_pairing_at_once_takes_odd_messages_and_passes_over_an_empty_batch(spark, tmp_path, target):
+    topic, lookups = Topic(spark, tmp_path), (models_adding(spark, A=1.0), one_site_each(spark, "A", None))
+    assert forecast_at_once(topic.deliver([]), *lookups, target).isEmpty()
+    assert stored(spark, target, "batches").isEmpty()
+    documents = forecast_at_once(topic.deliver([*ODD_MESSAGES, HEARTBEAT]), *lookups, target)
+    paired = documents.select("message_id", "earlier_message_id", "prediction")
+    assert_same_rows(paired, 2 * [(1, None, None), (7, 1, 11.0)])
+    assert_same_rows(appended(spark, target, "quarantine").select("message_id", "body"), ODD_REJECTS)
