@@ -59,16 +59,21 @@ def timely_bars(messages: DataFrame, timing: Timing, leads: Sequence[int] = (0,)
     return ticks.where(~is_heartbeat() | (F.unix_micros("event_time") < 0))
 
 
-def finished_versions(messages: DataFrame, timing: Timing) -> DataFrame:
+def finished_versions(messages: DataFrame, timing: Timing, own_prices: Sequence[str] = PRICES) -> DataFrame:
     """For each ``bar_time`` that the watermark passes: the distinct prices of its bars and of the bars before.
 
     The former have ``lead`` 0. Each version is counted in ``n_copies`` before the shuffle and is a key of its
     own in the state, so no task is crowded however often a bar is resent or corrected. Messages that are no stream
     have no watermark to wait for, so each of their versions is counted once for both its times.
+
+    ``own_prices`` are those that the caller needs at ``lead`` 0. A stream leaves the others null there, which keeps
+    them out of its shuffle and its state.
     """
     leads, n_copies = [0, timing.bar_minutes], F.count("*").alias("n_copies")
     if messages.isStreaming:
-        versions = timely_bars(messages, timing, leads).groupBy("symbol", "event_time", "lead", *PRICES).agg(n_copies)
+        only_ahead = {price: F.when(F.col("lead") > 0, F.col(price)) for price in PRICES if price not in own_prices}
+        bars = timely_bars(messages, timing, leads).withColumns(only_ahead)
+        versions = bars.groupBy("symbol", "event_time", "lead", *PRICES).agg(n_copies)
         time = from_instant("event_time")
     else:
         bars = timely_messages(messages, timing).where(~is_heartbeat())

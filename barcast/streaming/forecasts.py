@@ -68,7 +68,7 @@ def forecast_live(
     if at_once:
         documents = table.writer(live_documents(pair_at_once(messages, timing, salts), models, locations))
     else:
-        documents = for_each_batch(finished_versions(messages, timing), process)
+        documents = for_each_batch(finished_versions(messages, timing, own_prices=["close_price"]), process)
     with cached(current_models(models)):
         run(spark, target, live, documents=documents, quarantine=quarantine_writer(messages, target, timing))
     return table.read()

@@ -6,6 +6,7 @@ from barcast.streaming import catch_up as catching_up
 from barcast.streaming import offers
 from barcast.streaming.at_once import forecast_at_once
 from barcast.streaming.catch_up import catch_up
+from barcast.streaming.forecasts import forecast_live
 from barcast.streaming.runner import for_each_batch, run
 from tests.feeds import HEARTBEAT, Topic, appended, message, models_adding, one_site_each
 from tests.support import assert_same_rows, at, frame, physical_plan, stored, wire_body
@@ -100,3 +101,17 @@ def test_pairing_at_once_takes_odd_messages_and_passes_over_an_empty_batch(spark
     paired = documents.select("message_id", "earlier_message_id", "prediction")
     assert_same_rows(paired, 2 * [(1, None, None), (7, 1, 11.0)])
     assert_same_rows(appended(spark, target, "quarantine").select("message_id", "body"), ODD_REJECTS)
+
+
+def test_the_live_job_keeps_a_close_once_however_its_other_prices_are_corrected(spark, tmp_path, target):
+    topic, lookups = Topic(spark, tmp_path), (models_adding(spark, A=1.0), one_site_each(spark, "A", None))
+    correction = (8, "A", 0, at(6), wire_body("A", at(5), 12.0, 3.0))
+    forecast_live(topic.deliver([*ODD_MESSAGES, correction]), *lookups, target)
+    state = spark.read.format("statestore").load(f"{target}/checkpoints/documents")
+    kept = state.select("key.lead", "key.high_price", "key.close_price").collect()
+
+    documents = forecast_live(topic.deliver([HEARTBEAT]), *lookups, target)
+    assert_same_rows(documents.select("close_price", "prediction"), 2 * [(10.0, None)] + 4 * [(12.0, 11.0)])
+    assert_same_rows(spark.read.parquet(f"{target}/quarantine").select("message_id", "body"), ODD_REJECTS)
+    closes = [(0, None, 1.0), (0, None, 10.0), (0, None, 12.0)]
+    assert_same_rows(kept, [*closes, (5, 1.0, 1.0), (5, 10.0, 10.0), (5, 12.0, 12.0), (5, 15.0, 12.0)])
